@@ -1,0 +1,65 @@
+"""A Parquet table that a job can rebuild from its own content without ever tearing it."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskframe.sources import files
+
+_MARKER = "_version-"
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """Two folders that take turns: one is read while the other is written.
+
+    A write becomes visible through an empty marker file, created last. A job that stops half way
+    therefore leaves the earlier content in place. Only one job may write at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def version(self) -> int | None:
+        """The number of the current content; None before the first write."""
+        current = self._current()
+        return current[0] if current else None
+
+    def read(self) -> DataFrame:
+        """The current content, which stays readable during the next write."""
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"Nothing is stored at {self.path}")
+        return self.spark.read.parquet(self._folder(current[1]))
+
+    def replace(self, df: DataFrame, version: int | None = None) -> None:
+        """Store ``df`` as the next version, or as the given higher one."""
+        latest, slot = self._current() or (-1, 1)
+        version = latest + 1 if version is None else version
+        if version <= latest:
+            raise ValueError(f"{self.path} is already at version {latest}")
+        folder = self._folder(1 - slot)
+        df.write.parquet(folder, mode="overwrite")
+        files.write_text(self.spark, f"{folder}/{_MARKER}{version}")
+
+    def merge(
+        self,
+        updates: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> None:
+        """Store what ``combine`` makes of the stored rows and ``updates`` together."""
+        rows = updates if self.version() is None else self.read().unionByName(updates)
+        self.replace(combine(rows), version)
+
+    def _current(self) -> tuple[int, int] | None:
+        finished = [
+            (int(name.removeprefix(_MARKER)), slot)
+            for slot in (0, 1)
+            for name in files.list_names(self.spark, f"{self._folder(slot)}/{_MARKER}*")
+        ]
+        return max(finished, default=None)
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/slot-{slot}"
