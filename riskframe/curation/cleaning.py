@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import MEASURES, REQUIRED_TEXT, TOOL
 from riskframe.curation.spec import OTHER_DOMAIN, TAXONOMY, UNKNOWN_TOOL, Taxonomy, role_domains
-from riskframe.functions.numbers import parse_number
+from riskframe.functions.numbers import parsed_columns
+from riskframe.functions.reuse import built_once
 from riskframe.functions.text import blank_to_null
 
 
@@ -23,7 +24,7 @@ def impute_blank(df: DataFrame, column: str = TOOL, value: str = UNKNOWN_TOOL) -
 
 def cast_numeric(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Read text columns as doubles; malformed text gives null."""
-    return df.withColumns({name: parse_number(F.col(name)) for name in columns})
+    return df.withColumns(parsed_columns(columns))
 
 
 def type_records(raw: DataFrame) -> DataFrame:
@@ -31,12 +32,17 @@ def type_records(raw: DataFrame) -> DataFrame:
     return raw.transform(normalize_text).transform(impute_blank).transform(cast_numeric)
 
 
-def domain_of(role: Column, taxonomy: Taxonomy = TAXONOMY) -> Column:
-    """Look a title up exactly, ignoring case; unknown and null titles give ``'Other'``."""
-    entries = (F.lit(text) for entry in role_domains(taxonomy).items() for text in entry)
-    return F.coalesce(F.try_element_at(F.create_map(*entries), F.lower(role)), F.lit(OTHER_DOMAIN))
+def map_domain(df: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
+    """Add the ``domain`` of each ``job_role``, ignoring case; unknown titles get ``'Other'``.
 
+    The taxonomy becomes a literal, so nothing is joined. For one that is kept as a table, see
+    ``riskframe.taxonomy.edits``.
+    """
+    return df.withColumn("domain", _domain(taxonomy))
 
-def map_domain(df: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
-    """Add the ``domain`` of each ``job_role``. The taxonomy is a literal, so nothing is joined."""
-    return df.withColumn("domain", domain_of(F.col("job_role"), taxonomy))
+
+@built_once
+def _domain(taxonomy: Taxonomy) -> Column:
+    entries = (F.lit(text) for entry in role_domains(taxonomy).items() for text in entry)
+    known = F.try_element_at(F.create_map(*entries), F.lower("job_role"))
+    return F.coalesce(known, F.lit(OTHER_DOMAIN))

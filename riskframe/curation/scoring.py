@@ -18,6 +18,7 @@ from riskframe.columns import (
 )
 from riskframe.curation.spec import RISK_LEVELS, SCORE_CUTS
 from riskframe.functions.numbers import round_to_hundredths, truncate_to_int
+from riskframe.functions.reuse import built_once
 
 EXPOSURE_FACTORS = (REPETITION, PHYSICAL, ANALYTICAL)
 
@@ -30,7 +31,7 @@ def level_of(value: Column, cuts: tuple[float, float]) -> Column:
 
 def risk_percent(df: DataFrame) -> DataFrame:
     """Add the risk score as a percentage with two decimals."""
-    return df.withColumn(RISK, round_to_hundredths(_percent(RISK_SCORE)))
+    return df.withColumn(RISK, _mean_percent(RISK_SCORE))
 
 
 def risk_band(df: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> DataFrame:
@@ -40,15 +41,12 @@ def risk_band(df: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> DataFram
 
 def factor_percents(df: DataFrame, factors: Sequence[Factor] = FACTORS) -> DataFrame:
     """Add each factor as a percentage with two decimals."""
-    return df.withColumns(
-        {factor.percent: round_to_hundredths(_percent(factor.score)) for factor in factors}
-    )
+    return df.withColumns({factor.percent: _mean_percent(factor.score) for factor in factors})
 
 
 def exposure_score(df: DataFrame, factors: Sequence[Factor] = EXPOSURE_FACTORS) -> DataFrame:
     """Add the exposure: the mean of the factors' unrounded percentages, with two decimals."""
-    total = sum(_percent(factor.score) for factor in factors)
-    return df.withColumn(EXPOSURE, round_to_hundredths(total / len(factors)))
+    return df.withColumn(EXPOSURE, _mean_percent(*(factor.score for factor in factors)))
 
 
 def truncate_integers(df: DataFrame, columns: Sequence[str] = WHOLE_NUMBERS) -> DataFrame:
@@ -67,5 +65,7 @@ def score_records(valid: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> D
     )
 
 
-def _percent(score: str) -> Column:
-    return F.col(score) * 100.0
+@built_once
+def _mean_percent(*scores: str) -> Column:
+    first, *others = (F.col(score) * 100.0 for score in scores)
+    return round_to_hundredths(sum(others, first) / len(scores) if others else first)

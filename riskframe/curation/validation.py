@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
+from riskframe.functions.reuse import built_once
 from riskframe.functions.text import names_where
 
 
@@ -25,16 +26,19 @@ def check_ranges(bounds: Mapping[str, tuple[float, float]]) -> dict[str, Column]
     return {name: F.col(name).between(low, high) for name, (low, high) in bounds.items()}
 
 
+@built_once
 def verdict(spec: CurationSpec = DEFAULT_SPEC) -> Column:
     """True for a valid record, false if it breaks a rule, null if it is undecided."""
     return reduce(operator.and_, _checks(spec).values())
 
 
+@built_once
 def rule_failures(spec: CurationSpec = DEFAULT_SPEC) -> dict[str, Column]:
     """For each rule, whether the record does not meet it. Never null."""
     return {rule: ~check.eqNullSafe(True) for rule, check in _checks(spec).items()}
 
 
+@built_once
 def failed_rules(spec: CurationSpec = DEFAULT_SPEC) -> Column:
     """The unmet rules in alphabetical order, joined by commas."""
     return names_where(rule_failures(spec))

@@ -1,10 +1,13 @@
 """Reading, rounding and labelling numbers, with the same results whether ANSI mode is on or off."""
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.reuse import built_once
+
 _NUMBER = r"\A\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|Infinity)|NaN)\s*+\z"
 _TIE_DECIMALS = 6
 
@@ -12,9 +15,17 @@ _TIE_DECIMALS = 6
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``; any other text gives null.
 
-    A bare cast would also accept Java literals, and read ``5d`` (five days, say) as 5.
+    A bare cast would also accept Java literals, and read ``5d`` (five days, say) as 5. Matching
+    a pattern costs three times as much as the cast, so only text with a letter has to match it.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    has_no_letter = F.lower(text) == F.upper(text)
+    return F.when(has_no_letter | text.rlike(_NUMBER), text.try_cast("double"))
+
+
+@built_once
+def parsed_columns(names: Sequence[str]) -> dict[str, Column]:
+    """``parse_number`` of each named column, ready for ``withColumns``."""
+    return {name: parse_number(F.col(name)) for name in names}
 
 
 def round_to_hundredths(value: Column) -> Column:

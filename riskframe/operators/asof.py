@@ -50,4 +50,4 @@ def _merge_in_order(facts: DataFrame, timeline: DataFrame, key: str, fact_time:
     events = facts.withColumns({"_time": F.col(fact_time), "_turn": F.spark_partition_id()})
     events = events.unionByName(timeline.withColumn("_turn", F.lit(-1)), allowMissingColumns=True)
     ordered = OrderedGroups.of(events, ["_time", "_turn"], by=key)
-    return ordered.with_previous("_in_force", F.col("_change")).rows()
+    return ordered.with_previous("_in_force", F.col("_change")).rows().where(F.isnull("_change"))

@@ -20,7 +20,7 @@ def curate_job_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the main job, and read the valid, scored records back from its curated folder."""
     work = new_work_folder(spark, "curation")
     write_csv(read_table(spark, sf_dir, "job_records"), f"{work}/raw")
-    run_curation(spark, f"{work}/raw", f"{work}/curated", f"{work}/quarantine", multiline=True)
+    run_curation(spark, f"{work}/raw", f"{work}/curated", f"{work}/quarantine")
     return read_curated(spark, f"{work}/curated")
 
 
@@ -53,4 +53,4 @@ def refresh_raw_to_advice(
     """Run the whole flow, and give each line of advice with the measured risk of its role."""
     work = new_work_folder(spark, "refresh")
     write_csv(read_table(spark, sf_dir, "job_records"), f"{work}/raw")
-    return run_refresh(spark, f"{work}/raw", f"{work}/runs", service, multiline=True)
+    return run_refresh(spark, f"{work}/raw", f"{work}/runs", service)

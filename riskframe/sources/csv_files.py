@@ -5,11 +5,11 @@ from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import INPUT_COLUMNS, LANDING_TYPES, MEASURES, PERCENTS, WHOLE_NUMBERS
-from riskframe.functions.numbers import parse_number, truncate_to_int
+from riskframe.functions.numbers import parsed_columns, truncate_to_int
 from riskframe.functions.text import names_where
 from riskframe.operators.rows import require_columns, where_computed
 from riskframe.sources import files
@@ -17,19 +17,29 @@ from riskframe.sources import files
 # The files of a curated folder that hold data, as opposed to markers, notes and backups.
 DATA_FILE_GLOB = "{*.csv,*part-*}"
 
+_MULTILINE_MARKER = "_MULTILINE"
 _SPARK_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder with headered CSV that keeps padding and fractions of seconds."""
+    """Overwrite a folder with headered CSV that keeps padding and fractions of seconds.
+
+    Files whose values hold line breaks cannot be split between tasks. Only if there is such a
+    value does the folder get a marker, which tells this module's readers to take files whole.
+    """
     times = {name: F.col(name).cast("string") for name, kind in df.dtypes if "timestamp" in kind}
-    df.withColumns(times).write.csv(
+    text = F.concat_ws("", *(_column(name) for name, kind in df.dtypes if kind == "string"))
+    seen = Observation()
+    breaks = F.bool_or(text.contains("\n") | text.contains("\r")).alias("line_breaks")
+    df.withColumns(times).observe(seen, breaks).write.csv(
         path,
         mode="overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    if seen.get.get("line_breaks"):
+        files.write_text(df.sparkSession, f"{path}/{_MULTILINE_MARKER}")
 
 
 def read_raw(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -41,23 +51,23 @@ def read_raw(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return _union([require_columns(layout, INPUT_COLUMNS, path) for layout in layouts])
 
 
-def read_parts(spark: SparkSession, path: str) -> list[DataFrame]:
+def read_parts(spark: SparkSession, path: str, multiline: bool = False) -> list[DataFrame]:
     """Read one curated file, or all data files of a folder, as one text table per header."""
     name_pattern = "*" if files.is_file(spark, path) else DATA_FILE_GLOB
-    return read_layouts(spark, path, name_pattern, multiline=True)
+    return read_layouts(spark, path, name_pattern, multiline)
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read curated CSV back with its types, keeping the columns that all of its files have.
 
     A blank or malformed percentage fails any query that reads its row.
     """
-    layouts = [ensure_domain(layout) for layout in read_parts(spark, path)]
+    layouts = [ensure_domain(layout) for layout in read_parts(spark, path, multiline)]
     shared = set.intersection(*(set(layout.columns) for layout in layouts))
     text = _union([layout.drop(*set(layout.columns) - shared) for layout in layouts])
     require_columns(text, ("job_role", *PERCENTS), path)
     typed = {name: F.col(name).try_cast(kind) for name, kind in LANDING_TYPES.items()}
-    typed |= {name: parse_number(F.col(name)) for name in (*MEASURES, *PERCENTS)}
+    typed |= parsed_columns(MEASURES) | parsed_columns(PERCENTS)
     typed |= {name: truncate_to_int(typed[name]) for name in WHOLE_NUMBERS}
     curated = text.withColumns({name: value for name, value in typed.items() if name in shared})
     return where_computed(curated, _has_percentages())
@@ -84,6 +94,7 @@ def read_layouts(
     groups = _group_by_header(spark, found)
     if not groups:
         raise FileNotFoundError(f"No CSV data file at {path}")
+    multiline = multiline or files.exists(spark, f"{path}/{_MULTILINE_MARKER}")
     dialect = {"header": True, "enforceSchema": False, "multiLine": multiline}
     if len(groups[0]) == len(found):
         return [spark.read.csv(path, **dialect, **listing)]
@@ -115,6 +126,11 @@ def _first_lines(spark: SparkSession, uris: list[str]) -> dict[str, str]:
     return {_normalized(uri): line for uri, line in first.collect()}
 
 
+def _column(name: str) -> Column:
+    """A column by its literal name, which in a foreign header may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _normalized(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
