@@ -1,11 +1,11 @@
-"""Checking stored answers against the prompt's countable rules. Breaches are flagged, not dropped."""
+"""Checking stored answers against the prompt's countable rules. No answer is dropped."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.advice.parsing import with_sections
 from riskframe.advice.rules import MARKUP, MAX_LINES_PER_SECTION, MAX_WORDS_PER_LINE
-from riskframe.functions.text import strip, word_count
+from riskframe.functions.text import has_more_words, strip
 from riskframe.operators.lookup import lookup_join
 
 BREACH_COUNTS = ("overfull_sections", "long_lines", "repeated_roles", "unknown_roles")
@@ -65,7 +65,7 @@ def _own_counts(answers: DataFrame) -> DataFrame:
     )
     first_mentions = F.flatten(F.transform(roles, lambda titles: F.array_distinct(titles)))
     overfull = F.filter(roles, lambda titles: F.size(titles) > MAX_LINES_PER_SECTION)
-    long_lines = F.filter(F.flatten(sections), lambda entry: _words(entry) > MAX_WORDS_PER_LINE)
+    long_lines = F.filter(F.flatten(sections), _is_long)
     marks = F.array(*(F.col("text").contains(mark) for mark in MARKUP))
     return (
         with_sections(answers)
@@ -83,5 +83,5 @@ def _own_counts(answers: DataFrame) -> DataFrame:
     )
 
 
-def _words(entry: Column) -> Column:
-    return word_count(F.concat_ws(" ", entry["job_role"], entry["advice"]))
+def _is_long(entry: Column) -> Column:
+    return has_more_words(F.concat_ws(" ", entry["job_role"], entry["advice"]), MAX_WORDS_PER_LINE)

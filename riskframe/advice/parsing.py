@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from riskframe.advice.rules import MARKUP, SECTIONS, Section
 from riskframe.functions.json_fields import json_object, string_at
-from riskframe.functions.text import WHITE_SPACE, strip, stripped_lines
+from riskframe.functions.text import SPACE_PATTERN, strip, stripped_lines
 from riskframe.sources.responses import TEXT_FIELD
 
-_LIST_MARK = rf"\A(?:\p{{Nd}}+\.[{WHITE_SPACE}]*)?-*"
+_LIST_MARK = rf"\A(?:\p{{Nd}}+\.{SPACE_PATTERN}*)?-*"
 _PREAMBLE = "0"
 
 
 def decode_documents(documents: DataFrame) -> DataFrame:
-    """Replace each JSON ``body`` with its ``status`` and ``text``, which is null unless ``'ok'``."""
+    """Replace each JSON ``body`` with its ``status`` and its ``text``, null unless ``'ok'``."""
     document, text = F.col("_document"), F.col("text")
     status = F.when(document.isNull(), "unreadable").when(text.isNull(), "no_text").otherwise("ok")
     return (

@@ -22,7 +22,7 @@ _TARGET_FIGURES = {
 
 
 def advised_moves(answers: DataFrame) -> DataFrame:
-    """Each lower-cased ``from_role`` and ``to_role`` with the ``documents`` that advise the move."""
+    """Each lower-cased ``from_role`` and ``to_role`` with the ``documents`` that advise it."""
     moves = F.explode(F.array_distinct(F.transform("entries", _move)))
     ends = F.split("move", "\n")
     return (

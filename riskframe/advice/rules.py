@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Section(NamedTuple):
-    """A part of an answer, opened by a lower-cased line with its ``prefix`` or one of its phrases."""
+    """A part of an answer. A line opens it by its ``prefix``, or by a phrase in any case."""
 
     name: str
     prefix: str

@@ -8,7 +8,7 @@ FROM (
         lower(job_role) AS from_role,
         regexp_extract(lower(advice), 'reconversion conseillée *:(.*)', 1)
             .regexp_replace('\.$', '')
-            .regexp_replace('^[\pZ\t\x1f]+|[\pZ\t\x1f]+$', '', 'g') AS to_role
+            .regexp_replace('^[\pZ\t]+|[\pZ\t]+$', '', 'g') AS to_role
     FROM document_advice
     WHERE section = 'Personnes exposées'
 )

@@ -1,8 +1,8 @@
 -- Every non-empty line of those texts, with the section of the latest header.
 WITH split AS (
     SELECT origin, origin_id, request_id, list_filter([
-        regexp_replace(piece, '^[\pZ\t\x1f]+|[\pZ\t\x1f]+$', '', 'g')
-        FOR piece IN regexp_split_to_array(cleaned_text, '[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]')
+        regexp_replace(piece, '^[\pZ\t]+|[\pZ\t]+$', '', 'g')
+        FOR piece IN regexp_split_to_array(cleaned_text, '[\n-\r\x85\x{2028}\x{2029}]')
     ], lambda piece: piece <> '') AS lines
     FROM answer_texts
 ),
@@ -17,7 +17,8 @@ tested AS (
 )
 SELECT
     *,
-    last_value(opens IGNORE NULLS) OVER (PARTITION BY origin, origin_id ORDER BY line_no) AS section,
+    last_value(opens IGNORE NULLS) OVER (PARTITION BY origin, origin_id ORDER BY line_no)
+        AS section,
     CASE
         WHEN opens IS NOT NULL THEN 'header'
         WHEN section IS NULL THEN 'preamble'

@@ -4,7 +4,7 @@ SELECT *, regexp_replace(
         text.replace('#', '').replace('**', '').replace('|', '').replace('---', ''),
         '\n{3,}', chr(10) || chr(10), 'g'
     ),
-    '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+    '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
 ) AS cleaned_text
 FROM (
     SELECT 'document' AS origin, response_id AS origin_id, request_id, stored_at AS written_at, text

@@ -1,7 +1,7 @@
 WITH supplied AS (
     SELECT DISTINCT request_id, lower(regexp_replace(
         unnest(list_concat(high_roles, low_roles)),
-        '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+        '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
     )) AS role_key
     FROM model_requests
 ),
@@ -9,7 +9,7 @@ per_section AS (
     SELECT
         response_id,
         count(*) AS lines,
-        count(*) FILTER (len(regexp_extract_all(job_role || ' ' || advice, '[^\pZ\t\x1f]+')) > 25)
+        count(*) FILTER (len(regexp_extract_all(job_role || ' ' || advice, '[^\pZ\t]+')) > 25)
             AS long,
         count(*) - count(DISTINCT lower(job_role)) AS repeated,
         count(*) FILTER (s.role_key IS NULL) AS unsupplied

@@ -5,7 +5,7 @@ Records are aggregated once at the finest grain. Totals, shares and windows work
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import EXPOSURE, RISK, SALARY, TOOL, TRAINING_HOURS
@@ -15,10 +15,18 @@ from riskframe.functions.numbers import comparable
 from riskframe.functions.times import month_start
 from riskframe.history.assessments import effective_time, job_assessments, latest_per_job
 from riskframe.operators.ranking import top_rows
+from riskframe.session import materialize
 
 CUBE_DIMENSIONS = ("domain", "industry", "education_level", TOOL)
 
 
+def risk_totals(curated: DataFrame, *keys: Column | str) -> DataFrame:
+    """``row_count`` and ``risk_total`` per group, from which the mean of any union follows."""
+    return curated.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), F.sum(RISK).alias("risk_total")
+    )
+
+
 def risk_cube(curated: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Counts and means for every subset of ``dimensions``; a dimension left out is null."""
     levels = {f"{level.lower()}_rows": F.col("risk_level") == level for level in RISK_LEVELS}
@@ -37,9 +45,7 @@ def risk_cube(curated: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
 
 def industry_top_roles(curated: DataFrame, k: int = 10, min_rows: int = 5) -> DataFrame:
     """Each industry's ``k`` riskiest roles with at least ``min_rows``, beside its own mean."""
-    groups = curated.groupBy("industry", "job_role").agg(
-        F.count("*").alias("row_count"), F.sum(RISK).alias("risk_total")
-    )
+    groups = materialize(risk_totals(curated, "industry", "job_role"))
     industries = groups.groupBy("industry").agg(
         pooled_mean("risk_total").alias("industry_mean_risk")
     )
@@ -48,7 +54,7 @@ def industry_top_roles(curated: DataFrame, k: int = 10, min_rows: int = 5) -> Da
     )
     return (
         top_rows(trusted, [comparable("mean_risk").desc(), "job_role"], k, by=["industry"])
-        .join(industries, "industry", "left")
+        .join(industries, "industry")
         .select("industry", "position", "job_role", "row_count", "mean_risk", "industry_mean_risk")
     )
 

@@ -22,20 +22,8 @@ def risk_correlations(
     A measure counts wherever it is finite, whatever else the record lacks. Records are summarised
     once per domain; the overall figure pools those summaries by the law of total covariance.
     """
-    x, y = F.col("x"), F.col("y")
-    values = curated.select(
-        "domain", F.col(RISK_SCORE).alias("y"), *(F.col(name).cast("double") for name in measures)
-    )
-    cells = values.unpivot(["domain", "y"], list(measures), "measure", "x")
-    cells = cells.withColumns({"x": F.when(is_finite(x), x), "y": F.when(is_finite(x), y)})
-    domains = cells.groupBy("domain", "measure").agg(
-        F.count(x).alias("n"),
-        F.covar_pop(x, y).alias("cov_xy"),
-        *(F.var_pop(side).alias(f"cov_{side}{side}") for side in "xy"),
-        *(F.avg(side).alias(f"mean_{side}") for side in "xy"),
-        *(F.min(side).alias(f"min_{side}") for side in "xy"),
-        *(F.max(side).alias(f"max_{side}") for side in "xy"),
-    )
+    summaries = F.array(*map(_paired_summary, measures)).alias("summaries")
+    domains = curated.groupBy("domain").agg(summaries).select("domain", F.inline_outer("summaries"))
     scopes = with_every_group(with_overall(domains, "domain"), "measure", measures)
     return _pooled_correlations(scopes.fillna({"scope": OVERALL, "n": 0}))
 
@@ -69,6 +57,21 @@ def dependency_shift(curated: DataFrame) -> DataFrame:
     )
 
 
+def _paired_summary(measure: str) -> Column:
+    """The moments and ranges of a measure ``x`` and the risk score ``y`` where ``x`` is finite."""
+    paired = is_finite(F.col(measure))
+    x, y = (F.when(paired, F.col(name).cast("double")) for name in (measure, RISK_SCORE))
+    figures = {"measure": F.lit(measure), "n": F.count(x), "cov_xy": F.covar_pop(x, y)}
+    for side, values in (("x", x), ("y", y)):
+        figures |= {
+            f"cov_{side}{side}": F.var_pop(values),
+            f"mean_{side}": F.avg(values),
+            f"min_{side}": F.min(values),
+            f"max_{side}": F.max(values),
+        }
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def _pooled_correlations(parts: DataFrame) -> DataFrame:
     n = F.col("n")
     pool = Window.partitionBy("scope", "measure")

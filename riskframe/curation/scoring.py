@@ -24,7 +24,7 @@ EXPOSURE_FACTORS = (REPETITION, PHYSICAL, ANALYTICAL)
 
 
 def level_of(value: Column, cuts: tuple[float, float]) -> Column:
-    """``'Low'`` up to and including the first cut, ``'Medium'`` up to the second, else ``'High'``."""
+    """``'Low'`` if at most the first cut, ``'Medium'`` if at most the second, else ``'High'``."""
     low, medium, high = RISK_LEVELS
     return F.when(value <= cuts[0], low).when(value <= cuts[1], medium).otherwise(high)
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.curation.records import each_record_once
-from riskframe.operators.lookup import lookup_join
 from riskframe.operators.ranking import top_rows
-from riskframe.session import materialize_table
+from riskframe.session import materialize, materialize_table
 
 STRATUM = ["domain", "risk_level"]
 
@@ -15,16 +14,18 @@ def stratified_extract(curated: DataFrame, per_stratum: int = 100, seed: int = 0
     """Draw ``per_stratum`` different records from each domain and risk level, or all if fewer.
 
     Records are drawn by the lowest seeded hash of their id, so the draw is uniform and does not
-    depend on partitioning. ``weight`` is the number of records that a drawn one stands for. Only
-    ids take part in the draw; the full rows of the winners are fetched afterwards.
+    depend on partitioning. ``weight`` is the number of records that a drawn one stands for.
+
+    Only ids take part in the draw. There are at most ``per_stratum`` winners for each of thirty
+    strata, and their ids go into the scan as a filter, so no other full row is ever parsed.
     """
     members = materialize_table(each_record_once(curated, *STRATUM))
     sizes = members.groupBy(STRATUM).agg(F.count("*").alias("size"))
     lot = F.xxhash64(F.lit(seed), "record_id")
     drawn = top_rows(members, [lot, "record_id"], per_stratum, by=STRATUM).join(sizes, STRATUM)
-    draws = drawn.select(
-        "record_id",
-        F.row_number().over(Window.partitionBy(STRATUM).orderBy("record_id")).alias("draw_no"),
-        (F.col("size") / F.least("size", F.lit(per_stratum))).alias("weight"),
-    )
-    return lookup_join(curated, draws, ["record_id"]).dropDuplicates(["record_id"])
+    draw_no = F.row_number().over(Window.partitionBy(STRATUM).orderBy("record_id"))
+    weight = F.col("size") / F.least("size", F.lit(per_stratum))
+    draws = materialize(drawn.select("record_id", draw_no.alias("draw_no"), weight.alias("weight")))
+    ids = ", ".join(str(row.record_id) for row in draws.select("record_id").collect())
+    winners = curated.where(f"record_id IN ({ids or 'NULL'})").dropDuplicates(["record_id"])
+    return winners.join(draws, "record_id")

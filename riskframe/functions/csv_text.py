@@ -4,7 +4,7 @@
 fields instead. Records do not span lines, and inside quotes a backslash escapes a quote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,16 +26,14 @@ def csv_fields(line: Column) -> Column:
 
 
 def header_positions(header: Column, names: Sequence[str]) -> Column:
-    """A struct with the index of each name's first occurrence in ``header``, or -1."""
-    return F.struct(
-        *((F.array_position(header, name) - 1).cast("int").alias(name) for name in names)
-    )
+    """An array with the index of each name's first occurrence in ``header``, or -1."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
-def field_at(fields: Column, index: Column) -> Column:
-    """The field at ``index``; null if it is empty or the line has no such field."""
-    field = F.get(fields, index)
-    return F.when(field != "", field)
+def fields_at(fields: Column, positions: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` of the field at each position, which is null where the line has no such field."""
+    return F.transform(F.transform(positions, lambda index: F.get(fields, index)), read)
 
 
 def _unquote(field: Column) -> Column:

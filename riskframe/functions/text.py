@@ -5,15 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode line breaks and white space, with the ASCII separator controls counted in.
-_LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
-_SPACES = " \t\x1f\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u202f\u205f\u3000"
-WHITE_SPACE = _SPACES + _LINE_BREAKS
+# All characters with Unicode's White_Space property, and the pattern for one of them.
+_WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x85\xa0\u1680"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+SPACE_PATTERN = r"\p{IsWhite_Space}"
+_NON_SPACE_PATTERN = r"\P{IsWhite_Space}"
 
 
 def strip(text: Column) -> Column:
     """Remove all white space, no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def blank_to_null(text: Column) -> Column:
@@ -23,14 +27,14 @@ def blank_to_null(text: Column) -> Column:
 
 
 def stripped_lines(text: Column) -> Column:
-    """Split at every kind of line break into an array of stripped, non-empty lines."""
-    lines = F.transform(F.split(text, f"[{_LINE_BREAKS}]"), strip)
+    """Split at every Unicode line break into an array of stripped, non-empty lines."""
+    lines = F.transform(F.split(text, r"\v"), strip)
     return F.array_remove(lines, "")
 
 
-def word_count(text: Column) -> Column:
-    """Count the runs of characters between white space."""
-    return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))
+def has_more_words(text: Column, limit: int) -> Column:
+    """Whether there are more than ``limit`` runs of characters between white space."""
+    return text.rlike(rf"\A(?:{SPACE_PATTERN}*+{_NON_SPACE_PATTERN}++){{{limit + 1}}}")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

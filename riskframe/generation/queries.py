@@ -1,6 +1,6 @@
 """Ready-made generation jobs over the tables in the data folder ``sf_dir``.
 
-Those that store something do so in ``output``, by default a new folder. Pass the same one to resume.
+Results are stored in ``output``, by default a new folder. Pass the same one to resume.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from riskframe.curation.records import curated_table
 from riskframe.generation import replies
 from riskframe.generation.batch import answer_prompts
 from riskframe.generation.prompts import INSTRUCTIONS, build_prompts
-from riskframe.generation.service import STAND_IN, ModelService, configured_service
+from riskframe.generation.service import STAND_IN, ModelService, hosted_or_stand_in
 from riskframe.operators.lookup import lookup_join
 from riskframe.session import new_work_folder
 from riskframe.sources.responses import TEXT_FIELD
@@ -40,7 +40,7 @@ def generate_with_hosted_model(
 
     The default ``service`` is the session's; ``model_id`` shows whether that was the stand-in.
     """
-    service = service or configured_service(spark)
+    service = service or hosted_or_stand_in(spark)
     prompts = build_prompts(curated_table(spark, sf_dir), AUDIENCE).select(
         *AUDIENCE, F.lit(service.model_id).alias("model_id"), "prompt"
     )

@@ -32,18 +32,22 @@ class ModelService(NamedTuple):
 STAND_IN = ModelService(stand_in_model, STAND_IN_ID)
 
 
-def configured_service(spark: SparkSession) -> ModelService:
+def hosted_or_stand_in(spark: SparkSession) -> ModelService:
+    """The session's hosted model. If it names none, warn and make the job a dry run."""
+    if spark.conf.get(f"{SETTING_PREFIX}url", None):
+        return hosted_service(spark)
+    logger.warning("%surl is not set: dry run with the stand-in model", SETTING_PREFIX)
+    return STAND_IN
+
+
+def hosted_service(spark: SparkSession) -> ModelService:
     """The hosted model named by the settings under ``spark.riskframe.model``.
 
     They are ``url``, ``id``, ``concurrency``, ``requestsPerMinute`` and ``secretHeader.NAME``.
-    Without a ``url`` this warns and gives the stand-in, which makes the job a dry run.
     """
     settings = _below(SETTING_PREFIX, spark.conf.getAll)
-    if "url" not in settings:
-        logger.warning("%surl is not set: dry run with the stand-in model", SETTING_PREFIX)
-        return STAND_IN
-    if "id" not in settings:
-        raise ValueError(f"Set {SETTING_PREFIX}id to the hosted model's name")
+    if not {"url", "id"} <= settings.keys():
+        raise ValueError(f"Set {SETTING_PREFIX}url and {SETTING_PREFIX}id to use a hosted model")
     policy = CallPolicy(
         max_concurrency=int(settings.get("concurrency", 4)),
         requests_per_minute=float(settings.get("requestsPerMinute", 50)),

@@ -18,15 +18,16 @@ from riskframe.session import new_work_folder
 from riskframe.sources.snapshots import SnapshotTable
 from riskframe.sources.tables import read_table
 
-BACKFILL_END = date(2025, 7, 1)
+# What was received before this day is loaded first, as the backfill.
+BACKFILL_CUTOFF = date(2025, 7, 1)
 
 
 def load_new_batches(
-    spark: SparkSession, sf_dir: str, *, backfill_end: date = BACKFILL_END, output: str | None = None
+    spark: SparkSession, sf_dir: str, *, cutoff: date = BACKFILL_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Load deliveries in a backfill, a catch-up and a retry; count the stored rows per day."""
     raw = read_table(spark, sf_dir, "job_records")
-    early_batches = raw.where(F.col("received_at") < backfill_end).select("batch_id").distinct()
+    early_batches = raw.where(F.col("received_at") < cutoff).select("batch_id").distinct()
     backfill = lookup_join(raw, early_batches, ["batch_id"], "left_semi").select(*raw.columns)
     store = RecordStore(spark, output or new_work_folder(spark, "records"))
     for offer in (backfill, raw, raw):
@@ -53,11 +54,11 @@ def replay_fixed_quarantine(
 
 
 def upsert_latest_assessments(
-    spark: SparkSession, sf_dir: str, *, backfill_end: date = BACKFILL_END, output: str | None = None
+    spark: SparkSession, sf_dir: str, *, cutoff: date = BACKFILL_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Build the table of current assessments from a backfill, then merge the later arrivals in."""
     curated = curated_table(spark, sf_dir)
-    in_backfill = F.col("received_at") < backfill_end
+    in_backfill = F.col("received_at") < cutoff
     table = SnapshotTable(spark, output or new_work_folder(spark, "assessments"))
     upsert_assessments(table, curated.where(in_backfill))
     upsert_assessments(table, curated.where(~in_backfill))

@@ -53,7 +53,7 @@ class RecordStore:
         return files.exists(self.spark, f"{self.path}/_commits/*-{label}")
 
     def load_new_batches(self, raw: DataFrame) -> None:
-        """Curate and add the deliveries in ``raw`` that are not loaded yet. Offer each one whole."""
+        """Curate and add the deliveries that are not loaded yet. Each must be offered whole."""
         if self._commits():
             unseen = lookup_join(raw, self.loaded_batches(), ["batch_id"], "left_anti")
             if unseen.isEmpty():

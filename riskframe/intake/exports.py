@@ -6,14 +6,20 @@ Files are parsed where they lie and only their counts are grouped, so a folder m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.columns import ENRICHED, PERCENTS, REQUIRED_TEXT, RISK
-from riskframe.functions.csv_text import csv_fields, header_positions
-from riskframe.functions.numbers import parse_number
+from riskframe.columns import ENRICHED, EXPOSURE, PERCENTS, REQUIRED_TEXT, RISK
+from riskframe.curation.scoring import EXPOSURE_FACTORS
+from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
+from riskframe.curation.validation import check_ranges
+from riskframe.functions.csv_text import csv_fields, fields_at, header_positions
+from riskframe.functions.numbers import comparable, parse_number
 from riskframe.intake.headers import absent_columns, bind_rows, split_files
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.session import materialize
 
+# The factors and the exposure are each rounded by up to half a hundredth.
+_ROUNDING_SLACK = 0.01
+
 
 def check_folders(exports: DataFrame) -> DataFrame:
     """Tell for each folder whether it can be loaded, and which dashboard views it supports.
@@ -56,14 +62,32 @@ def export_records(exports: DataFrame, refused: DataFrame) -> DataFrame:
     data_files = exports.where(_is_data_file()).select(_folder(), "body")
     loadable = lookup_join(data_files, refused.select("folder"), ["folder"], "left_anti")
     files = split_files(loadable).withColumn("has_domain", F.array_contains("header", "domain"))
-    numbers = (*PERCENTS, *ENRICHED)
-    rows = bind_rows(files, (*REQUIRED_TEXT, "domain", *numbers), keep=["folder", "has_domain"])
-    return rows.select(
-        "folder",
-        *REQUIRED_TEXT,
-        F.when(F.col("has_domain"), F.col("domain")).otherwise(F.col("industry")).alias("domain"),
-        *(parse_number(F.col(name)).alias(name) for name in numbers),
+    rows = bind_rows(
+        files,
+        keep=["folder", "has_domain"],
+        texts=(*REQUIRED_TEXT, "domain"),
+        numbers=(*PERCENTS, *ENRICHED),
     )
+    domain = F.when(F.col("has_domain"), F.col("domain")).otherwise(F.col("industry"))
+    return rows.withColumn("domain", domain).drop("has_domain")
+
+
+def score_faults(records: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Count for each loaded folder the rows that this library's curation could not have written.
+
+    Such a row has a percentage outside 0 to 100, a salary or experience out of bounds, or an
+    exposure that differs from the formula by more than the rounding of its inputs explains.
+    """
+    exposure = sum(F.col(factor.percent) for factor in EXPOSURE_FACTORS) / len(EXPOSURE_FACTORS)
+    measure_bounds = {name: limits for name, limits in spec.bounds.items() if name in ENRICHED}
+    faults = {
+        "percent_faults": _outside(dict.fromkeys(PERCENTS, (0, 100))),
+        "bound_faults": _outside(measure_bounds),
+        "exposure_faults": comparable(F.abs(F.col(EXPOSURE) - exposure)) > _ROUNDING_SLACK,
+    }
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    folders = records.groupBy("folder").agg(F.count("*").alias("row_count"), *counts)
+    return folders.withColumn("consistent", sum(map(F.col, faults)) == 0)
 
 
 def domain_risk_changes(exports: DataFrame) -> DataFrame:
@@ -104,7 +128,11 @@ def _is_data_file() -> Column:
 
 
 def _lacks_a_percentage(fields: Column) -> Column:
-    return sum(parse_number(F.get(fields, F.col("at")[name])) for name in PERCENTS).isNull()
+    return F.exists(fields_at(fields, F.col("at"), parse_number), lambda value: value.isNull())
+
+
+def _outside(bounds: dict[str, tuple[float, float]]) -> Column:
+    return F.array_contains(F.array(F.lit(True), *check_ranges(bounds).values()), False)
 
 
 def _in_all_data_files(condition: Column) -> Column:

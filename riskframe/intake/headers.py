@@ -5,38 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_text import csv_fields, csv_lines, field_at, header_positions
+from riskframe.functions.csv_text import csv_fields, csv_lines, fields_at, header_positions
+from riskframe.functions.numbers import parse_number
 
 
 def split_files(files: DataFrame, fold_case: bool = False) -> DataFrame:
     """Replace ``body`` with the arrays ``header`` and ``lines``; an empty file has neither."""
     lines = F.col("lines")
-    header = F.coalesce(csv_fields(F.get(lines, 0)), F.array())
+    first = F.get(lines, 0)
+    header = F.coalesce(csv_fields(F.lower(first) if fold_case else first), F.array())
     return (
         files.withColumn("lines", csv_lines(F.col("body")))
-        .withColumns(
-            {
-                "header": F.transform(header, lambda name: F.lower(name)) if fold_case else header,
-                "lines": F.slice(lines, 2, F.size(lines)),
-            }
-        )
+        .withColumns({"header": header, "lines": F.slice(lines, 2, F.size(lines))})
         .drop("body")
     )
 
 
-def bind_rows(split: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per data line: the file's ``keep`` columns, and the text of each of ``names``.
+def bind_rows(
+    split: DataFrame, keep: Sequence[str], texts: Sequence[str], numbers: Sequence[str] = ()
+) -> DataFrame:
+    """One row per data line: the file's ``keep`` columns, then the named ``texts`` and ``numbers``.
 
     A header is resolved once per file. Absent columns and empty or missing fields give null.
     """
-    located = split.withColumn("_at", header_positions(F.col("header"), names))
-    # An inner explode would make Catalyst add a filter that splits every file once more.
-    lines = located.select(*keep, "_at", F.explode_outer("lines").alias("_line"))
-    rows = lines.dropna(subset="_line").withColumn("_fields", csv_fields(F.col("_line")))
-    values = (field_at(F.col("_fields"), F.col("_at")[name]).alias(name) for name in names)
-    return rows.select(*keep, *values)
+    header, fields = F.col("header"), F.col("_fields")
+    located = split.withColumns(
+        {"_texts": header_positions(header, texts), "_numbers": header_positions(header, numbers)}
+    )
+    values = {
+        "_texts": fields_at(fields, F.col("_texts"), lambda text: F.when(text != "", text)),
+        "_numbers": fields_at(fields, F.col("_numbers"), parse_number),
+    }
+    return (
+        # An inner explode would make Catalyst add a filter that splits every file once more.
+        located.withColumn("_line", F.explode_outer("lines"))
+        .dropna(subset="_line")
+        .withColumn("_fields", csv_fields(F.col("_line")))
+        .withColumns(values)
+        .select(*keep, *_spread("_texts", texts), *_spread("_numbers", numbers))
+    )
 
 
 def absent_columns(names: Sequence[str]) -> Column:
     """Those of ``names`` that the header lacks, in alphabetical order."""
     return F.array_except(F.lit(sorted(names)), "header")
+
+
+def _spread(array: str, names: Sequence[str]) -> list[Column]:
+    return [F.col(array)[index].alias(name) for index, name in enumerate(names)]

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.intake import exports, uploads
+from riskframe.quality.rules import delivery_quality
 from riskframe.session import new_work_folder
 from riskframe.sources.tables import read_table, store_table
 
@@ -24,6 +25,12 @@ def audit_upload_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uploads.audit_headers(read_table(spark, sf_dir, "raw_uploads"))
 
 
+def upload_quality_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counters and alarm that curating each readable upload would give, before it is landed."""
+    records = uploads.upload_records(read_table(spark, sf_dir, "raw_uploads"))
+    return delivery_quality(records, by="object_key")
+
+
 def check_export_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each handed-over folder, whether it can be loaded and which views it supports."""
     return exports.check_folders(read_table(spark, sf_dir, "export_files"))
@@ -39,6 +46,12 @@ def load_curated_exports(
     return store_table(exports.export_records(files, refused), f"{output}/records")
 
 
+def check_export_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each loadable folder, whether its values follow the curation bounds and formulas."""
+    files = read_table(spark, sf_dir, "export_files")
+    return exports.score_faults(exports.export_records(files, exports.refused_folders(files)))
+
+
 def export_domain_risk_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each team's curated runs over time: mean risk per domain against the run before."""
     return exports.domain_risk_changes(read_table(spark, sf_dir, "export_files"))

@@ -16,7 +16,8 @@ SELECT
     folder, data_files,
     coalesce(lines, 0) AS data_rows,
     coalesce(bad_lines, 0) AS bad_rows,
-    CASE WHEN data_files = 0 THEN 'no_data' WHEN bad_rows > 0 THEN 'invalid' ELSE 'ok' END AS status,
+    CASE WHEN data_files = 0 THEN 'no_data' WHEN bad_rows > 0 THEN 'invalid' ELSE 'ok' END
+        AS status,
     coalesce(has_domain, false) AS has_domain,
     coalesce(enriched_views, false) AS enriched_views
 FROM folders

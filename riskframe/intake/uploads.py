@@ -38,7 +38,7 @@ def refused_uploads(uploads: DataFrame) -> DataFrame:
 def upload_records(uploads: DataFrame) -> DataFrame:
     """The untrimmed lines of all files that name each input column once, in any order or case."""
     accepted = where_computed(split_files(uploads, fold_case=True), _is_accepted())
-    return bind_rows(accepted, INPUT_COLUMNS, keep=["object_key"])
+    return bind_rows(accepted, keep=["object_key"], texts=INPUT_COLUMNS)
 
 
 def _known_columns() -> Column:

@@ -20,7 +20,7 @@ _SAME_POINT = 1e-18
 
 
 class Families(NamedTuple):
-    """The records with ``cluster_id`` and ``distance``, and each cluster's size and mean profile."""
+    """The records with ``cluster_id`` and ``distance``, and each cluster's size and means."""
 
     members: DataFrame
     profiles: DataFrame

@@ -26,7 +26,7 @@ class Moments(NamedTuple):
 
 
 def moments_by(df: DataFrame, key: str, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of non-null ``columns`` for each of the few values of ``key``, such as domains."""
+    """The moments of non-null ``columns`` per ``key``, which has few values, like a domain."""
     pairs = combinations_with_replacement(columns, 2)
     summaries = df.groupBy(key).agg(
         F.count("*"),

@@ -36,7 +36,7 @@ class RiskModel:
 
     @classmethod
     def from_moments(cls, moments: Moments) -> Self:
-        """Solve the normal equations for the last column; ``unique`` tells if only this fit does."""
+        """Solve the normal equations for the last column; ``unique`` if no other fit does."""
         inverse, unique = invert(moments.covariance[:-1, :-1])
         with_risk = moments.covariance[:-1, -1]
         weights = inverse @ with_risk

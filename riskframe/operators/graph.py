@@ -1,6 +1,8 @@
 """Connected components and shortest routes over links with the columns ``src`` and ``dst``.
 
-Both iterate until nothing changes, and checkpoint each step in the shared folder.
+Both iterate until nothing changes, and write each step as a table in the shared folder. A
+checkpoint would keep the optimizer's size estimate, which squares with every self-join until
+planning alone takes minutes.
 """
 
 from collections.abc import Iterator
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import materialize
+from riskframe.session import materialize_table
 
 _STEPS_BEFORE_SHORTCUTS = 6
 
@@ -25,10 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     add links and shorten long chains geometrically.
     """
     while True:
-        links = materialize(links.distinct().mapInArrow(_local_stars, "src bigint, dst bigint"))
+        contracted = links.distinct().mapInArrow(_local_stars, "src bigint, dst bigint")
+        links = materialize_table(contracted)
         if _are_stars(links):
             return links.toDF("node", "component")
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(materialize_table(_large_star(links)))
 
 
 def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -38,20 +41,21 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     search spreads backwards from all goals at once. If it runs long, each node also follows one
     shortcut that doubles in length with every step, so a chain of n links takes about log n steps.
     """
-    links = materialize(
+    links = materialize_table(
         links.where(F.col("src") != F.col("dst")).select("src", "dst", _length(1).alias("length"))
     )
-    start = F.struct(_length(0).alias("moves"), F.col("node").alias("goal"))
-    routes = materialize(goals.select("node", start.alias("route"), F.lit(True).alias("fresh")))
+    start = F.struct(_length(0).alias("moves"), F.col("node").alias("goal")).alias("route")
+    routes = materialize_table(goals.select("node", start, F.lit(True).alias("fresh")))
     shortcuts = links.groupBy("src").agg(F.min("dst").alias("dst"), _length(1).alias("length"))
-    usable = links
     for step in count(1):
-        if routes.where("fresh").isEmpty():
+        frontier = routes.where("fresh")
+        if frontier.isEmpty():
             break
+        offers = _offers(frontier, links)
         if step > _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = materialize(_doubled(shortcuts))
-            usable = links.unionByName(shortcuts)
-        routes = materialize(_extend_routes(routes, usable))
+            shortcuts = materialize_table(_doubled(shortcuts))
+            offers = offers.union(_offers(routes, shortcuts))
+        routes = materialize_table(_best_routes(routes, offers))
     return routes.select("node", F.col("route.moves").cast("int").alias("moves"), "route.goal")
 
 
@@ -100,13 +104,19 @@ def _length(moves: int) -> Column:
     return F.lit(moves).cast("bigint")
 
 
-def _extend_routes(routes: DataFrame, links: DataFrame) -> DataFrame:
-    """Offer the routes found in the last step to the nodes that link to them."""
-    frontier = routes.where("fresh").select(F.col("node").alias("dst"), "route")
+def _offers(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each route extended backwards by each link into its node.
+
+    Both sides come straight from tables, so adaptive execution can split a hub's partition.
+    """
     longer = F.col("route").withField("moves", F.col("route.moves") + F.col("length"))
-    offers = links.join(frontier, "dst").select(
+    return links.join(routes, F.col("dst") == F.col("node")).select(
         F.col("src").alias("node"), longer.alias("route"), F.lit(True).alias("fresh")
     )
+
+
+def _best_routes(routes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's best route, which is ``fresh`` only if an offer beats the known one."""
     known = routes.withColumn("fresh", F.lit(False))
     best = F.min(F.struct("route", "fresh")).alias("best")
     return known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")

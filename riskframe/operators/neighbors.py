@@ -27,7 +27,12 @@ _TIE_MARGIN = 2e-6
 
 
 def nearest_neighbors(
-    points: DataFrame, targets: DataFrame, axes: Sequence[str], point_id: str, target_id: str, k: int
+    points: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    point_id: str,
+    target_id: str,
+    k: int,
 ) -> DataFrame:
     """Pair each point with its ``k`` nearest targets by Euclidean distance over ``axes``.
 

@@ -66,7 +66,7 @@ def _once(spark: SparkSession, marker: str, stage: Callable[[], object]) -> None
 
 
 def _fingerprint(spark: SparkSession, raw_path: str, *settings: object) -> str:
-    """A digest of the settings and of the input files' names, sizes and times, not their content."""
+    """A digest of the settings and of the input files' names, sizes and modification times."""
     listing = spark.read.load(raw_path, format="binaryFile", recursiveFileLookup=True)
     stamp = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(repr((stamp, *settings)).encode()).hexdigest()[:16]

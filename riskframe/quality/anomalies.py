@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.analytics.breakdowns import risk_totals
 from riskframe.analytics.distributions import cumulative_risk
 from riskframe.columns import RISK
 from riskframe.functions.aggregates import pooled_mean
@@ -16,11 +17,7 @@ def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0)
 
     A batch has ``drifted`` if it has ``min_rows`` and is off by more than ``tolerance`` points.
     """
-    cells = materialize(
-        curated.groupBy("batch_id", "job_role").agg(
-            F.count("*").alias("row_count"), F.sum(RISK).alias("risk_total")
-        )
-    )
+    cells = materialize(risk_totals(curated, "batch_id", "job_role"))
     usual = cells.groupBy("job_role").agg(pooled_mean("risk_total").alias("role_risk"))
     batches = (
         lookup_join(cells, usual, ["job_role"])

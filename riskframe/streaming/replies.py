@@ -36,7 +36,7 @@ def matching_job(
     replies: DataFrame,
     path: str,
     deadline: timedelta = timedelta(minutes=10),
-    lanes: int = 8,
+    lanes: int = 4,
 ) -> DataStreamWriter:
     """Log each request, and each reply that came within the ``deadline`` of its request.
 

@@ -13,19 +13,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskframe.sources.snapshots import SnapshotTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without watermarks the state grows with the ids seen, so it belongs on disk and not on the heap,
+# and a checkpoint should upload only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job. Its state lives in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Start a job with those ``STATE_SETTINGS`` for which the session has no value of its own.
+
+    A query copies the session's settings as it starts, so the session is left as it was.
+    """
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.columns import RISK
+from riskframe.analytics.breakdowns import risk_totals
 from riskframe.functions.aggregates import pooled_mean
 from riskframe.operators.graph import connected_components
 from riskframe.operators.lookup import lookup_join
@@ -16,11 +16,8 @@ def cluster_spellings(curated: DataFrame) -> DataFrame:
     Each title gets its cluster's most used spelling as ``canonical_role``, and the size and
     mean risk of the whole cluster.
     """
-    titles = materialize(
-        curated.groupBy(F.lower("job_role").alias("role_key"))
-        .agg(F.count("*").alias("row_count"), F.sum(RISK).alias("risk_total"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    titles = risk_totals(curated, F.lower("job_role").alias("role_key"))
+    titles = materialize(titles.withColumn("node", F.monotonically_increasing_id()))
     members = titles.join(connected_components(one_edit_links(titles)), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     clusters = members.groupBy("component").agg(

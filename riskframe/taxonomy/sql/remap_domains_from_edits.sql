@@ -1,5 +1,6 @@
 WITH winners AS (
-    SELECT DISTINCT ON (c.record_id) c.record_id, e.edit_id, nullif(trim(e.domain, ' '), '') AS domain
+    SELECT DISTINCT ON (c.record_id)
+        c.record_id, e.edit_id, nullif(trim(e.domain, ' '), '') AS domain
     FROM curated_records c
     JOIN taxonomy_edits e
         ON lower(trim(e.job_role, ' ')) = lower(c.job_role) AND e.valid_from <= c.received_at

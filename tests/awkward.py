@@ -3,7 +3,6 @@
 All of it is made up for the tests, including the model answers and the corrupted files.
 """
 
-import json
 import random
 from datetime import datetime, timedelta
 
@@ -21,7 +20,7 @@ ODD_NUMBERS = [
     *["-0", "0", "1", "1.", ".25", "+0.3", "\t0.7 ", "0.30004", "0.12345", "0.01005", "5e-1"],
     *["1.0000001", "-0.01", "1e12", "-7.9", "1e-320", "."],
 ]
-NOTES = [None, None, "", " padded ", 'a "quote", a comma', "two\nlines\r\n", "ends in \\", "✅" * 9000]
+NOTES = ["", " padded ", 'a "quote", a comma', "two\nlines\r\n", "ends in \\", "✅" * 9000]
 # Around the start of daylight saving time in New York, a month's end and the middle of the year.
 TIMES = [
     datetime(2025, 3, 2, 2, 30),
@@ -37,7 +36,8 @@ TIMES = [
 LINES = [
     *["1. Personnes exposées", "## **ENTREPRISES**", "postes a preserver :", "*#*3. Garder"] * 2,
     *["Bonjour : voici", "", "\xa0", "sans deux-points", "2. Nurse : avalé", " : sans métier"],
-    *["Personnes expose\u0301es", "10. -- Doctor\u202f: a : b", "| Lawyer | x : y |", "---- Pilot :"],
+    *["Personnes expose\u0301es", "10. -- Doctor\u202f: a : b", "| Lawyer | x : y |"],
+    *["---- Pilot :", "• Teacher : puce"],
     *["- Nurse : aider les entreprises", "Nurse : " + "mot\xa0" * 24, "Nurse : " + "mot " * 25],
     *(
         f"- {source} : gestes routiniers. Reconversion conseillée{gap}: {target}"

@@ -1,7 +1,5 @@
 """Builders of small inputs, and comparison of results."""
 
-import importlib
-import inspect
 import json
 import math
 from contextlib import contextmanager
@@ -16,7 +14,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import riskframe
 from riskframe.definitions import definition
 from riskframe.operators.rows import literal_rows
 from riskframe.sources import files
@@ -97,18 +94,6 @@ def csv_text(rows, columns=None):
     return "".join(",".join(line) + "\n" for line in lines)
 
 
-def all_queries():
-    """Every public function of the library's ``queries`` modules, by name."""
-    packages = sorted(p.parent.name for p in Path(riskframe.__file__).parent.glob("*/queries.py"))
-    modules = [importlib.import_module(f"riskframe.{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def by_definition(folder, name):
     """What DuckDB makes of the SQL definition ``name`` over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

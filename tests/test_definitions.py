@@ -2,8 +2,9 @@
 
 import pytest
 
+from riskframe.catalog import all_queries
 from riskframe.definitions import defined_names
-from tests.support import all_queries, assert_same_rows, by_definition, dicts
+from tests.support import assert_same_rows, by_definition, dicts
 
 QUERIES = all_queries()
 
