@@ -36,12 +36,9 @@ def judge_content(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """
     sector = _plain(F.trim(F.split_part("group_key", F.lit(" / "), F.lit(1))))
     context = requests.select("request_id", sector.alias("sector"), supplied_roles().alias("roles"))
-    lines = lookup_join(
-        extract_advice(answers, ["response_id", "request_id"]),
-        context.distinct(),
-        ["request_id"],
-        "left",
-    ).withColumn("plain", _plain(F.col("advice")))
+    asked = lookup_join(answers, context.distinct(), ["request_id"], "left")
+    lines = extract_advice(asked, keep=["response_id", "sector", "roles"])
+    lines = lines.withColumn("plain", _plain(F.col("advice")))
     clauses = F.split("plain", r"[.,;!]")
     verdicts = {
         "single_role": _is_single_role(),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.columns import EXPOSURE, RISK, SALARY, TRAINING_HOURS
 from riskframe.functions.times import month_start
 from riskframe.operators.lookup import lookup_join
-from riskframe.operators.rows import with_overall
+from riskframe.operators.rows import OVERALL, with_every_group, with_overall
 from riskframe.session import materialize_table
 
 SPREAD_MEASURES = (RISK, EXPOSURE, SALARY, TRAINING_HOURS)
@@ -69,7 +69,7 @@ def measure_quantiles(
         )
 
     return (
-        with_overall(curated, "domain")
+        with_every_group(with_overall(curated, "domain"), "scope", [OVERALL])
         .groupBy("scope")
         .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select("scope", F.inline("summaries"))

@@ -26,7 +26,7 @@ def headline(overall: DataFrame) -> DataFrame:
 
 
 def domain_chart(domains: DataFrame) -> DataFrame:
-    """Every domain, from the least to the most exposed."""
+    """Every domain, from the least to the most exposed. They are few, so one task ranks them."""
     order = Window.orderBy(comparable("mean_risk"), "domain")
     return domains.select(
         F.row_number().over(order).alias("position"),

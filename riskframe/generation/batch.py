@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.generation.models import DEFAULT_POLICY, Caller, CallPolicy, Model
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.rows import literal_rows
-from riskframe.session import materialize_table, new_work_folder
+from riskframe.session import materialize_table, scratch_folder
 from riskframe.sources import files
 from riskframe.sources.responses import TEXT_FIELD, write_responses
 
@@ -40,11 +40,7 @@ def generate(calls: DataFrame, model: Model, policy: CallPolicy = DEFAULT_POLICY
 
 
 def answer_prompts(
-    prompts: DataFrame,
-    model: Model,
-    path: str,
-    policy: CallPolicy = DEFAULT_POLICY,
-    calls_per_wave: int = 5_000,
+    prompts: DataFrame, model: Model, path: str, policy: CallPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Replace each row's ``prompt`` with its ``call_key`` and answer, null if the call failed.
 
@@ -56,12 +52,13 @@ def answer_prompts(
     keyed = materialize_table(prompts.withColumn("call_key", call_key))
     calls = keyed.select("call_key", "model_id", "prompt").dropDuplicates(["call_key"])
     unanswered = calls.join(stored_answers(spark, path), "call_key", "left_anti")
-    for wave in _waves(unanswered, calls_per_wave):
-        write_responses(generate(wave, model, policy), path)
-    answers = stored_answers(spark, path)
-    if failed := calls.join(answers, "call_key", "left_anti").count():
-        logger.warning("%d calls failed and stay pending; the errors are in %s", failed, path)
-    return lookup_join(keyed.drop("prompt"), answers, ["call_key"], "left")
+    for wave in _waves(unanswered, policy.calls_per_wave):
+        outcome = Observation()
+        results = generate(wave, model, policy).observe(outcome, F.count("error").alias("failed"))
+        write_responses(results, path)
+        if failed := outcome.get["failed"]:
+            logger.warning("%d calls failed and stay pending; the errors are in %s", failed, path)
+    return lookup_join(keyed.drop("prompt"), stored_answers(spark, path), ["call_key"], "left")
 
 
 def stored_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -88,8 +85,8 @@ def _waves(calls: DataFrame, calls_per_wave: int) -> Iterator[DataFrame]:
     if waves == 1:
         yield calls
     elif waves > 1:
-        folder = new_work_folder(spark, "waves")
         numbered = calls.withColumn("wave", F.pmod(F.xxhash64("call_key"), F.lit(waves)))
-        numbered.repartition("wave").write.parquet(folder, partitionBy="wave")
-        for name in files.list_names(spark, f"{folder}/wave=*"):
-            yield spark.read.parquet(f"{folder}/{name}")
+        with scratch_folder(spark, "waves") as folder:
+            numbered.repartition("wave").write.parquet(folder, partitionBy="wave")
+            for name in files.list_names(spark, f"{folder}/wave=*"):
+                yield spark.read.schema(calls.schema).parquet(f"{folder}/{name}")

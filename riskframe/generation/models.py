@@ -29,7 +29,7 @@ class TransientModelError(Exception):
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """What is asked of a model, and how hard it may be pressed."""
+    """What is asked of a model, how hard it may be pressed, and how often answers are saved."""
 
     max_tokens: int = 900
     temperature: float = 0.2
@@ -37,10 +37,11 @@ class CallPolicy:
     requests_per_minute: float | None = None
     attempts: int = 4
     backoff_seconds: float = 1.0
+    calls_per_wave: int = 20_000
 
     def __post_init__(self) -> None:
-        if min(self.max_concurrency, self.attempts) < 1:
-            raise ValueError("max_concurrency and attempts must be at least 1")
+        if min(self.max_concurrency, self.attempts, self.calls_per_wave) < 1:
+            raise ValueError("max_concurrency, attempts and calls_per_wave must be at least 1")
 
     @property
     def seconds_between_calls(self) -> float:

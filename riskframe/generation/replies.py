@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskframe.advice.parsing import decode_documents
 from riskframe.functions.json_fields import integer_at, json_object, string_at
 from riskframe.functions.times import month_start, seconds_between
-from riskframe.operators.ranking import latest_rows
 from riskframe.operators.rows import where_computed
+from riskframe.operators.upsert import upsert
 from riskframe.sources.responses import TEXT_FIELD
 from riskframe.sources.snapshots import SnapshotTable
 
@@ -121,5 +121,4 @@ def _merge_texts(
         F.col(time_column).alias("written_at"),
     )
     # 'reply' sorts after 'document', so a reply wins at equal times.
-    newest = ["written_at", "origin", "origin_id"]
-    table.merge(texts, lambda rows: latest_rows(rows, ["request_id"], newest))
+    upsert(table, texts, "request_id", version=["written_at", "origin", "origin_id"])

@@ -1,6 +1,7 @@
 """The model that a session is set up to use."""
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ logger = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.riskframe.model."
 # Spark redacts settings with "secret" in their name from its logs.
 _HEADER_PREFIX = "secretHeader."
+# About this much paid work is lost if a job or an executor stops.
+_MINUTES_PER_WAVE = 5
 
 
 class ModelService(NamedTuple):
@@ -48,9 +51,11 @@ def hosted_service(spark: SparkSession) -> ModelService:
     settings = _below(SETTING_PREFIX, spark.conf.getAll)
     if not {"url", "id"} <= settings.keys():
         raise ValueError(f"Set {SETTING_PREFIX}url and {SETTING_PREFIX}id to use a hosted model")
+    rate = float(settings.get("requestsPerMinute", 50))
     policy = CallPolicy(
         max_concurrency=int(settings.get("concurrency", 4)),
-        requests_per_minute=float(settings.get("requestsPerMinute", 50)),
+        requests_per_minute=rate,
+        calls_per_wave=math.ceil(rate * _MINUTES_PER_WAVE),
     )
     model = HostedModel(settings["url"], _below(_HEADER_PREFIX, settings))
     return ModelService(model, settings["id"], policy)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskframe.columns import EXPOSURE, RISK, SALARY
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.operators.ranking import latest_rows
+from riskframe.operators.upsert import upsert
 from riskframe.sources.snapshots import SnapshotTable
 
 CURRENT_COLUMNS = ("job_role", "domain", RISK, "risk_level", EXPOSURE, SALARY)
+_VERSION = ("effective_at", "record_id")
 
 
 def effective_time() -> Column:
@@ -27,15 +29,12 @@ def job_assessments(curated: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def latest_per_job(assessments: DataFrame) -> DataFrame:
     """Each job's current assessment: the latest in time, then the highest ``record_id``."""
-    return latest_rows(assessments, ["job_id"], version=["effective_at", "record_id"])
+    return latest_rows(assessments, ["job_id"], _VERSION)
 
 
 def upsert_assessments(table: SnapshotTable, curated: DataFrame) -> None:
-    """Merge records into a table of current assessments.
-
-    Only time decides, so late rows, repeats and a repeated merge leave the table as it is.
-    """
-    table.merge(job_assessments(curated, CURRENT_COLUMNS), latest_per_job)
+    """Merge records into a table of current assessments. An older one never replaces a newer."""
+    upsert(table, job_assessments(curated, CURRENT_COLUMNS), "job_id", _VERSION)
 
 
 def risk_periods(curated: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.curation.records import check_records, quarantine_rows, valid_rows
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import cached
+from riskframe.session import cached, materialize
 from riskframe.sources import files
 
 _LOAD, _RECHECK = "load", "recheck"
@@ -53,12 +53,19 @@ class RecordStore:
         return files.exists(self.spark, f"{self.path}/_commits/*-{label}")
 
     def load_new_batches(self, raw: DataFrame) -> None:
-        """Curate and add the deliveries that are not loaded yet. Each must be offered whole."""
+        """Curate and add the deliveries that are not loaded yet. Each must be offered whole.
+
+        Only batch ids meet the record of loads. The records are then picked by the new ids, which
+        are usually few, and whose range lets the scan skip the files of older deliveries.
+        """
         if self._commits():
-            unseen = lookup_join(raw, self.loaded_batches(), ["batch_id"], "left_anti")
-            if unseen.isEmpty():
+            offered = raw.select("batch_id").distinct()
+            new = materialize(offered.join(self.loaded_batches(), "batch_id", "left_anti"))
+            first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if first is None:
                 return
-            raw = unseen.select(*raw.columns)
+            in_range = raw.where(F.col("batch_id").between(first, last))
+            raw = lookup_join(in_range, new, ["batch_id"], "left_semi").select(*raw.columns)
         self.append(raw)
 
     def append(self, raw: DataFrame, label: str = _LOAD) -> None:

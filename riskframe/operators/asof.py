@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookup import broadcast_limit, size_in_bytes
+from riskframe.operators.lookup import fits_broadcast
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.session import materialize
 
@@ -30,7 +30,7 @@ def asof_join(
 
 def _is_short(changes: DataFrame, key: str) -> bool:
     busy_keys = changes.groupBy(key).count().where(F.col("count") > _MAX_PERIODS_PER_PROBE)
-    return size_in_bytes(changes) <= broadcast_limit(changes.sparkSession) and busy_keys.isEmpty()
+    return fits_broadcast(changes) and busy_keys.isEmpty()
 
 
 def _join_periods(facts: DataFrame, timeline: DataFrame, key: str, fact_time: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize
@@ -26,7 +26,7 @@ def lookup_join(
     shuffled at all; a large one takes a salted shuffle join.
     """
     lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -62,12 +62,11 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest table, as measured by ``size_in_bytes``, that the library broadcasts."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a materialized table, and tell whether it is within the broadcast limit.
 
-
-def size_in_bytes(df: DataFrame) -> int:
-    """Measure the uncompressed size of ``df``: its values as text, plus a word for each."""
+    The size is that of its values as text plus a word for each, not a compressed or estimated one.
+    """
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + 8 * len(df.columns)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

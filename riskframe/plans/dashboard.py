@@ -17,7 +17,8 @@ def run_dashboard(
     """
     means = dashboard_means(read_curated(spark, curated_path))
     views, views_path = stack_views(all_views(means, role)), f"{output_path}/views"
-    views.write.parquet(views_path, mode="overwrite", partitionBy="view_name")
+    writer = views.write.option("partitionOverwriteMode", "static")
+    writer.parquet(views_path, mode="overwrite", partitionBy="view_name")
     means.roles.write.parquet(f"{output_path}/roles", mode="overwrite")
     return spark.read.schema(views.schema).parquet(views_path).select(*views.columns)
 

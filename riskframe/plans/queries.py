@@ -1,8 +1,12 @@
 """The batch jobs, run on the tables in the data folder ``sf_dir``.
 
-The jobs exchange CSV folders, so the tables are first exported in that form to a new work folder.
+The jobs take CSV, so the records are laid out in that form, unchanged, while a job runs. Results
+are stored in ``output``, by default a new folder.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.curation.records import curated_table
@@ -10,47 +14,61 @@ from riskframe.generation.service import STAND_IN, ModelService
 from riskframe.plans.curate import run_curation
 from riskframe.plans.dashboard import run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
-from riskframe.plans.refresh import run_refresh
-from riskframe.session import new_work_folder
+from riskframe.plans.refresh import fingerprint, once, run_refresh
+from riskframe.session import new_work_folder, scratch_folder
 from riskframe.sources.csv_files import read_curated, write_csv
 from riskframe.sources.tables import read_table
 
 
-def curate_job_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def curate_job_records(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the main job, and read the valid, scored records back from its curated folder."""
-    work = new_work_folder(spark, "curation")
-    write_csv(read_table(spark, sf_dir, "job_records"), f"{work}/raw")
-    run_curation(spark, f"{work}/raw", f"{work}/curated", f"{work}/quarantine")
-    return read_curated(spark, f"{work}/curated")
+    output = output or new_work_folder(spark, "curation")
+    with _as_csv(read_table(spark, sf_dir, "job_records")) as raw:
+        run_curation(spark, raw, f"{output}/curated", f"{output}/quarantine")
+    return read_curated(spark, f"{output}/curated")
 
 
 def generate_recommendations(
-    spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN
+    spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN, output: str | None = None
 ) -> DataFrame:
     """Put the twelve extreme records into one prompt, ask a model, and store its answer."""
-    work = new_work_folder(spark, "recommendation")
-    write_csv(curated_table(spark, sf_dir), f"{work}/curated")
-    return run_recommendation(spark, f"{work}/curated", f"{work}/recommendations.json", service)
+    output = output or new_work_folder(spark, "recommendation")
+    with _as_csv(curated_table(spark, sf_dir)) as curated:
+        return run_recommendation(spark, curated, f"{output}/recommendations.json", service)
 
 
-def build_dashboard_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_dashboard_views(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store all eight dashboard views, and give each of their plotted values as a row."""
-    work = new_work_folder(spark, "dashboard")
-    write_csv(curated_table(spark, sf_dir), f"{work}/curated")
-    views = run_dashboard(spark, f"{work}/curated", f"{work}/dashboard")
+    with _as_csv(curated_table(spark, sf_dir)) as curated:
+        views = run_dashboard(spark, curated, output or new_work_folder(spark, "dashboard"))
     return views.select("view_name", "position", "item", "measure", "value")
 
 
-def parse_recommendation_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_recommendation_docs(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Turn the stored answers into a stored table of section, role and advice."""
-    documents = f"{sf_dir}/recommendation_docs.parquet"
-    return run_advice_table(spark, documents, new_work_folder(spark, "advice"), layout="table")
+    output = output or new_work_folder(spark, "advice")
+    return run_advice_table(spark, f"{sf_dir}/recommendation_docs.parquet", output, layout="table")
 
 
 def refresh_raw_to_advice(
-    spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN
+    spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN, output: str | None = None
 ) -> DataFrame:
-    """Run the whole flow, and give each line of advice with the measured risk of its role."""
-    work = new_work_folder(spark, "refresh")
-    write_csv(read_table(spark, sf_dir, "job_records"), f"{work}/raw")
-    return run_refresh(spark, f"{work}/raw", f"{work}/runs", service)
+    """Run the whole flow, and give each line of advice with the measured risk of its role.
+
+    The raw CSV stays in ``output``, so that a second call with the same folder resumes this run.
+    """
+    output = output or new_work_folder(spark, "refresh")
+    raw = f"{output}/raw-{fingerprint(spark, f'{sf_dir}/job_records.parquet')}"
+    once(spark, f"{raw}/_DONE", lambda: write_csv(read_table(spark, sf_dir, "job_records"), raw))
+    return run_refresh(spark, raw, output, service)
+
+
+@contextmanager
+def _as_csv(records: DataFrame) -> Iterator[str]:
+    with scratch_folder(records.sparkSession, "csv") as folder:
+        write_csv(records, folder)
+        yield folder

@@ -32,7 +32,7 @@ def run_refresh(
     own stages, the paid answer among them, while changed input never meets stale output. The
     file ``_LATEST`` names the folder of the last complete run.
     """
-    name = "run-" + _fingerprint(spark, raw_path, spec, multiline, service.model_id)
+    name = "run-" + fingerprint(spark, raw_path, spec, multiline, service.model_id)
     run = f"{output_path}/{name}"
     curated, quarantine = f"{run}/curated", f"{run}/quarantine"
     answer, dashboard, advice = f"{run}/recommendations.json", f"{run}/dashboard", f"{run}/advice"
@@ -41,8 +41,8 @@ def run_refresh(
         run_curation(spark, raw_path, curated, quarantine, spec=spec, multiline=multiline)
     if read_answer(spark, answer) is None:
         run_recommendation(spark, curated, answer, service)
-    _once(spark, f"{run}/_DASHBOARD_DONE", lambda: run_dashboard(spark, curated, dashboard))
-    _once(spark, f"{run}/_ADVICE_DONE", lambda: run_advice_table(spark, answer, advice))
+    once(spark, f"{run}/_DASHBOARD_DONE", lambda: run_dashboard(spark, curated, dashboard))
+    once(spark, f"{run}/_ADVICE_DONE", lambda: run_advice_table(spark, answer, advice))
     files.write_text(spark, f"{output_path}/{LATEST_MARKER}", name)
 
     return (
@@ -59,13 +59,14 @@ def run_refresh(
     )
 
 
-def _once(spark: SparkSession, marker: str, stage: Callable[[], object]) -> None:
+def once(spark: SparkSession, marker: str, stage: Callable[[], object]) -> None:
+    """Run a stage unless its marker file says that it has finished."""
     if not files.is_file(spark, marker):
         stage()
         files.write_text(spark, marker)
 
 
-def _fingerprint(spark: SparkSession, raw_path: str, *settings: object) -> str:
+def fingerprint(spark: SparkSession, raw_path: str, *settings: object) -> str:
     """A digest of the settings and of the input files' names, sizes and modification times."""
     listing = spark.read.load(raw_path, format="binaryFile", recursiveFileLookup=True)
     stamp = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

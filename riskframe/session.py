@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources import files
 from riskframe.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,6 +55,17 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed again when the block ends."""
+    folder = new_work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -6,31 +6,31 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``, which may be a glob pattern."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``, in which two spellings of one location are equal."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names, without their folders, of everything that matches a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one UTF-8 file. An empty one appears atomically, which makes it a safe marker."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -40,7 +40,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return stream.readAllBytes().decode("utf-8")
@@ -48,6 +48,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

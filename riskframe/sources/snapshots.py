@@ -44,10 +44,7 @@ class SnapshotTable:
         files.write_text(self.spark, f"{folder}/{_MARKER}{version}")
 
     def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
+        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
     ) -> None:
         """Store what ``combine`` makes of the stored rows and ``updates`` together."""
         rows = updates if self.version() is None else self.read().unionByName(updates)

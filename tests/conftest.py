@@ -67,7 +67,7 @@ def either_size(request):
         request.getfixturevalue("as_if_huge")
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
 def data_dir(request, spark):
     """Each set of input tables in turn; the awkward one also runs under awkward settings."""
     with session_settings(spark, AS_IF_HUGE | UNUSUAL if request.param == "awkward" else {}):

@@ -45,6 +45,8 @@ def mean(rows, column=RISK):
 
 def edit_distance(left, right, limit):
     """The edit distance, or some greater number than ``limit`` once it is known to exceed that."""
+    if max(abs(len(left) - len(right)), len(set(left) - set(right))) > limit:
+        return limit + 1
     previous = range(len(right) + 1)
     for i, a in enumerate(left, start=1):
         current = [i]
@@ -71,8 +73,7 @@ def test_spelling_clusters_follow_all_links(spark, data_dir, curated):
     titles = grouped(curated, role_key)
     clusters = []
     for title in titles:
-        near = {other for other in titles if abs(len(other) - len(title)) <= 1}
-        linked = [c for c in clusters if any(edit_distance(title, t, 1) <= 1 for t in c & near)]
+        linked = [c for c in clusters if any(edit_distance(title, t, 1) <= 1 for t in c)]
         clusters = [c for c in clusters if c not in linked] + [{title}.union(*linked)]
     expected = []
     for cluster in clusters:
@@ -126,16 +127,16 @@ def test_targets_are_the_nearest_safe_roles(spark, data_dir, curated):
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir, curated):
-    scopes = grouped(curated, lambda row: row["domain"], lambda row: "all")
+    scopes = grouped(curated, lambda row: row["domain"]) | {"all": curated}
     results = dicts(approx_measure_quantiles(spark, data_dir))
     assert len(results) == len(scopes) * len(SPREAD_MEASURES) * len(PERCENTILES)
     for result in results:
         cells = (row[result["measure"]] for row in scopes[result["scope"]])
         values, estimate = sorted(cell for cell in cells if cell is not None), result["estimate"]
         assert result["value_count"] == len(values)
-        assert estimate in values
-        assert 100 * bisect_right(values, estimate) / len(values) >= result["percentile"] - 0.5
-        assert 100 * bisect_left(values, estimate) / len(values) <= result["percentile"] + 0.5
+        assert estimate in (values or [None])
+        assert 100 * bisect_right(values, estimate) >= (result["percentile"] - 0.5) * len(values)
+        assert 100 * bisect_left(values, estimate) <= (result["percentile"] + 0.5) * len(values)
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, curated):

@@ -1,33 +1,41 @@
 """Each query against the SQL statement of what it should return."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskframe.catalog import all_queries
 from riskframe.definitions import defined_names
-from tests.support import assert_same_rows, by_definition, dicts
+from tests.support import assert_same_rows, by_definition
 
 QUERIES = all_queries()
+PROMPT_STATEMENTS = {
+    "build_group_prompts": "group_prompt_blocks",
+    "generate_recommendations": "stand_in_recommendation",
+}
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The selected tests' queries, run side by side: on small tables they mostly wait."""
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {n: pool.submit(lambda n=n: QUERIES[n](spark, data_dir).toArrow()) for n in names}
+
 
+class TestQueries:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
+    def test_result_equals_its_definition(self, results, data_dir, name):
+        actual, expected = results[name].result(), by_definition(data_dir, name)
+        assert sorted(actual.column_names) == sorted(expected.column_names)
+        assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
-def test_query_equals_its_definition(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = by_definition(data_dir, name)
-    assert sorted(actual.column_names) == sorted(expected.column_names)
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
-
-
-@pytest.mark.parametrize(
-    ("name", "statement"),
-    [
-        ("build_group_prompts", "group_prompt_blocks"),
-        ("generate_recommendations", "stand_in_recommendation"),
-    ],
-)
-def test_prompts_hold_the_defined_blocks(spark, data_dir, name, statement):
-    rows = dicts(QUERIES[name](spark, data_dir))
-    for row in rows:
-        prompt = row.pop("prompt")
-        assert prompt.endswith(row["low_block"])
-        assert row["high_block"] in prompt.removesuffix(row["low_block"])
-    assert_same_rows(rows, by_definition(data_dir, statement).to_pylist())
+    @pytest.mark.parametrize("name", PROMPT_STATEMENTS)
+    def test_prompts_hold_the_defined_blocks(self, results, data_dir, name):
+        rows = results[name].result().to_pylist()
+        for row in rows:
+            prompt = row.pop("prompt")
+            assert prompt.endswith(row["low_block"])
+            assert row["high_block"] in prompt.removesuffix(row["low_block"])
+        assert_same_rows(rows, by_definition(data_dir, PROMPT_STATEMENTS[name]).to_pylist())

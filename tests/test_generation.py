@@ -133,11 +133,11 @@ def test_batches_pay_once_survive_failures_and_resume(spark, tmp_path):
     texts = [f"p{number:02d}" for number in range(24)]
     rows = [(number, "advisor", texts[number % 24]) for number in range(60)]
     prompts = literal_rows(spark, rows, "id int, model_id string, prompt string")
-    store, policy = tmp_path / "answers", CallPolicy(max_concurrency=2)
+    store, policy = tmp_path / "answers", CallPolicy(max_concurrency=2, calls_per_wave=10)
 
     def run(name, failing=()):
         model = logging_model(tmp_path / name, failing)
-        answered = answer_prompts(prompts, model, str(store), policy, calls_per_wave=10)
+        answered = answer_prompts(prompts, model, str(store), policy)
         expected = [(n, None if text in failing else f"réponse {text}") for n, _, text in rows]
         assert tuples(answered, "id", "recommendations") == expected
         return calls_in(tmp_path / name)

@@ -106,5 +106,5 @@ def test_a_stopped_write_leaves_the_earlier_snapshot(spark, tmp_path, monkeypatc
     with stopping_before(monkeypatch, "_version"):
         table.replace(spark.range(9))
     assert (table.version(), table.read().count()) == (2, 3)
-    table.merge(spark.range(5), lambda rows: rows.distinct())
+    table.merge(spark.range(5), lambda rows: rows.distinct(), version=3)
     assert (table.version(), table.read().count()) == (3, 5)
