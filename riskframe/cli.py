@@ -16,7 +16,6 @@ from riskframe.plans.dashboard import run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
 from riskframe.plans.refresh import run_refresh
 from riskframe.session import build_session
-from riskframe.sources.tables import store_table
 
 _MODEL_HELP = f"'hosted' (see spark.riskframe.model.*), '{STAND_IN_ID}', or MODULE:CALLABLE"
 _MULTILINE_HELP = "quoted values of the raw CSV may hold line breaks"
@@ -72,7 +71,8 @@ def _query(options: argparse.Namespace) -> None:
     if options.state and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} keeps no state")
     state = {"output": options.state} if options.state else {}
-    store_table(query(build_session(), options.data, **state), options.result)
+    result = query(build_session(), options.data, **state)
+    result.write.parquet(options.result, mode="overwrite" if options.overwrite else "error")
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -116,5 +116,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
     query = add("query", _query, "name", "data", "result")
     query.add_argument("--state", help="the folder of a query's own tables; reuse it to continue")
+    query.add_argument("--overwrite", action="store_true", help="replace an existing result")
     add("list", _list)
     return parser

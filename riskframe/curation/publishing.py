@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.columns import EXPOSURE, INPUT_COLUMNS, PERCENTS, RISK, SALARY
+from riskframe.columns import CURATED_COLUMNS, EXPOSURE, RISK, SALARY
 from riskframe.operators.rows import require_columns
 
-CURATED_COLUMNS = (*INPUT_COLUMNS, "domain", "risk_level", *PERCENTS)
-
 
 def publish_table(curated: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the Parquet table ``name`` at ``path`` with all rows and columns, and return it.

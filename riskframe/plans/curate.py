@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from itertools import permutations
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +30,7 @@ def run_curation(
     The input is read and parsed once for both folders and the counters. When both are complete
     they get the same ``_RUN`` file, by which ``finished_run`` tells a whole run from a stopped one.
     """
-    _require_apart(spark, raw_path, curated_path, quarantine_path)
+    files.require_apart(spark, raw_path, curated_path, quarantine_path)
     with cached(check_records(read_raw(spark, raw_path, multiline), spec)) as checked:
         write_csv(valid_rows(checked, spec), curated_path)
         write_csv(quarantine_rows(checked, spec, keep_undecided), quarantine_path)
@@ -50,10 +49,3 @@ def finished_run(spark: SparkSession, curated_path: str, quarantine_path: str) -
         return None
     curated, quarantine = (files.read_text(spark, marker) for marker in markers)
     return json.loads(curated) if curated == quarantine else None
-
-
-def _require_apart(spark: SparkSession, *paths: str) -> None:
-    folders = [files.qualified(spark, path).rstrip("/") + "/" for path in paths]
-    for outer, inner in permutations(folders, 2):
-        if inner.startswith(outer):
-            raise ValueError(f"{inner} lies in {outer}; the locations must not overlap")

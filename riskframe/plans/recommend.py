@@ -8,6 +8,7 @@ from riskframe.generation.models import Caller
 from riskframe.generation.prompts import build_prompts
 from riskframe.generation.service import ModelService
 from riskframe.session import materialize
+from riskframe.sources import files
 from riskframe.sources.csv_files import read_curated
 from riskframe.sources.responses import TEXT_FIELD, ResponseLayout, read_responses, write_answer
 from riskframe.sources.tables import store_table
@@ -31,5 +32,6 @@ def run_advice_table(
     spark: SparkSession, answers_path: str, table_path: str, layout: ResponseLayout = "files"
 ) -> DataFrame:
     """Parse all stored answers into a Parquet table of section, role and advice, and return it."""
+    files.require_apart(spark, answers_path, table_path)
     answers = decode_documents(read_responses(spark, answers_path, layout))
     return store_table(extract_advice(answers, keep=["response_id"]), table_path)

@@ -9,7 +9,7 @@ from riskframe.columns import RISK
 from riskframe.functions.aggregates import pooled_mean
 from riskframe.functions.numbers import comparable, hundredths
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import materialize, materialize_table
+from riskframe.session import materialize_table
 
 
 def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0) -> DataFrame:
@@ -17,7 +17,7 @@ def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0)
 
     A batch has ``drifted`` if it has ``min_rows`` and is off by more than ``tolerance`` points.
     """
-    cells = materialize(risk_totals(curated, "batch_id", "job_role"))
+    cells = materialize_table(risk_totals(curated, "batch_id", "job_role"))
     usual = cells.groupBy("job_role").agg(pooled_mean("risk_total").alias("role_risk"))
     batches = (
         lookup_join(cells, usual, ["job_role"])

@@ -1,4 +1,8 @@
-"""Headered CSV files and folders, always bound by column name."""
+"""Headered CSV files and folders, always bound by column name.
+
+The dialect is Spark's, in which a backslash escapes a quote. Every function takes further
+``options`` of Spark's CSV source, such as ``sep=";"``, or ``escape='"'`` for spreadsheets.
+"""
 
 import re
 from collections import defaultdict
@@ -8,7 +12,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import INPUT_COLUMNS, LANDING_TYPES, MEASURES, PERCENTS, WHOLE_NUMBERS
+from riskframe.columns import (
+    CURATED_COLUMNS,
+    INPUT_COLUMNS,
+    LANDING_TYPES,
+    MEASURES,
+    PERCENTS,
+    WHOLE_NUMBERS,
+)
 from riskframe.functions.numbers import parsed_columns, truncate_to_int
 from riskframe.functions.text import names_where
 from riskframe.operators.rows import require_columns, where_computed
@@ -21,7 +32,7 @@ _MULTILINE_MARKER = "_MULTILINE"
 _SPARK_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Overwrite a folder with headered CSV that keeps padding and fractions of seconds.
 
     Files whose values hold line breaks cannot be split between tasks. Only if there is such a
@@ -31,7 +42,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     text = F.concat_ws("", *(_column(name) for name, kind in df.dtypes if kind == "string"))
     seen = Observation()
     breaks = F.bool_or(text.contains("\n") | text.contains("\r")).alias("line_breaks")
-    df.withColumns(times).observe(seen, breaks).write.csv(
+    df.withColumns(times).observe(seen, breaks).write.options(**options).csv(
         path,
         mode="overwrite",
         header=True,
@@ -42,27 +53,31 @@ def write_csv(df: DataFrame, path: str) -> None:
         files.write_text(df.sparkSession, f"{path}/{_MULTILINE_MARKER}")
 
 
-def read_raw(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, multiline: bool = False, **options: str) -> DataFrame:
     """Read raw job records as text. Every file must name the 18 input columns, in any order.
 
     Set ``multiline`` if quoted values hold line breaks; a large file is then read by one task.
     """
-    layouts = read_layouts(spark, path, "*", multiline)
+    layouts = read_layouts(spark, path, "*", multiline, **options)
     return _union([require_columns(layout, INPUT_COLUMNS, path) for layout in layouts])
 
 
-def read_parts(spark: SparkSession, path: str, multiline: bool = False) -> list[DataFrame]:
+def read_parts(
+    spark: SparkSession, path: str, multiline: bool = False, **options: str
+) -> list[DataFrame]:
     """Read one curated file, or all data files of a folder, as one text table per header."""
     name_pattern = "*" if files.is_file(spark, path) else DATA_FILE_GLOB
-    return read_layouts(spark, path, name_pattern, multiline)
+    return read_layouts(spark, path, name_pattern, multiline, **options)
 
 
-def read_curated(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_curated(
+    spark: SparkSession, path: str, multiline: bool = False, **options: str
+) -> DataFrame:
     """Read curated CSV back with its types, keeping the columns that all of its files have.
 
     A blank or malformed percentage fails any query that reads its row.
     """
-    layouts = [ensure_domain(layout) for layout in read_parts(spark, path, multiline)]
+    layouts = [ensure_domain(layout) for layout in read_parts(spark, path, multiline, **options)]
     shared = set.intersection(*(set(layout.columns) for layout in layouts))
     text = _union([layout.drop(*set(layout.columns) - shared) for layout in layouts])
     require_columns(text, ("job_role", *PERCENTS), path)
@@ -81,7 +96,7 @@ def ensure_domain(df: DataFrame) -> DataFrame:
 
 
 def read_layouts(
-    spark: SparkSession, path: str, name_pattern: str, multiline: bool
+    spark: SparkSession, path: str, name_pattern: str, multiline: bool, **options: str
 ) -> list[DataFrame]:
     """Read the matching files under ``path`` as text, into one table for each distinct header.
 
@@ -95,10 +110,15 @@ def read_layouts(
     if not groups:
         raise FileNotFoundError(f"No CSV data file at {path}")
     multiline = multiline or files.exists(spark, f"{path}/{_MULTILINE_MARKER}")
-    dialect = {"header": True, "enforceSchema": False, "multiLine": multiline}
+    dialect = {"header": True, "enforceSchema": False, "multiLine": multiline, **options}
     if len(groups[0]) == len(found):
-        return [spark.read.csv(path, **dialect, **listing)]
-    return [spark.read.csv(_literal_paths(group), **dialect) for group in groups]
+        return [_fold_known_names(spark.read.csv(path, **dialect, **listing))]
+    return [_fold_known_names(spark.read.csv(_literal_paths(uris), **dialect)) for uris in groups]
+
+
+def _fold_known_names(layout: DataFrame) -> DataFrame:
+    known = {*LANDING_TYPES, *CURATED_COLUMNS}
+    return layout.toDF(*(c.lower() if c.lower() in known else c for c in layout.columns))
 
 
 def _group_by_header(spark: SparkSession, uris: list[str]) -> list[list[str]]:

@@ -1,5 +1,7 @@
 """Markers and small documents, through the same Hadoop file systems that Spark reads from."""
 
+from itertools import permutations
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,10 +18,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of ``path``, in which two spellings of one location are equal."""
-    file_system, location = resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise ``ValueError`` if one location lies in another, where overwriting would destroy it."""
+    resolved = (resolve(spark, path) for path in paths)
+    folders = [str(system.makeQualified(location)).rstrip("/") for system, location in resolved]
+    for outer, inner in permutations(folders, 2):
+        if f"{inner}/".startswith(f"{outer}/"):
+            raise ValueError(f"{inner} lies in {outer}; the locations must not overlap")
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:

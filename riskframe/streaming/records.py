@@ -1,5 +1,7 @@
 """Streaming jobs on raw job records."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,25 +52,31 @@ def alarm_job(
 
 
 def daily_risk_job(
-    raw: DataFrame, table: SnapshotTable, late_days: int = 7, spec: CurationSpec = DEFAULT_SPEC
+    raw: DataFrame,
+    table: SnapshotTable,
+    late_after: timedelta = timedelta(days=7),
+    spec: CurationSpec = DEFAULT_SPEC,
+    horizon: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep risk per assessment day and domain, counting each record once.
 
-    A record that landed more than ``late_days`` after its assessment is counted apart. That
-    depends on the record alone, not on when the stream happens to see it.
+    A record that landed more than ``late_after`` its assessment is counted apart. That
+    depends on the record alone, not on when the stream happens to see it. For ``horizon``, see
+    ``first_arrivals``.
     """
     delay = F.col("received_at") - effective_time()
     records = curate(raw, spec).select(
         "record_id",
+        "received_at",
         "domain",
         RISK,
         F.to_date(effective_time()).alias("assessed_day"),
-        (delay <= F.make_dt_interval(F.lit(late_days))).alias("on_time"),
+        (delay <= late_after).alias("on_time"),
         (F.col("risk_level") == "High").alias("high"),
     )
     on_time = F.col("on_time")
     figures = (
-        first_arrivals(records, "record_id")
+        first_arrivals(records, "record_id", "received_at", horizon)
         .groupBy("assessed_day", "domain")
         .agg(
             F.count_if(on_time).alias("on_time_rows"),

@@ -15,15 +15,16 @@ ADVICE_SCHEMA = (
     " advice string"
 )
 MATCH_SCHEMA = (
-    "request_id bigint, model_id string, reply_id bigint, replied_at timestamp_ntz, usable boolean"
+    "request_id bigint, model_id string, reply_id bigint, replied_at timestamp, usable boolean"
 )
 
 
-def advice_job(replies: DataFrame, path: str) -> DataStreamWriter:
+def advice_job(replies: DataFrame, path: str, horizon: timedelta | None = None) -> DataStreamWriter:
     """Append the advice lines of each usable reply, once, to the Parquet table at ``path``."""
     ids = ["reply_id", "request_id"]
-    texts = first_arrivals(usable_replies(replies).select(*ids, "text"), "reply_id")
-    return to_parquet_log(extract_advice(texts, keep=ids), path)
+    texts = usable_replies(replies).select(*ids, "replied_at", "text")
+    new_texts = first_arrivals(texts, "reply_id", "replied_at", horizon)
+    return to_parquet_log(extract_advice(new_texts, keep=ids), path)
 
 
 def stored_advice(spark: SparkSession, path: str) -> DataFrame:
@@ -37,26 +38,26 @@ def matching_job(
     path: str,
     deadline: timedelta = timedelta(minutes=10),
     lanes: int = 4,
+    horizon: timedelta | None = None,
 ) -> DataStreamWriter:
     """Log each request, and each reply that came within the ``deadline`` of its request.
 
-    Both sides wait in the join's state, so either may arrive first and by any margin. A request
-    waits in ``lanes`` places and each reply picks one, which spreads a storm of retries.
+    Both sides wait in the join's state, so either may arrive first: by any margin, or by at most
+    ``horizon`` if one is given to bound that state. A request waits in ``lanes`` places and each
+    reply picks one, which spreads a storm of retries.
     """
     opened = requests.select("request_id", "model_id", "requested_at")
-    waiting = first_arrivals(opened, "request_id").withColumn(
+    waiting = first_arrivals(opened, "request_id", "requested_at", horizon).withColumn(
         "lane", F.explode(F.lit(list(range(lanes))))
     )
     attempts = decode_replies(replies.dropna(subset="request_id")).select(
         "request_id", "reply_id", "replied_at", is_usable().alias("usable")
     )
-    attempts = first_arrivals(attempts, "reply_id").withColumn(
+    attempts = first_arrivals(attempts, "reply_id", "replied_at", horizon).withColumn(
         "lane", F.pmod(F.hash("reply_id"), F.lit(lanes))
     )
-    wait = F.col("replied_at") - F.col("requested_at")
-    matches = waiting.join(attempts, ["request_id", "lane"]).where(
-        wait.between(timedelta(0), deadline)
-    )
+    in_time = F.col("replied_at").between(F.col("requested_at"), F.col("requested_at") + deadline)
+    matches = waiting.join(attempts, ["request_id", "lane"]).where(in_time)
     events = matches.unionByName(opened, allowMissingColumns=True)
     return to_parquet_log(events.drop("lane", "requested_at"), path)
 

@@ -5,12 +5,15 @@ its output, so that the two are only ever moved or dropped together.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskframe.functions.times import as_instant
 from riskframe.sources.snapshots import SnapshotTable
 
 # Without watermarks the state grows with the ids seen, so it belongs on disk and not on the heap,
@@ -39,9 +42,11 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
             spark.conf.unset(key)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the job last ran, then stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Process everything that has arrived since the job last ran, and return the ended query."""
+    query = start(spark, writer.trigger(availableNow=True))
+    query.awaitTermination()
+    return query
 
 
 def thin_out(stream: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
@@ -59,9 +64,17 @@ def thin_out(stream: DataFrame, key: str, version: Sequence[str] = ()) -> DataFr
     return stream.mapInArrow(one_per_key, stream.schema)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each id once, however late its copies come. The state holds the ids alone."""
-    return thin_out(stream, key).dropDuplicates([key])
+def first_arrivals(stream: DataFrame, key: str, time: str, horizon: timedelta | None) -> DataFrame:
+    """Pass each id once, with its ``time`` column turned into an instant.
+
+    Without a ``horizon`` this holds however late rows come, and the state keeps every id. With
+    one, ids are forgotten, and rows turned away, once they lag the newest time by more than that.
+    """
+    rows = thin_out(stream, key).withColumn(time, as_instant(F.col(time)))
+    if horizon is None:
+        return rows.dropDuplicates([key])
+    lag = f"{horizon.total_seconds():.6f} seconds"
+    return rows.withWatermark(time, lag).dropDuplicates([key, time])
 
 
 def to_snapshot(

@@ -56,8 +56,8 @@ def test_the_commands_lead_from_raw_csv_to_advice(spark, tmp_path, raw, folders,
 def test_queries_can_be_listed_and_stored(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
-    main(["query", "risk_by_domain", sample_dir, str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == 10
+    main(["query", "risk_by_domain", sample_dir, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 10
 
 
 @pytest.mark.parametrize("count", [0, 2, 4])

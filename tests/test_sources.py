@@ -1,3 +1,4 @@
+import csv
 import gzip
 import json
 import random
@@ -41,6 +42,15 @@ def test_curated_csv_reads_back_exactly(spark, tmp_path, breaks):
     assert_same_rows(dicts(read_curated(spark, str(tmp_path))), dicts(curated))
 
 
+def test_the_dialect_can_be_that_of_spreadsheets(spark, tmp_path):
+    role = '"Level 2", Helpdesk'
+    curated = curate(frame(spark, "job_records", [record(job_role=role)]))
+    write_csv(curated, str(tmp_path), escape='"')
+    [part] = tmp_path.glob("*.csv")
+    assert next(csv.DictReader(part.read_text().splitlines()))["job_role"] == role
+    assert tuples(read_curated(spark, str(tmp_path), escape='"'), "job_role") == [(role,)]
+
+
 def test_raw_files_are_bound_by_their_own_headers(spark, tmp_path):
     def upload(role, columns):
         return csv_text([{**VALID_CELLS, "job_role": role, "wave.no": "3"}], columns)

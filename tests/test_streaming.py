@@ -1,13 +1,33 @@
 """Each streaming job over files that arrive out of order, with restarts and a replayed batch."""
 
+from datetime import timedelta
+
 import pytest
 
 from riskframe.catalog import all_queries
+from riskframe.sources.snapshots import SnapshotTable
+from riskframe.sources.tables import stream_table
+from riskframe.streaming.records import daily_risk_job
+from riskframe.streaming.replies import matching_job, request_statuses
+from riskframe.streaming.runtime import catch_up
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, by_definition, dicts, stopping_before
+from tests.support import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    by_definition,
+    dicts,
+    record,
+    reply,
+    request,
+    stopping_before,
+    tuples,
+    write_tables,
+)
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 ARRIVALS = 3
+DAY = timedelta(days=1)
 
 
 def deliver(folder, arrival):
@@ -49,3 +69,27 @@ def test_a_stopped_batch_is_made_good(spark, awkward_dir, tmp_path, monkeypatch,
         run()
     deliver(tmp_path / "landing", 2)
     assert_same_rows(dicts(run()), by_definition(awkward_dir, name).to_pylist())
+
+
+def test_a_horizon_lets_every_operator_forget_old_rows(spark, tmp_path):
+    times = dict(enumerate([NOON, NOON + 9 * DAY]))
+    data = write_tables(
+        tmp_path / "landing",
+        job_records=[record(n, received_at=time) for n, time in times.items()] * 2,
+        model_requests=[request(n, requested_at=time) for n, time in times.items()],
+        model_replies=[reply(n, n, replied_at=time) for n, time in times.items()],
+    )
+
+    def forgotten(writer):
+        operators = catch_up(spark, writer).lastProgress.stateOperators
+        return sorted(operator.numRowsRemoved for operator in operators)
+
+    table, log = SnapshotTable(spark, str(tmp_path / "daily")), str(tmp_path / "matches")
+    records, requests, replies = (
+        stream_table(spark, data, name)
+        for name in ("job_records", "model_requests", "model_replies")
+    )
+    assert forgotten(daily_risk_job(records, table, horizon=DAY)) == [0, 1]
+    assert tuples(table.read(), "on_time_rows", "late_rows") == [(1, 1)]
+    assert forgotten(matching_job(requests, replies, log, lanes=2, horizon=DAY)) == [1, 1, 3]
+    assert tuples(request_statuses(spark, log), "status") == [("answered",)] * 2
