@@ -1,4 +1,9 @@
-"""Strict reading of JSON from outside, where a wrong type must not pass as the right one."""
+"""Strict reading of JSON from outside, where a wrong type must not pass as the right one.
+
+With a string schema Spark would turn numbers and objects into text, so types are read from
+variants. Strings are not: Spark decodes a variant's string in the JVM's default charset, which
+garbles accents on any node without a UTF-8 locale.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,16 +23,26 @@ def json_object(body: Column, *fields: str) -> Column:
     return F.get(F.filter(F.array(parsed), lambda value: value["complete"]), 0)["body"]
 
 
-def string_at(value: Column, path: str = "$") -> Column:
-    """The JSON string at ``path`` of a variant; null for anything else."""
-    return _typed_at(value, path, "STRING")
+def string_at(body: Column, parsed: Column, field: str, *steps: str | int) -> Column:
+    """The string at a path of keys and indexes in ``body``; null for a value of another type.
+
+    ``parsed`` is the body's ``json_object``.
+    """
+    text = body
+    for step in (field, *steps):
+        if isinstance(step, int):
+            text = F.get(F.from_json(text, "array<string>"), step)
+        else:
+            text = F.from_json(text, f"{step} string")[step]
+    return F.when(F.schema_of_variant(_variant_at(parsed[field], steps)) == "STRING", text)
 
 
-def integer_at(value: Column, path: str = "$") -> Column:
-    """The JSON integer at ``path`` of a variant; null for anything else."""
-    return _typed_at(value, path, "BIGINT")
+def integer_at(parsed: Column, field: str, *steps: str | int) -> Column:
+    """The integer at a path in a ``json_object``; null for a value of another type."""
+    value = _variant_at(parsed[field], steps)
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def _typed_at(value: Column, path: str, sql_type: str) -> Column:
-    found_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found_type == sql_type, F.try_variant_get(value, path, sql_type))
+def _variant_at(value: Column, steps: tuple[str | int, ...]) -> Column:
+    path = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in steps)
+    return F.try_variant_get(value, f"${path}", "variant") if steps else value

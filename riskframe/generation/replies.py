@@ -20,11 +20,11 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     A reply is usable if it succeeded and its first content block has a text.
     """
     succeeded = F.col("status_code").eqNullSafe(200)
-    reply = F.col("_reply")
+    body, reply = F.when(succeeded, F.col("body")), F.col("_reply")
     fields = {
-        "text": string_at(reply["content"], "$[0].text"),
-        "stop_reason": string_at(reply["stop_reason"]),
-        **{name: integer_at(reply["usage"], f"$.{name}") for name in TOKEN_COUNTS},
+        "text": string_at(body, reply, "content", 0, "text"),
+        "stop_reason": string_at(body, reply, "stop_reason"),
+        **{name: integer_at(reply, "usage", name) for name in TOKEN_COUNTS},
     }
     outcome = (
         F.when(~succeeded, "error")
@@ -32,7 +32,6 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         .when(is_usable(), "usable")
         .otherwise("no_text")
     )
-    body = F.when(succeeded, F.col("body"))
     return (
         replies.withColumn("_reply", json_object(body, "content", "stop_reason", "usage"))
         .withColumns(fields)

@@ -13,6 +13,7 @@ from riskframe.learning.families import find_families
 from riskframe.learning.risk import RiskModel, factor_weights
 from riskframe.operators.rows import where_computed
 from riskframe.session import materialize_table, new_work_folder
+from riskframe.sources import files
 from riskframe.sources.tables import read_table, store_table
 
 
@@ -22,12 +23,16 @@ def fit_risk_factor_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def predict_risk_level(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
-    """Predict each record's risk level from its factors; the model goes to the file ``output``."""
+    """Predict each record's risk level from its factors, with the model's confidence.
+
+    The model is stored in ``output``. If one lies there already, it scores without training.
+    """
     records = _unique_records(spark, sf_dir, RISK_SCORE, "risk_level", *FACTOR_SCORES)
     records = records.withColumn("held_out", holdout.is_held_out())
-    model = RiskModel.fit(records.where(~F.col("held_out")))
-    model.save(spark, output or f"{new_work_folder(spark, 'model')}/risk.json")
-    scored = model.with_level(records)
+    path = f"{output or new_work_folder(spark, 'model')}/risk.json"
+    if not files.is_file(spark, path):
+        RiskModel.fit(records.where(~F.col("held_out"))).save(spark, path)
+    scored = RiskModel.load(spark, path).with_level(records)
     holdout.report(scored.where("held_out"), holdout.accuracy("risk_level", "predicted_level"))
     return scored.select("record_id", "held_out", "risk_level", "predicted_level", "confidence")
 

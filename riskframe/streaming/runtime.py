@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskframe.functions.times import as_instant
+from riskframe.session import is_single_machine
 from riskframe.sources.snapshots import SnapshotTable
 
 # Without watermarks the state grows with the ids seen, so it belongs on disk and not on the heap,
@@ -32,9 +33,13 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A query copies the session's settings as it starts, so the session is left as it was.
     """
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Nothing coalesces a stream's partitions, and each of the default 200 opens its own stores.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         return writer.start()
     finally:

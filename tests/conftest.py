@@ -20,6 +20,8 @@ AS_IF_HUGE = {
 UNUSUAL = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/New_York"}
 # Tiny jobs end before the JVM's optimising compiler would pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Cluster nodes often have no locale, and no result may depend on the default charset.
+NO_LOCALE = "-Dfile.encoding=US-ASCII"
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +31,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": f"{QUICK_START} {NO_LOCALE}",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -28,7 +28,7 @@ class TestQueries:
     @pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
     def test_result_equals_its_definition(self, results, data_dir, name):
         actual, expected = results[name].result(), by_definition(data_dir, name)
-        assert sorted(actual.column_names) == sorted(expected.column_names)
+        assert actual.column_names == expected.column_names
         assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
     @pytest.mark.parametrize("name", PROMPT_STATEMENTS)

@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 
 from riskframe.columns import FACTOR_SCORES, RISK_SCORE
-from riskframe.curation.records import curate, curated_table
+from riskframe.curation.records import curate
 from riskframe.learning import queries
 from riskframe.learning.families import find_families
-from riskframe.learning.risk import RiskModel, factor_weights
-from tests.support import by_definition, frame, record, tuples, write_tables
+from riskframe.learning.risk import factor_weights
+from riskframe.sources.tables import read_table
+from tests.support import by_definition, dicts, frame, record, tuples, write_tables
 
 AXES = list(FACTOR_SCORES)
 
@@ -68,7 +69,7 @@ def test_a_constant_or_copied_factor_leaves_the_weights_open(spark, copied):
 
 
 def test_levels_match_the_baseline_and_the_model_is_reusable(spark, sample_dir, records, tmp_path):
-    path = str(tmp_path / "model.json")
+    path = str(tmp_path / "model")
     result = by_record(queries.predict_risk_level(spark, sample_dir, output=path))
     train, held_out = split(records)
     estimates = design(held_out) @ linear_fit(train)
@@ -78,8 +79,10 @@ def test_levels_match_the_baseline_and_the_model_is_reusable(spark, sample_dir,
     assert accuracy >= (baseline == held_out.risk_level).mean() - 0.01
     assert tested.confidence.mean() == pytest.approx(accuracy, abs=0.05)
     assert result.confidence.between(0, 1).all()
-    rescored = RiskModel.load(spark, path).with_level(curated_table(spark, sample_dir).distinct())
-    assert by_record(rescored).confidence.equals(result.confidence)
+    unseen = dicts(read_table(spark, sample_dir, "job_records").where("record_id % 5 = 0"))
+    nothing_to_train_on = write_tables(tmp_path / "data", job_records=unseen)
+    rescored = by_record(queries.predict_risk_level(spark, nothing_to_train_on, output=path))
+    assert rescored.confidence.equals(tested.confidence)
 
 
 def test_missing_scores_are_estimated_as_well_as_known_ones(spark, sample_dir, records, capsys):

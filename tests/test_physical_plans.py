@@ -61,8 +61,9 @@ def test_a_view_parses_only_the_validated_numbers_and_each_once(plan):
     "name",
     ["audit_advice_rules", "judge_advice_content", "advice_vs_measured_risk", "model_usage_report"],
 )
-def test_json_is_parsed_once(plan, name):
-    assert plan(name).count("from_json") == 1
+def test_the_optimizer_repeats_no_json_parse(plan, name):
+    schemas = re.findall(r"from_json\((\w+\(\w+)", plan(name))
+    assert len(schemas) == len(set(schemas)) > 0
 
 
 def test_a_chosen_role_is_filtered_before_its_numbers_are_parsed(plan):
