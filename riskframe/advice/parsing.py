@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.advice.rules import MARKUP, SECTIONS, Section
 from riskframe.functions.json_fields import json_object, string_at
+from riskframe.functions.reuse import built_once
 from riskframe.functions.text import SPACE_PATTERN, strip, stripped_lines
 from riskframe.sources.responses import TEXT_FIELD
 
@@ -46,15 +47,8 @@ def displayable(text: Column) -> Column:
 
 def with_sections(answers: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
     """Add the array ``sections``: each one's order, name and ``entries`` in the column ``text``."""
-    parsed = (
-        F.struct(
-            F.lit(number).alias("section_order"),
-            F.lit(section.name).alias("section"),
-            _entries(F.col("_blocks"), number).alias("entries"),
-        )
-        for number, section in enumerate(sections, start=1)
-    )
-    return _with_blocks(answers, sections).withColumn("sections", F.array(*parsed)).drop("_blocks")
+    blocks = answers.withColumn("_blocks", _blocks(sections))
+    return blocks.withColumn("sections", _section_entries(sections)).drop("_blocks")
 
 
 def section_rows(
@@ -92,7 +86,7 @@ def classify_lines(
             ),
         )
 
-    lines = _with_blocks(answers, sections).select(
+    lines = answers.withColumn("_blocks", _blocks(sections)).select(
         *keep, F.posexplode(F.flatten(F.transform("_blocks", block_lines))).alias("index", "at")
     )
     line, number = F.col("at.line"), F.col("at.number")
@@ -113,8 +107,9 @@ def classify_lines(
     )
 
 
-def _with_blocks(answers: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """Add ``_blocks``, the text cut before each header: ``[section number, header, lines...]``.
+@built_once
+def _blocks(sections: Sequence[Section]) -> Column:
+    """The text cut before each header, into arrays ``[section number, header, lines...]``.
 
     The first block is the preamble and has no header. No line holds a line break any more, so
     CR can separate the blocks and LF their lines.
@@ -132,8 +127,7 @@ def _with_blocks(answers: DataFrame, sections: Sequence[Section]) -> DataFrame:
         lambda line: F.struct(line.alias("text"), F.lower(line).alias("folded")),
     )
     joined = F.concat_ws("", F.lit(_PREAMBLE), F.transform(lines, marked))
-    blocks = F.transform(F.split(joined, "\r"), lambda block: F.split(block, "\n"))
-    return answers.withColumn("_blocks", blocks)
+    return F.transform(F.split(joined, "\r"), lambda block: F.split(block, "\n"))
 
 
 def _opens(section: Section, folded: Column) -> Column:
@@ -141,6 +135,19 @@ def _opens(section: Section, folded: Column) -> Column:
     return reduce(operator.or_, mentions, folded.startswith(section.prefix))
 
 
+@built_once
+def _section_entries(sections: Sequence[Section]) -> Column:
+    parsed = (
+        F.struct(
+            F.lit(number).alias("section_order"),
+            F.lit(section.name).alias("section"),
+            _entries(F.col("_blocks"), number).alias("entries"),
+        )
+        for number, section in enumerate(sections, start=1)
+    )
+    return F.array(*parsed)
+
+
 def _entries(blocks: Column, number: int) -> Column:
     own_blocks = F.filter(blocks, lambda block: block[0] == str(number))
     lines = F.flatten(F.transform(own_blocks, lambda block: F.slice(block, 3, F.size(block))))

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         contracted = links.distinct().mapInArrow(_local_stars, "src bigint, dst bigint")
         links = materialize_table(contracted)
         if _are_stars(links):
-            return links.toDF("node", "component")
+            return links.distinct().toDF("node", "component")
         links = _small_star(materialize_table(_large_star(links)))
 
 

@@ -130,9 +130,11 @@ def _group_by_header(spark: SparkSession, uris: list[str]) -> list[list[str]]:
         return list(writes.values())
     headers = _first_lines(spark, [parts[0] for parts in writes.values()])
     groups = defaultdict(list)
-    for parts in writes.values():
+    for write_id, parts in writes.items():
         if header := headers.get(_normalized(parts[0])):
             groups[header].extend(parts)
+        elif len(parts) > 1:
+            groups[write_id] = parts[1:]
     return list(groups.values())
 
 

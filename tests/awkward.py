@@ -13,6 +13,7 @@ ROLES = [
     *["Customer Support"] * 8,
     *["Nurse", " NURSE ", "nurse", "\tNurse", "Nurse\xa0", "Nurs", "Nur", "Purse", "Nurse🦾"],
     *["Lawyer", "Doctor", "Teacher", "Pilot", "Éducateur", "経理担当", "ｚ", "🦾", "NA", "null"],
+    *["éé customer support", "é🦾customer support", "Cüstomér Support", "Customér Suppört s"],
     *["Clerk, Records", '"Level 2" Helpdesk', "Back\\slash\\"],
 ]
 ODD_NUMBERS = [

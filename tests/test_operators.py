@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -98,6 +98,12 @@ def test_components_join_long_chains_and_hubs(spark, either_size, rng):
     assert tuples(result) == sorted(expected)
 
 
+def test_components_list_a_node_once_however_many_tasks_link_it(spark, as_if_huge):
+    clique = literal_rows(spark, combinations(range(60), 2), "src bigint, dst bigint")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        assert tuples(graph.connected_components(clique)) == [(node, 0) for node in range(1, 60)]
+
+
 def test_routes_are_exact_and_chains_take_few_steps(spark, rng, monkeypatch):
     chain = [f"n{number}" for number in rng.sample(range(1000), 300)]
     detours = [("fork", chain[100]), ("fork", chain[200]), ("tie", "goal"), ("tie", chain[-1])]

@@ -2,6 +2,7 @@ import csv
 import gzip
 import json
 import random
+import uuid
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -83,6 +84,14 @@ def test_a_curated_folder_may_mix_layouts_and_hold_other_files(spark, tmp_path):
     assert tuples(read_curated(spark, str(tmp_path / "old.csv.bak")), "domain") == [("Backup",)]
 
 
+def test_an_empty_first_part_does_not_hide_the_rest_of_its_write(spark, tmp_path):
+    write_id = uuid.uuid4()
+    (tmp_path / f"part-00000-{write_id}-c000.csv").touch()
+    for name in (f"part-00001-{write_id}-c000.csv", "other.csv"):
+        (tmp_path / name).write_text(csv_text([OLD_LAYOUT]))
+    assert read_curated(spark, str(tmp_path)).count() == 2
+
+
 @pytest.mark.parametrize("location", ["", "absent"])
 def test_a_curated_folder_needs_a_data_file(spark, tmp_path, location):
     (tmp_path / "readme.txt").write_text("nothing here")
