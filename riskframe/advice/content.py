@@ -24,6 +24,7 @@ HUMAN_PART_CUES = r"^\W*(a garder|a conserver|humain|role humain)"
 SECTOR_WORDS = r"\b(secteurs?|sectoriel\w*|filieres?|industries?)\b"
 ROLE_SEPARATORS = r"[,;/+]|\s(et|ou|and|or|&)\s"
 
+_REASON, _FILLER = "reason", "filler"
 _MIN_REASON = r"\w+\W+\w+"
 _CUT_OFF = r":\P{L}*$"
 
@@ -33,18 +34,23 @@ def judge_content(answers: DataFrame, requests: DataFrame) -> DataFrame:
 
     A reason is a clause of two or more words beside the action. The sector is the first part of
     the request's ``group_key``; it may appear in the role's title and in the role to move to.
+    ``fits_section`` is no rule: it tells whether the action is the kind that its section asks for.
     """
     sector = _plain(F.trim(F.split_part("group_key", F.lit(" / "), F.lit(1))))
     context = requests.select("request_id", sector.alias("sector"), supplied_roles().alias("roles"))
     asked = lookup_join(answers, context.distinct(), ["request_id"], "left")
     lines = extract_advice(asked, keep=["response_id", "sector", "roles"])
-    lines = lines.withColumn("plain", _plain(F.col("advice")))
-    clauses = F.split("plain", r"[.,;!]")
+    lines = (
+        lines.withColumn("plain", _plain(F.col("advice")))
+        .withColumn("parts", F.transform(F.split("plain", r"[.,;!]"), _clause_part))
+        .withColumn("actions", F.array_intersect("parts", F.lit(list(ACTION_CUES))))
+    )
     verdicts = {
         "single_role": _is_single_role(),
-        "gives_reason": F.exists(clauses, _is_reason),
-        "gives_action": F.exists(clauses, lambda part: _is_action(part) & ~part.rlike(_CUT_OFF)),
+        "gives_reason": F.array_contains("parts", _REASON),
+        "gives_action": F.size("actions") > 0,
         "names_sector": _names_sector(),
+        "fits_section": F.array_contains("actions", F.col("section")),
     }
     sound = F.col("single_role") & F.col("gives_reason") & F.col("gives_action")
     return (
@@ -66,15 +72,12 @@ def _is_single_role() -> Column:
     return role.rlike(r"\p{L}") & (was_supplied | ~role.rlike(ROLE_SEPARATORS))
 
 
-def _is_action(clause: Column) -> Column:
-    section = F.col("section")
-    return F.coalesce(
-        *(F.when(section == name, clause.rlike(cues)) for name, cues in ACTION_CUES.items())
-    )
-
-
-def _is_reason(clause: Column) -> Column:
-    return clause.rlike(_MIN_REASON) & ~_is_action(clause) & ~clause.rlike(HUMAN_PART_CUES)
+def _clause_part(clause: Column) -> Column:
+    """What a clause contributes: a reason, nothing, or the action of the section that is named."""
+    part = F.when(clause.rlike(f"{HUMAN_PART_CUES}|{_CUT_OFF}"), _FILLER)
+    for section, cues in ACTION_CUES.items():
+        part = part.when(clause.rlike(cues), section)
+    return part.when(clause.rlike(_MIN_REASON), _REASON).otherwise(_FILLER)
 
 
 def _names_sector() -> Column:

@@ -97,12 +97,20 @@ def test_the_content_screen_agrees_with_hand_labels(spark):
     asked = request(1, group_key="Software / Master", high_roles=["Clerk, Records"])
     requests = frame(spark, "model_requests", [asked])
     judged = judge_content(answers(spark, JUDGED, request_id=1), requests)
-    assert tuples(judged.drop("section", "item_no", "job_role", "advice")) == [
+    assert tuples(judged.drop("section", "item_no", "job_role", "advice", "fits_section")) == [
         (number, *verdicts, verdicts == (True, True, True, False))
         for number, verdicts in enumerate(JUDGED.values())
     ]
 
 
+def test_a_misfiled_line_still_gives_its_action(spark):
+    line = "Cashier : gestes routiniers. Reconversion vers la vente."
+    no_requests = frame(spark, "model_requests", [])
+    judged = judge_content(answers(spark, [f"1.\n{line}\n2.\n{line}"]), no_requests)
+    expected = [(EMPLOYERS, True, False), (EXPOSED, True, True)]
+    assert tuples(judged, "section", "gives_action", "fits_section") == expected
+
+
 def test_the_content_screen_judges_every_line(spark, data_dir):
     judged = dicts(judge_advice_content(spark, data_dir))
     lines = by_definition(data_dir, "parse_recommendation_docs")
