@@ -1,11 +1,12 @@
 """Connected components and shortest routes over links with the columns ``src`` and ``dst``.
 
-Both iterate until nothing changes, and write each step as a table in the shared folder. A
-checkpoint would keep the optimizer's size estimate, which squares with every self-join until
-planning alone takes minutes.
+Both iterate until nothing changes, and keep the steps that are still needed as tables in the shared
+folder. A checkpoint would keep the optimizer's size estimate, which squares with every self-join
+until planning alone takes minutes.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -13,66 +14,96 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookup import lookup_join
-from riskframe.session import materialize_table
+from riskframe.operators.lookup import lookup_join, rows_per_task
+from riskframe.session import ScratchTables, materialize
 
 _STEPS_BEFORE_SHORTCUTS = 6
+_FRONTIERS_BEFORE_COMPACTION = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map ``node`` to ``component``, the lowest bigint id that it is connected with.
 
-    The lowest node of each component has no row. This alternates the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never
-    add links and shorten long chains geometrically.
+    The lowest node of each component has no row. Every task contracts the links that it holds. If
+    they are more than one task may hold, that alternates with the large-star and small-star steps
+    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add links
+    and shorten long chains geometrically.
     """
-    while True:
-        contracted = links.distinct().mapInArrow(_local_stars, "src bigint, dst bigint")
-        links = materialize_table(contracted)
-        if _are_stars(links):
-            return links.distinct().toDF("node", "component")
-        links = _small_star(materialize_table(_large_star(links)))
+    chunk = rows_per_task(links.sparkSession)
+    with ScratchTables(links.sparkSession, "components") as tables:
+        links = tables.store(links.select("src", "dst"))
+        if links.count() <= chunk:
+            return materialize(_contracted(links.coalesce(1), chunk).toDF("node", "component"))
+        step = links
+        while True:
+            links = tables.replace(links, _contracted(step.distinct(), chunk))
+            if _are_stars(links):
+                return materialize(links.distinct().toDF("node", "component"))
+            links = tables.replace(links, _large_star(links))
+            step = _small_star(links)
 
 
 def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     """Find for each ``node`` the fewest ``moves`` along links to a ``goal``, the lowest on a tie.
 
     ``goals`` has one row per goal in the column ``node``; nodes that reach none have no row. The
-    search spreads backwards from all goals at once. If it runs long, each node also follows one
-    shortcut that doubles in length with every step, so a chain of n links takes about log n steps.
+    search spreads backwards from all goals at once, and each step writes only the routes that it
+    improved. If it runs long, each node also gets one shortcut onwards and one backwards, which
+    double in length with every step. A chain of n links then takes about log n steps, also with
+    side branches that lead into it or nowhere.
     """
-    links = materialize_table(
-        links.where(F.col("src") != F.col("dst")).select("src", "dst", _length(1).alias("length"))
-    )
-    start = F.struct(_length(0).alias("moves"), F.col("node").alias("goal")).alias("route")
-    routes = materialize_table(goals.select("node", start, F.lit(True).alias("fresh")))
-    shortcuts = links.groupBy("src").agg(F.min("dst").alias("dst"), _length(1).alias("length"))
-    for step in count(1):
-        frontier = routes.where("fresh")
-        if frontier.isEmpty():
-            break
-        offers = _offers(frontier, links)
-        if step > _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = materialize_table(_doubled(shortcuts))
-            offers = offers.union(_offers(routes, shortcuts))
-        routes = materialize_table(_best_routes(routes, offers))
-    return routes.select("node", F.col("route.moves").cast("int").alias("moves"), "route.goal")
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a batch straight to the lowest node that the batch connects it with."""
-    for batch in batches:
-        pairs = np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()])
-        nodes, ends = np.unique(pairs, return_inverse=True)
-        ends = ends.reshape(pairs.shape)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        linked = nodes != nodes[root]
-        yield pa.record_batch([nodes[linked], nodes[root][linked]], names=["src", "dst"])
+    with ScratchTables(links.sparkSession, "routes") as tables:
+        links = links.where(F.col("src") != F.col("dst"))
+        links = tables.store(links.select("src", "dst", _length(1).alias("length")))
+        start = F.struct(_length(0).alias("moves"), F.col("node").alias("goal"))
+        frontiers = [tables.store(goals.select("node", start.alias("route")))]
+        for step in count():
+            routes = reduce(lambda known, more: known.union(more), frontiers)
+            if frontiers[-1].isEmpty():
+                break
+            offers = _offers(frontiers[-1], links)
+            if step == _STEPS_BEFORE_SHORTCUTS:
+                shortcuts = tables.store(_first_shortcuts(links, routes))
+            elif step > _STEPS_BEFORE_SHORTCUTS:
+                shortcuts = tables.replace(shortcuts, _doubled(shortcuts))
+                offers = offers.union(_offers(routes, shortcuts))
+            frontier = tables.store(_improvements(offers, routes))
+            if len(frontiers) == _FRONTIERS_BEFORE_COMPACTION:
+                compacted = tables.store(_best(routes))
+                tables.drop(*frontiers)
+                frontiers = [compacted]
+            frontiers.append(frontier)
+        moves = F.col("route.moves").cast("int").alias("moves")
+        return materialize(_best(routes).select("node", moves, "route.goal"))
+
+
+def _contracted(links: DataFrame, chunk: int) -> DataFrame:
+    """Link each node straight to the lowest one that a chunk of a task's links leads it to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]))
+            if sum(pairs.shape[1] for pairs in held) > chunk:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    return links.mapInArrow(contract, "src bigint, dst bigint")
+
+
+def _stars(pairs: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends = ends.reshape(pairs.shape)
+    root = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    linked = nodes != nodes[root]
+    return pa.record_batch([nodes[linked], nodes[root][linked]], names=["src", "dst"])
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -111,20 +142,34 @@ def _offers(routes: DataFrame, links: DataFrame) -> DataFrame:
     """
     longer = F.col("route").withField("moves", F.col("route.moves") + F.col("length"))
     return links.join(routes, F.col("dst") == F.col("node")).select(
-        F.col("src").alias("node"), longer.alias("route"), F.lit(True).alias("fresh")
+        F.col("src").alias("node"), longer.alias("route")
     )
 
 
-def _best_routes(routes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node's best route, which is ``fresh`` only if an offer beats the known one."""
-    known = routes.withColumn("fresh", F.lit(False))
-    best = F.min(F.struct("route", "fresh")).alias("best")
-    return known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
+def _best(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _improvements(offers: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each node's best offer, if it beats all of its known routes."""
+    as_good = (F.col("reached") == F.col("node")) & (F.col("known") <= F.col("route"))
+    return _best(offers).join(routes.toDF("reached", "known"), as_good, "left_anti")
+
+
+def _first_shortcuts(links: DataFrame, routes: DataFrame) -> DataFrame:
+    """One link out of each node and one into it, leaving out dead ends and mere starting points."""
+    leading_on = links.select("src").union(routes.select("node")).toDF("dst").distinct()
+    entered = links.select("dst").toDF("src").distinct()
+    through = links.join(leading_on, "dst", "left_semi").join(entered, "src", "left_semi")
+    onwards = through.groupBy("src").agg(F.min("dst").alias("dst"), F.lit(True).alias("onwards"))
+    backwards = through.groupBy("dst").agg(F.min("src").alias("src"), F.lit(False).alias("onwards"))
+    return onwards.unionByName(backwards).withColumn("length", _length(1))
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    first = shortcuts.select("src", F.col("dst").alias("via"), F.col("length").alias("head"))
-    second = shortcuts.select(F.col("src").alias("via"), "dst", F.col("length").alias("tail"))
+    first = shortcuts.withColumnsRenamed({"dst": "via", "length": "head"})
+    second = shortcuts.withColumnsRenamed({"src": "via", "length": "tail"})
     length = (F.col("head") + F.col("tail")).alias("length")
+    doubled = first.join(second, ["via", "onwards"]).select("src", "dst", "onwards", length)
     # Shortcuts around a cycle would otherwise double until they overflow.
-    return first.join(second, "via").select("src", "dst", length).where(F.col("length") < 2**31)
+    return doubled.where(F.col("length") < 2**31)

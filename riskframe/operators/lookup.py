@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize
@@ -40,11 +40,9 @@ def salted_join(
     hottest 100,000 keys are broadcast; any other key holds under 0.001% of the facts and joins
     unsalted. A row's salt is its input partition, so a retried task sends it the same way.
     """
-    conf = facts.sparkSession.conf
-    rows_per_task = int(conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
     hot_keys = materialize(
         facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_task(facts.sparkSession)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_SALTED_KEYS)
@@ -62,6 +60,11 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key or group a single task may be given."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a materialized table, and tell whether it is within the broadcast limit.
 

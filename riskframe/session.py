@@ -1,12 +1,13 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and the folders in which jobs keep intermediate data and results."""
 
 import atexit
 import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from riskframe.sources import files
 from riskframe.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.riskframe.resultsDir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,6 +63,32 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_result_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path for a result that is to outlive the job and its intermediate data.
+
+    It lies in ``spark.riskframe.resultsDir``, or else in the session's warehouse.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get(RESULTS_SETTING, None) or f"{warehouse.rstrip('/')}/riskframe-results"
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new work folder that is removed again when the block ends."""
@@ -67,8 +96,53 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
+        _remove_work_folder(spark, folder)
+
+
+class ScratchTables:
+    """The intermediate tables of one ``with`` block, as Parquet in the shared folder.
+
+    A stored table cuts the lineage and outlives any executor, so the shuffle files that led to it
+    are given up at once. Whatever is still stored when the block ends is removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``df`` now, and return the stored table."""
+        folder = new_work_folder(self._spark, self._purpose)
+        self._folders[df] = folder
+        with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            df.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+        table = df.sparkSession.read.schema(df.schema).parquet(folder)
+        self._folders[table] = self._folders.pop(df)
+        return table
+
+    def replace(self, table: DataFrame, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read ``table``, and then drop ``table``."""
+        successor = self.store(df)
+        self.drop(table)
+        return successor
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as a table that stays, because the caller reads it after the block."""
+        table = self.store(df)
+        del self._folders[table]
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that nothing reads any more."""
+        for table in tables:
+            _remove_work_folder(self._spark, self._folders.pop(table))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -90,3 +164,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _remove_work_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)

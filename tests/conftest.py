@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from riskframe.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
-from riskframe.session import build_session
+from riskframe.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 # Settings under which a few rows take the paths that are meant for very many.
 AS_IF_HUGE = {

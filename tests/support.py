@@ -122,21 +122,6 @@ def assert_same_rows(actual, expected):
         assert same, f"{left} != {right}"
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -14,7 +14,8 @@ from riskframe.generation.batch import answer_prompts
 from riskframe.generation.models import Caller, CallPolicy, HostedModel, TransientModelError
 from riskframe.generation.service import hosted_or_stand_in, hosted_service
 from riskframe.operators.rows import literal_rows
-from tests.support import session_settings, tuples
+from riskframe.session import session_settings
+from tests.support import tuples
 
 URL = "https://model.invalid/messages"
 TWO_BLOCKS = {"content": [{"text": "first"}, {"text": "second"}]}

@@ -14,7 +14,9 @@ from riskframe.operators.lookup import lookup_join, salted_join
 from riskframe.operators.neighbors import nearest_neighbors
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.operators.rows import literal_rows
-from tests.support import session_settings, tuples
+from riskframe.session import ScratchTables, session_settings, shared_folder
+from riskframe.sources import files
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -104,19 +106,54 @@ def test_components_list_a_node_once_however_many_tasks_link_it(spark, as_if_hug
         assert tuples(graph.connected_components(clique)) == [(node, 0) for node in range(1, 60)]
 
 
-def test_routes_are_exact_and_chains_take_few_steps(spark, rng, monkeypatch):
+@pytest.fixture
+def stored_tables(monkeypatch):
+    store = Mock(wraps=ScratchTables.store)
+    monkeypatch.setattr(ScratchTables, "store", lambda *arguments: store(*arguments))
+    return store
+
+
+def test_routes_are_exact_and_chains_take_few_steps(spark, rng, stored_tables):
     chain = [f"n{number}" for number in rng.sample(range(1000), 300)]
     detours = [("fork", chain[100]), ("fork", chain[200]), ("tie", "goal"), ("tie", chain[-1])]
     dead_ends = [("x", "y"), ("y", "x"), ("y", "y"), ("goal", "x"), (chain[-1], chain[0])]
     links = literal_rows(spark, [*pairwise(chain), *detours, *dead_ends], "src string, dst string")
     goals = literal_rows(spark, [[chain[-1]], ["goal"]], "node string")
-    written = Mock(wraps=graph.materialize_table)
-    monkeypatch.setattr(graph, "materialize_table", written)
 
     expected = [(node, 299 - index, chain[-1]) for index, node in enumerate(chain)]
     expected += [("fork", 100, chain[-1]), ("tie", 1, "goal"), ("goal", 0, "goal")]
     assert tuples(graph.nearest_goal(links, goals)) == sorted(expected)
-    assert written.call_count < 40
+    assert stored_tables.call_count < 40
+
+
+def test_dead_ends_neither_slow_a_route_down_nor_leave_tables(spark, stored_tables):
+    chain = [f"n{number:03}" for number in range(200)]
+    branches = [
+        link
+        for node in chain
+        for link in [(node, f"a{node}"), (f"a{node}", f"b{node}"), (f"c{node}", node)]
+    ]
+    links = literal_rows(spark, [*pairwise(chain), *branches], "src string, dst string")
+    routes = graph.nearest_goal(links, literal_rows(spark, [[chain[-1]]], "node string"))
+
+    expected = [(node, 199 - at, chain[-1]) for at, node in enumerate(chain)]
+    expected += [(f"c{node}", moves + 1, goal) for node, moves, goal in expected]
+    assert tuples(routes) == sorted(expected)
+    assert stored_tables.call_count < 40
+    assert files.list_names(spark, f"{shared_folder(spark)}/routes-*") == []
+
+
+def test_scratch_tables_go_with_their_block_but_results_stay(spark):
+    def stored():
+        return len(files.list_names(spark, f"{shared_folder(spark)}/trial-*"))
+
+    with ScratchTables(spark, "trial") as tables:
+        first = tables.store(spark.range(5))
+        second = tables.replace(first, first.where("id > 1"))
+        result = tables.result(second.where("id > 3"))
+        assert stored() == 2
+    assert stored() == 1
+    assert tuples(result) == [(4,)]
 
 
 @pytest.mark.parametrize("target_count", [0, 2, 900])

@@ -7,7 +7,7 @@ import pytest
 from riskframe.catalog import all_queries
 from riskframe.curation.records import curated_table
 from riskframe.sources.csv_files import read_curated, write_csv
-from tests.support import session_settings
+from riskframe.session import session_settings
 
 QUERIES = all_queries()
 
