@@ -28,7 +28,7 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     status = F.when(document.isNull(), "unreadable").when(text.isNull(), "no_text").otherwise("ok")
     return (
         documents.withColumn("_document", json_object(F.col("body"), TEXT_FIELD))
-        .withColumn("text", string_at(F.col("body"), document, TEXT_FIELD))
+        .withColumn("text", string_at(document, TEXT_FIELD))
         .withColumn("status", status)
         .drop("body", "_document")
     )

@@ -1,48 +1,45 @@
 """Strict reading of JSON from outside, where a wrong type must not pass as the right one.
 
-With a string schema Spark would turn numbers and objects into text, so types are read from
-variants. Strings are not: Spark decodes a variant's string in the JVM's default charset, which
-garbles accents on any node without a UTF-8 locale.
+With a string schema Spark turns numbers and objects into text as well, and it stops reading at the
+end of the first value. So every string of a body, keys included, first gets a mark after its
+opening quote. Only a value that was a string then starts with the mark, and the body cannot spell
+the unmarked key that is parsed after it to prove that nothing trails it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def json_object(body: Column, *fields: str) -> Column:
-    """Parse ``body`` into a struct of variant ``fields``; null unless it is one valid JSON object.
+    """Parse ``fields`` of ``body`` for the functions below; null unless it is one JSON object."""
+    declared = "".join(f"{_MARK}{field}: string, " for field in fields)
+    marked = F.regexp_replace(body, _STRING, f'"{_MARK}$1')
+    envelope = F.concat(F.lit("["), marked, F.lit(',{"complete":true}]'))
+    values = F.from_json(envelope, f"array<struct<{declared}complete: boolean>>", _STRICT)
+    whole = F.filter(F.array(values), lambda pair: F.get(pair, 1)["complete"])
+    return F.get(F.get(whole, 0), 0)
 
-    Spark stops reading at the end of the first value. The body is therefore parsed inside an
-    envelope, whose closing field is reached only if nothing trails the object.
-    """
-    declared = ", ".join(f"{field}: variant" for field in fields)
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body struct<{declared}>, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda value: value["complete"]), 0)["body"]
 
-
-def string_at(body: Column, parsed: Column, field: str, *steps: str | int) -> Column:
-    """The string at a path of keys and indexes in ``body``; null for a value of another type.
-
-    ``parsed`` is the body's ``json_object``.
-    """
-    text = body
-    for step in (field, *steps):
-        if isinstance(step, int):
-            text = F.get(F.from_json(text, "array<string>"), step)
-        else:
-            text = F.from_json(text, f"{step} string")[step]
-    return F.when(F.schema_of_variant(_variant_at(parsed[field], steps)) == "STRING", text)
+def string_at(parsed: Column, field: str, *steps: str | int) -> Column:
+    """The string at a path of keys and indexes; null for a value of another type."""
+    marked = F.filter(F.array(_at(parsed, field, steps)), lambda value: value.startswith(_MARK))
+    return F.substr(F.get(marked, 0), F.lit(2))
 
 
 def integer_at(parsed: Column, field: str, *steps: str | int) -> Column:
-    """The integer at a path in a ``json_object``; null for a value of another type."""
-    value = _variant_at(parsed[field], steps)
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """The integer at a path of keys and indexes; null for a value of another type."""
+    return _at(parsed, field, steps).try_cast("bigint")
 
 
-def _variant_at(value: Column, steps: tuple[str | int, ...]) -> Column:
-    path = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in steps)
-    return F.try_variant_get(value, f"${path}", "variant") if steps else value
+def _at(parsed: Column, field: str, steps: tuple[str | int, ...]) -> Column:
+    value = parsed[_MARK + field]
+    for step in steps:
+        if isinstance(step, int):
+            value = F.get(F.from_json(value, "array<string>"), step)
+        else:
+            value = F.from_json(value, f"{_MARK}{step} string")[_MARK + step]
+    return value

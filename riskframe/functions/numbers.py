@@ -15,11 +15,12 @@ _TIE_DECIMALS = 6
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``; any other text gives null.
 
-    A bare cast would also accept Java literals, and read ``5d`` (five days, say) as 5. Matching
-    a pattern costs three times as much as the cast, so only text with a letter has to match it.
+    A bare cast would also accept Java literals, reading ``5d`` (five days, say) as 5, and would
+    trim control characters. Matching a pattern costs three times as much as the cast, so text of
+    nothing but digits, signs and dots is spared it.
     """
-    has_no_letter = F.lower(text) == F.upper(text)
-    return F.when(has_no_letter | text.rlike(_NUMBER), text.try_cast("double"))
+    is_bare = F.ltrim(text, F.lit("0.123456789-+")) == ""
+    return F.when(is_bare | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 @built_once

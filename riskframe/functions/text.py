@@ -15,9 +15,9 @@ SPACE_PATTERN = r"\p{IsWhite_Space}"
 _NON_SPACE_PATTERN = r"\P{IsWhite_Space}"
 
 
-def strip(text: Column) -> Column:
-    """Remove all white space, no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def strip(text: Column, also: str = "") -> Column:
+    """Remove all white space, no-break spaces included, and ``also`` from both ends."""
+    return F.btrim(text, F.lit(_WHITE_SPACE + also))
 
 
 def blank_to_null(text: Column) -> Column:
@@ -28,7 +28,7 @@ def blank_to_null(text: Column) -> Column:
 
 def stripped_lines(text: Column) -> Column:
     """Split at every Unicode line break into an array of stripped, non-empty lines."""
-    lines = F.transform(F.split(text, r"\v"), strip)
+    lines = F.transform(F.split(text, r"\v"), lambda line: strip(line))
     return F.array_remove(lines, "")
 
 

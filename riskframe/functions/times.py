@@ -9,17 +9,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20, 6)")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970, reading ``time`` as UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (seconds_between(epoch, time) * 1_000_000).cast("bigint")
-
-
-def as_instant(time: Column) -> Column:
-    """``time``, read as UTC, as a timestamp with a zone: the type that a watermark needs."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def month_start(time: Column) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(time), "month")

@@ -27,6 +27,7 @@ def evaluate(spark):
 def test_numbers_are_read_strictly(evaluate):
     good = {".25": 0.25, "+3": 3.0, "6.5e4": 65000.0, "\t7. ": 7.0, "-Infinity": -math.inf}
     bad = [None, "", " ", ".", "0,5", "45%", "$9", "5d", "1F", "0x1p3", "inf", "1e", "\xa01", "٣"]
+    bad += ["\x010.5", "0.5\x00", " 0.5\x1f "]
     assert evaluate(numbers.parse_number, [*good, *bad]) == good | dict.fromkeys(bad)
     assert math.isnan(evaluate(numbers.parse_number, ["NaN"])["NaN"])
 
@@ -75,20 +76,21 @@ def test_words_are_separated_by_any_white_space(evaluate):
 def test_json_must_be_one_whole_object_with_the_right_types(evaluate):
     good = {json.dumps({"a": 'é\n"'}): 'é\n"', ' {"a": "x", "a": "y"}\n': "y"}
     bad = ['{"a": "x"} x', '{"a": "x"}}', '{"a": "x",}', "{'a': 'x'}", '[{"a": "x"}]', '{"a": 1}']
-    read = evaluate(lambda body: string_at(body, json_object(body, "a"), "a"), [*good, *bad])
+    bad += ['{"a": "x"},"x":1', '{"a": "x"},{"complete":true}] junk', '{"a": "x"},{}']
+    read = evaluate(lambda body: string_at(json_object(body, "a"), "a"), [*good, *bad])
     assert read == good | dict.fromkeys(bad)
     counts = {'{"a": 7}': 7, '{"a": "7"}': None, '{"a": 7.0}': None, '{"a": true}': None}
     assert evaluate(lambda body: integer_at(json_object(body, "a"), "a"), counts) == counts
 
 
 def test_nested_json_strings_arrive_unchanged(evaluate):
-    texts = ["", "7", '{"b": 1}', 'à🦾"\\\n' * 9000]
+    texts = ["", "_", "7", '{"b": 1}', 'à🦾"\\\n' * 9000]
     cases = {
         json.dumps({"a": [{"b": value}, 7]}, ensure_ascii=escaped): value
         for value in texts
         for escaped in (True, False)
     }
-    nested = evaluate(lambda body: string_at(body, json_object(body, "a"), "a", 0, "b"), cases)
+    nested = evaluate(lambda body: string_at(json_object(body, "a"), "a", 0, "b"), cases)
     assert nested == cases
 
 
