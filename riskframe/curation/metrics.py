@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import TOOL
 from riskframe.curation.records import VERDICT
 from riskframe.curation.spec import UNKNOWN_TOOL
+from riskframe.operators.rows import literal_rows
 
 
 def counters() -> list[Column]:
@@ -38,6 +39,14 @@ def run_metrics(checked: DataFrame) -> DataFrame:
     return quality_status(checked.agg(*counters()))
 
 
+def observed_report(spark: SparkSession, counts: Mapping[str, int]) -> dict[str, object]:
+    """The same figures from an observation of ``counters``, which is empty if no task ran."""
+    names = ("rows_input", "rows_curated", "rows_quarantine", "rows_undecided", "unknown_ai_tool")
+    schema = ", ".join(f"{name} bigint" for name in names)
+    row = literal_rows(spark, [[counts.get(name, 0) for name in names]], schema)
+    return quality_status(row).first().asDict()
+
+
 def format_report(figures: Mapping[str, object]) -> str:
     """Lay figures out as ``name=value`` lines, which log alarms can match."""
     return "\n".join(f"{name}={'' if value is None else value}" for name, value in figures.items())

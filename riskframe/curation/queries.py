@@ -8,7 +8,7 @@ from riskframe.curation.metrics import format_report, run_metrics
 from riskframe.curation.publishing import publish_table, table_summary
 from riskframe.curation.records import check_records, curated_table, quarantine_rows
 from riskframe.curation.resends import collapse_resends
-from riskframe.session import materialize, materialize_table, new_work_folder
+from riskframe.session import materialize, materialize_table, new_result_folder
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def quarantine_job_records(
     """Every rejected record with the rules it failed, also written to ``output`` as CSV."""
     raw = read_table(spark, sf_dir, "job_records").select("record_id", *INPUT_COLUMNS)
     rejected = materialize_table(quarantine_rows(check_records(raw), keep_undecided=keep_undecided))
-    write_csv(rejected, output or new_work_folder(spark, "quarantine"))
+    write_csv(rejected, output or new_result_folder(spark, "quarantine"))
     return rejected
 
 
@@ -46,7 +46,7 @@ def publish_curated_table(
     spark: SparkSession, sf_dir: str, *, name: str = "curated_jobs", output: str | None = None
 ) -> DataFrame:
     """Publish the curated records as the table ``name``, and summarise what it then holds."""
-    path = output or new_work_folder(spark, "published")
+    path = output or new_result_folder(spark, "published")
     return table_summary(publish_table(curated_table(spark, sf_dir), name, path))
 
 

@@ -6,15 +6,19 @@ Every step is a projection or a filter, so curation never shuffles and works on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import INPUT_COLUMNS
+from riskframe.columns import INPUT_COLUMNS, PERCENTS, WHOLE_NUMBERS
 from riskframe.curation.cleaning import map_domain, type_records
-from riskframe.curation.scoring import score_records
+from riskframe.curation.scoring import derive_scores, score_records, truncate_integers
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.curation.validation import failed_rules, verdict
+from riskframe.functions.numbers import truncate_to_int
 from riskframe.operators.rows import require_columns, where_computed
 from riskframe.sources.tables import read_table
 
 VERDICT = "_verdict"
+DESTINATION, CURATED, QUARANTINE = "destination", "curated", "quarantine"
+_SCORES = (*PERCENTS, "risk_level")
+_REASONS = ("failed_rules", "undecided")
 
 
 def check_records(raw: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -46,6 +50,32 @@ def quarantine_rows(
     return rejected.withColumns(reasons).drop(VERDICT)
 
 
+def route_records(checked: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Both outputs as one table with a ``destination`` column, so that one pass can write them.
+
+    The columns of the other destination are null. ``routed_to`` gives the rows their own shape.
+    """
+    valid = F.col(VERDICT).eqNullSafe(True)
+    whole = (F.when(valid, truncate_to_int(F.col(c))).otherwise(F.col(c)) for c in WHOLE_NUMBERS)
+    columns = {
+        **{name: F.when(valid, F.col(name)) for name in _SCORES},
+        **dict(zip(WHOLE_NUMBERS, whole)),
+        "failed_rules": F.when(~valid, failed_rules(spec)),
+        "undecided": F.when(~valid, F.isnull(VERDICT)),
+        DESTINATION: F.when(valid, CURATED).otherwise(QUARANTINE),
+    }
+    # Fused with the parsing, the generated method would be too long for the JVM to compile.
+    parsed = where_computed(checked, F.lit(True))
+    return derive_scores(parsed, spec.cuts).withColumns(columns).drop(VERDICT)
+
+
+def routed_to(destination: str, routed: DataFrame) -> DataFrame:
+    """Rows that were routed to ``destination``, with just the columns and types of that table."""
+    if destination == CURATED:
+        return truncate_integers(routed.drop(*_REASONS))
+    return routed.drop(*_SCORES)
+
+
 def curate(raw: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
     """The valid records of ``raw``, cleaned and scored. Repeated rows stay."""
     return valid_rows(check_records(raw, spec), spec)

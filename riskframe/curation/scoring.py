@@ -54,17 +54,21 @@ def truncate_integers(df: DataFrame, columns: Sequence[str] = WHOLE_NUMBERS) ->
     return df.withColumns({name: truncate_to_int(F.col(name)) for name in columns})
 
 
-def score_records(valid: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> DataFrame:
-    """Add all derived columns to typed, valid records."""
+def derive_scores(typed: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> DataFrame:
+    """Add the seven percentages and the risk level."""
     return (
-        valid.transform(risk_percent)
+        typed.transform(risk_percent)
         .transform(risk_band, cuts)
         .transform(factor_percents)
         .transform(exposure_score)
-        .transform(truncate_integers)
     )
 
 
+def score_records(valid: DataFrame, cuts: tuple[float, float] = SCORE_CUTS) -> DataFrame:
+    """Add all derived columns to typed, valid records, and cut their whole numbers."""
+    return truncate_integers(derive_scores(valid, cuts))
+
+
 @built_once
 def _mean_percent(*scores: str) -> Column:
     first, *others = (F.col(score) * 100.0 for score in scores)

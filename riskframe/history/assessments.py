@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from riskframe.columns import EXPOSURE, RISK, SALARY
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.operators.ranking import latest_rows
-from riskframe.operators.upsert import upsert
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.operators.upsert import KeyedTable
+from riskframe.sources.store import Commit
 
 CURRENT_COLUMNS = ("job_role", "domain", RISK, "risk_level", EXPOSURE, SALARY)
-_VERSION = ("effective_at", "record_id")
+CURRENT = KeyedTable("current", ["job_id"], version=["effective_at", "record_id"])
 
 
 def effective_time() -> Column:
@@ -29,12 +29,15 @@ def job_assessments(curated: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def latest_per_job(assessments: DataFrame) -> DataFrame:
     """Each job's current assessment: the latest in time, then the highest ``record_id``."""
-    return latest_rows(assessments, ["job_id"], _VERSION)
+    return latest_rows(assessments, CURRENT.keys, CURRENT.version)
 
 
-def upsert_assessments(table: SnapshotTable, curated: DataFrame) -> None:
-    """Merge records into a table of current assessments. An older one never replaces a newer."""
-    upsert(table, job_assessments(curated, CURRENT_COLUMNS), "job_id", _VERSION)
+def merge_assessments(commit: Commit, curated: DataFrame) -> DataFrame:
+    """Merge records into the current assessments, where an older one never replaces a newer.
+
+    Returns the latest of the offered assessments for each job.
+    """
+    return CURRENT.merge(commit, job_assessments(curated, CURRENT_COLUMNS))
 
 
 def risk_periods(curated: DataFrame) -> DataFrame:

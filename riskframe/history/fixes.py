@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import INPUT_COLUMNS, RISK
 from riskframe.curation.cleaning import type_records
-from riskframe.curation.records import VERDICT, judge_records
+from riskframe.curation.records import QUARANTINE, VERDICT, judge_records
 from riskframe.curation.scoring import risk_band, risk_percent
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.curation.validation import failed_rules
-from riskframe.history.store import RecordStore
+from riskframe.history.store import add_checked, stored_quarantine
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.ranking import latest_rows
-from riskframe.session import materialize_table
+from riskframe.operators.upsert import KeyedTable
+from riskframe.session import ScratchTables
+from riskframe.sources.store import TableStore
+
+_OUTCOMES = KeyedTable("rechecks", ["record_id"])
 
 
 def apply_fixes(
@@ -34,23 +38,33 @@ def apply_fixes(
     return judge_records(repaired.drop("fix", "failed_rules", "undecided"), spec)
 
 
-def replay_quarantine(store: RecordStore, fixes: DataFrame) -> DataFrame:
-    """Move repaired records to the curated table, and report on each quarantined record.
+def replay_quarantine(
+    store: TableStore, fixes: DataFrame, spec: CurationSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Move repaired records to the curated table, and report on each record ever rechecked.
 
-    A fix sets a cell rather than adjusting it, so a second replay changes neither table.
+    A fix sets a cell rather than adjusting it, and the report is committed with the tables. So a
+    second replay, also after a stop, changes neither table and returns the same rows.
     """
-    checked = materialize_table(apply_fixes(store.quarantine(), fixes, store.spec))
-    store.replace_quarantine(checked.drop("fixed_columns"))
+    with ScratchTables(store.spark, "replay") as scratch, store.commit() as commit:
+        checked = scratch.store(apply_fixes(stored_quarantine(commit), fixes, spec))
+        commit.clear(QUARANTINE)
+        add_checked(commit, checked.drop("fixed_columns"), spec)
+        _OUTCOMES.merge(commit, _outcomes(checked, spec))
+    return _OUTCOMES.read(store.tables())
+
+
+def _outcomes(checked: DataFrame, spec: CurationSpec) -> DataFrame:
     recovered = F.col(VERDICT).eqNullSafe(True)
     return (
-        risk_band(risk_percent(checked), store.spec.cuts)
+        risk_band(risk_percent(checked), spec.cuts)
         .select(
             "record_id",
             "fixed_columns",
             recovered.alias("recovered"),
             "job_role",
             "domain",
-            failed_rules(store.spec).alias("failed_rules"),
+            failed_rules(spec).alias("failed_rules"),
             *(F.when(recovered, F.col(name)).alias(name) for name in (RISK, "risk_level")),
         )
         .distinct()

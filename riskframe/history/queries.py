@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import RISK
-from riskframe.curation.records import curated_table
-from riskframe.history.assessments import risk_periods, upsert_assessments
+from riskframe.curation.records import CURATED, DESTINATION, curated_table
+from riskframe.history import store as records
+from riskframe.history.assessments import CURRENT, merge_assessments, risk_periods
 from riskframe.history.fixes import replay_quarantine
-from riskframe.history.store import RecordStore
+from riskframe.history.rollback import withdraw_batches
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import new_work_folder
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.quality.anomalies import faulty_batches
+from riskframe.session import new_result_folder
+from riskframe.sources.store import TableStore
 from riskframe.sources.tables import read_table
 
 # What was received before this day is loaded first, as the backfill.
@@ -29,12 +31,12 @@ def load_new_batches(
     raw = read_table(spark, sf_dir, "job_records")
     early_batches = raw.where(F.col("received_at") < cutoff).select("batch_id").distinct()
     backfill = lookup_join(raw, early_batches, ["batch_id"], "left_semi").select(*raw.columns)
-    store = RecordStore(spark, output or new_work_folder(spark, "records"))
+    store = TableStore(spark, output or new_result_folder(spark, "records"))
     for offer in (backfill, raw, raw):
-        store.load_new_batches(offer)
-    is_curated = F.col("destination") == "curated"
+        records.load_new_batches(store, offer)
+    is_curated = F.col(DESTINATION) == CURATED
     return (
-        store.all_rows()
+        records.stored_records(store.tables())
         .groupBy(F.to_date("received_at").alias("received_day"), "domain")
         .agg(
             F.count_if(is_curated).alias("rows_curated"),
@@ -48,8 +50,8 @@ def replay_fixed_quarantine(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Load all records, apply the auditors' fixes, and tell what became of each rejected one."""
-    store = RecordStore(spark, output or new_work_folder(spark, "records"))
-    store.load_new_batches(read_table(spark, sf_dir, "job_records"))
+    store = TableStore(spark, output or new_result_folder(spark, "records"))
+    records.load_new_batches(store, read_table(spark, sf_dir, "job_records"))
     return replay_quarantine(store, read_table(spark, sf_dir, "record_fixes"))
 
 
@@ -59,10 +61,24 @@ def upsert_latest_assessments(
     """Build the table of current assessments from a backfill, then merge the later arrivals in."""
     curated = curated_table(spark, sf_dir)
     in_backfill = F.col("received_at") < cutoff
-    table = SnapshotTable(spark, output or new_work_folder(spark, "assessments"))
-    upsert_assessments(table, curated.where(in_backfill))
-    upsert_assessments(table, curated.where(~in_backfill))
-    return table.read()
+    store = TableStore(spark, output or new_result_folder(spark, "assessments"))
+    for arrivals in (curated.where(in_backfill), curated.where(~in_backfill)):
+        with store.commit() as commit:
+            merge_assessments(commit, arrivals)
+    return CURRENT.read(store.tables())
+
+
+def roll_back_bad_batches(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Load all records, withdraw the critical and drifted deliveries, and list the jobs hit."""
+    raw = read_table(spark, sf_dir, "job_records")
+    store = TableStore(spark, output or new_result_folder(spark, "records"))
+    if CURRENT.name not in store.tables():
+        records.load_new_batches(store, raw)
+        with store.commit() as commit:
+            merge_assessments(commit, records.stored_curated(commit))
+    return withdraw_batches(store, faulty_batches(raw))
 
 
 def job_risk_level_history(spark: SparkSession, sf_dir: str) -> DataFrame:

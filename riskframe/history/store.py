@@ -1,97 +1,71 @@
-"""Curated and quarantine Parquet tables that only ever change together."""
+"""Curated and quarantined records as tables of a store, with a record of the loaded deliveries."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.curation.records import check_records, quarantine_rows, valid_rows
+from riskframe.curation.records import (
+    CURATED,
+    DESTINATION,
+    QUARANTINE,
+    check_records,
+    route_records,
+    routed_to,
+)
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import cached, materialize
-from riskframe.sources import files
+from riskframe.operators.rows import union_all
+from riskframe.session import materialize
+from riskframe.sources.store import Commit, Tables, TableStore
 
-_LOAD, _RECHECK = "load", "recheck"
+_BATCHES = "batches"
 
 
-@dataclass(frozen=True)
-class RecordStore:
-    """The tables ``curated``, ``quarantine`` and ``batches`` (what is loaded) under ``path``.
+def stored_curated(tables: Tables) -> DataFrame:
+    """All curated rows."""
+    return routed_to(CURATED, tables.read(CURATED))
 
-    Each change writes one numbered folder per table and then an empty marker in ``_commits``.
-    Readers see only marked folders, so a job that stops between its writes changes nothing, and
-    its restart neither loses nor doubles rows. Only one job may write at a time.
-    """
 
-    spark: SparkSession
-    path: str
-    spec: CurationSpec = DEFAULT_SPEC
-
-    def curated(self) -> DataFrame:
-        """All curated rows."""
-        return self._read("curated", self._commits())
-
-    def quarantine(self) -> DataFrame:
-        """The rows left by the last recheck of the quarantine, and those rejected since."""
-        commits = self._commits()
-        rechecks = [index for index, commit in enumerate(commits) if commit.endswith(_RECHECK)]
-        return self._read("quarantine", commits[max(rechecks, default=0) :])
-
-    def all_rows(self) -> DataFrame:
-        """Both tables as one, with each row's table in ``destination``."""
-        curated = self.curated().withColumn("destination", F.lit("curated"))
-        quarantine = self.quarantine().withColumn("destination", F.lit("quarantine"))
-        return curated.unionByName(quarantine, allowMissingColumns=True)
-
-    def loaded_batches(self) -> DataFrame:
-        """The ``batch_id`` of every delivery that the tables hold."""
-        loads = [commit for commit in self._commits() if not commit.endswith(_RECHECK)]
-        return self._read("batches", loads).distinct()
-
-    def has_commit(self, label: str) -> bool:
-        """Whether a change with this label went through."""
-        return files.exists(self.spark, f"{self.path}/_commits/*-{label}")
-
-    def load_new_batches(self, raw: DataFrame) -> None:
-        """Curate and add the deliveries that are not loaded yet. Each must be offered whole.
-
-        Only batch ids meet the record of loads. The records are then picked by the new ids, which
-        are usually few, and whose range lets the scan skip the files of older deliveries.
-        """
-        if self._commits():
-            offered = raw.select("batch_id").distinct()
-            new = materialize(offered.join(self.loaded_batches(), "batch_id", "left_anti"))
-            first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if first is None:
-                return
-            in_range = raw.where(F.col("batch_id").between(first, last))
-            raw = lookup_join(in_range, new, ["batch_id"], "left_semi").select(*raw.columns)
-        self.append(raw)
-
-    def append(self, raw: DataFrame, label: str = _LOAD) -> None:
-        """Curate all of ``raw`` in one pass and add it to the tables."""
-        with cached(check_records(raw, self.spec)) as checked:
-            self._commit(label, checked, batches=checked.select("batch_id").distinct())
-
-    def replace_quarantine(self, checked: DataFrame) -> None:
-        """Take the whole quarantine, checked anew: move its valid rows and keep only the rest."""
-        self._commit(_RECHECK, checked)
-
-    def _commit(self, label: str, checked: DataFrame, **more_tables: DataFrame) -> None:
-        commit = f"{len(self._commits()):08d}-{label}"
-        tables = {
-            "curated": valid_rows(checked, self.spec),
-            "quarantine": quarantine_rows(checked, self.spec),
-            **more_tables,
-        }
-        for name, rows in tables.items():
-            rows.write.parquet(f"{self.path}/{name}/{commit}", mode="overwrite")
-        files.write_text(self.spark, f"{self.path}/_commits/{commit}")
-
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits/*")
-
-    def _read(self, table: str, commits: list[str]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{table}/{commit}" for commit in commits))
+def stored_quarantine(tables: Tables) -> DataFrame:
+    """The rows left by the last recheck of the quarantine, and those rejected since."""
+    return routed_to(QUARANTINE, tables.read(QUARANTINE))
+
+
+def stored_records(tables: Tables) -> DataFrame:
+    """Both tables as one, with each row's table in ``destination``."""
+    names = (CURATED, QUARANTINE)
+    return union_all([tables.read(name).withColumn(DESTINATION, F.lit(name)) for name in names])
+
+
+def loaded_batches(tables: Tables) -> DataFrame:
+    """The ``batch_id`` of every delivery that was ever loaded."""
+    return tables.read(_BATCHES).distinct()
+
+
+def add_checked(commit: Commit, checked: DataFrame, spec: CurationSpec) -> DataFrame:
+    """Write checked records to their tables in one pass, and return them all as stored."""
+    routed = route_records(checked, spec)
+    return union_all(commit.append_split(routed, DESTINATION, (CURATED, QUARANTINE)))
+
+
+def add_batches(commit: Commit, raw: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> None:
+    """Curate and add all of ``raw``, and note its deliveries as loaded."""
+    added = add_checked(commit, check_records(raw, spec), spec)
+    commit.append(_BATCHES, added.select("batch_id").distinct())
+
+
+def load_new_batches(store: TableStore, raw: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> None:
+    """Curate and add the deliveries that are not loaded yet. Each must be offered whole.
+
+    Only batch ids meet the record of loads. The records are then picked by the new ids, which are
+    usually few, and whose range lets the scan skip the files of older deliveries.
+    """
+    if _BATCHES in (tables := store.tables()):
+        offered = raw.select("batch_id").distinct()
+        new = materialize(offered.join(loaded_batches(tables), "batch_id", "left_anti"))
+        first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if first is None:
+            return
+        in_range = raw.where(F.col("batch_id").between(first, last))
+        raw = lookup_join(in_range, new, ["batch_id"], "left_semi").select(*raw.columns)
+    with store.commit() as commit:
+        add_batches(commit, raw, spec)

@@ -35,10 +35,10 @@ def refused_uploads(uploads: DataFrame) -> DataFrame:
     return where_computed(audit_headers(uploads), F.col("status").isin("empty", "refused"))
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
+def upload_records(uploads: DataFrame, key: str = "object_key") -> DataFrame:
     """The untrimmed lines of all files that name each input column once, in any order or case."""
     accepted = where_computed(split_files(uploads, fold_case=True), _is_accepted())
-    return bind_rows(accepted, keep=["object_key"], texts=INPUT_COLUMNS)
+    return bind_rows(accepted, keep=[key], texts=INPUT_COLUMNS)
 
 
 def _known_columns() -> Column:

@@ -6,7 +6,6 @@ until planning alone takes minutes.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.lookup import lookup_join, rows_per_task
+from riskframe.operators.rows import union_all
 from riskframe.session import ScratchTables, materialize
 
 _STEPS_BEFORE_SHORTCUTS = 6
@@ -58,7 +58,7 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
         start = F.struct(_length(0).alias("moves"), F.col("node").alias("goal"))
         frontiers = [tables.store(goals.select("node", start.alias("route")))]
         for step in count():
-            routes = reduce(lambda known, more: known.union(more), frontiers)
+            routes = union_all(frontiers)
             if frontiers[-1].isEmpty():
                 break
             offers = _offers(frontiers[-1], links)

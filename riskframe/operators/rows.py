@@ -1,6 +1,7 @@
 """Small row-level building blocks."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,3 +48,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty local relation."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of some tables, bound by column name, with nulls where a table lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

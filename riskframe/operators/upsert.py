@@ -1,28 +1,105 @@
-"""Keeping a stored table at the newest row of each key."""
+"""Stored tables that hold one row per key, and whose changes cost only what they change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.lookup import fits_broadcast
 from riskframe.operators.ranking import latest_rows
-from riskframe.session import materialize_table
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.operators.rows import union_all
+from riskframe.session import materialize
+from riskframe.sources.store import Commit, Tables
 
+_DELETED, _PART, _SINCE, _RANK = "_deleted", "_part", "_since", "_rank"
 
-def upsert(table: SnapshotTable, updates: DataFrame, key: str, version: Sequence[str]) -> None:
-    """Insert new keys, and replace the rows for which an update has a greater ``version``.
 
-    Only the version decides, so late rows, repeats and a repeated merge change nothing. If the
-    updated keys are few enough to broadcast, all other rows are copied without a shuffle.
+@dataclass(frozen=True)
+class KeyedTable:
+    """The table ``name`` of a store, with one row for each value of the non-null ``keys``.
+
+    A change is written as a new part without reading the table. Reading picks for each key the row
+    with the greatest ``version`` columns, and of those the one written last. So late rows, repeats
+    and a repeated merge change nothing. A part holds a key once, so no key can be hot.
     """
-    if table.version() is None:
-        table.replace(latest_rows(updates, [key], version))
-        return
-    stored, updates = table.read(), materialize_table(updates)
-    touched, untouched = stored, stored.limit(0)
-    if fits_broadcast(keys := updates.select(key)):
-        touched = stored.join(F.broadcast(keys), key, "left_semi")
-        untouched = stored.join(F.broadcast(keys), key, "left_anti")
-    table.replace(untouched.unionByName(latest_rows(touched.unionByName(updates), [key], version)))
+
+    name: str
+    keys: Sequence[str]
+    version: Sequence[str] = ()
+
+    def merge(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Insert or update rows, and return the best one offered for each key, as stored.
+
+        Without version columns, ``rows`` must hold each key once.
+        """
+        offered = latest_rows(rows, self.keys, self.version) if self.version else rows
+        return self._append(commit, offered.withColumn(_DELETED, F.lit(False))).drop(_DELETED)
+
+    def delete(self, commit: Commit, keys: DataFrame) -> None:
+        """Forget all that was merged for some keys, so that older versions can come back."""
+        marks = keys.select(*self.keys).distinct().withColumn(_DELETED, F.lit(True))
+        self._append(commit, union_all([commit.read(self.name).limit(0), marks]))
+
+    def add(
+        self,
+        commit: Commit,
+        changes: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    ) -> None:
+        """Add the other columns of ``changes`` to the totals of their keys.
+
+        ``finish`` may derive further columns from the new totals.
+        """
+        rows = changes
+        if self.name in commit:
+            rows = materialize(changes)
+            rows = rows.union(self.rows_for(commit, rows).select(*changes.columns))
+        sums = (F.sum(name).alias(name) for name in changes.columns if name not in self.keys)
+        self.merge(commit, finish(rows.groupBy(*self.keys).agg(*sums)))
+
+    def read(self, tables: Tables, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` reaches the scan, and may test only what never changes.
+
+        While the keys changed since the oldest part are few, the rest of it is not shuffled.
+        """
+        parts = tables.parts(self.name)
+        base, *later = parts if where is None else [part.where(where) for part in parts]
+        if not later:
+            return _live(base)
+        changed = union_all(later).select(*self.keys)
+        if not fits_broadcast(changed):
+            return _live(self._resolve([base, *later]))
+        touched = base.join(F.broadcast(changed), list(self.keys), "left_semi")
+        untouched = base.join(F.broadcast(changed), list(self.keys), "left_anti")
+        return _live(union_all([untouched, self._resolve([touched, *later])]))
+
+    def rows_for(self, tables: Tables, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in the stored table ``wanted``."""
+        keys = wanted.select(*self.keys)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+        parts = [part.join(keys, list(self.keys), "left_semi") for part in tables.parts(self.name)]
+        return _live(self._resolve(parts))
+
+    def _append(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        return commit.append(self.name, rows, self._resolve)
+
+    def _resolve(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """Reduce consecutive parts to each key's last deletion and its best row after that."""
+        if len(parts) == 1:
+            return parts[0]
+        rows = union_all([part.withColumn(_PART, F.lit(at)) for at, part in enumerate(parts)])
+        since = F.max(F.when(F.col(_DELETED), F.col(_PART))).over(Window.partitionBy(*self.keys))
+        best_first = map(F.desc, [*self.version, _PART])
+        order = Window.partitionBy(*self.keys, _DELETED).orderBy(*best_first)
+        return (
+            rows.withColumn(_SINCE, since)
+            .where(F.col(_PART) >= F.zeroifnull(_SINCE))
+            .withColumn(_RANK, F.row_number().over(order))
+            .where(F.col(_RANK) == 1)
+            .drop(_PART, _SINCE, _RANK)
+        )
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED)

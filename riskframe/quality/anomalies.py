@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from riskframe.analytics.breakdowns import risk_totals
 from riskframe.analytics.distributions import cumulative_risk
 from riskframe.columns import RISK
+from riskframe.curation.records import curate
 from riskframe.functions.aggregates import pooled_mean
 from riskframe.functions.numbers import comparable, hundredths
 from riskframe.operators.lookup import lookup_join
+from riskframe.quality.rules import delivery_quality
 from riskframe.session import materialize_table
 
 
@@ -33,6 +35,13 @@ def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0)
     return batches.withColumn("drifted", (F.col("row_count") >= min_rows) & (gap > tolerance))
 
 
+def faulty_batches(raw: DataFrame) -> DataFrame:
+    """The ``batch_id`` of each delivery whose alarm is critical or whose risk has drifted."""
+    critical = delivery_quality(raw, by="batch_id").where(F.col("status") == "critical")
+    drifted = batch_drift(curate(raw)).where("drifted")
+    return critical.select("batch_id").union(drifted.select("batch_id")).distinct()
+
+
 def risk_outliers(curated: DataFrame, reach: float = 1.5) -> DataFrame:
     """Records more than ``reach`` interquartile ranges outside the quartiles of their role.
 

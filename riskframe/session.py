@@ -16,7 +16,10 @@ from riskframe.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RESULTS_SETTING = "spark.riskframe.resultsDir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# With a few files open at once, a task need not sort its rows to split them between a few folders.
+SPLIT_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +35,11 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the library's settings, overridden by ``settings``."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        # Nothing coalesces a stream's partitions, and each of the default 200 keeps its own state.
+        spark.conf.set(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -121,7 +128,7 @@ class ScratchTables:
         """Compute ``df`` now, and return the stored table."""
         folder = new_work_folder(self._spark, self._purpose)
         self._folders[df] = folder
-        with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true", **SPLIT_WRITES}):
             df.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
         table = df.sparkSession.read.schema(df.schema).parquet(folder)
         self._folders[table] = self._folders.pop(df)
@@ -156,16 +163,6 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return store_table(df, new_work_folder(df.sparkSession, "table"))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the actions of one block; lost partitions are recomputed from lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _remove_work_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = files.resolve(spark, folder)
     file_system.delete(location, True)

@@ -1,8 +1,11 @@
 """Markers and small documents, through the same Hadoop file systems that Spark reads from."""
 
+import re
 from itertools import permutations
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +36,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a location."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one UTF-8 file. An empty one appears atomically, which makes it a safe marker."""
     file_system, location = resolve(spark, path)
@@ -57,3 +66,9 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def resolve_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a location with a scheme. Tasks cannot call Hadoop."""
+    # Hadoop prints locations without escaping them, while Arrow expects a proper URI.
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))

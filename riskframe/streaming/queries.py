@@ -7,11 +7,11 @@ again, it processes only the files that arrived since.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import EXPOSURE, RISK
-from riskframe.history.store import RecordStore
-from riskframe.session import new_work_folder
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.history.store import stored_records
+from riskframe.session import new_result_folder
+from riskframe.sources.store import TableStore
 from riskframe.sources.tables import stream_table
-from riskframe.streaming import records, replies, roles
+from riskframe.streaming import records, replies, roles, uploads
 from riskframe.streaming.runtime import catch_up
 
 
@@ -19,62 +19,74 @@ def stream_curate_records(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Curate records as they land, and list the content of both outputs."""
-    store = RecordStore(spark, output or new_work_folder(spark, "records"))
-    catch_up(spark, records.curation_job(stream_table(spark, sf_dir, "job_records"), store))
+    store = TableStore(spark, output or new_result_folder(spark, "records"))
+    catch_up(records.curation_job(stream_table(spark, sf_dir, "job_records"), store))
     identity = ["record_id", "destination", "job_role", "domain"]
-    return store.all_rows().select(*identity, RISK, "risk_level", EXPOSURE, "failed_rules")
+    stored = stored_records(store.tables())
+    return stored.select(*identity, RISK, "risk_level", EXPOSURE, "failed_rules")
+
+
+def land_uploaded_files(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Curate uploads as they arrive, each content once, and hold back those that trip the alarm."""
+    store = TableStore(spark, output or new_result_folder(spark, "landing"))
+    catch_up(uploads.landing_job(stream_table(spark, sf_dir, "raw_uploads"), store))
+    return uploads.file_statuses(store.tables())
 
 
 def stream_quality_alarms(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The quarantine ratio of arriving records and its alarm, over a sliding week."""
-    table = SnapshotTable(spark, output or new_work_folder(spark, "alarms"))
-    catch_up(spark, records.alarm_job(stream_table(spark, sf_dir, "job_records"), table))
-    return table.read()
+    store = TableStore(spark, output or new_result_folder(spark, "alarms"))
+    catch_up(records.alarm_job(stream_table(spark, sf_dir, "job_records"), store))
+    return store.tables().read(records.ALARMS)
 
 
 def stream_daily_domain_risk(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Daily risk per domain, without loader retries and with very late records set apart."""
-    table = SnapshotTable(spark, output or new_work_folder(spark, "daily-risk"))
-    catch_up(spark, records.daily_risk_job(stream_table(spark, sf_dir, "job_records"), table))
-    return table.read()
+    store = TableStore(spark, output or new_result_folder(spark, "daily-risk"))
+    catch_up(records.daily_risk_job(stream_table(spark, sf_dir, "job_records"), store))
+    figures = ("on_time_rows", "late_rows", "mean_risk", "high_rows")
+    return records.DAILY_RISK.read(store.tables()).select("assessed_day", "domain", *figures)
 
 
 def stream_current_role_risk(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Live figures per role, with each job counted once by its newest assessment."""
-    table = SnapshotTable(spark, output or new_work_folder(spark, "role-risk"))
-    catch_up(spark, roles.role_risk_job(stream_table(spark, sf_dir, "job_records"), table))
-    return roles.current_role_risk(table)
+    store = TableStore(spark, output or new_result_folder(spark, "role-risk"))
+    catch_up(roles.role_risk_job(stream_table(spark, sf_dir, "job_records"), store))
+    return roles.current_role_risk(store.tables())
 
 
 def stream_extreme_records(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Each industry's six most and least exposed records, ready for the next prompt."""
-    table = SnapshotTable(spark, output or new_work_folder(spark, "extremes"))
-    catch_up(spark, records.extremes_job(stream_table(spark, sf_dir, "job_records"), table))
-    return table.read().select("industry", "side", "position", "record_id", "job_role", RISK)
+    store = TableStore(spark, output or new_result_folder(spark, "extremes"))
+    catch_up(records.extremes_job(stream_table(spark, sf_dir, "job_records"), store))
+    lists = store.tables().read(records.EXTREMES)
+    return lists.select("industry", "side", "position", "record_id", "job_role", RISK)
 
 
 def stream_match_replies(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Match requests with replies, and flag those without a usable answer in ten minutes."""
-    path = output or new_work_folder(spark, "matches")
+    store = TableStore(spark, output or new_result_folder(spark, "matches"))
     logs = (stream_table(spark, sf_dir, name) for name in ("model_requests", "model_replies"))
-    catch_up(spark, replies.matching_job(*logs, path))
-    return replies.request_statuses(spark, path)
+    catch_up(replies.matching_job(*logs, store))
+    return replies.request_statuses(store.tables(), final=True)
 
 
 def stream_reply_advice(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Turn model replies into advice rows as they arrive, once per reply."""
-    path = output or new_work_folder(spark, "reply-advice")
-    catch_up(spark, replies.advice_job(stream_table(spark, sf_dir, "model_replies"), path))
-    return replies.stored_advice(spark, path)
+    store = TableStore(spark, output or new_result_folder(spark, "reply-advice"))
+    catch_up(replies.advice_job(stream_table(spark, sf_dir, "model_replies"), store))
+    return store.tables().read(replies.ADVICE)

@@ -11,26 +11,26 @@ from riskframe.curation.metrics import counters, quality_status
 from riskframe.curation.records import check_records, curate
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.dashboard.extremes import extreme_rows, rank_sides
+from riskframe.functions.numbers import hundredths
 from riskframe.history.assessments import effective_time
-from riskframe.history.store import RecordStore
-from riskframe.sources.snapshots import SnapshotTable
-from riskframe.streaming.runtime import first_arrivals, to_snapshot
+from riskframe.history.store import add_batches
+from riskframe.operators.upsert import KeyedTable
+from riskframe.sources.store import Commit, TableStore
+from riskframe.streaming.runtime import first_arrivals, to_store
 
+ALARMS, EXTREMES = "alarms", "extremes"
+DAILY_RISK = KeyedTable("daily_risk", ["assessed_day", "domain"])
 
-def curation_job(raw: DataFrame, store: RecordStore) -> DataStreamWriter:
-    """Append arriving records to the curated and quarantine tables, in one commit per batch."""
-
-    def append_once(batch: DataFrame, number: int) -> None:
-        label = f"stream{number}"
-        if not store.has_commit(label):
-            store.append(batch, label)
 
-    writer = raw.writeStream.foreachBatch(append_once)
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoint")
+def curation_job(
+    raw: DataFrame, store: TableStore, spec: CurationSpec = DEFAULT_SPEC
+) -> DataStreamWriter:
+    """Append arriving records to the curated and quarantine tables, in one commit per batch."""
+    return to_store(raw, store, lambda commit, batch: add_batches(commit, batch, spec))
 
 
 def alarm_job(
-    raw: DataFrame, table: SnapshotTable, days: int = 7, spec: CurationSpec = DEFAULT_SPEC
+    raw: DataFrame, store: TableStore, days: int = 7, spec: CurationSpec = DEFAULT_SPEC
 ) -> DataStreamWriter:
     """Keep the quarantine alarm for windows of ``days`` days, one starting at every midnight.
 
@@ -40,61 +40,65 @@ def alarm_job(
     counts = ["rows_input", "rows_quarantine"]
     daily = check_records(raw, spec).groupBy(F.to_date("received_at").alias("day")).agg(*counters())
 
-    def store(all_days: DataFrame, number: int) -> None:
+    def update(commit: Commit, all_days: DataFrame) -> None:
         windows = (
             all_days.withColumn("days_back", F.explode(F.lit(list(range(days)))))
             .groupBy(F.date_sub("day", "days_back").alias("window_start"))
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
-        table.replace(quality_status(windows), number)
+        commit.replace(ALARMS, quality_status(windows))
 
-    return to_snapshot(daily.select("day", *counts), table, store).outputMode("complete")
+    return to_store(daily.select("day", *counts), store, update).outputMode("complete")
 
 
 def daily_risk_job(
     raw: DataFrame,
-    table: SnapshotTable,
+    store: TableStore,
     late_after: timedelta = timedelta(days=7),
     spec: CurationSpec = DEFAULT_SPEC,
-    horizon: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep risk per assessment day and domain, counting each record once.
 
-    A record that landed more than ``late_after`` its assessment is counted apart. That
-    depends on the record alone, not on when the stream happens to see it. For ``horizon``, see
-    ``first_arrivals``.
+    A record that landed more than ``late_after`` its assessment is counted apart. That depends on
+    the record alone, not on when the stream happens to see it.
     """
-    delay = F.col("received_at") - effective_time()
     records = curate(raw, spec).select(
         "record_id",
         "received_at",
         "domain",
-        RISK,
+        hundredths(F.col(RISK)).alias("risk"),
         F.to_date(effective_time()).alias("assessed_day"),
-        (delay <= late_after).alias("on_time"),
+        (F.col("received_at") - effective_time() <= late_after).alias("on_time"),
         (F.col("risk_level") == "High").alias("high"),
     )
-    on_time = F.col("on_time")
-    figures = (
-        first_arrivals(records, "record_id", "received_at", horizon)
-        .groupBy("assessed_day", "domain")
-        .agg(
+
+    def with_mean(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("mean_risk", F.try_divide("risk_hundredths", "on_time_rows") / 100)
+
+    def update(commit: Commit, batch: DataFrame) -> None:
+        on_time = F.col("on_time")
+        new = first_arrivals(commit, batch, "record_id", "received_at")
+        changes = new.groupBy(*DAILY_RISK.keys).agg(
             F.count_if(on_time).alias("on_time_rows"),
             F.count_if(~on_time).alias("late_rows"),
-            F.avg(F.when(on_time, F.col(RISK))).alias("mean_risk"),
+            F.sum(F.when(on_time, F.col("risk")).otherwise(0)).alias("risk_hundredths"),
             F.count_if(on_time & F.col("high")).alias("high_rows"),
         )
-    )
-    return to_snapshot(figures, table, table.replace).outputMode("complete")
+        DAILY_RISK.add(commit, changes, with_mean)
+
+    return to_store(records, store, update)
 
 
 def extremes_job(
-    raw: DataFrame, table: SnapshotTable, spec: CurationSpec = DEFAULT_SPEC
+    raw: DataFrame, store: TableStore, spec: CurationSpec = DEFAULT_SPEC
 ) -> DataStreamWriter:
     """Keep each industry's most and least exposed records. The stored lists are all the state."""
     by = ["industry"]
 
-    def store(batch: DataFrame, number: int) -> None:
-        table.merge(extreme_rows(batch, by), lambda rows: rank_sides(rows, by), number)
+    def update(commit: Commit, batch: DataFrame) -> None:
+        lists = extreme_rows(batch, by)
+        if EXTREMES in commit:
+            lists = rank_sides(commit.read(EXTREMES).unionByName(lists), by)
+        commit.replace(EXTREMES, lists)
 
-    return to_snapshot(curate(raw, spec).select(*by, "record_id", "job_role", RISK), table, store)
+    return to_store(curate(raw, spec).select(*by, "record_id", "job_role", RISK), store, update)

@@ -2,78 +2,105 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.advice.parsing import extract_advice
 from riskframe.generation.replies import decode_replies, is_usable, usable_replies
-from riskframe.streaming.runtime import first_arrivals, to_parquet_log
+from riskframe.operators.lookup import lookup_join
+from riskframe.operators.rows import union_all
+from riskframe.operators.upsert import KeyedTable
+from riskframe.session import materialize
+from riskframe.sources.store import Commit, Tables, TableStore
+from riskframe.streaming.runtime import DAY, first_arrivals, log_by_day, on_days, to_store
 
-ADVICE_SCHEMA = (
-    "reply_id bigint, section string, item_no int, request_id bigint, job_role string,"
-    " advice string"
-)
-MATCH_SCHEMA = (
-    "request_id bigint, model_id string, reply_id bigint, replied_at timestamp, usable boolean"
-)
+ADVICE = "advice"
+OPEN = "open"
+_ATTEMPTS, _CLOCK = "attempts", "clock"
+_REQUESTS = KeyedTable("requests", ["request_id"])
+_REQUEST_COLUMNS = ("request_id", "model_id", "at", DAY)
 
 
-def advice_job(replies: DataFrame, path: str, horizon: timedelta | None = None) -> DataStreamWriter:
-    """Append the advice lines of each usable reply, once, to the Parquet table at ``path``."""
+def advice_job(replies: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Append the advice lines of each usable reply, once, to the table ``advice``."""
     ids = ["reply_id", "request_id"]
-    texts = usable_replies(replies).select(*ids, "replied_at", "text")
-    new_texts = first_arrivals(texts, "reply_id", "replied_at", horizon)
-    return to_parquet_log(extract_advice(new_texts, keep=ids), path)
 
+    def append(commit: Commit, batch: DataFrame) -> None:
+        new = first_arrivals(commit, batch, "reply_id", "replied_at")
+        lines = extract_advice(new, keep=ids)
+        order = ("reply_id", "section", "item_no", "request_id", "job_role", "advice")
+        commit.append(ADVICE, lines.select(*order))
 
-def stored_advice(spark: SparkSession, path: str) -> DataFrame:
-    """What ``advice_job`` has committed."""
-    return spark.read.schema(ADVICE_SCHEMA).parquet(path)
+    return to_store(usable_replies(replies).select(*ids, "replied_at", "text"), store, append)
 
 
 def matching_job(
     requests: DataFrame,
     replies: DataFrame,
-    path: str,
+    store: TableStore,
     deadline: timedelta = timedelta(minutes=10),
-    lanes: int = 4,
-    horizon: timedelta | None = None,
 ) -> DataStreamWriter:
-    """Log each request, and each reply that came within the ``deadline`` of its request.
+    """Keep a stored status for each request, from the replies within its ``deadline``.
 
-    Both sides wait in the join's state, so either may arrive first: by any margin, or by at most
-    ``horizon`` if one is given to bound that state. A request waits in ``lanes`` places and each
-    reply picks one, which spreads a storm of retries.
+    A request without a usable reply is ``'open'`` until either stream shows a time past its
+    deadline; then it is ``'failed'`` or ``'timed_out'``. Either side may arrive first, by any
+    margin: a reply that was in time but is delivered late still corrects the status.
     """
-    opened = requests.select("request_id", "model_id", "requested_at")
-    waiting = first_arrivals(opened, "request_id", "requested_at", horizon).withColumn(
-        "lane", F.explode(F.lit(list(range(lanes))))
-    )
+    opened = requests.select("request_id", "model_id", F.col("requested_at").alias("at"))
     attempts = decode_replies(replies.dropna(subset="request_id")).select(
-        "request_id", "reply_id", "replied_at", is_usable().alias("usable")
-    )
-    attempts = first_arrivals(attempts, "reply_id", "replied_at", horizon).withColumn(
-        "lane", F.pmod(F.hash("reply_id"), F.lit(lanes))
+        "request_id", "reply_id", F.col("replied_at").alias("at"), is_usable().alias("usable")
     )
-    in_time = F.col("replied_at").between(F.col("requested_at"), F.col("requested_at") + deadline)
-    matches = waiting.join(attempts, ["request_id", "lane"]).where(in_time)
-    events = matches.unionByName(opened, allowMissingColumns=True)
-    return to_parquet_log(events.drop("lane", "requested_at"), path)
-
-
-def request_statuses(spark: SparkSession, path: str) -> DataFrame:
-    """Fold the log of ``matching_job`` into one status per request, as known so far."""
-    answer = F.when(F.col("usable"), F.struct("replied_at", "reply_id"))
-    requests = (
-        spark.read.schema(MATCH_SCHEMA)
-        .parquet(path)
-        .groupBy("request_id", "model_id")
-        .agg(F.count("reply_id").alias("attempts"), F.min(answer)["reply_id"].alias("reply_id"))
-    )
-    status = (
-        F.when(F.isnotnull("reply_id"), "answered")
+    events = union_all([opened, attempts]).withColumn("event", F.struct("request_id", "reply_id"))
+    return to_store(events, store, lambda commit, batch: _match(commit, batch, deadline))
+
+
+def request_statuses(tables: Tables, final: bool = False) -> DataFrame:
+    """The stored status of each request. If the streams are ``final``, none is open any more."""
+    status = _status(is_over=F.lit(True)) if final else F.col("status")
+    requests = _REQUESTS.read(tables)
+    return requests.select("request_id", "model_id", "attempts", status, "answer.reply_id")
+
+
+def _match(commit: Commit, batch: DataFrame, deadline: timedelta) -> None:
+    """Judge again the requests that are new, have a new reply, or whose deadline has now passed."""
+    events, at = first_arrivals(commit, batch, "event", "at"), F.col("at")
+    earlier_clock = _clock(commit)
+    latest = F.greatest(F.max(at), earlier_clock).cast("string")
+    commit.notes[_CLOCK] = events.agg(latest).first()[0]
+
+    is_reply = F.isnotnull("reply_id")
+    replies = events.where(is_reply).select("reply_id", "request_id", "at", "usable", DAY)
+    replies = log_by_day(commit, _ATTEMPTS, replies)
+    requests = events.where(~is_reply).select(*_REQUEST_COLUMNS)
+    if _REQUESTS.name in commit:
+        asked_on = on_days(replies, at - deadline, at)
+        answered = _REQUESTS.read(commit, asked_on).join(replies, "request_id", "left_semi")
+        just_over = at.between(earlier_clock - deadline, _clock(commit) - deadline)
+        expired = _REQUESTS.read(commit, just_over)
+        known = answered.unionByName(expired).select(*_REQUEST_COLUMNS).distinct()
+        requests = materialize(requests.union(known))
+        replies = commit.read(_ATTEMPTS).where(on_days(requests, at, at + deadline))
+
+    times = requests.select("request_id", at.alias("since"))
+    in_time = at.between(F.col("since"), F.col("since") + deadline)
+    answer = F.min(F.when(F.col("usable"), F.struct("at", "reply_id"))).alias("answer")
+    outcomes = lookup_join(replies, times, ["request_id"]).where(in_time).groupBy("request_id")
+    outcomes = outcomes.agg(F.count("*").alias("attempts"), answer)
+    judged = requests.join(outcomes, "request_id", "left").fillna({"attempts": 0})
+    _REQUESTS.merge(commit, judged.select("*", _status(is_over=at + deadline < _clock(commit))))
+
+
+def _clock(tables: Tables) -> Column:
+    """The latest time that either stream has shown."""
+    return F.lit(tables.notes.get(_CLOCK)).cast("timestamp_ntz")
+
+
+def _status(is_over: Column) -> Column:
+    return (
+        F.when(F.isnotnull("answer"), "answered")
+        .when(~is_over, OPEN)
         .when(F.col("attempts") > 0, "failed")
         .otherwise("timed_out")
+        .alias("status")
     )
-    return requests.select("request_id", "model_id", "attempts", status.alias("status"), "reply_id")

@@ -1,92 +1,54 @@
 """Live figures per role, with each job counted once by its newest assessment.
 
-The state remembers every job's current assessment. When a newer one arrives, the job's old
-contribution is withdrawn and the new one added, so a batch costs what it changes, not a recount.
+A table remembers every job's current assessment. When a newer one arrives, the job's old
+contribution is withdrawn and the new one added, so only the roles that changed are written.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskframe.columns import RISK
 from riskframe.curation.records import curate
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.functions.numbers import hundredths
-from riskframe.functions.times import epoch_micros
-from riskframe.history.assessments import job_assessments
-from riskframe.sources.snapshots import SnapshotTable
-from riskframe.streaming.runtime import thin_out, to_snapshot
-
-# A state entry covers 2**9 consecutive job ids. That bounds its size and spreads the cost of a
-# Python call over many jobs.
-_BLOCK_BITS = 9
+from riskframe.history.assessments import CURRENT, job_assessments, latest_per_job
+from riskframe.operators.upsert import KeyedTable
+from riskframe.session import materialize
+from riskframe.sources.store import Commit, Tables, TableStore
+from riskframe.streaming.runtime import to_store
 
-_ASSESSMENT = {
-    "job_id": "bigint",
-    "micros": "bigint",
-    "record_id": "bigint",
-    "job_role": "string",
-    "high_jobs": "bigint",
-    "risk_hundredths": "bigint",
-}
-_VERSION = ["micros", "record_id"]
-_SUMS = ["jobs", "high_jobs", "risk_hundredths"]
-_STATE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in _ASSESSMENT.items())
-_CHANGE_SCHEMA = "job_role string, high_jobs bigint, risk_hundredths bigint, jobs bigint"
+_ROLES = KeyedTable("roles", ["job_role"])
 
 
 def role_risk_job(
-    raw: DataFrame, table: SnapshotTable, spec: CurationSpec = DEFAULT_SPEC
+    raw: DataFrame, store: TableStore, spec: CurationSpec = DEFAULT_SPEC
 ) -> DataStreamWriter:
     """Keep the sums behind ``current_role_risk``. They are whole numbers, so they never drift."""
-    assessments = job_assessments(curate(raw, spec), ["job_role", "risk_level", RISK]).select(
-        "job_id",
-        epoch_micros(F.col("effective_at")).alias("micros"),
-        "record_id",
-        "job_role",
-        (F.col("risk_level") == "High").cast("bigint").alias("high_jobs"),
-        hundredths(F.col(RISK)).alias("risk_hundredths"),
-    )
-    changes = (
-        thin_out(assessments, "job_id", _VERSION)
-        .withColumn("block", F.shiftright("job_id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _update_block, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return to_snapshot(changes, table, lambda batch, number: table.merge(batch, _add_up, number))
 
+    def update(commit: Commit, batch: DataFrame) -> None:
+        before = commit.before
+        arrived = CURRENT.merge(commit, batch)
+        changes = _contribution(arrived, sign=1)
+        if CURRENT.name in before:
+            old = materialize(CURRENT.rows_for(before, arrived))
+            new = latest_per_job(old.unionByName(arrived))
+            changes = _contribution(new, sign=1).union(_contribution(old, sign=-1))
+        _ROLES.add(commit, changes)
 
-def current_role_risk(table: SnapshotTable) -> DataFrame:
-    """Each role's number of jobs and of high-risk jobs, and their mean risk."""
-    mean_risk = F.col("risk_hundredths") / F.col("jobs") / 100
-    return table.read().select("job_role", "jobs", "high_jobs", mean_risk.alias("mean_risk"))
+    assessments = job_assessments(curate(raw, spec), ["job_role", "risk_level", RISK])
+    return to_store(assessments, store, update)
 
 
-def _update_block(
-    _key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    current = None
-    if state.exists:
-        current = pd.DataFrame(dict(zip(_ASSESSMENT, state.get)))
-        yield _contribution(current, sign=-1)
-    for rows in arrivals:
-        candidates = pd.concat([current, rows[list(_ASSESSMENT)]]).sort_values(_VERSION)
-        current = candidates.drop_duplicates("job_id", keep="last")
-    state.update(tuple(current[name].tolist() for name in _ASSESSMENT))
-    yield _contribution(current, sign=1)
-
-
-def _contribution(jobs: pd.DataFrame, sign: int) -> pd.DataFrame:
-    sums = {name: sign * jobs[name].to_numpy() for name in ("high_jobs", "risk_hundredths")}
-    return pd.DataFrame({"job_role": jobs["job_role"].to_numpy(), **sums, "jobs": sign})
+def current_role_risk(tables: Tables) -> DataFrame:
+    """Each role's number of jobs and of high-risk jobs, and their mean risk."""
+    mean_risk = (F.col("risk_hundredths") / F.col("jobs") / 100).alias("mean_risk")
+    return _ROLES.read(tables).where("jobs > 0").select("job_role", "jobs", "high_jobs", mean_risk)
 
 
-def _add_up(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy("job_role").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return totals.where(F.col("jobs") > 0)
+def _contribution(jobs: DataFrame, sign: int) -> DataFrame:
+    return jobs.groupBy("job_role").agg(
+        (sign * F.count("*")).alias("jobs"),
+        (sign * F.count_if(F.col("risk_level") == "High")).alias("high_jobs"),
+        (sign * F.sum(hundredths(F.col(RISK)))).alias("risk_hundredths"),
+    )

@@ -1,107 +1,78 @@
-"""What the streaming jobs share: starting, de-duplication and an exactly-once table sink.
+"""What the streaming jobs share: an exactly-once sink, and de-duplication without a watermark.
 
-Each job is a function that returns a configured ``DataStreamWriter``. Its checkpoint lies inside
-its output, so that the two are only ever moved or dropped together.
+Each job is a function that returns a configured ``DataStreamWriter``. What a job has to remember
+lies in tables of its store, not in Spark's state, so no row is ever too late and a batch reads only
+the rows that it concerns. The checkpoint lies in the store too, so both are only moved together.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.functions.times import as_instant
-from riskframe.session import is_single_machine
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.operators.rows import union_all
+from riskframe.session import materialize
+from riskframe.sources.store import Commit, TableStore
 
-# Without watermarks the state grows with the ids seen, so it belongs on disk and not on the heap,
-# and a checkpoint should upload only what changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+DAY = "day"
+_SEEN = "seen"
+_LAST_BATCH = "last_batch"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job with those ``STATE_SETTINGS`` for which the session has no value of its own.
-
-    A query copies the session's settings as it starts, so the session is left as it was.
-    """
-    wanted = dict(STATE_SETTINGS)
-    if is_single_machine(spark):
-        # Nothing coalesces a stream's partitions, and each of the default 200 opens its own stores.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def catch_up(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything that has arrived since the job last ran, and return the ended query."""
-    query = start(spark, writer.trigger(availableNow=True))
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def thin_out(stream: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
-    """Within each Arrow batch, keep only the row with the greatest ``version`` of a numeric key.
+def to_store(
+    stream: DataFrame, store: TableStore, apply: Callable[[Commit, DataFrame], object]
+) -> DataStreamWriter:
+    """Have ``apply`` turn each micro-batch into one commit.
 
-    Stateful operators have no partial step before their shuffle. This is that step: it keeps a
-    flood of rows with one key from all reaching the task that owns the key.
+    The commit notes the batch's number, so a batch that Spark offers again after a stop is skipped.
     """
 
-    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.sort_by([(name, "descending") for name in version]) if version else batch
-            yield rows.take(np.unique(rows[key].to_numpy(), return_index=True)[1])
+    def apply_once(batch: DataFrame, number: int) -> None:
+        own = TableStore(batch.sparkSession, store.path)
+        if own.tables().notes.get(_LAST_BATCH) == number:
+            # An aggregate upstream commits its state only if the batch is run through.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with own.commit() as commit:
+            apply(commit, batch)
+            commit.notes[_LAST_BATCH] = number
 
-    return stream.mapInArrow(one_per_key, stream.schema)
+    writer = stream.writeStream.foreachBatch(apply_once)
+    return writer.option("checkpointLocation", f"{store.path}/_checkpoint")
 
 
-def first_arrivals(stream: DataFrame, key: str, time: str, horizon: timedelta | None) -> DataFrame:
-    """Pass each id once, with its ``time`` column turned into an instant.
+def first_arrivals(commit: Commit, batch: DataFrame, key: str, time: str) -> DataFrame:
+    """One row for each id that no earlier batch had, however late it comes.
 
-    Without a ``horizon`` this holds however late rows come, and the state keeps every id. With
-    one, ids are forgotten, and rows turned away, once they lag the newest time by more than that.
+    Repeats are whole copies, and so share their ``time``. Seen ids are therefore kept by day, and a
+    batch is compared only with those of the days that it touches.
     """
-    rows = thin_out(stream, key).withColumn(time, as_instant(F.col(time)))
-    if horizon is None:
-        return rows.dropDuplicates([key])
-    lag = f"{horizon.total_seconds():.6f} seconds"
-    return rows.withWatermark(time, lag).dropDuplicates([key, time])
+    rows = materialize(batch.dropDuplicates([key]).withColumn(DAY, F.to_date(time)))
+    if _SEEN in commit:
+        seen = commit.read(_SEEN).where(on_days(rows, F.col(DAY)))
+        rows = materialize(rows.join(seen, key, "left_anti"))
+    log_by_day(commit, _SEEN, rows.select(DAY, key))
+    return rows
 
 
-def to_snapshot(
-    stream: DataFrame, table: SnapshotTable, store: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Have ``store`` write each micro-batch to ``table``, with the batch number as its version.
-
-    After a stop Spark may offer the last batch again. If the table already has it, the batch is
-    only run through, which its stateful operators need in order to commit.
-    """
+def log_by_day(commit: Commit, name: str, rows: DataFrame) -> DataFrame:
+    """Append to a table whose files are sorted by ``day``, so that scans can skip other days."""
 
-    def store_once(batch: DataFrame, number: int) -> None:
-        if table.version() == number:
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            store(batch, number)
+    def clustered(parts: Sequence[DataFrame]) -> DataFrame:
+        return union_all(parts).orderBy(DAY, *rows.drop(DAY).columns[:1])
 
-    writer = stream.writeStream.foreachBatch(store_once)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
+    return commit.append(name, rows.sortWithinPartitions(DAY), clustered)
 
 
-def to_parquet_log(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet folder through Spark's file sink, which commits each batch once."""
-    options = {"path": path, "checkpointLocation": f"{path}/_checkpoint"}
-    return stream.writeStream.format("parquet").options(**options)
+def on_days(rows: DataFrame, *times: Column) -> Column:
+    """A scan filter on ``day`` for the dates of some rows' times. The calendar bounds that list."""
+    days = rows.select(F.explode(F.array(*map(F.to_date, times)))).distinct().toArrow()
+    return F.col(DAY).isin(days[0].to_pylist())

@@ -3,12 +3,18 @@
 from datetime import timedelta
 
 from riskframe.curation.records import curate
-from riskframe.generation.replies import merge_documents, merge_replies
-from riskframe.history.assessments import risk_periods, upsert_assessments
-from riskframe.history.fixes import replay_quarantine
+from riskframe.generation.replies import NEWEST_TEXTS, merge_documents, merge_replies
+from riskframe.history.assessments import CURRENT, merge_assessments, risk_periods
 from riskframe.history.queries import replay_fixed_quarantine
-from riskframe.history.store import RecordStore
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.history.rollback import WITHDRAWN, withdraw_batches
+from riskframe.history.store import (
+    load_new_batches,
+    loaded_batches,
+    stored_curated,
+    stored_quarantine,
+    stored_records,
+)
+from riskframe.sources.store import TableStore
 from riskframe.sources.tables import read_table
 from tests.support import (
     NOON,
@@ -30,16 +36,16 @@ DAY = timedelta(days=1)
 
 def test_a_stopped_load_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch):
     rows = [record(1), record(1), record(2, batch_id=2), record(3, batch_id=2, industry=None)]
-    store = RecordStore(spark, str(tmp_path))
-    store.load_new_batches(frame(spark, "job_records", rows[:2]))
+    store = TableStore(spark, str(tmp_path))
+    load_new_batches(store, frame(spark, "job_records", rows[:2]))
     with stopping_before(monkeypatch, "_commits"):
-        store.load_new_batches(frame(spark, "job_records", rows))
-    assert store.all_rows().count() == 2
+        load_new_batches(store, frame(spark, "job_records", rows))
+    assert stored_records(store.tables()).count() == 2
     for _ in range(2):
-        store.load_new_batches(frame(spark, "job_records", rows))
+        load_new_batches(store, frame(spark, "job_records", rows))
     expected = [(1, "curated"), (1, "curated"), (2, "curated"), (3, "quarantine")]
-    assert tuples(store.all_rows(), "record_id", "destination") == expected
-    assert tuples(store.loaded_batches()) == [(1,), (2,)]
+    assert tuples(stored_records(store.tables()), "record_id", "destination") == expected
+    assert tuples(loaded_batches(store.tables())) == [(1,), (2,)]
 
 
 def test_a_replay_equals_curating_the_fixed_raw_records(spark, data_dir, tmp_path):
@@ -56,8 +62,9 @@ def test_a_replay_equals_curating_the_fixed_raw_records(spark, data_dir, tmp_pat
     scores = {row["record_id"]: row for row in curated}
     checked = {row["record_id"]: row for row in by_definition(fixed, "checked_records").to_pylist()}
 
-    store = RecordStore(spark, str(tmp_path / "store"))
-    assert tuples(replay_fixed_quarantine(spark, data_dir, output=store.path)) == [
+    store = TableStore(spark, str(tmp_path / "store"))
+    report = tuples(replay_fixed_quarantine(spark, data_dir, output=store.path))
+    assert report == [
         (
             key,
             len(cells[key]),
@@ -70,40 +77,73 @@ def test_a_replay_equals_curating_the_fixed_raw_records(spark, data_dir, tmp_pat
         )
         for key in sorted(cells)
     ]
-    replay_quarantine(store, fixes)
+    assert tuples(replay_fixed_quarantine(spark, data_dir, output=store.path)) == report
     quarantine = by_definition(fixed, "quarantine_job_records")
-    assert_same_rows(dicts(store.curated().drop("notes")), curated)
-    assert_same_rows(dicts(store.quarantine()[quarantine.column_names]), quarantine.to_pylist())
+    assert_same_rows(dicts(stored_curated(store.tables()).drop("notes")), curated)
+    still_rejected = stored_quarantine(store.tables())[quarantine.column_names]
+    assert_same_rows(dicts(still_rejected), quarantine.to_pylist())
 
 
 def test_only_a_newer_valid_assessment_replaces_the_stored_one(spark, tmp_path, monkeypatch):
     def curated(*rows):
         return curate(frame(spark, "job_records", rows))
 
-    table = SnapshotTable(spark, str(tmp_path))
-    upsert_assessments(table, curated(record(1), record(2), record(3)))
+    def merge(rows):
+        with store.commit() as commit:
+            merge_assessments(commit, rows)
+
+    store = TableStore(spark, str(tmp_path))
+    merge(curated(record(1), record(2), record(3)))
     updates = curated(
         record(4, job_id=1, assessed_at=NOON - DAY),
         record(5, job_id=2, assessed_at=None),
         record(6, job_id=3, assessed_at=NOON + DAY, industry=None),
         record(7),
     )
-    with stopping_before(monkeypatch, "_version"):
-        upsert_assessments(table, updates)
+    with stopping_before(monkeypatch, "_commits"):
+        merge(updates)
     for _ in range(2):
-        upsert_assessments(table, updates)
-        assert tuples(table.read(), "job_id", "record_id") == [(1, 1), (2, 5), (3, 3), (7, 7)]
+        merge(updates)
+        current = CURRENT.read(store.tables())
+        assert tuples(current, "job_id", "record_id") == [(1, 1), (2, 5), (3, 3), (7, 7)]
 
 
 def test_the_order_of_merging_texts_changes_nothing(spark, tmp_path):
     documents = frame(spark, "recommendation_docs", [document(n, "ancien") for n in (1, 2, 3)])
     logged = [reply(1, 1, "été"), reply(2, 2, replied_at=NOON - DAY), reply(3, 3, status_code=500)]
-    table = SnapshotTable(spark, str(tmp_path))
-    merge_replies(table, frame(spark, "model_replies", logged))
-    merge_documents(table, documents)
-    merge_replies(table, frame(spark, "model_replies", logged))
+    store = TableStore(spark, str(tmp_path))
+    merge_replies(store, frame(spark, "model_replies", logged))
+    merge_documents(store, documents)
+    merge_replies(store, frame(spark, "model_replies", logged))
     expected = [(1, "été"), (2, "ancien"), (3, "ancien")]
-    assert tuples(table.read(), "request_id", "recommendations") == expected
+    assert tuples(NEWEST_TEXTS.read(store.tables()), "request_id", "recommendations") == expected
+
+
+def test_a_rollback_restores_or_removes_jobs_however_often_it_is_run(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+
+    def load(*rows):
+        load_new_batches(store, frame(spark, "job_records", rows))
+        with store.commit() as commit:
+            merge_assessments(commit, stored_curated(commit))
+
+    load(record(1, job_id=7, automation_risk_score="0.1"), record(9, job_id=9))
+    untouched = stored_curated(store.tables()).inputFiles()
+    load(*(record(n, batch_id=2, job_id=job) for n, job in enumerate([7, 8, 9, None], start=2)))
+    faulty = spark.range(2, 3).toDF("batch_id")
+    with stopping_before(monkeypatch, "_commits"):
+        withdraw_batches(store, faulty)
+    assert stored_curated(store.tables()).count() == 6
+    for _ in range(2):
+        assert tuples(withdraw_batches(store, faulty)) == [
+            (7, "restored", 2, 50.0, 1, NOON, 10.0, "Low"),
+            (8, "removed", 3, 50.0, None, None, None, None),
+        ]
+        tables = store.tables()
+        assert tuples(CURRENT.read(tables), "job_id", "record_id") == [(7, 1), (9, 9)]
+        assert tuples(stored_curated(tables), "record_id") == [(1,), (9,)]
+        assert tuples(tables.read(WITHDRAWN)) == [(2,)]
+        assert set(untouched) <= set(stored_curated(tables).inputFiles())
 
 
 def test_periods_of_a_job_that_spans_all_slices(spark, as_if_huge):

@@ -1,21 +1,25 @@
 """Each streaming job over files that arrive out of order, with restarts and a replayed batch."""
 
+import re
+from collections import defaultdict
 from datetime import timedelta
+from statistics import fmean
 
 import pytest
 
 from riskframe.catalog import all_queries
-from riskframe.sources.snapshots import SnapshotTable
-from riskframe.sources.tables import stream_table
-from riskframe.streaming.records import daily_risk_job
-from riskframe.streaming.replies import matching_job, request_statuses
-from riskframe.streaming.runtime import catch_up
+from riskframe.sources.store import Commit, TableStore
+from riskframe.streaming.queries import land_uploaded_files, stream_match_replies
+from riskframe.streaming.replies import request_statuses
+from riskframe.streaming.uploads import landed_records
 from tests.awkward import awkward_tables
 from tests.support import (
     NOON,
+    VALID_CELLS,
     add_file,
     assert_same_rows,
     by_definition,
+    csv_text,
     dicts,
     record,
     reply,
@@ -30,6 +34,19 @@ ARRIVALS = 3
 DAY = timedelta(days=1)
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plan of everything that jobs write to their stores."""
+    seen, write = [], Commit._write
+
+    def note_and_write(commit, df, *partition_by):
+        seen.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(commit, df, *partition_by)
+
+    monkeypatch.setattr(Commit, "_write", note_and_write)
+    return seen
+
+
 def deliver(folder, arrival):
     """The awkward rows are shuffled, so copies, late rows and replies all straddle the files."""
     for table, rows in awkward_tables().items():
@@ -44,7 +61,7 @@ def forget_commit(output, batch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
+def test_restarts_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, plans, name):
     landing, output = tmp_path / "landing", tmp_path / "output"
     for arrival in range(ARRIVALS):
         deliver(landing, arrival)
@@ -52,44 +69,83 @@ def test_restarts_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_p
         if arrival == 1:
             forget_commit(output, batch=1)
     assert_same_rows(dicts(result), by_definition(awkward_dir, name).to_pylist())
+    assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize(
-    ("name", "marker"),
-    [("stream_curate_records", "_commits"), ("stream_current_role_risk", "_version")],
-)
-def test_a_stopped_batch_is_made_good(spark, awkward_dir, tmp_path, monkeypatch, name, marker):
+@pytest.mark.parametrize("name", ["stream_curate_records", "stream_current_role_risk"])
+def test_a_stopped_batch_is_made_good(spark, awkward_dir, tmp_path, monkeypatch, name):
     def run():
         return STREAMS[name](spark, str(tmp_path / "landing"), output=str(tmp_path / "output"))
 
     deliver(tmp_path / "landing", 0)
     run()
     deliver(tmp_path / "landing", 1)
-    with stopping_before(monkeypatch, marker):
+    with stopping_before(monkeypatch, "_commits"):
         run()
     deliver(tmp_path / "landing", 2)
     assert_same_rows(dicts(run()), by_definition(awkward_dir, name).to_pylist())
 
 
-def test_a_horizon_lets_every_operator_forget_old_rows(spark, tmp_path):
-    times = dict(enumerate([NOON, NOON + 9 * DAY]))
-    data = write_tables(
-        tmp_path / "landing",
-        job_records=[record(n, received_at=time) for n, time in times.items()] * 2,
-        model_requests=[request(n, requested_at=time) for n, time in times.items()],
-        model_replies=[reply(n, n, replied_at=time) for n, time in times.items()],
-    )
-
-    def forgotten(writer):
-        operators = catch_up(spark, writer).lastProgress.stateOperators
-        return sorted(operator.numRowsRemoved for operator in operators)
-
-    table, log = SnapshotTable(spark, str(tmp_path / "daily")), str(tmp_path / "matches")
-    records, requests, replies = (
-        stream_table(spark, data, name)
-        for name in ("job_records", "model_requests", "model_replies")
-    )
-    assert forgotten(daily_risk_job(records, table, horizon=DAY)) == [0, 1]
-    assert tuples(table.read(), "on_time_rows", "late_rows") == [(1, 1)]
-    assert forgotten(matching_job(requests, replies, log, lanes=2, horizon=DAY)) == [1, 1, 3]
-    assert tuples(request_statuses(spark, log), "status") == [("answered",)] * 2
+def test_stored_statuses_tell_open_from_timed_out_and_take_any_lateness(spark, tmp_path):
+    def statuses_after(**arrivals):
+        landing, output = write_tables(tmp_path / "landing", **arrivals), str(tmp_path / "output")
+        stream_match_replies(spark, landing, output=output)
+        return tuples(request_statuses(TableStore(spark, output).tables()), "request_id", "status")
+
+    first = {"model_requests": [request(1), request(2)], "model_replies": [reply(1, 2, body="")]}
+    assert statuses_after(**first) == [(1, "open"), (2, "open")]
+    years_on = [request(3, requested_at=NOON + 900 * DAY)]
+    assert statuses_after(model_requests=years_on) == [(1, "timed_out"), (2, "failed"), (3, "open")]
+    delayed = [reply(2, 1)]
+    assert statuses_after(model_replies=delayed) == [(1, "answered"), (2, "failed"), (3, "open")]
+
+
+def test_uploads_land_once_whichever_copy_comes_first(spark, tmp_path, monkeypatch):
+    def land(**bodies):
+        rows = [{"object_key": key, "uploaded_at": NOON, "body": b} for key, b in bodies.items()]
+        landing = write_tables(tmp_path / "landing", raw_uploads=rows)
+        return land_uploaded_files(spark, landing, output=str(tmp_path / "output"))
+
+    invalid = VALID_CELLS | {"industry": ""}
+    bearable, critical = (csv_text([*[VALID_CELLS] * valid, invalid]) for valid in (4, 3))
+    land(b=bearable, c=bearable, held=critical, null=None)
+    with stopping_before(monkeypatch, "_commits"):
+        land(a=bearable)
+    assert tuples(land(held2=critical, header=critical.split("\n")[0])) == [
+        ("a", "landed", None, 5, 4, 1, 50.0),
+        ("b", "duplicate", "a", 5, 0, 0, None),
+        ("c", "duplicate", "a", 5, 0, 0, None),
+        ("header", "refused", None, 0, 0, 0, None),
+        ("held", "held", None, 4, 0, 0, None),
+        ("held2", "duplicate", "held", 4, 0, 0, None),
+        ("null", "refused", None, 0, 0, 0, None),
+    ]
+    stored = landed_records(TableStore(spark, str(tmp_path / "output")).tables())
+    expected = [*[("a", "curated")] * 4, ("a", "quarantine")]
+    assert tuples(stored, "object_key", "destination") == expected
+
+
+def test_landing_follows_the_batch_rules(spark, data_dir, tmp_path):
+    lines = by_definition(data_dir, "read_raw_uploads").to_pylist()
+    as_records = [record(notes=line.pop("object_key"), **line) for line in lines]
+    risks, sizes = defaultdict(list), defaultdict(int)
+    for row in as_records:
+        sizes[row["notes"]] += 1
+    folder = write_tables(tmp_path, job_records=as_records)
+    for row in by_definition(folder, "curated_records").to_pylist():
+        risks[row["notes"]].append(row["automation_risk_pct"])
+
+    uploads = spark.read.parquet(f"{data_dir}/raw_uploads.parquet")
+    originals, expected = {}, []
+    for _, key, body in tuples(uploads, "uploaded_at", "object_key", "body"):
+        original, size, valid = originals.setdefault(body, key), sizes[key], len(risks[key])
+        if not size:
+            expected.append((key, "refused", None, 0, 0, 0, None))
+        elif original != key:
+            expected.append((key, "duplicate", original, size, 0, 0, None))
+        elif 5 * (size - valid) > size:
+            expected.append((key, "held", None, size, 0, 0, None))
+        else:
+            mean_risk = pytest.approx(fmean(risks[key]))
+            expected.append((key, "landed", None, size, valid, size - valid, mean_risk))
+    assert tuples(land_uploaded_files(spark, data_dir)) == sorted(expected)
