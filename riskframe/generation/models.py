@@ -7,6 +7,7 @@ A model is any picklable callable from a JSON request (``model``, ``messages``,
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -15,8 +16,11 @@ from typing import Any
 
 Json = dict[str, Any]
 Model = Callable[[Json], Json]
+HeaderSource = Callable[[bytes], Mapping[str, str]]
+Transport = Callable[[str, bytes, Mapping[str, str]], bytes]
 
-STAND_IN_ID = "stand-in"
+_MODEL_IN_URL = "{model}"
+_TIMEOUT_SECONDS = 120.0
 
 
 class TransientModelError(Exception):
@@ -90,37 +94,41 @@ class Caller:
         raise ValueError("The reply has no text in its first content block")
 
 
+def post_over_http(url: str, body: bytes, headers: Mapping[str, str]) -> bytes:
+    """Send one request, and tell failures that may pass from those that will not."""
+    post = urllib.request.Request(url, body, dict(headers))
+    try:
+        with urllib.request.urlopen(post, timeout=_TIMEOUT_SECONDS) as reply:
+            return reply.read()
+    except urllib.error.HTTPError as error:
+        busy = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+        if error.code not in busy and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
+            raise
+        wait = error.headers.get("Retry-After", "")
+        raise TransientModelError(str(error), float(wait) if wait.isdigit() else 0.0) from error
+    except OSError as error:
+        raise TransientModelError(str(error)) from error
+
+
 @dataclass(frozen=True)
 class HostedModel:
-    """A model behind an HTTP endpoint that takes and returns JSON. ``headers`` authenticate."""
+    """A model behind an endpoint that takes and returns JSON.
+
+    If ``url`` holds ``{model}``, the model's id goes there and not into the body. ``body_fields``
+    are added to every request. ``headers`` authenticate it; a function gets the body's bytes and is
+    asked anew for each call, so it can sign them or fetch a fresh token.
+    """
 
     url: str
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 120.0
+    headers: Mapping[str, str] | HeaderSource = field(default_factory=dict, repr=False)
+    body_fields: Json = field(default_factory=dict)
+    transport: Transport = post_over_http
 
     def __call__(self, request: Json) -> Json:
-        headers = {"Content-Type": "application/json", **self.headers}
-        post = urllib.request.Request(self.url, json.dumps(request).encode(), headers)
-        try:
-            with urllib.request.urlopen(post, timeout=self.timeout_seconds) as reply:
-                return json.load(reply)
-        except urllib.error.HTTPError as error:
-            busy = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
-            if error.code not in busy and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
-                raise
-            wait = error.headers.get("Retry-After", "")
-            raise TransientModelError(str(error), float(wait) if wait.isdigit() else 0.0) from error
-        except OSError as error:
-            raise TransientModelError(str(error)) from error
-
-
-def stand_in_model(request: Json) -> Json:
-    """An offline model for dry runs: it marks each role of the prompt as one to look at again."""
-    start = "job_role: "
-    roles = [
-        line.removeprefix(start).partition(" ; ")[0]
-        for line in request["messages"][0]["content"].split("\n")
-        if line.startswith(start)
-    ]
-    lines = ["1. Personnes exposées", *(f"{role} : à revoir" for role in roles)]
-    return {"content": [{"type": "text", "text": "\n".join(lines)}]}
+        url, fields = self.url, {**self.body_fields, **request}
+        if _MODEL_IN_URL in url:
+            url = url.replace(_MODEL_IN_URL, urllib.parse.quote(fields.pop("model"), safe=""))
+        body = json.dumps(fields).encode()
+        headers = self.headers(body) if callable(self.headers) else self.headers
+        reply = self.transport(url, body, {"Content-Type": "application/json", **headers})
+        return json.loads(reply)

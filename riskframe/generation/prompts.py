@@ -9,6 +9,9 @@ from riskframe.advice import rules
 from riskframe.columns import ANALYTICAL, CREATIVITY, REPETITION, RISK, SOCIAL
 from riskframe.dashboard.extremes import extreme_rows
 
+# The columns whose values name a group that gets its own advice.
+AUDIENCE = ["domain", "industry"]
+
 # What the model is shown of a record on each side.
 SHOWN_COLUMNS = {
     "high": ("job_role", RISK, REPETITION.percent, CREATIVITY.percent),
@@ -41,6 +44,12 @@ def serialize_row(columns: Sequence[str]) -> Column:
     return F.concat_ws(" ; ", *pairs)
 
 
+def prompt_inputs(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only the columns that prompts are made from."""
+    needed = {"record_id", *by, *SHOWN_COLUMNS["high"], *SHOWN_COLUMNS["low"]}
+    return curated.select(*(name for name in curated.columns if name in needed))
+
+
 def build_prompts(
     curated: DataFrame, by: Sequence[str] = (), instructions: str = INSTRUCTIONS
 ) -> DataFrame:
@@ -48,8 +57,7 @@ def build_prompts(
 
     Groups are cut to their twelve extreme rows before anything is collected into a list.
     """
-    needed = {"record_id", *by, *SHOWN_COLUMNS["high"], *SHOWN_COLUMNS["low"]}
-    extremes = extreme_rows(curated.select(*(c for c in curated.columns if c in needed)), by)
+    extremes = extreme_rows(prompt_inputs(curated, by), by)
     blocks = extremes.groupBy(*by).agg(_block("high"), _block("low"))
     prompt = F.concat(
         F.lit(instructions + _HIGH_TITLE), "high_block", F.lit(_LOW_TITLE), "low_block"

@@ -3,30 +3,35 @@
 Results are stored in ``output``, by default a new folder. Pass the same one to resume.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.curation.records import curated_table
-from riskframe.generation import replies
+from riskframe.generation import replies, upkeep
 from riskframe.generation.batch import answer_prompts
-from riskframe.generation.prompts import INSTRUCTIONS, build_prompts
-from riskframe.generation.service import STAND_IN, ModelService, hosted_or_stand_in
+from riskframe.generation.prompts import AUDIENCE, INSTRUCTIONS, build_prompts, prompt_inputs
+from riskframe.generation.service import ModelService, hosted_service
+from riskframe.generation.stand_in import HOSTED_STAND_IN, LOGGED_PROMPT_STAND_IN
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import new_work_folder
+from riskframe.session import ScratchTables, materialize, new_result_folder
 from riskframe.sources.responses import TEXT_FIELD
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.sources.store import TableStore
 from riskframe.sources.tables import read_table
 
-AUDIENCE = ["domain", "industry"]
+# The first of the two advice refreshes sees what was received before this day.
+FIRST_REFRESH = date(2025, 12, 1)
 
 
 def build_group_prompts(
     spark: SparkSession, sf_dir: str, *, instructions: str = INSTRUCTIONS
 ) -> DataFrame:
     """One advice prompt per domain and industry, from that group's extreme records."""
-    curated = curated_table(spark, sf_dir)
-    sizes = curated.groupBy(AUDIENCE).agg(F.count("*").alias("row_count"))
-    return sizes.join(build_prompts(curated, AUDIENCE, instructions), AUDIENCE)
+    with ScratchTables(spark, "prompts") as scratch:
+        shown = scratch.store(prompt_inputs(curated_table(spark, sf_dir), AUDIENCE))
+        sizes = shown.groupBy(AUDIENCE).agg(F.count("*").alias("row_count"))
+        return materialize(sizes.join(build_prompts(shown, AUDIENCE, instructions), AUDIENCE))
 
 
 def generate_with_hosted_model(
@@ -38,24 +43,49 @@ def generate_with_hosted_model(
 ) -> DataFrame:
     """Get and store advice for every domain and industry, within the model's rate limits.
 
-    The default ``service`` is the session's; ``model_id`` shows whether that was the stand-in.
+    The default ``service`` is the session's. If that names no model, this fails.
     """
-    service = service or hosted_or_stand_in(spark)
+    service = service or hosted_service(spark)
     prompts = build_prompts(curated_table(spark, sf_dir), AUDIENCE).select(
         *AUDIENCE, F.lit(service.model_id).alias("model_id"), "prompt"
     )
-    path = output or new_work_folder(spark, "answers")
+    path = output or new_result_folder(spark, "answers")
     answered = answer_prompts(prompts, service.model, path, service.policy)
     return answered.select(*AUDIENCE, "model_id", TEXT_FIELD)
 
 
+def dry_run_generation(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run ``generate_with_hosted_model`` against an offline endpoint that gives no real advice."""
+    return generate_with_hosted_model(spark, sf_dir, service=HOSTED_STAND_IN, output=output)
+
+
+def refresh_stale_advice(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    service: ModelService = HOSTED_STAND_IN,
+    cutoff: date = FIRST_REFRESH,
+    output: str | None = None,
+) -> DataFrame:
+    """Store advice per group as of ``cutoff``, then ask again where later records changed it."""
+    store = TableStore(spark, output or new_result_folder(spark, "group-advice"))
+    curated = curated_table(spark, sf_dir)
+    for run, records in enumerate([curated.where(F.col("received_at") < cutoff), curated]):
+        upkeep.refresh_advice(store, records, service, run)
+    return upkeep.stored_advice(store.tables())
+
+
 def answer_pending_requests(
-    spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN, output: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    service: ModelService = LOGGED_PROMPT_STAND_IN,
+    output: str | None = None,
 ) -> DataFrame:
     """Answer the logged requests that are still open. Equal ones share the call of ``sent_as``."""
     logs = ("model_requests", "model_replies", "recommendation_docs")
     pending = replies.pending_requests(*(read_table(spark, sf_dir, name) for name in logs))
-    path = output or new_work_folder(spark, "answers")
+    path = output or new_result_folder(spark, "answers")
     answered = answer_prompts(pending, service.model, path, service.policy)
     senders = answered.groupBy("call_key").agg(F.min("request_id").alias("sent_as"))
     shared = lookup_join(answered, senders, ["call_key"])
@@ -64,21 +94,21 @@ def answer_pending_requests(
 
 def extract_model_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw reply decoded into its outcome, text, stop reason and token counts."""
-    decoded = replies.decode_replies(read_table(spark, sf_dir, "model_replies").distinct())
+    decoded = replies.decode_replies(read_table(spark, sf_dir, "model_replies"))
     text = F.col("text").alias(TEXT_FIELD)
     return decoded.select(
         "reply_id", "request_id", "outcome", text, "stop_reason", *replies.TOKEN_COUNTS
-    )
+    ).dropDuplicates(["reply_id"])
 
 
 def merge_model_replies(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Start a table from the stored documents and upsert the replies: one text per request."""
-    table = SnapshotTable(spark, output or new_work_folder(spark, "recommendations"))
-    replies.merge_documents(table, read_table(spark, sf_dir, "recommendation_docs"))
-    replies.merge_replies(table, read_table(spark, sf_dir, "model_replies"))
-    return table.read().drop("written_at")
+    store = TableStore(spark, output or new_result_folder(spark, "recommendations"))
+    replies.merge_documents(store, read_table(spark, sf_dir, "recommendation_docs"))
+    replies.merge_replies(store, read_table(spark, sf_dir, "model_replies"))
+    return replies.NEWEST_TEXTS.read(store.tables()).drop("written_at")
 
 
 def model_usage_report(spark: SparkSession, sf_dir: str) -> DataFrame:

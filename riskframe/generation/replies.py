@@ -7,11 +7,13 @@ from riskframe.advice.parsing import decode_documents
 from riskframe.functions.json_fields import integer_at, json_object, string_at
 from riskframe.functions.times import month_start, seconds_between
 from riskframe.operators.rows import where_computed
-from riskframe.operators.upsert import upsert
+from riskframe.operators.upsert import KeyedTable
 from riskframe.sources.responses import TEXT_FIELD
-from riskframe.sources.snapshots import SnapshotTable
+from riskframe.sources.store import TableStore
 
 TOKEN_COUNTS = ("input_tokens", "output_tokens")
+# The newest text of each request. 'reply' sorts after 'document', so a reply wins at equal times.
+NEWEST_TEXTS = KeyedTable("texts", ["request_id"], version=["written_at", "origin", "origin_id"])
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:
@@ -22,8 +24,8 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     succeeded = F.col("status_code").eqNullSafe(200)
     body, reply = F.when(succeeded, F.col("body")), F.col("_reply")
     fields = {
-        "text": string_at(body, reply, "content", 0, "text"),
-        "stop_reason": string_at(body, reply, "stop_reason"),
+        "text": string_at(reply, "content", 0, "text"),
+        "stop_reason": string_at(reply, "stop_reason"),
         **{name: integer_at(reply, "usage", name) for name in TOKEN_COUNTS},
     }
     outcome = (
@@ -61,14 +63,14 @@ def pending_requests(requests: DataFrame, replies: DataFrame, documents: DataFra
     )
 
 
-def merge_documents(table: SnapshotTable, documents: DataFrame) -> None:
+def merge_documents(store: TableStore, documents: DataFrame) -> None:
     """Merge stored documents into a table that holds the newest text of each request."""
-    _merge_texts(table, decode_documents(documents), "document", "response_id", "stored_at")
+    _merge_texts(store, decode_documents(documents), "document", "response_id", "stored_at")
 
 
-def merge_replies(table: SnapshotTable, replies: DataFrame) -> None:
+def merge_replies(store: TableStore, replies: DataFrame) -> None:
     """Merge replies into that table. A failed or older reply never replaces a text."""
-    _merge_texts(table, decode_replies(replies), "reply", "reply_id", "replied_at")
+    _merge_texts(store, decode_replies(replies), "reply", "reply_id", "replied_at")
 
 
 def usage_by_month(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def usage_by_month(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _merge_texts(
-    table: SnapshotTable, decoded: DataFrame, origin: str, id_column: str, time_column: str
+    store: TableStore, decoded: DataFrame, origin: str, id_column: str, time_column: str
 ) -> None:
     texts = where_computed(decoded.dropna(subset="request_id"), is_usable()).select(
         "request_id",
@@ -119,5 +121,5 @@ def _merge_texts(
         F.col("text").alias(TEXT_FIELD),
         F.col(time_column).alias("written_at"),
     )
-    # 'reply' sorts after 'document', so a reply wins at equal times.
-    upsert(table, texts, "request_id", version=["written_at", "origin", "origin_id"])
+    with store.commit() as commit:
+        NEWEST_TEXTS.merge(commit, texts)

@@ -1,21 +1,12 @@
 """The model that a session is set up to use."""
 
-import logging
 import math
-from typing import NamedTuple
+import pkgutil
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from riskframe.generation.models import (
-    DEFAULT_POLICY,
-    STAND_IN_ID,
-    CallPolicy,
-    HostedModel,
-    Model,
-    stand_in_model,
-)
-
-logger = logging.getLogger(__name__)
+from riskframe.generation.models import DEFAULT_POLICY, CallPolicy, HostedModel, Model
 
 SETTING_PREFIX = "spark.riskframe.model."
 # Spark redacts settings with "secret" in their name from its logs.
@@ -24,29 +15,24 @@ _HEADER_PREFIX = "secretHeader."
 _MINUTES_PER_WAVE = 5
 
 
-class ModelService(NamedTuple):
+@dataclass(frozen=True)
+class ModelService:
     """A model together with its id and its limits."""
 
     model: Model
     model_id: str
     policy: CallPolicy = DEFAULT_POLICY
 
-
-STAND_IN = ModelService(stand_in_model, STAND_IN_ID)
-
-
-def hosted_or_stand_in(spark: SparkSession) -> ModelService:
-    """The session's hosted model. If it names none, warn and make the job a dry run."""
-    if spark.conf.get(f"{SETTING_PREFIX}url", None):
-        return hosted_service(spark)
-    logger.warning("%surl is not set: dry run with the stand-in model", SETTING_PREFIX)
-    return STAND_IN
+    def __post_init__(self) -> None:
+        if not callable(self.model) or not self.model_id:
+            raise ValueError("A model and its id are needed")
 
 
 def hosted_service(spark: SparkSession) -> ModelService:
     """The hosted model named by the settings under ``spark.riskframe.model``.
 
-    They are ``url``, ``id``, ``concurrency``, ``requestsPerMinute`` and ``secretHeader.NAME``.
+    They are ``url``, ``id``, ``concurrency``, ``requestsPerMinute``, ``bodyField.NAME``, and either
+    ``secretHeader.NAME`` or ``headerSource``, which names a function as ``MODULE:CALLABLE``.
     """
     settings = _below(SETTING_PREFIX, spark.conf.getAll)
     if not {"url", "id"} <= settings.keys():
@@ -57,7 +43,9 @@ def hosted_service(spark: SparkSession) -> ModelService:
         requests_per_minute=rate,
         calls_per_wave=math.ceil(rate * _MINUTES_PER_WAVE),
     )
-    model = HostedModel(settings["url"], _below(_HEADER_PREFIX, settings))
+    source = settings.get("headerSource")
+    headers = pkgutil.resolve_name(source) if source else _below(_HEADER_PREFIX, settings)
+    model = HostedModel(settings["url"], headers, _below("bodyField.", settings))
     return ModelService(model, settings["id"], policy)
 
 

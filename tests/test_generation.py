@@ -6,16 +6,22 @@ import time
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 
 import pytest
 
+from riskframe.curation.records import curate
 from riskframe.generation import models
 from riskframe.generation.batch import answer_prompts
 from riskframe.generation.models import Caller, CallPolicy, HostedModel, TransientModelError
-from riskframe.generation.service import hosted_or_stand_in, hosted_service
+from riskframe.generation.queries import extract_model_replies, generate_with_hosted_model
+from riskframe.generation.service import ModelService, hosted_service
+from riskframe.generation.stand_in import HOSTED_STAND_IN, digest_signature, stand_in_endpoint
+from riskframe.generation.upkeep import refresh_advice, stored_advice
 from riskframe.operators.rows import literal_rows
 from riskframe.session import session_settings
-from tests.support import tuples
+from riskframe.sources.store import TableStore
+from tests.support import frame, record, reply, stopping_before, tuples, write_tables
 
 URL = "https://model.invalid/messages"
 TWO_BLOCKS = {"content": [{"text": "first"}, {"text": "second"}]}
@@ -77,6 +83,19 @@ def logging_model(folder, failing=()):
     return model
 
 
+def logging_endpoint(folder, policy=CallPolicy(), failing="no such role"):
+    """The offline endpoint behind a transport that notes the time of each call in a file."""
+    folder.mkdir()
+
+    def transport(url, body, headers):
+        (folder / uuid.uuid4().hex).write_text(json.dumps(time.time()))
+        if failing.encode() in body:
+            raise RuntimeError("made-up outage")
+        return stand_in_endpoint(url, body, headers)
+
+    return ModelService(replace(HOSTED_STAND_IN.model, transport=transport), "advisor", policy)
+
+
 def calls_in(folder):
     return sorted(json.loads(path.read_text()) for path in folder.iterdir())
 
@@ -84,20 +103,50 @@ def calls_in(folder):
 def test_a_configured_model_gets_one_user_message(spark, endpoint):
     settings = {"url": URL, "id": "advisor", "secretHeader.Authorization": "Bearer made-up"}
     with session_settings(spark, {f"spark.riskframe.model.{k}": v for k, v in settings.items()}):
-        model, model_id, policy = hosted_or_stand_in(spark)
+        service = hosted_service(spark)
     seen = endpoint(TWO_BLOCKS)
-    assert Caller(model, policy).ask(model_id, "Bonjour") == "first"
+    assert Caller(service.model, service.policy).ask(service.model_id, "Bonjour") == "first"
     [(_, request)] = seen
     assert (request.full_url, request.get_header("Authorization")) == (URL, "Bearer made-up")
-    assert "made-up" not in repr(model)
+    assert "made-up" not in repr(service)
     assert json.loads(request.data) == {
         "model": "advisor",
         "max_tokens": 900,
         "temperature": 0.2,
         "messages": [{"role": "user", "content": "Bonjour"}],
     }
+
+
+def test_no_job_runs_without_a_model(spark, sample_dir):
     with pytest.raises(ValueError, match="url"):
-        hosted_service(spark)
+        generate_with_hosted_model(spark, sample_dir)
+    with pytest.raises(ValueError, match="model"):
+        ModelService(HostedModel(URL), "")
+
+
+def test_body_fields_and_fresh_headers_go_with_every_call(spark, endpoint):
+    settings = {
+        "url": "https://model.invalid/{model}/invoke",
+        "id": "advisor:1",
+        "bodyField.api_version": "v1",
+        "headerSource": "riskframe.generation.stand_in:digest_signature",
+    }
+    with session_settings(spark, {f"spark.riskframe.model.{k}": v for k, v in settings.items()}):
+        service = hosted_service(spark)
+    seen = endpoint(TWO_BLOCKS, TWO_BLOCKS)
+    for prompt in "ab":
+        Caller(service.model).ask(service.model_id, prompt)
+    for _, request in seen:
+        assert request.full_url == "https://model.invalid/advisor%3A1/invoke"
+        fields = json.loads(request.data)
+        assert (fields["api_version"], "model" in fields) == ("v1", False)
+        assert request.get_header("X-signature") == digest_signature(request.data)["x-signature"]
+
+
+@pytest.mark.parametrize("lacking", ["headers", "body_fields"])
+def test_the_offline_endpoint_refuses_incomplete_calls(lacking):
+    with pytest.raises(PermissionError):
+        Caller(replace(HOSTED_STAND_IN.model, **{lacking: {}})).ask("advisor", "x")
 
 
 def test_passing_failures_are_retried_with_growing_waits(endpoint):
@@ -149,3 +198,48 @@ def test_batches_pay_once_survive_failures_and_resume(spark, tmp_path):
     assert '"recommendations":"réponse p00"' in "".join(p.read_text() for p in store.glob("*.json"))
     assert [prompt for prompt, _, _ in run("second")] == ["p03"]
     assert run("third") == []
+
+
+def test_the_hosted_query_keeps_to_its_rate_limit(spark, tmp_path):
+    rows = [record(n, industry=f"I{n}", automation_risk_score=f"0.{n}") for n in range(6)]
+    data = write_tables(tmp_path, job_records=rows)
+    policy = CallPolicy(max_concurrency=1, requests_per_minute=300)
+    service = logging_endpoint(tmp_path / "calls", policy)
+    answers = generate_with_hosted_model(spark, data, service=service)
+    advice = "1. Personnes exposées" + "\nNurse : à revoir" * 2
+    assert tuples(answers, "model_id", "recommendations") == [("advisor", advice)] * 6
+    times = calls_in(tmp_path / "calls")
+    assert len(times) == 6
+    assert times[-1] - times[0] > 0.9
+
+
+def test_only_stale_groups_are_paid_for_and_failures_stay_due(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = [record(1, industry="A"), record(2, industry="B")]
+    later = [record(3, industry="B", job_role="Doctor"), record(4, industry="C", job_role="Cook")]
+    second = first + later
+
+    def refresh(name, rows, run, **options):
+        service = logging_endpoint(tmp_path / name, **options)
+        refresh_advice(store, curate(frame(spark, "job_records", rows)), service, run)
+        advice = tuples(stored_advice(store.tables()), "industry", "status", "answers")
+        return len(calls_in(tmp_path / name)), [row[1:] for row in advice]
+
+    with stopping_before(monkeypatch, "_commits"):
+        refresh("stopped", first, 0)
+    assert refresh("restarted", first, 0) == (0, [("new", 1), ("new", 1)])
+    outage = refresh("outage", second, 1, failing="Doctor")
+    assert outage == (2, [("kept", 1), ("kept", 1), ("new", 1)])
+    current = [("kept", 1), ("refreshed", 2), ("new", 1)]
+    assert refresh("retried", second, 1) == (1, current)
+    assert refresh("out of date", first, 0) == (0, current)
+
+
+def test_replies_must_be_one_object_but_may_repeat_keys(spark, tmp_path):
+    bodies = [
+        '{"content":[{"text":"a"}]},"usage":{"input_tokens":3}',
+        '{"content":[{"type":"text","type":"text","text":"a"}]}',
+    ]
+    data = write_tables(tmp_path, model_replies=[reply(n, n, body=b) for n, b in enumerate(bodies)])
+    decoded = tuples(extract_model_replies(spark, data), "reply_id", "outcome", "recommendations")
+    assert decoded == [(0, "unreadable", None), (1, "usable", "a")]
