@@ -9,16 +9,18 @@ from pyspark.sql import SparkSession
 
 from riskframe.catalog import all_queries
 from riskframe.dashboard.views import DEFAULT_ROLE
-from riskframe.generation.models import STAND_IN_ID
-from riskframe.generation.service import STAND_IN, ModelService, hosted_service
+from riskframe.generation.service import ModelService, hosted_service
+from riskframe.generation.stand_in import STAND_IN, STAND_IN_ID
 from riskframe.plans.curate import run_curation
 from riskframe.plans.dashboard import run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
 from riskframe.plans.refresh import run_refresh
 from riskframe.session import build_session
+from riskframe.sources.record_files import FILE_FORMATS
 
 _MODEL_HELP = f"'hosted' (see spark.riskframe.model.*), '{STAND_IN_ID}', or MODULE:CALLABLE"
-_MULTILINE_HELP = "quoted values of the raw CSV may hold line breaks"
+_MULTILINE_HELP = "look for CSV files with line breaks in quoted values, and read those whole"
+_FORMAT_HELP = "'csv' escapes quotes with a backslash, and 'standard-csv' doubles them"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,19 +37,22 @@ def _curate(options: argparse.Namespace) -> None:
         options.curated,
         options.quarantine,
         keep_undecided=not options.drop_undecided,
-        multiline=options.multiline,
+        output_format=options.output_format,
+        **_reading(options),
     )
 
 
 def _recommend(options: argparse.Namespace) -> None:
     """Ask a model about the extreme curated records, and store its answer as JSON."""
     spark = build_session()
-    run_recommendation(spark, options.curated, options.answer, _service(spark, options.model))
+    service = _service(spark, options.model)
+    run_recommendation(spark, options.curated, options.answer, service, **_reading(options))
 
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Store the dashboard's views of a curated folder."""
-    run_dashboard(build_session(), options.curated, options.output, options.role)
+    formats = {"output_format": options.output_format, **_reading(options)}
+    run_dashboard(build_session(), options.curated, options.output, options.role, **formats)
 
 
 def _advice(options: argparse.Namespace) -> None:
@@ -59,7 +64,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Run all four jobs, resuming where an earlier run on the same input stopped."""
     spark = build_session()
     service = _service(spark, options.model)
-    advice = run_refresh(spark, options.raw, options.output, service, multiline=options.multiline)
+    advice = run_refresh(spark, options.raw, options.output, service, **_reading(options))
     advice.orderBy("section", "item_no").show(truncate=False)
 
 
@@ -81,6 +86,10 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _reading(options: argparse.Namespace) -> dict[str, object]:
+    return {"input_format": options.input_format, "multiline": options.multiline}
+
+
 def _service(spark: SparkSession, model: str) -> ModelService:
     if model == "hosted":
         return hosted_service(spark)
@@ -98,8 +107,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
+    def add_formats(subparser: argparse.ArgumentParser, **defaults: str) -> None:
+        subparser.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
+        for side, default in defaults.items():
+            name = f"--{side}-format"
+            subparser.add_argument(name, choices=FILE_FORMATS, default=default, help=_FORMAT_HELP)
+
     curate = add("curate", _curate, "raw", "curated", "quarantine")
-    curate.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
+    add_formats(curate, input="csv", output="csv")
     curate.add_argument(
         "--drop-undecided",
         action="store_true",
@@ -107,13 +122,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     recommend = add("recommend", _recommend, "curated", "answer")
     recommend.add_argument("--model", required=True, help=_MODEL_HELP)
+    add_formats(recommend, input="csv")
     dashboard = add("dashboard", _dashboard, "curated", "output")
+    add_formats(dashboard, input="csv", output="parquet")
     dashboard.add_argument("--role", default=DEFAULT_ROLE, help="the role of the factor view")
     advice = add("advice", _advice, "answers", "output")
     advice.add_argument("--layout", choices=["files", "lines", "table"], default="files")
     refresh = add("refresh", _refresh, "raw", "output")
     refresh.add_argument("--model", required=True, help=_MODEL_HELP)
-    refresh.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
+    add_formats(refresh, input="csv")
     query = add("query", _query, "name", "data", "result")
     query.add_argument("--state", help="the folder of a query's own tables; reuse it to continue")
     query.add_argument("--overwrite", action="store_true", help="replace an existing result")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.columns import RISK
+from riskframe.columns import FACTOR_PERCENTS, RISK
 from riskframe.operators.ranking import top_rows
 from riskframe.operators.rows import with_overall
 
@@ -22,12 +22,13 @@ def rank_sides(
 ) -> DataFrame:
     """Keep the ``k`` most extreme candidates of each group and side, numbered in ``position``.
 
-    Ties go to the lower ``record_id``; rows without that column are told apart by their values.
+    Ties go to the lower ``record_id``; rows without one are told apart by their values.
     The result can be ranked again with other candidates, which is how lists are merged.
     """
     extremity = F.when(F.col("side") == "high", -F.col(RISK)).otherwise(F.col(RISK))
-    ties = ["record_id"] if "record_id" in candidates.columns else candidates.columns
-    return top_rows(candidates, [extremity, *ties], k, by=[*by, "side"])
+    ids = [F.asc_nulls_last("record_id")] if "record_id" in candidates.columns else []
+    shown = (name for name in ("job_role", *FACTOR_PERCENTS) if name in candidates.columns)
+    return top_rows(candidates, [extremity, *ids, *shown], k, by=[*by, "side"])
 
 
 def extreme_rows(

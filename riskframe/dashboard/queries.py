@@ -8,7 +8,7 @@ from riskframe.dashboard import views
 from riskframe.dashboard.extract import STRATUM, stratified_extract
 from riskframe.dashboard.extremes import extremes_per_scope
 from riskframe.dashboard.means import MEASURE_MEANS, group_means, role_means
-from riskframe.session import materialize, new_work_folder
+from riskframe.session import materialize, new_result_folder
 from riskframe.sources.csv_files import write_csv
 
 
@@ -81,7 +81,7 @@ def sample_dashboard_extract(
     """A weighted sample of each domain and risk level, written to ``output`` as one CSV file."""
     extract = materialize(stratified_extract(curated_table(spark, sf_dir), seed=seed))
     # Thirty strata of a hundred records: one file is enough at any scale.
-    write_csv(extract.coalesce(1), output or new_work_folder(spark, "extract"))
+    write_csv(extract.coalesce(1), output or new_result_folder(spark, "extract"))
     return extract.select(*STRATUM, "draw_no", "record_id", "job_role", RISK, "weight")
 
 

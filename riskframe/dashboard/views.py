@@ -1,7 +1,6 @@
 """The dashboard's views. Each takes a table of ``group_means`` and gives rows in chart order."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from riskframe.dashboard.means import DashboardMeans
 from riskframe.functions.numbers import comparable, measure_label
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.operators.ranking import top_rows
-from riskframe.operators.rows import OVERALL
+from riskframe.operators.rows import OVERALL, union_all
 
 DEFAULT_ROLE = "Customer Support"
 
@@ -123,10 +122,7 @@ def all_views(means: DashboardMeans, role: str = DEFAULT_ROLE) -> dict[str, Data
 
 def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:
     """All views as one long table: a row per view, item and plotted value, with any label."""
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (_long_form(name, view) for name, view in views.items()),
-    )
+    return union_all(_long_form(name, view) for name, view in views.items())
 
 
 def _long_form(name: str, view: DataFrame) -> DataFrame:

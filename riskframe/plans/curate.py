@@ -1,18 +1,30 @@
-"""The main job: raw CSV in, curated and quarantine CSV folders out."""
+"""The main job: raw records in, curated and quarantine folders out."""
 
 import json
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.curation.metrics import format_report, run_metrics
-from riskframe.curation.records import check_records, quarantine_rows, valid_rows
+from riskframe.curation.metrics import counters, format_report, observed_report
+from riskframe.curation.records import VERDICT, check_records, quarantine_rows, valid_rows
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
-from riskframe.session import cached
+from riskframe.session import ScratchTables
 from riskframe.sources import files
-from riskframe.sources.csv_files import read_raw, write_csv
+from riskframe.sources.record_files import FileFormat, read_raw, write_files
 
 RUN_MARKER = "_RUN"
+_SIDE = "riskframe_valid"
+
+
+class RunFolders(NamedTuple):
+    """Where, and in which format, a run's two outputs go."""
+
+    curated: str
+    quarantine: str
+    file_format: FileFormat = "csv"
 
 
 def run_curation(
@@ -24,21 +36,44 @@ def run_curation(
     spec: CurationSpec = DEFAULT_SPEC,
     keep_undecided: bool = True,
     multiline: bool = False,
+    input_format: FileFormat = "csv",
+    output_format: FileFormat = "csv",
 ) -> dict[str, object]:
-    """Overwrite both folders, then print and return the run's counters.
+    """Overwrite both folders, then print and return the run's counters."""
+    files.require_apart(spark, raw_path, curated_path, quarantine_path)
+    raw = read_raw(spark, raw_path, input_format, multiline)
+    folders = RunFolders(curated_path, quarantine_path, output_format)
+    report = write_run(raw, [folders], spec, keep_undecided)
+    print(format_report(report))
+    return report
+
 
-    The input is read and parsed once for both folders and the counters. When both are complete
-    they get the same ``_RUN`` file, by which ``finished_run`` tells a whole run from a stopped one.
+def write_run(
+    raw: DataFrame,
+    outputs: Sequence[RunFolders],
+    spec: CurationSpec = DEFAULT_SPEC,
+    keep_undecided: bool = True,
+) -> dict[str, object]:
+    """Curate ``raw`` into each pair of folders, and return the counters.
+
+    The input is read, checked and counted once, into a scratch table that is partitioned by
+    verdict, so each output reads only its own rows. When all folders are complete they get the same
+    ``_RUN`` file, by which ``finished_run`` tells a whole run from a stopped one.
     """
-    files.require_apart(spark, raw_path, curated_path, quarantine_path)
-    with cached(check_records(read_raw(spark, raw_path, multiline), spec)) as checked:
-        write_csv(valid_rows(checked, spec), curated_path)
-        write_csv(quarantine_rows(checked, spec, keep_undecided), quarantine_path)
-        report = run_metrics(checked).first().asDict()
+    spark, counted = raw.sparkSession, Observation()
+    checked = check_records(raw, spec).observe(counted, *counters())
+    with ScratchTables(spark, "checked") as scratch:
+        side = F.col(VERDICT).eqNullSafe(True).cast("int")
+        staged = scratch.store(checked.withColumn(_SIDE, side), partition_by=[_SIDE])
+        rejected, valid = (staged.where(F.col(_SIDE) == number).drop(_SIDE) for number in (0, 1))
+        for curated, quarantine, file_format in outputs:
+            write_files(valid_rows(valid, spec), curated, file_format)
+            write_files(quarantine_rows(rejected, spec, keep_undecided), quarantine, file_format)
+    report = observed_report(spark, counted.get)
     marker = json.dumps({"run_id": uuid.uuid4().hex, **report})
-    for folder in (quarantine_path, curated_path):
-        files.write_text(spark, f"{folder}/{RUN_MARKER}", marker)
-    print(format_report(report))
+    for output in outputs:
+        for folder in (output.quarantine, output.curated):
+            files.write_text(spark, f"{folder}/{RUN_MARKER}", marker)
     return report
 
 

@@ -2,27 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.columns import ENRICHED
 from riskframe.dashboard.means import dashboard_means
 from riskframe.dashboard.views import DEFAULT_ROLE, all_views, stack_views
-from riskframe.sources.csv_files import read_curated
+from riskframe.sources.record_files import (
+    FileFormat,
+    complete_columns,
+    read_curated,
+    read_files,
+    write_files,
+)
 
 
 def run_dashboard(
-    spark: SparkSession, curated_path: str, output_path: str, role: str = DEFAULT_ROLE
+    spark: SparkSession,
+    curated_path: str,
+    output_path: str,
+    role: str = DEFAULT_ROLE,
+    *,
+    multiline: bool = False,
+    input_format: FileFormat = "csv",
+    output_format: FileFormat = "parquet",
 ) -> DataFrame:
     """Read a curated folder once, store what the dashboard needs, and return the stored views.
 
-    ``views`` is one Parquet table with a partition per view. It is replaced as a whole, so a view
-    that the new input cannot support does not linger. ``roles`` serves any other drill-down.
+    ``views`` is one table with a ``view_name`` column. It is replaced as a whole, so a view that
+    some file of the new input cannot support does not linger. ``roles`` serves other drill-downs.
     """
-    means = dashboard_means(read_curated(spark, curated_path))
-    views, views_path = stack_views(all_views(means, role)), f"{output_path}/views"
-    writer = views.write.option("partitionOverwriteMode", "static")
-    writer.parquet(views_path, mode="overwrite", partitionBy="view_name")
-    means.roles.write.parquet(f"{output_path}/roles", mode="overwrite")
-    return spark.read.schema(views.schema).parquet(views_path).select(*views.columns)
+    curated = read_curated(spark, curated_path, input_format, multiline)
+    means = dashboard_means(curated.drop(*set(ENRICHED) - complete_columns(curated)))
+    views = stack_views(all_views(means, role))
+    write_files(views, f"{output_path}/views", output_format)
+    write_files(means.roles, f"{output_path}/roles", output_format)
+    return read_files(spark, f"{output_path}/views", views.schema, output_format)
 
 
 def read_role_means(spark: SparkSession, output_path: str) -> DataFrame:
-    """The count and means of every role, as ``run_dashboard`` stored them."""
+    """The count and means of every role, as ``run_dashboard`` stored them in Parquet."""
     return spark.read.parquet(f"{output_path}/roles")

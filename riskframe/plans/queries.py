@@ -1,48 +1,80 @@
 """The batch jobs, run on the tables in the data folder ``sf_dir``.
 
-The jobs take CSV, so the records are laid out in that form, unchanged, while a job runs. Results
-are stored in ``output``, by default a new folder.
+The jobs take files, so the columns that a job uses are laid out as CSV, unchanged, while it runs.
+Results are stored in ``output``, by default a new folder.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-
-from riskframe.curation.records import curated_table
-from riskframe.generation.service import STAND_IN, ModelService
-from riskframe.plans.curate import run_curation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskframe.columns import ENRICHED, PERCENTS, RISK
+from riskframe.curation.records import CURATED, DESTINATION, QUARANTINE, curated_table
+from riskframe.generation.service import ModelService
+from riskframe.generation.stand_in import STAND_IN
+from riskframe.operators.rows import union_all
+from riskframe.plans.curate import RunFolders, run_curation, write_run
 from riskframe.plans.dashboard import run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
 from riskframe.plans.refresh import fingerprint, once, run_refresh
-from riskframe.session import new_work_folder, scratch_folder
-from riskframe.sources.csv_files import read_curated, write_csv
+from riskframe.session import new_result_folder, scratch_folder
+from riskframe.sources.csv_files import write_csv
+from riskframe.sources.record_files import read_curated, read_files
 from riskframe.sources.tables import read_table
 
+# The folders of a portable export, with the format of each.
+_PORTABLE_FORMATS = {"csv": "standard-csv", "parquet": "parquet"}
+
 
 def curate_job_records(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the main job, and read the valid, scored records back from its curated folder."""
-    output = output or new_work_folder(spark, "curation")
+    output = output or new_result_folder(spark, "curation")
     with _as_csv(read_table(spark, sf_dir, "job_records")) as raw:
         run_curation(spark, raw, f"{output}/curated", f"{output}/quarantine")
     return read_curated(spark, f"{output}/curated")
 
 
+def export_portable_run(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write a run as standard CSV and as Parquet for other tools, and list what each holds."""
+    output = output or new_result_folder(spark, "export")
+    exports = {
+        name: RunFolders(f"{output}/{name}/{CURATED}", f"{output}/{name}/{QUARANTINE}", file_format)
+        for name, file_format in _PORTABLE_FORMATS.items()
+    }
+    write_run(read_table(spark, sf_dir, "job_records"), list(exports.values()))
+    common = "record_id long, received_at timestamp_ntz, job_role string, industry string"
+    own = {CURATED: f"{RISK} double", QUARANTINE: "failed_rules string"}
+
+    def listing(name: str, destination: str) -> DataFrame:
+        schema = StructType.fromDDL(f"{common}, notes string, {own[destination]}")
+        rows = read_files(spark, f"{output}/{name}/{destination}", schema, _PORTABLE_FORMATS[name])
+        origin = F.lit(name).alias("file_format"), F.lit(destination).alias(DESTINATION)
+        return rows.replace("", None).select(*origin, "*")
+
+    return union_all(listing(name, destination) for name in exports for destination in own)
+
+
 def generate_recommendations(
     spark: SparkSession, sf_dir: str, *, service: ModelService = STAND_IN, output: str | None = None
 ) -> DataFrame:
     """Put the twelve extreme records into one prompt, ask a model, and store its answer."""
-    output = output or new_work_folder(spark, "recommendation")
-    with _as_csv(curated_table(spark, sf_dir)) as curated:
-        return run_recommendation(spark, curated, f"{output}/recommendations.json", service)
+    output = output or new_result_folder(spark, "recommendation")
+    with _as_csv(curated_table(spark, sf_dir).select("record_id", "job_role", *PERCENTS)) as path:
+        return run_recommendation(spark, path, f"{output}/recommendations.json", service)
 
 
 def build_dashboard_views(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store all eight dashboard views, and give each of their plotted values as a row."""
-    with _as_csv(curated_table(spark, sf_dir)) as curated:
-        views = run_dashboard(spark, curated, output or new_work_folder(spark, "dashboard"))
+    shown = curated_table(spark, sf_dir).select("job_role", "domain", *PERCENTS, *ENRICHED)
+    with _as_csv(shown) as curated:
+        views = run_dashboard(spark, curated, output or new_result_folder(spark, "dashboard"))
     return views.select("view_name", "position", "item", "measure", "value")
 
 
@@ -50,7 +82,7 @@ def parse_recommendation_docs(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Turn the stored answers into a stored table of section, role and advice."""
-    output = output or new_work_folder(spark, "advice")
+    output = output or new_result_folder(spark, "advice")
     return run_advice_table(spark, f"{sf_dir}/recommendation_docs.parquet", output, layout="table")
 
 
@@ -61,7 +93,7 @@ def refresh_raw_to_advice(
 
     The raw CSV stays in ``output``, so that a second call with the same folder resumes this run.
     """
-    output = output or new_work_folder(spark, "refresh")
+    output = output or new_result_folder(spark, "refresh")
     raw = f"{output}/raw-{fingerprint(spark, f'{sf_dir}/job_records.parquet')}"
     once(spark, f"{raw}/_DONE", lambda: write_csv(read_table(spark, sf_dir, "job_records"), raw))
     return run_refresh(spark, raw, output, service)

@@ -9,20 +9,26 @@ from riskframe.generation.prompts import build_prompts
 from riskframe.generation.service import ModelService
 from riskframe.session import materialize
 from riskframe.sources import files
-from riskframe.sources.csv_files import read_curated
+from riskframe.sources.record_files import FileFormat, read_curated
 from riskframe.sources.responses import TEXT_FIELD, ResponseLayout, read_responses, write_answer
 from riskframe.sources.tables import store_table
 
 
 def run_recommendation(
-    spark: SparkSession, curated_path: str, answer_path: str, service: ModelService
+    spark: SparkSession,
+    curated_path: str,
+    answer_path: str,
+    service: ModelService,
+    *,
+    multiline: bool = False,
+    input_format: FileFormat = "csv",
 ) -> DataFrame:
     """Ask for advice on all curated files and overwrite ``answer_path``, a JSON file, with it.
 
     Returns the prompt and its answer. The single call is made outside any task, where a retry
     cannot repeat it.
     """
-    prompts = materialize(build_prompts(read_curated(spark, curated_path)))
+    prompts = materialize(build_prompts(read_curated(spark, curated_path, input_format, multiline)))
     text = Caller(service.model, service.policy).ask(service.model_id, prompts.first()["prompt"])
     write_answer(spark, answer_path, text)
     return prompts.withColumn(TEXT_FIELD, F.lit(text))

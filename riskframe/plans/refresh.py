@@ -12,6 +12,7 @@ from riskframe.plans.curate import finished_run, run_curation
 from riskframe.plans.dashboard import read_role_means, run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
 from riskframe.sources import files
+from riskframe.sources.record_files import FileFormat
 from riskframe.sources.responses import read_answer
 
 LATEST_MARKER = "_LATEST"
@@ -25,6 +26,7 @@ def run_refresh(
     *,
     spec: CurationSpec = DEFAULT_SPEC,
     multiline: bool = False,
+    input_format: FileFormat = "csv",
 ) -> DataFrame:
     """Run every stage that is not finished yet, and return the advice with its roles' figures.
 
@@ -32,13 +34,14 @@ def run_refresh(
     own stages, the paid answer among them, while changed input never meets stale output. The
     file ``_LATEST`` names the folder of the last complete run.
     """
-    name = "run-" + fingerprint(spark, raw_path, spec, multiline, service.model_id)
+    reading = {"multiline": multiline, "input_format": input_format}
+    name = "run-" + fingerprint(spark, raw_path, spec, reading, service.model_id)
     run = f"{output_path}/{name}"
     curated, quarantine = f"{run}/curated", f"{run}/quarantine"
     answer, dashboard, advice = f"{run}/recommendations.json", f"{run}/dashboard", f"{run}/advice"
 
     if finished_run(spark, curated, quarantine) is None:
-        run_curation(spark, raw_path, curated, quarantine, spec=spec, multiline=multiline)
+        run_curation(spark, raw_path, curated, quarantine, spec=spec, **reading)
     if read_answer(spark, answer) is None:
         run_recommendation(spark, curated, answer, service)
     once(spark, f"{run}/_DASHBOARD_DONE", lambda: run_dashboard(spark, curated, dashboard))

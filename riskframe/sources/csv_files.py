@@ -1,151 +1,171 @@
-"""Headered CSV files and folders, always bound by column name.
+"""Headered UTF-8 CSV files and folders, always bound by column name.
 
-The dialect is Spark's, in which a backslash escapes a quote. Every function takes further
-``options`` of Spark's CSV source, such as ``sep=";"``, or ``escape='"'`` for spreadsheets.
+Files are read line by line, so that any number of tasks can share one. A quoted value with a line
+break would tear its record, so a line that ends inside quotes is refused. Files with such records
+are read whole instead if their first record shows it, which ``write_csv`` sees to, or if the reader
+is asked to look for them.
 """
 
+import csv
+import io
 import re
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import (
-    CURATED_COLUMNS,
-    INPUT_COLUMNS,
-    LANDING_TYPES,
-    MEASURES,
-    PERCENTS,
-    WHOLE_NUMBERS,
-)
-from riskframe.functions.numbers import parsed_columns, truncate_to_int
-from riskframe.functions.text import names_where
-from riskframe.operators.rows import require_columns, where_computed
+from riskframe.operators.rows import literal_rows, where_computed
 from riskframe.sources import files
 
-# The files of a curated folder that hold data, as opposed to markers, notes and backups.
-DATA_FILE_GLOB = "{*.csv,*part-*}"
-
-_MULTILINE_MARKER = "_MULTILINE"
 _SPARK_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+_FILES_PROBED_SINGLY = 3
 
 
-def write_csv(df: DataFrame, path: str, **options: str) -> None:
-    """Overwrite a folder with headered CSV that keeps padding and fractions of seconds.
+@dataclass(frozen=True)
+class Dialect:
+    """What separates fields, and what escapes a quote inside a quoted one."""
 
-    Files whose values hold line breaks cannot be split between tasks. Only if there is such a
-    value does the folder get a marker, which tells this module's readers to take files whole.
-    """
-    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if "timestamp" in kind}
-    text = F.concat_ws("", *(_column(name) for name, kind in df.dtypes if kind == "string"))
-    seen = Observation()
-    breaks = F.bool_or(text.contains("\n") | text.contains("\r")).alias("line_breaks")
-    df.withColumns(times).observe(seen, breaks).write.options(**options).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    if seen.get.get("line_breaks"):
-        files.write_text(df.sparkSession, f"{path}/{_MULTILINE_MARKER}")
+    sep: str = ","
+    escape: str = "\\"
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The options of Spark's CSV source."""
+        return {"sep": self.sep, "escape": self.escape}
 
-def read_raw(spark: SparkSession, path: str, multiline: bool = False, **options: str) -> DataFrame:
-    """Read raw job records as text. Every file must name the 18 input columns, in any order.
+    @property
+    def unfinished_line(self) -> str:
+        """A regex, for Python and Java, of a line that ends inside a quoted field."""
+        sep, escape = re.escape(self.sep), re.escape(self.escape)
+        inside = '(?:[^"]++|"")*+' if self.escape == '"' else f'(?:[^"{escape}]++|{escape}.?)*+'
+        return f'(?s)^(?:(?:"{inside}"|(?!"))[^{sep}]*+{sep})*+"{inside}(?!.)'
 
-    Set ``multiline`` if quoted values hold line breaks; a large file is then read by one task.
-    """
-    layouts = read_layouts(spark, path, "*", multiline, **options)
-    return _union([require_columns(layout, INPUT_COLUMNS, path) for layout in layouts])
+    def names(self, header: str) -> list[str]:
+        """The column names in a header line. Blank and repeated ones get their position."""
+        escape = None if self.escape == '"' else self.escape
+        names = next(csv.reader([header], delimiter=self.sep, escapechar=escape))
+        folded = [name.lower() for name in names]
+        return [
+            name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{at}"
+            for at, name in enumerate(names)
+        ]
 
 
-def read_parts(
-    spark: SparkSession, path: str, multiline: bool = False, **options: str
-) -> list[DataFrame]:
-    """Read one curated file, or all data files of a folder, as one text table per header."""
-    name_pattern = "*" if files.is_file(spark, path) else DATA_FILE_GLOB
-    return read_layouts(spark, path, name_pattern, multiline, **options)
+SPARK_DIALECT = Dialect()
+STANDARD_DIALECT = Dialect(escape='"')
 
 
-def read_curated(
-    spark: SparkSession, path: str, multiline: bool = False, **options: str
-) -> DataFrame:
-    """Read curated CSV back with its types, keeping the columns that all of its files have.
+def write_csv(df: DataFrame, path: str, dialect: Dialect = SPARK_DIALECT) -> None:
+    """Overwrite a folder with headered CSV that keeps padding and fractions of seconds.
 
-    A blank or malformed percentage fails any query that reads its row.
+    Records with a line break go into files of their own, by a second pass that is made only if
+    there are any. All other files stay splittable, and each file can be read on its own.
     """
-    layouts = [ensure_domain(layout) for layout in read_parts(spark, path, multiline, **options)]
-    shared = set.intersection(*(set(layout.columns) for layout in layouts))
-    text = _union([layout.drop(*set(layout.columns) - shared) for layout in layouts])
-    require_columns(text, ("job_role", *PERCENTS), path)
-    typed = {name: F.col(name).try_cast(kind) for name, kind in LANDING_TYPES.items()}
-    typed |= parsed_columns(MEASURES) | parsed_columns(PERCENTS)
-    typed |= {name: truncate_to_int(typed[name]) for name in WHOLE_NUMBERS}
-    curated = text.withColumns({name: value for name, value in typed.items() if name in shared})
-    return where_computed(curated, _has_percentages())
 
+    def write(rows: DataFrame, mode: str) -> None:
+        padded = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.csv(path, mode=mode, header=True, **padded, **dialect.options)
 
-def ensure_domain(df: DataFrame) -> DataFrame:
-    """Let ``industry`` stand in for ``domain`` in older layouts that lack that column."""
-    if "domain" in df.columns or "industry" not in df.columns:
-        return df
-    return df.withColumn("domain", F.col("industry"))
+    text = F.concat_ws("", *(_column(name) for name, kind in df.dtypes if kind == "string"))
+    has_break = text.contains("\n") | text.contains("\r")
+    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if "timestamp" in kind}
+    rows, seen = df.withColumns({**times, "_has_break": has_break}), Observation()
+    observed = rows.observe(seen, F.bool_or("_has_break").alias("line_breaks"))
+    write(observed.where("not _has_break").drop("_has_break"), "overwrite")
+    if seen.get.get("line_breaks"):
+        write(where_computed(rows, F.col("_has_break")).drop("_has_break"), "append")
 
 
 def read_layouts(
-    spark: SparkSession, path: str, name_pattern: str, multiline: bool, **options: str
+    spark: SparkSession,
+    path: str,
+    name_pattern: str = "*",
+    dialect: Dialect = SPARK_DIALECT,
+    multiline: bool = False,
 ) -> list[DataFrame]:
     """Read the matching files under ``path`` as text, into one table for each distinct header.
 
-    Spark alone would bind all files by position to the first header that it sees. The parts of
-    one Spark write share a header, so a folder written in one go is not probed at all. Spark
-    still checks each header while reading.
+    Spark alone would bind all files by position to the first header that it sees. Only the first
+    lines of a file are read to find its header, and of the parts of one Spark write only one. With
+    ``multiline``, one more pass finds the files that have line breaks in any record.
     """
     listing = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
-    found = spark.read.text(path, **listing).inputFiles() if files.exists(spark, path) else []
-    groups = _group_by_header(spark, found)
+    all_lines = spark.read.text(path, **listing) if files.exists(spark, path) else None
+    found = [] if all_lines is None else sorted(map(_normalized, all_lines.inputFiles()))
+    writes = defaultdict(list)
+    for file in found:
+        match = _SPARK_WRITE_ID.search(file)
+        writes[match.group(1) if match else file].append(file)
+
+    torn = _files_with_line_breaks(all_lines, dialect) if multiline and found else set()
+    # Of the parts of a write, only the first can be without records.
+    heads = _first_lines(spark, [parts[-1] for parts in writes.values()])
+    groups = defaultdict(list)
+    for parts in writes.values():
+        if head := heads[parts[-1]]:
+            starts_torn = any(re.match(dialect.unfinished_line, line) for line in head[1:])
+            for file in parts:
+                groups[head[0], starts_torn or file in torn].append(file)
     if not groups:
         raise FileNotFoundError(f"No CSV data file at {path}")
-    multiline = multiline or files.exists(spark, f"{path}/{_MULTILINE_MARKER}")
-    dialect = {"header": True, "enforceSchema": False, "multiLine": multiline, **options}
-    if len(groups[0]) == len(found):
-        return [_fold_known_names(spark.read.csv(path, **dialect, **listing))]
-    return [_fold_known_names(spark.read.csv(_literal_paths(uris), **dialect)) for uris in groups]
 
+    def read(header: str, whole: bool, members: list[str]) -> DataFrame:
+        if whole:
+            reader = spark.read.options(header=True, multiLine=True, **dialect.options)
+            return reader.csv(_literal(members)).toDF(*dialect.names(header))
+        lines = all_lines if len(members) == len(found) else spark.read.text(_literal(members))
+        return _parse_lines(lines, header, dialect)
 
-def _fold_known_names(layout: DataFrame) -> DataFrame:
-    known = {*LANDING_TYPES, *CURATED_COLUMNS}
-    return layout.toDF(*(c.lower() if c.lower() in known else c for c in layout.columns))
+    return [read(header, whole, members) for (header, whole), members in groups.items()]
 
 
-def _group_by_header(spark: SparkSession, uris: list[str]) -> list[list[str]]:
-    writes = defaultdict(list)
-    for uri in sorted(uris):
-        match = _SPARK_WRITE_ID.search(uri)
-        writes[match.group(1) if match else uri].append(uri)
-    if len(writes) <= 1:
-        return list(writes.values())
-    headers = _first_lines(spark, [parts[0] for parts in writes.values()])
-    groups = defaultdict(list)
-    for write_id, parts in writes.items():
-        if header := headers.get(_normalized(parts[0])):
-            groups[header].extend(parts)
-        elif len(parts) > 1:
-            groups[write_id] = parts[1:]
-    return list(groups.values())
-
-
-def _first_lines(spark: SparkSession, uris: list[str]) -> dict[str, str]:
-    lines = spark.read.text(_literal_paths(uris)).select(
-        "value",
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+def _parse_lines(lines: DataFrame, header: str, dialect: Dialect) -> DataFrame:
+    """The records of one-line files. Blank lines and repeats of the header are skipped."""
+    names, line = dialect.names(header), F.col("value")
+    refusal = F.raise_error(
+        F.format_string(
+            "A quoted value in %s does not end on its line; read such files as multiline",
+            "_metadata.file_path",
+        )
     )
-    first = lines.where(F.trim("value") != "").groupBy("file_path").agg(F.min_by("value", "place"))
-    return {_normalized(uri): line for uri, line in first.collect()}
+    whole = F.when(_is_unfinished(line, dialect), refusal).otherwise(line)
+    schema = ", ".join(f"c{at} string" for at in range(len(names)))
+    fields = F.inline(F.array(F.from_csv(whole, schema, dialect.options)))
+    return lines.where((F.trim(line) != "") & (line != header)).select(fields).toDF(*names)
+
+
+def _is_unfinished(line: Column, dialect: Dialect) -> Column:
+    return line.contains('"') & line.rlike(dialect.unfinished_line)
+
+
+def _files_with_line_breaks(lines: DataFrame, dialect: Dialect) -> set[str]:
+    torn = lines.where(_is_unfinished(F.col("value"), dialect)).select("_metadata.file_path")
+    return {_normalized(uri) for (uri,) in torn.distinct().collect()}
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The first two non-blank lines of each file: by a job each for a few, else by one for all."""
+    if len(paths) <= _FILES_PROBED_SINGLY:
+        filled = (spark.read.text(_literal([path])).where(F.trim("value") != "") for path in paths)
+        return {path: [row.value for row in text.take(2)] for path, text in zip(paths, filled)}
+    listed = literal_rows(spark, ([path] for path in paths), "path string")
+    return dict(listed.mapInArrow(_probe, "path string, lines array<string>").collect())
+
+
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def head(location: str) -> list[str]:
+        file_system, path = files.resolve_in_task(location)
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as text:
+            return list(islice((line.rstrip("\n") for line in text if line.strip(" \n")), 2))
+
+    for batch in batches:
+        heads = [head(location) for location in batch["path"].to_pylist()]
+        yield batch.append_column("lines", pa.array(heads, pa.list_(pa.string())))
 
 
 def _column(name: str) -> Column:
@@ -157,17 +177,6 @@ def _normalized(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def _literal_paths(uris: list[str]) -> list[str]:
-    """Turn listed URIs into paths in which Spark sees neither escapes nor glob patterns."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
-
-
-def _union(layouts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
-
-
-def _has_percentages() -> Column:
-    """True, or an error. As a condition on the row, column pruning cannot remove the check."""
-    faulty = names_where({name: F.isnull(name) for name in PERCENTS})
-    failure = F.raise_error(F.concat(F.lit("Blank or malformed percentage in "), faulty))
-    return F.when(sum(map(F.col, PERCENTS)).isNotNull(), True).otherwise(failure)
+def _literal(paths: list[str]) -> list[str]:
+    """Paths in which Spark sees no glob patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

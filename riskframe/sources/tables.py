@@ -25,6 +25,11 @@ SCHEMAS = {
     "recommendation_docs": (
         "response_id bigint, request_id bigint, stored_at timestamp_ntz, body string"
     ),
+    "advice_samples": "sample_id bigint, section string, job_role string, advice string",
+    "advice_marks": (
+        "mark_id bigint, sample_id bigint, reviewer_id bigint, one_role boolean,"
+        " gives_reason boolean, gives_action boolean, names_sector boolean"
+    ),
 }
 
 

@@ -14,12 +14,12 @@ ROLES = [
     *["Nurse", " NURSE ", "nurse", "\tNurse", "Nurse\xa0", "Nurs", "Nur", "Purse", "Nurse🦾"],
     *["Lawyer", "Doctor", "Teacher", "Pilot", "Éducateur", "経理担当", "ｚ", "🦾", "NA", "null"],
     *["éé customer support", "é🦾customer support", "Cüstomér Support", "Customér Suppört s"],
-    *["Clerk, Records", '"Level 2" Helpdesk', "Back\\slash\\"],
+    *["Clerk, Records", "Clerk ; Records", '"Level 2" Helpdesk', "Back\\slash\\"],
 ]
 ODD_NUMBERS = [
     *[None, "", "  ", "NaN", "Infinity", "-Infinity", "inf", "nan", "0,5", "45%", "1d", "0x1p-1"],
     *["-0", "0", "1", "1.", ".25", "+0.3", "\t0.7 ", "0.30004", "0.12345", "0.01005", "5e-1"],
-    *["1.0000001", "-0.01", "1e12", "-7.9", "1e-320", "."],
+    *["1.0000001", "-0.01", "1e12", "-7.9", "1e-320", ".", "\x010.5", "0.5\x1f"],
 ]
 NOTES = ["", " padded ", 'a "quote", a comma', "two\nlines\r\n", "ends in \\", "✅" * 9000]
 # Around the start of daylight saving time in New York, a month's end and the middle of the year.
@@ -39,6 +39,7 @@ LINES = [
     *["Bonjour : voici", "", "\xa0", "sans deux-points", "2. Nurse : avalé", " : sans métier"],
     *["Personnes expose\u0301es", "10. -- Doctor\u202f: a : b", "| Lawyer | x : y |"],
     *["---- Pilot :", "• Teacher : puce"],
+    *["Nurse : l’IA, via médias. HUMAIN : à garder…", "Pilot : ,piste possible", "Nur : inhumain2"],
     *["- Nurse : aider les entreprises", "Nurse : " + "mot\xa0" * 24, "Nurse : " + "mot " * 25],
     *(
         f"- {source} : gestes routiniers. Reconversion conseillée{gap}: {target}"

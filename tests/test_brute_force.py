@@ -13,9 +13,9 @@ from riskframe.analytics.queries import approx_distinct_coverage, approx_measure
 from riskframe.columns import FACTOR_PERCENTS, RISK, SALARY, TRAINING_HOURS
 from riskframe.curation.spec import TAXONOMY, role_domains
 from riskframe.dashboard.queries import sample_dashboard_extract
-from riskframe.generation.queries import generate_with_hosted_model
+from riskframe.generation.queries import dry_run_generation
 from riskframe.plans.queries import refresh_raw_to_advice
-from riskframe.sources.csv_files import read_curated
+from riskframe.sources.record_files import read_curated
 from riskframe.taxonomy.queries import cluster_role_spellings, unmapped_role_suggestions
 from tests.support import assert_same_rows, by_definition, dicts, tuples
 
@@ -193,11 +193,11 @@ def test_refresh_lists_the_extreme_roles_with_their_figures(spark, data_dir, cur
     assert_same_rows(dicts(refresh_raw_to_advice(spark, data_dir)), expected)
 
 
-def test_dry_run_answers_every_group(spark, data_dir):
+def test_dry_run_answers_every_group(spark, data_dir, curated):
     expected = []
-    for group in by_definition(data_dir, "group_prompt_blocks").to_pylist():
-        lines = f"{group['high_block']}\n{group['low_block']}".split("\n")
-        roles = [line.removeprefix("job_role: ").split(" ; ")[0] for line in lines]
-        answer = "1. Personnes exposées" + "".join(f"\n{role} : à revoir" for role in roles)
-        expected.append((group["domain"], group["industry"], "stand-in", answer))
-    assert tuples(generate_with_hosted_model(spark, data_dir)) == sorted(expected)
+    for group, rows in grouped(curated, lambda row: (row["domain"], row["industry"])).items():
+        highest = sorted(rows, key=lambda row: (-row[RISK], row["record_id"]))[:6]
+        lowest = sorted(rows, key=lambda row: (row[RISK], row["record_id"]))[:6]
+        advice = "".join(f"\n{row['job_role']} : à revoir" for row in highest + lowest)
+        expected.append((*group, "stand-in", f"1. Personnes exposées{advice}"))
+    assert tuples(dry_run_generation(spark, data_dir)) == sorted(expected)

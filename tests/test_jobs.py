@@ -1,5 +1,6 @@
 """The batch jobs from location to location, and their command line."""
 
+import csv
 import json
 
 import pytest
@@ -7,13 +8,15 @@ import pytest
 from riskframe.catalog import all_queries
 from riskframe.cli import main
 from riskframe.columns import ENRICHED, PERCENTS
-from riskframe.generation.models import stand_in_model
 from riskframe.generation.service import ModelService
+from riskframe.generation.stand_in import STAND_IN, stand_in_model
 from riskframe.plans.curate import finished_run, run_curation
 from riskframe.plans.dashboard import run_dashboard
 from riskframe.plans.recommend import run_advice_table
 from riskframe.plans.refresh import run_refresh
-from riskframe.sources.csv_files import read_curated
+from riskframe.session import RESULTS_SETTING, session_settings, shared_folder
+from riskframe.sources import files
+from riskframe.sources.record_files import read_curated
 from tests.support import VALID_CELLS, csv_text, stopping_before, tuples
 
 UPLOAD = [
@@ -38,7 +41,7 @@ def folders(tmp_path):
 
 def test_the_commands_lead_from_raw_csv_to_advice(spark, tmp_path, raw, folders, capsys):
     curated, quarantine = folders
-    answer, model = tmp_path / "answer.json", "riskframe.generation.models:stand_in_model"
+    answer, model = tmp_path / "answer.json", "riskframe.generation.stand_in:stand_in_model"
     main(["curate", raw, curated, quarantine, "--drop-undecided"])
     main(["recommend", curated, str(answer), "--model", model])
     main(["advice", str(answer), str(tmp_path / "advice")])
@@ -49,10 +52,42 @@ def test_the_commands_lead_from_raw_csv_to_advice(spark, tmp_path, raw, folders,
     assert tuples(spark.read.csv(quarantine, header=True), "avg_salary_usd") == [("12.0",)]
     assert json.loads(answer.read_text())["recommendations"].splitlines()[1] == "Lawyer : à revoir"
     assert spark.read.parquet(str(tmp_path / "advice")).count() == 4
-    headline = spark.read.parquet(str(tmp_path / "dashboard/views/view_name=overall_mean_risk"))
+    views = spark.read.parquet(str(tmp_path / "dashboard/views"))
+    headline = views.where("view_name = 'overall_mean_risk'")
     assert tuples(headline, "row_count", "label") == [(2, "30.0%")]
 
 
+@pytest.mark.parametrize("file_format", ["standard-csv", "parquet"])
+def test_the_commands_take_other_formats(spark, tmp_path, raw, folders, file_format):
+    answer, reading = tmp_path / "answer.json", ["--input-format", file_format]
+    main(["curate", raw, *folders, "--output-format", file_format])
+    main(["recommend", folders[0], str(answer), "--model", "stand-in", *reading])
+    main(["dashboard", folders[0], str(tmp_path), *reading, "--output-format", "standard-csv"])
+    assert "Éducateur : à revoir" in answer.read_text()
+    parts = (part.read_text().splitlines() for part in tmp_path.glob("views/*.csv"))
+    assert len({row["view_name"] for part in parts for row in csv.DictReader(part)}) == 8
+
+
+def test_curation_caches_nothing_and_leaves_no_scratch_table(spark, raw, folders, monkeypatch):
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), method, None)
+    assert run_curation(spark, raw, *folders)["status"] == "critical"
+    assert files.list_names(spark, f"{shared_folder(spark)}/checked-*") == []
+
+
+def test_default_results_lie_outside_the_scratch_folder(spark, sample_dir, tmp_path):
+    with session_settings(spark, {RESULTS_SETTING: str(tmp_path)}):
+        stored = all_queries()["parse_recommendation_docs"](spark, sample_dir).inputFiles()
+    assert stored and all(str(tmp_path) in path for path in stored)
+
+
+def test_a_role_that_holds_the_field_separator_keeps_its_figures(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(csv_text([VALID_CELLS | {"job_role": "Clerk ; Records"}]))
+    advice = run_refresh(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"), STAND_IN)
+    expected = [("Clerk ; Records", 1, 50.0)] * 2
+    assert tuples(advice, "job_role", "role_rows", "role_mean_risk") == expected
+
+
 def test_queries_can_be_listed_and_stored(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -10,46 +10,80 @@ from pyspark.errors import SparkRuntimeException
 from riskframe.advice.parsing import decode_documents
 from riskframe.columns import INPUT_COLUMNS, PERCENTS, RISK
 from riskframe.curation.records import curate
-from riskframe.sources.csv_files import read_curated, read_raw, write_csv
-from riskframe.sources.responses import read_answer, read_responses, write_answer
-from riskframe.sources.snapshots import SnapshotTable
-from tests.support import (
-    VALID_CELLS,
-    assert_same_rows,
-    csv_text,
-    dicts,
-    frame,
-    record,
-    stopping_before,
-    tuples,
+from riskframe.session import session_settings
+from riskframe.sources.csv_files import write_csv
+from riskframe.sources.record_files import (
+    FILE_FORMATS,
+    complete_columns,
+    read_curated,
+    read_raw,
+    write_files,
 )
+from riskframe.sources.responses import read_answer, read_responses, write_answer
+from tests.support import VALID_CELLS, assert_same_rows, csv_text, dicts, frame, record, tuples
 
 OLD_LAYOUT = {"job_role": "Nurse", "industry": "Health", **dict.fromkeys(PERCENTS, "50")}
 
 
-@pytest.mark.parametrize("breaks", ["", "\n\r"])
-def test_curated_csv_reads_back_exactly(spark, tmp_path, breaks):
+def garbled_records(spark, breaks):
+    """Curated records whose made-up titles and notes are of the characters that trouble CSV."""
     rng = random.Random(1)
 
     def garbled():
-        """Made-up text of the characters that trouble CSV."""
         return "".join(rng.choices("a \t\"\\,#é🦾\xa0'" + breaks, k=rng.randint(1, 6)))
 
     rows = [record(n, job_role=f"\t{garbled()}", notes=garbled()) for n in range(2000)]
-    curated = curate(frame(spark, "job_records", rows)).repartition(3)
-    write_csv(curated, str(tmp_path))
-    assert (tmp_path / "_MULTILINE").exists() == bool(breaks)
-    assert read_curated(spark, str(tmp_path)).dtypes == curated.dtypes
-    assert_same_rows(dicts(read_curated(spark, str(tmp_path))), dicts(curated))
+    return curate(frame(spark, "job_records", rows)).repartition(3)
 
 
-def test_the_dialect_can_be_that_of_spreadsheets(spark, tmp_path):
-    role = '"Level 2", Helpdesk'
-    curated = curate(frame(spark, "job_records", [record(job_role=role)]))
-    write_csv(curated, str(tmp_path), escape='"')
-    [part] = tmp_path.glob("*.csv")
-    assert next(csv.DictReader(part.read_text().splitlines()))["job_role"] == role
-    assert tuples(read_curated(spark, str(tmp_path), escape='"'), "job_role") == [(role,)]
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+@pytest.mark.parametrize("breaks", ["", "\n\r"])
+def test_curated_files_read_back_exactly(spark, tmp_path, breaks, file_format):
+    curated = garbled_records(spark, breaks)
+    write_files(curated, str(tmp_path), file_format)
+    stored = read_curated(spark, str(tmp_path), file_format)
+    assert stored.dtypes == curated.dtypes
+    assert_same_rows(dicts(stored), dicts(curated))
+
+
+def test_an_ordinary_reader_gets_standard_csv_back_exactly(spark, tmp_path):
+    curated, rows = garbled_records(spark, "\n\r"), []
+    write_files(curated, str(tmp_path), "standard-csv")
+    for part in tmp_path.glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += [(row["job_role"], row["notes"]) for row in csv.DictReader(text)]
+    assert sorted(rows) == tuples(curated, "job_role", "notes")
+
+
+def test_one_line_break_leaves_files_splittable_and_each_readable_alone(spark, tmp_path):
+    rows = [record(n, notes="two\nlines" if n == 500 else "one") for n in range(1000)]
+    write_csv(curate(frame(spark, "job_records", rows)).coalesce(1), str(tmp_path / "curated"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert read_curated(spark, str(tmp_path / "curated")).rdd.getNumPartitions() > 8
+    notes = []
+    for part in (tmp_path / "curated").glob("*.csv"):
+        (tmp_path / "copy.csv").write_bytes(part.read_bytes())
+        notes += tuples(read_curated(spark, str(tmp_path / "copy.csv")), "notes")
+    assert sorted(notes) == [("one",)] * 999 + [("two\nlines",)]
+
+
+def test_a_record_with_a_line_break_is_refused_or_read_whole(spark, tmp_path):
+    notes = ['5" nail', '"a, \\"b\\""', '"two\nlines"']
+    (tmp_path / "a.csv").write_text(csv_text([{**VALID_CELLS, "notes": note} for note in notes]))
+    (tmp_path / "b.csv").write_text(csv_text([{**VALID_CELLS, "notes": n} for n in notes[:2]]))
+    with pytest.raises(SparkRuntimeException, match=r"a\.csv does not end on its line"):
+        read_raw(spark, str(tmp_path)).count()
+    assert read_raw(spark, str(tmp_path / "b.csv")).count() == 2
+    expected = [('5" nail',)] * 2 + [('a, "b"',)] * 2 + [("two\nlines",)]
+    assert tuples(read_raw(spark, str(tmp_path), multiline=True), "notes") == expected
+
+
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    """Each file is deliberately cut short, so that reading it to its end would fail."""
+    text = csv_text([{**VALID_CELLS, "notes": uuid.uuid4()} for _ in range(20_000)])
+    for number in range(6):
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(text.encode(), 1)[:-1000])
+    assert read_raw(spark, str(tmp_path)).columns == [*VALID_CELLS, "notes"]
 
 
 def test_raw_files_are_bound_by_their_own_headers(spark, tmp_path):
@@ -75,11 +109,13 @@ def test_raw_input_must_have_every_column(spark, tmp_path):
 
 
 def test_a_curated_folder_may_mix_layouts_and_hold_other_files(spark, tmp_path):
+    newer = {"domain": "Care", "extra": 1, "record_id": 7}
     (tmp_path / "part-0").write_text(csv_text([OLD_LAYOUT]))
-    (tmp_path / "new.csv").write_text(csv_text([{"domain": "Care", "extra": 1, **OLD_LAYOUT}]))
+    (tmp_path / "new.csv").write_text(csv_text([{**newer, **OLD_LAYOUT}]))
     (tmp_path / "old.csv.bak").write_text(csv_text([{**OLD_LAYOUT, "industry": "Backup"}]))
     curated = read_curated(spark, str(tmp_path))
-    assert "extra" not in curated.columns
+    assert tuples(curated, "extra", "record_id") == [(None, None), ("1", 7)]
+    assert complete_columns(curated) == {"domain", *OLD_LAYOUT}
     assert tuples(curated, "domain", RISK) == [("Care", 50.0), ("Health", 50.0)]
     assert tuples(read_curated(spark, str(tmp_path / "old.csv.bak")), "domain") == [("Backup",)]
 
@@ -116,14 +152,3 @@ def test_answers_are_read_from_indented_files_and_from_lines(spark, tmp_path):
     assert tuples(files, "status", "text") == [("ok", "à\nrevoir"), ("unreadable", None)]
     assert tuples(lines, "status", "text") == [("no_text", None), ("ok", "x")]
     assert read_answer(spark, str(tmp_path / "files/b.json")) is None
-
-
-def test_a_stopped_write_leaves_the_earlier_snapshot(spark, tmp_path, monkeypatch):
-    table = SnapshotTable(spark, str(tmp_path))
-    for size in (1, 2, 3):
-        table.replace(spark.range(size))
-    with stopping_before(monkeypatch, "_version"):
-        table.replace(spark.range(9))
-    assert (table.version(), table.read().count()) == (2, 3)
-    table.merge(spark.range(5), lambda rows: rows.distinct(), version=3)
-    assert (table.version(), table.read().count()) == (3, 5)
