@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskframe.advice.parsing import with_sections
 from riskframe.advice.rules import MARKUP, MAX_LINES_PER_SECTION, MAX_WORDS_PER_LINE
 from riskframe.functions.text import has_more_words, strip
-from riskframe.operators.lookup import lookup_join
 
 BREACH_COUNTS = ("overfull_sections", "long_lines", "repeated_roles", "unknown_roles")
 
@@ -21,10 +20,11 @@ def supplied_roles() -> Column:
 def audit_responses(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per answer with its breaches, and the ``model_id`` of its request if that is known.
 
-    Each answer is counted within its own row; only its roles go on to meet the request.
+    Each answer is counted within its own row; only its roles go on to meet the request, in a
+    plain join whose hot requests adaptive execution can split.
     """
     context = requests.select("request_id", "model_id", supplied_roles().alias("supplied"))
-    joined = lookup_join(_own_counts(answers), context.distinct(), ["request_id"], "left")
+    joined = _own_counts(answers).join(context.distinct(), "request_id", "left")
     supplied = F.coalesce("supplied", F.array())
     unknown = F.filter("roles", lambda role: ~F.array_contains(supplied, role))
     clean = (sum(map(F.col, BREACH_COUNTS)) == 0) & ~F.col("has_markup")

@@ -1,91 +1,145 @@
 """Screening advice for the prompt's rules of meaning.
 
-Each line should give a reason and an action for one role, and never name the sector. This
-screen judges by French cue words, not by understanding, so it can run over every line and
-point a person or a model at the few that look wrong.
+Each line should give a reason and an action for one role, and never name the sector. The screen
+cuts a line into clauses at punctuation and causal links, and classes each by its grammar and
+vocabulary. It is cheap enough for every line; a model can then check those that look wrong.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.advice import wording
 from riskframe.advice.audit import supplied_roles
 from riskframe.advice.parsing import extract_advice
-from riskframe.advice.rules import EMPLOYERS, EXPOSED, MOVE_MARKER, PRESERVE
-from riskframe.operators.lookup import lookup_join
-
-# Unaccented word stems that announce the action which each section asks for.
-ACTION_CUES = {
-    EXPOSED.name: r"\b(reconver|reorient|former\b|formation|evoluer|mobilite|bilan|tutorat|piste)",
-    EMPLOYERS.name: r"\b(automatiser|deleguer|confier|numeriser|robotiser|outiller|investir)",
-    PRESERVE.name: r"\b(ia\b|intelligence artificielle|assist|copilote|en appui|en support)",
+from riskframe.advice.rules import EMPLOYERS, EXPOSED, PRESERVE
+from riskframe.generation.batch import answer_prompts
+from riskframe.generation.service import ModelService
+from riskframe.sources.responses import TEXT_FIELD
+
+# Each rule of meaning, as the question that decides it.
+QUESTIONS = {
+    "one_role": "l'intitulé désigne-t-il un seul métier ?",
+    "gives_reason": "le conseil dit-il pourquoi ?",
+    "gives_action": "le conseil dit-il quoi faire ?",
+    "names_sector": "l'intitulé ou le conseil cite-t-il un secteur économique ?",
 }
-# Stems of a clause that says what stays with people, which is neither a reason nor the action.
-HUMAN_PART_CUES = r"^\W*(a garder|a conserver|humain|role humain)"
-SECTOR_WORDS = r"\b(secteurs?|sectoriel\w*|filieres?|industries?)\b"
-ROLE_SEPARATORS = r"[,;/+]|\s(et|ou|and|or|&)\s"
-
-_REASON, _FILLER = "reason", "filler"
-_MIN_REASON = r"\w+\W+\w+"
-_CUT_OFF = r":\P{L}*$"
+_MEASURES = {
+    EXPOSED.name: wording.RETRAINING,
+    EMPLOYERS.name: wording.AUTOMATING,
+    PRESERVE.name: wording.SUPPORTING,
+}
+_REASON, _ACTION, _NOTHING = "reason", "action", "nothing"
+_CAUSE_MARK = "¶"
 
 
 def judge_content(answers: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per advice line, with a verdict on each rule of meaning and on all together.
+    """``judge_lines`` for every line of the answers, knowing what their requests supplied.
 
-    A reason is a clause of two or more words beside the action. The sector is the first part of
-    the request's ``group_key``; it may appear in the role's title and in the role to move to.
-    ``fits_section`` is no rule: it tells whether the action is the kind that its section asks for.
+    A request's sector is the first part of its ``group_key``.
     """
-    sector = _plain(F.trim(F.split_part("group_key", F.lit(" / "), F.lit(1))))
+    sector = F.trim(F.split_part("group_key", F.lit(" / "), F.lit(1)))
     context = requests.select("request_id", sector.alias("sector"), supplied_roles().alias("roles"))
-    asked = lookup_join(answers, context.distinct(), ["request_id"], "left")
+    asked = answers.join(context.distinct(), "request_id", "left")
     lines = extract_advice(asked, keep=["response_id", "sector", "roles"])
-    lines = (
-        lines.withColumn("plain", _plain(F.col("advice")))
-        .withColumn("parts", F.transform(F.split("plain", r"[.,;!]"), _clause_part))
-        .withColumn("actions", F.array_intersect("parts", F.lit(list(ACTION_CUES))))
-    )
+    return judge_lines(lines, F.col("sector"), F.col("roles")).drop("sector", "roles")
+
+
+def judge_lines(
+    lines: DataFrame, sector: Column | None = None, known_roles: Column | None = None
+) -> DataFrame:
+    """Add a verdict on each of ``QUESTIONS`` to rows of ``section``, ``job_role`` and ``advice``.
+
+    ``meets_rules`` sums them up. ``fits_section`` is no rule: it tells whether the action is of the
+    kind that its section asks for. ``sector`` is one more name to look for, and the lower-case
+    ``known_roles`` count as one role even if they hold a comma or an "and". Null counts as empty.
+    """
+    role, parts = F.coalesce("job_role", F.lit("")), F.col("_parts")
+    one_role, names_sector = _is_one_role(role), _names_sector(role, F.col("_plain"))
+    if known_roles is not None:
+        one_role |= F.array_contains(known_roles, F.lower(role)).eqNullSafe(True) & (role != "")
+    if sector is not None:
+        names_sector |= _is_placed_in(F.col("_plain"), _plain(sector)).eqNullSafe(True)
     verdicts = {
-        "single_role": _is_single_role(),
-        "gives_reason": F.array_contains("parts", _REASON),
-        "gives_action": F.size("actions") > 0,
-        "names_sector": _names_sector(),
-        "fits_section": F.array_contains("actions", F.col("section")),
+        "one_role": one_role,
+        "gives_reason": F.array_contains(parts, _REASON),
+        "gives_action": F.arrays_overlap(parts, F.lit([_ACTION, *_MEASURES])),
+        "names_sector": names_sector,
+        "fits_section": F.array_contains(parts, F.col("section")).eqNullSafe(True),
     }
-    sound = F.col("single_role") & F.col("gives_reason") & F.col("gives_action")
-    return (
-        lines.withColumns(verdicts)
-        .select("response_id", "section", "item_no", "job_role", "advice", *verdicts)
-        .withColumn("meets_rules", sound & ~F.col("names_sector"))
+    return _with_overall_verdict(
+        lines.withColumn("_plain", _plain(F.coalesce("advice", F.lit(""))))
+        .withColumn("_parts", F.transform(_clauses(F.col("_plain")), _clause_part))
+        .withColumns(verdicts)
+        .drop("_plain", "_parts")
     )
 
 
+def judge_with_model(lines: DataFrame, service: ModelService, path: str) -> DataFrame:
+    """Have a model answer ``QUESTIONS`` for each line, and keep its answers in ``path``.
+
+    Equal lines are paid for once. Verdicts are null where the call fails or the answer is no JSON.
+    """
+    questions = "".join(f"\n{name} : {question}" for name, question in QUESTIONS.items())
+    task = f"Réponds par un seul objet JSON dont ces champs valent true ou false.{questions}\n\n"
+    line = F.lit("Intitulé : "), "job_role", F.lit("\nConseil : "), "advice"
+    prompt = F.concat_ws("", F.lit(task), *line)
+    prompts = lines.withColumns({"model_id": F.lit(service.model_id), "prompt": prompt})
+    answered = answer_prompts(prompts, service.model, path, service.policy)
+    schema = ", ".join(f"{name} boolean" for name in QUESTIONS)
+    parsed = F.from_json(F.regexp_extract(TEXT_FIELD, r"\{[^{}]*+}", 0), schema)
+    judged = answered.withColumns({name: parsed[name] for name in QUESTIONS})
+    return _with_overall_verdict(judged.drop("call_key", TEXT_FIELD))
+
+
+def _with_overall_verdict(judged: DataFrame) -> DataFrame:
+    sound = F.col("one_role") & F.col("gives_reason") & F.col("gives_action")
+    return judged.withColumn("meets_rules", sound & ~F.col("names_sector"))
+
+
 def _plain(text: Column) -> Column:
-    """Lower case without French accents, whether they are composed or not."""
-    unaccented = F.translate(F.lower(text), "àâäçéèêëîïôöùûü", "aaaceeeeiioouuu")
+    """Lower case without French accents, composed or not, and with plain spaces and apostrophes."""
+    unaccented = F.translate(F.lower(text), "àâäçéèêëîïôöùûü’\xa0 ", "aaaceeeeiioouuu'  ")
     return F.regexp_replace(unaccented, r"\p{M}", "")
 
 
-def _is_single_role() -> Column:
-    role = F.lower("job_role")
-    was_supplied = F.array_contains("roles", role).eqNullSafe(True)
-    return role.rlike(r"\p{L}") & (was_supplied | ~role.rlike(ROLE_SEPARATORS))
+def _clauses(plain: Column) -> Column:
+    """The clauses of a line. Those that a causal link introduces start with a mark."""
+    marked = F.regexp_replace(plain, rf"\b{wording.CAUSE_LINK}(?:\b|(?<='))\s*", f";{_CAUSE_MARK}")
+    return F.split(marked, rf"(?:^|[.,;!?()]|\b{wording.RESULT_LINK}\b)[^\p{{L}}{_CAUSE_MARK}]*+")
+
+
+def _clause_part(marked: Column) -> Column:
+    """What a clause contributes: a reason, nothing, an action, or that of the section it names."""
+    clause = F.ltrim(marked, F.lit(_CAUSE_MARK))
+    is_cause = marked.startswith(_CAUSE_MARK)
+    explains = clause.rlike(rf"\b{wording.REASON}")
+    part = F.when((clause == "") | clause.rlike(f"{wording.HUMAN_PART}|{wording.EMPTY}"), _NOTHING)
+    # A marker with nothing after its colon was cut off.
+    part = part.when(clause.rlike(r":\P{L}*+$"), _NOTHING)
+    instructs = clause.rlike(wording.INSTRUCTION)
+    cannot_advise = (is_cause | clause.rlike(wording.NEGATION)) & ~instructs
+    part = part.when(cannot_advise, F.when(explains, _REASON).otherwise(_NOTHING))
+    for section, stems in _MEASURES.items():
+        part = part.when(clause.rlike(rf"\b{stems}"), section)
+    return part.when(instructs, _ACTION).when(explains, _REASON).otherwise(_NOTHING)
 
 
-def _clause_part(clause: Column) -> Column:
-    """What a clause contributes: a reason, nothing, or the action of the section that is named."""
-    part = F.when(clause.rlike(f"{HUMAN_PART_CUES}|{_CUT_OFF}"), _FILLER)
-    for section, cues in ACTION_CUES.items():
-        part = part.when(clause.rlike(cues), section)
-    return part.when(clause.rlike(_MIN_REASON), _REASON).otherwise(_FILLER)
+def _is_one_role(role: Column) -> Column:
+    """A separator starts another title, unless capitals show that what follows is no title."""
+    title = F.trim(F.substring_index(role, "(", 1))
+    cased = F.when(title == F.lower(title), F.upper(title)).otherwise(title)
+    several = cased.rlike(rf"{wording.ROLE_SEPARATOR}\p{{Lu}}")
+    return title.rlike(r"\p{L}") & ~several & ~_plain(title).rlike(f"^{wording.NOT_A_ROLE}$")
 
 
-def _names_sector() -> Column:
-    argument = F.split_part("plain", _plain(F.lit(MOVE_MARKER)), F.lit(1))
-    sector = F.col("sector")
-    by_name = sector.rlike(r"\p{L}") & _spaced_words(argument).contains(_spaced_words(sector))
-    return F.col("plain").rlike(SECTOR_WORDS) | by_name.eqNullSafe(True)
+def _names_sector(role: Column, plain: Column) -> Column:
+    """Brackets after a title hold its sector."""
+    return plain.rlike(wording.SECTOR) | role.rlike(r"\(\p{L}") | _plain(role).rlike(wording.SECTOR)
 
 
-def _spaced_words(text: Column) -> Column:
-    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+def _is_placed_in(plain: Column, sector: Column) -> Column:
+    places = F.lit([" en ", " dans ", " dans l ", " dans la ", " dans le ", " secteur "])
+    words, name = (F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ") for text in (plain, sector))
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    placed = F.exists(places, lambda place: padded.contains(F.concat(place, name, F.lit(" "))))
+    return (sector != "") & plain.contains(sector) & placed

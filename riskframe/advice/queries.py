@@ -1,16 +1,23 @@
 """Ready-made queries on stored advice, over the tables in the data folder ``sf_dir``."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.advice import reconversion
+from riskframe.advice import reconversion, reviews
 from riskframe.advice.audit import audit_responses, compliance_by_model
 from riskframe.advice.cards import latest_cards
-from riskframe.advice.content import judge_content
+from riskframe.advice.content import judge_content, judge_lines
 from riskframe.advice.evidence import compare_with_measurements
-from riskframe.advice.parsing import classify_lines, decode_documents, displayable
+from riskframe.advice.parsing import classify_lines, decode_documents, displayable, extract_advice
+from riskframe.advice.parts import split_parts
+from riskframe.advice.playbook import role_playbook
+from riskframe.advice.reconversion import MOVE_MARKERS
+from riskframe.advice.rules import PART_MARKERS, Markers
 from riskframe.curation.records import curated_table
-from riskframe.sources.tables import read_table
+from riskframe.session import new_result_folder
+from riskframe.sources.tables import read_table, store_table
 
 
 def clean_recommendation_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +46,27 @@ def judge_advice_content(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_content(_answers(spark, sf_dir), _requests(spark, sf_dir))
 
 
+def advice_screen_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the content screen finds the breaches of each rule that people agree on."""
+    judged = judge_lines(read_table(spark, sf_dir, "advice_samples"))
+    return reviews.agreement(judged, reviews.consensus(read_table(spark, sf_dir, "advice_marks")))
+
+
+def split_advice_parts(
+    spark: SparkSession, sf_dir: str, *, markers: Mapping[str, Markers] = PART_MARKERS
+) -> DataFrame:
+    """Each advice line as its opening and the career move, human role or AI support it names."""
+    return split_parts(extract_advice(_answers(spark, sf_dir), keep=["response_id"]), markers)
+
+
+def build_role_playbook(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Store which roles to retrain, invest in or preserve, with the advice most often given."""
+    playbook = role_playbook(curated_table(spark, sf_dir), split_advice_parts(spark, sf_dir))
+    return store_table(playbook, output or new_result_folder(spark, "playbook"))
+
+
 def latest_advice_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest readable advice for each audience, nested by section."""
     documents = read_table(spark, sf_dir, "recommendation_docs")
@@ -50,14 +78,18 @@ def advice_vs_measured_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_with_measurements(_answers(spark, sf_dir), curated_table(spark, sf_dir))
 
 
-def advised_reconversion_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+def advised_reconversion_moves(
+    spark: SparkSession, sf_dir: str, *, markers: Sequence[str] = MOVE_MARKERS
+) -> DataFrame:
     """Which career moves the model advises for exposed roles, and how often."""
-    return reconversion.move_shares(reconversion.advised_moves(_answers(spark, sf_dir)))
+    return reconversion.move_shares(reconversion.advised_moves(_answers(spark, sf_dir), markers))
 
 
-def reconversion_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reconversion_routes(
+    spark: SparkSession, sf_dir: str, *, markers: Sequence[str] = MOVE_MARKERS
+) -> DataFrame:
     """How many advised moves lead from each role to a low-risk one, if any do."""
-    moves = reconversion.advised_moves(_answers(spark, sf_dir))
+    moves = reconversion.advised_moves(_answers(spark, sf_dir), markers)
     return reconversion.routes_to_safety(moves, curated_table(spark, sf_dir))
 
 

@@ -1,5 +1,8 @@
 """Career moves for exposed roles: those that the model advises, and those the data suggests."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from riskframe.operators.lookup import lookup_join
 from riskframe.operators.neighbors import nearest_neighbors
 from riskframe.session import materialize
 
+MOVE_MARKERS = (f"{MOVE_MARKER} :",)
 _TARGET_FIGURES = {
     "target_risk": "mean_risk",
     "target_salary": "mean_salary",
@@ -21,9 +25,15 @@ _TARGET_FIGURES = {
 }
 
 
-def advised_moves(answers: DataFrame) -> DataFrame:
-    """Each lower-cased ``from_role`` and ``to_role`` with the ``documents`` that advise it."""
-    moves = F.explode(F.array_distinct(F.transform("entries", _move)))
+def advised_moves(answers: DataFrame, markers: Sequence[str] = MOVE_MARKERS) -> DataFrame:
+    """Each lower-cased ``from_role`` and ``to_role`` with the ``documents`` that advise it.
+
+    The role to move to is all that follows the first of ``markers``, in any case. Any number of
+    spaces may stand before a marker's colon.
+    """
+    spelled = (re.escape(re.sub(" *:", ":", m.lower())).replace(":", " *:") for m in markers)
+    marker = "|".join(sorted(spelled, key=len, reverse=True))
+    moves = F.explode(F.array_distinct(F.transform("entries", lambda entry: _move(entry, marker))))
     ends = F.split("move", "\n")
     return (
         section_rows(answers, keep=[])
@@ -63,7 +73,7 @@ def similar_safe_roles(curated: DataFrame, k: int = 3) -> DataFrame:
     return nearest.select("job_role", "position", "target_role", "distance", *_TARGET_FIGURES)
 
 
-def _move(entry: Column) -> Column:
+def _move(entry: Column, marker: str) -> Column:
     """Both ends of a move on two lines, since ``array_distinct`` hashes strings but not structs."""
-    target = F.regexp_extract(F.lower(entry["advice"]), rf"{MOVE_MARKER} *:(.*?)\.?\z", 1)
+    target = F.regexp_extract(F.lower(entry["advice"]), rf"(?:{marker})(.*?)\.?\z", 1)
     return F.concat_ws("\n", F.lower(entry["job_role"]), strip(target))

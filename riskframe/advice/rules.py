@@ -25,3 +25,17 @@ MAX_WORDS_PER_LINE = 25
 
 # What announces the role to move to, in lower case.
 MOVE_MARKER = "reconversion conseillée"
+
+
+class Markers(NamedTuple):
+    """A kind of detail that a section's lines give, and the phrases that announce it."""
+
+    kind: str
+    phrases: tuple[str, ...]
+
+
+PART_MARKERS = {
+    EXPOSED.name: Markers("move", (MOVE_MARKER, "reconversion vers", "piste possible")),
+    EMPLOYERS.name: Markers("human_role", ("à garder", "humain")),
+    PRESERVE.name: Markers("ai_support", ("ia", "un assistant peut")),
+}

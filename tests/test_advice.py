@@ -1,11 +1,29 @@
 """Parsing and checking answers. All answers here are made up for the tests."""
 
+import json
+
+import pytest
+
+from riskframe.advice import queries, reviews
 from riskframe.advice.audit import audit_responses
-from riskframe.advice.content import judge_content
+from riskframe.advice.content import QUESTIONS, judge_content, judge_lines, judge_with_model
 from riskframe.advice.parsing import classify_lines, decode_documents, extract_advice
-from riskframe.advice.queries import judge_advice_content
-from riskframe.advice.rules import Section
-from tests.support import assert_same_rows, by_definition, dicts, document, frame, request, tuples
+from riskframe.advice.parts import split_parts
+from riskframe.advice.reconversion import advised_moves
+from riskframe.advice.rules import Markers, Section
+from riskframe.generation.service import ModelService
+from riskframe.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    by_definition,
+    dicts,
+    document,
+    frame,
+    record,
+    request,
+    tuples,
+    write_tables,
+)
 
 EXPOSED, EMPLOYERS, PRESERVE = "Personnes exposées", "Entreprises", "Postes à préserver"
 
@@ -26,7 +44,7 @@ PARSED = {
         (EXPOSED, 2, "4. a", "b"),
     ],
 }
-# Lines with the verdicts single_role, gives_reason, gives_action and names_sector.
+# Lines with the verdicts one_role, gives_reason, gives_action and names_sector.
 JUDGED = {
     "1.\nCashier : gestes routiniers. Reconversion vers la vente.": (True, True, True, False),
     "1.\nCashier : gestes routiniers.": (True, True, False, False),
@@ -39,6 +57,13 @@ JUDGED = {
     "2.\nLawyer : déléguer le tri. À garder : la plaidoirie.": (True, False, True, False),
     "3.\nNurse : rare dans ce secteur. L’IA résume les dossiers.": (True, True, True, True),
     "3.\nNurse : recherché en SOFTWARE. Un assistant peut aider.": (True, True, True, True),
+    "1.\nCook : bla bla. Formation.": (True, False, True, False),
+    "1.\nCook : aucune idée, aucune formation possible.": (True, False, False, False),
+    "1.\nCook : métier menacé dans la banque. Formation utile.": (True, False, True, True),
+    "1.\nCook : se reconvertir car les tâches sont répétitives.": (True, True, True, False),
+    "1.\nCook : gestes routiniers. "
+    "Apprendre le code et devenir développeur.": (True, True, True, False),
+    "1.\nCook : moins d’erreurs dans la banque d’images.": (True, True, False, False),
 }
 
 
@@ -112,7 +137,82 @@ def test_a_misfiled_line_still_gives_its_action(spark):
 
 
 def test_the_content_screen_judges_every_line(spark, data_dir):
-    judged = dicts(judge_advice_content(spark, data_dir))
+    judged = dicts(queries.judge_advice_content(spark, data_dir))
     lines = by_definition(data_dir, "parse_recommendation_docs")
     assert all(None not in row.values() for row in judged)
     assert_same_rows([{c: row[c] for c in lines.column_names} for row in judged], lines.to_pylist())
+
+
+def test_the_content_screen_agrees_with_people_on_unseen_lines(spark, sample_dir):
+    """Its vocabulary was chosen from lines with even ids only."""
+    held_out = read_table(spark, sample_dir, "advice_samples").where("sample_id % 2 = 1")
+    agreed = reviews.consensus(read_table(spark, sample_dir, "advice_marks"))
+    report = dicts(reviews.agreement(judge_lines(held_out), agreed))
+    assert {row["rule"] for row in report} == set(QUESTIONS)
+    for row in report:
+        assert row["lines"] > 500 and row["precision"] > 0.85 and row["recall"] > 0.85, row
+
+
+def test_a_person_has_one_vote_and_close_votes_decide_nothing(spark, tmp_path):
+    votes = [(1, 1, False), (1, 2, False), (2, 1, False), (2, 1, False), (3, 1, True), (3, 2, True)]
+    marks = [
+        {"mark_id": at, "sample_id": sample, "reviewer_id": person, "gives_reason": answer}
+        for at, (sample, person, answer) in enumerate(votes)
+    ]
+    samples = [{"sample_id": at, "section": EXPOSED, "advice": "bla"} for at in (1, 2, 3)]
+    data = write_tables(tmp_path, advice_samples=samples, advice_marks=marks)
+    expected = [("gives_reason", 2, 1, 0.5, 1.0, 0.5)]
+    assert tuples(queries.advice_screen_accuracy(spark, data)) == expected
+
+
+def test_a_model_can_judge_instead(spark, tmp_path):
+    def model(request):
+        verdicts = json.dumps({name: name != "names_sector" for name in QUESTIONS})
+        is_known = "Conseil : partir" in request["messages"][0]["content"]
+        return {"content": [{"text": f"Voici : {verdicts}" if is_known else "Pardon ?"}]}
+
+    lines = extract_advice(answers(spark, ["1.\nCook : partir\nCook : rester"]), [])
+    judged = judge_with_model(lines, ModelService(model, "judge"), str(tmp_path / "answers"))
+    assert tuples(judged, "advice", "meets_rules") == [("partir", True), ("rester", None)]
+
+
+def test_the_leftmost_then_longest_whole_marker_splits_a_line(spark):
+    markers = {EXPOSED: Markers("move", ("VERS", "vers (où)", "après"))}
+    text = "1.\na : Divers2vers.\xa0Vers (OÙ) : b, après.\nb : APRÈS\nc : envers.\n2.\nd : vers"
+    parts = split_parts(extract_advice(answers(spark, [text]), []), markers)
+    assert tuples(parts, "job_role", "kind", "marker", "lead_text", "detail") == [
+        ("a", "move", "vers (où)", "Divers2vers", "b, après"),
+        ("b", "move", "après", None, None),
+        ("c", None, None, "envers", None),
+        ("d", None, None, "vers", None),
+    ]
+
+
+def test_move_markers_are_a_parameter(spark):
+    text = "1.\nCook : Reconversion vers Nurse.\nClerk : reconversion conseillée: Pilot"
+    assert tuples(advised_moves(answers(spark, [text]))) == [("clerk", "pilot", 1)]
+    markers = ["reconversion conseillée :", "Reconversion vers"]
+    moves = advised_moves(answers(spark, [text]), markers)
+    assert tuples(moves) == [("clerk", "pilot", 1), ("cook", "nurse", 1)]
+
+
+def test_the_playbook_counts_documents_not_lines(spark, tmp_path):
+    texts = ["1.\n" + "Cook : z\n" * 5, "1.\nCOOK : B. Piste possible, Y", "1.\ncook : b"]
+    scores = {"Cook": "0.9", "Nurse": "0.3", "Pilot": "0.7"}
+    data = write_tables(
+        tmp_path,
+        job_records=[record(job_role=role, automation_risk_score=s) for role, s in scores.items()],
+        recommendation_docs=[document(number, text) for number, text in enumerate(texts)],
+    )
+    assert tuples(queries.build_role_playbook(spark, data)) == [
+        ("cook", "invest", 1, 90.0, 0, None, 0, None, 0),
+        ("cook", "retrain", 1, 90.0, 3, "b", 2, "y", 1),
+        ("nurse", "preserve", 1, 30.0, 0, None, 0, None, 0),
+    ]
+
+
+@pytest.mark.parametrize("tail", [',"x":1', ',"complete":true} junk'])
+def test_a_body_with_anything_after_its_object_is_unreadable(spark, tmp_path, tail):
+    torn = document(1, "", body='{"recommendations":"1. A"}' + tail)
+    data = write_tables(tmp_path, recommendation_docs=[torn])
+    assert tuples(queries.clean_recommendation_text(spark, data)) == [(1, "unreadable", "")]
