@@ -12,6 +12,8 @@ from riskframe.functions.numbers import is_finite
 from riskframe.operators.rows import OVERALL, where_computed, with_every_group, with_overall
 
 EXPLAINING_MEASURES = (*FACTOR_SCORES, *ENRICHED)
+_UNIT_BITS = 200
+_LOWEST_MAGNITUDE = -5
 
 
 def risk_correlations(
@@ -20,7 +22,8 @@ def risk_correlations(
     """The Pearson correlation of each measure with the risk score, overall and per domain.
 
     A measure counts wherever it is finite, whatever else the record lacks. Records are summarised
-    once per domain; the overall figure pools those summaries by the law of total covariance.
+    once per domain and order of magnitude, each in its own unit so that no square overflows. The
+    figures pool those summaries by the law of total covariance.
     """
     x, y = F.col("x"), F.col("y")
     values = curated.select(
@@ -28,7 +31,10 @@ def risk_correlations(
     )
     cells = values.unpivot(["domain", "y"], list(measures), "measure", "x")
     cells = cells.withColumns({"x": F.when(is_finite(x), x), "y": F.when(is_finite(x), y)})
-    domains = cells.groupBy("domain", "measure").agg(
+    magnitude = F.coalesce(F.rint(F.log2(F.abs(x)) / _UNIT_BITS), F.lit(_LOWEST_MAGNITUDE))
+    cells = cells.withColumn("magnitude", magnitude.cast("int"))
+    cells = cells.withColumn("x", x / _unit(F.col("magnitude")))
+    domains = cells.groupBy("domain", "measure", "magnitude").agg(
         F.count(x).alias("n"),
         F.covar_pop(x, y).alias("cov_xy"),
         *(F.var_pop(side).alias(f"cov_{side}{side}") for side in "xy"),
@@ -69,9 +75,16 @@ def dependency_shift(curated: DataFrame) -> DataFrame:
     )
 
 
+def _unit(magnitude: Column) -> Column:
+    return F.pow(2.0, magnitude * _UNIT_BITS)
+
+
 def _pooled_correlations(parts: DataFrame) -> DataFrame:
     n = F.col("n")
     pool = Window.partitionBy("scope", "measure")
+    to_largest = _unit(F.col("magnitude") - F.max("magnitude").over(pool))
+    powers = {"mean_x": 1, "min_x": 1, "max_x": 1, "cov_xy": 1, "cov_xx": 2}
+    parts = parts.withColumns({c: F.col(c) * to_largest**power for c, power in powers.items()})
 
     def offset(side: str) -> Column:
         mean = F.col(f"mean_{side}")

@@ -54,14 +54,15 @@ def refused_folders(exports: DataFrame) -> DataFrame:
     return refused.select("folder", "status", "bad_rows")
 
 
-def export_records(exports: DataFrame, refused: DataFrame) -> DataFrame:
-    """The typed rows of all data files outside the ``refused`` folders.
+def export_records(exports: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """The typed rows of all data files outside any ``refused`` folders.
 
     Files in an older layout without a ``domain`` column use their ``industry`` in its place.
     """
-    data_files = exports.where(_is_data_file()).select(_folder(), "body")
-    loadable = lookup_join(data_files, refused.select("folder"), ["folder"], "left_anti")
-    files = split_files(loadable).withColumn("has_domain", F.array_contains("header", "domain"))
+    files = exports.where(_is_data_file()).select(_folder(), "body")
+    if refused is not None:
+        files = lookup_join(files, refused.select("folder"), ["folder"], "left_anti")
+    files = split_files(files).withColumn("has_domain", F.array_contains("header", "domain"))
     rows = bind_rows(
         files,
         keep=["folder", "has_domain"],
@@ -72,8 +73,8 @@ def export_records(exports: DataFrame, refused: DataFrame) -> DataFrame:
     return rows.withColumn("domain", domain).drop("has_domain")
 
 
-def score_faults(records: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
-    """Count for each loaded folder the rows that this library's curation could not have written.
+def score_faults(exports: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Count for each loadable folder the rows that this library's curation could not have written.
 
     Such a row has a percentage outside 0 to 100, a salary or experience out of bounds, or an
     exposure that differs from the formula by more than the rounding of its inputs explains.
@@ -86,8 +87,9 @@ def score_faults(records: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataF
         "exposure_faults": comparable(F.abs(F.col(EXPOSURE) - exposure)) > _ROUNDING_SLACK,
     }
     counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
-    folders = records.groupBy("folder").agg(F.count("*").alias("row_count"), *counts)
-    return folders.withColumn("consistent", sum(map(F.col, faults)) == 0)
+    totals = F.count("*").alias("row_count"), *counts, _all_have_percentages().alias("loadable")
+    folders = export_records(exports).groupBy("folder").agg(*totals).where("loadable")
+    return folders.drop("loadable").withColumn("consistent", sum(map(F.col, faults)) == 0)
 
 
 def domain_risk_changes(exports: DataFrame) -> DataFrame:
@@ -95,11 +97,15 @@ def domain_risk_changes(exports: DataFrame) -> DataFrame:
 
     Folders are named ``curated/TEAM/RUN/``, and a run is as recent as its newest file.
     """
-    records = export_records(exports, refused_folders(exports))
+    records = export_records(exports)
     figures = records.groupBy("folder", "domain").agg(
-        F.count("*").alias("row_count"), F.avg(RISK).alias("mean_risk")
+        F.count("*").alias("row_count"),
+        F.avg(RISK).alias("mean_risk"),
+        _all_have_percentages().alias("loadable"),
     )
-    figures = materialize(figures).dropna(subset="domain")
+    figures = materialize(figures)
+    refused = figures.where(~F.col("loadable")).select("folder").distinct()
+    figures = figures.dropna(subset="domain").join(refused, "folder", "left_anti")
     runs = (
         exports.groupBy(_folder())
         .agg(F.max("written_at").alias("run_at"))
@@ -131,6 +137,10 @@ def _lacks_a_percentage(fields: Column) -> Column:
     return F.exists(fields_at(fields, F.col("at"), parse_number), lambda value: value.isNull())
 
 
+def _all_have_percentages() -> Column:
+    return F.bool_and(sum(map(F.col, PERCENTS)).isNotNull())
+
+
 def _outside(bounds: dict[str, tuple[float, float]]) -> Column:
     return F.array_contains(F.array(F.lit(True), *check_ranges(bounds).values()), False)
 

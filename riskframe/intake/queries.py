@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.intake import exports, uploads
 from riskframe.quality.rules import delivery_quality
-from riskframe.session import new_work_folder
+from riskframe.session import new_result_folder
 from riskframe.sources.tables import read_table, store_table
 
 logger = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 def read_raw_uploads(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """The lines of all acceptable uploads as one raw table; the rest is reported in ``output``."""
     files = read_table(spark, sf_dir, "raw_uploads")
-    output = output or new_work_folder(spark, "uploads")
+    output = output or new_result_folder(spark, "uploads")
     _report(uploads.refused_uploads(files), "uploads", f"{output}/refused")
     return uploads.upload_records(files)
 
@@ -41,15 +41,14 @@ def load_curated_exports(
 ) -> DataFrame:
     """Load all sound folders into one typed table in ``output``, and report the others there."""
     files = read_table(spark, sf_dir, "export_files")
-    output = output or new_work_folder(spark, "exports")
+    output = output or new_result_folder(spark, "exports")
     refused = _report(exports.refused_folders(files), "folders", f"{output}/refused")
     return store_table(exports.export_records(files, refused), f"{output}/records")
 
 
 def check_export_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each loadable folder, whether its values follow the curation bounds and formulas."""
-    files = read_table(spark, sf_dir, "export_files")
-    return exports.score_faults(exports.export_records(files, exports.refused_folders(files)))
+    return exports.score_faults(read_table(spark, sf_dir, "export_files"))
 
 
 def export_domain_risk_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

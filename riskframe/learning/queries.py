@@ -12,7 +12,7 @@ from riskframe.learning.domains import FEATURES, DomainModel
 from riskframe.learning.families import find_families
 from riskframe.learning.risk import RiskModel, factor_weights
 from riskframe.operators.rows import where_computed
-from riskframe.session import materialize_table, new_work_folder
+from riskframe.session import materialize_table, new_result_folder
 from riskframe.sources import files
 from riskframe.sources.tables import read_table, store_table
 
@@ -29,7 +29,7 @@ def predict_risk_level(spark: SparkSession, sf_dir: str, *, output: str | None =
     """
     records = _unique_records(spark, sf_dir, RISK_SCORE, "risk_level", *FACTOR_SCORES)
     records = records.withColumn("held_out", holdout.is_held_out())
-    path = f"{output or new_work_folder(spark, 'model')}/risk.json"
+    path = f"{output or new_result_folder(spark, 'model')}/risk.json"
     if not files.is_file(spark, path):
         RiskModel.fit(records.where(~F.col("held_out"))).save(spark, path)
     scored = RiskModel.load(spark, path).with_level(records)
@@ -71,7 +71,7 @@ def cluster_job_profiles(
 ) -> DataFrame:
     """Put each record into one of nine job families, whose profiles are stored in ``output``."""
     families = find_families(_unique_records(spark, sf_dir, *FACTOR_SCORES))
-    store_table(families.profiles, output or new_work_folder(spark, "families"))
+    store_table(families.profiles, output or new_result_folder(spark, "families"))
     return families.members.select("record_id", "domain", "cluster_id", "distance")
 
 

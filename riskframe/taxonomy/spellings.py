@@ -1,5 +1,10 @@
 """Grouping the spellings of a title, so that typos no longer split its figures."""
 
+from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import batched, chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +14,9 @@ from riskframe.operators.graph import connected_components
 from riskframe.operators.lookup import lookup_join
 from riskframe.session import materialize
 
+_DIGEST_BYTES = 16
+_PATTERNS_PER_BATCH = 50_000
+
 
 def cluster_spellings(curated: DataFrame) -> DataFrame:
     """Cluster lower-cased titles that chains of single-character edits connect.
@@ -36,15 +44,29 @@ def one_edit_links(titles: DataFrame) -> DataFrame:
     if they are one edit apart. Linking each to the pattern's lowest id connects them all without
     forming pairs. A pattern has at most one title per character of the alphabet, plus one.
     """
-    title, place = F.col("role_key"), F.col("place")
-    holes = (
-        titles.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(title))))
-        .withColumn("resume", F.explode(F.array(place, place + 1)))
-        .where(F.col("resume") <= F.length(title))
-    )
-    around_hole = F.concat(F.substr(title, F.lit(1), place), F.substr(title, F.col("resume") + 1))
-    # A digest keeps the shuffle linear in the length of a title.
-    patterns = holes.select("node", "place", F.unhex(F.md5(around_hole)).alias("rest"))
-    lowest = F.min("node").over(Window.partitionBy("rest", "place"))
+    patterns = titles.select("node", "role_key").mapInArrow(_patterns, "node long, pattern binary")
+    lowest = F.min("node").over(Window.partitionBy("pattern"))
     links = patterns.select(F.col("node").alias("src"), lowest.alias("dst"))
     return links.where(F.col("src") != F.col("dst"))
+
+
+def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pattern as a 128-bit digest of those of its two sides, which takes linear time."""
+    patterns = (
+        (node, blake2b(head + tail, digest_size=_DIGEST_BYTES).digest())
+        for batch in batches
+        for node, title in zip(batch["node"].to_pylist(), batch["role_key"].to_pylist())
+        for heads, tails in [(_prefix_digests(title), _prefix_digests(title[::-1])[::-1])]
+        for head, tail in chain(zip(heads, tails), zip(heads, tails[1:]))
+    )
+    for rows in batched(patterns, _PATTERNS_PER_BATCH):
+        yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["node", "pattern"])
+
+
+def _prefix_digests(text: str) -> list[bytes]:
+    running = blake2b(digest_size=_DIGEST_BYTES)
+    digests = [running.digest()]
+    for character in text:
+        running.update(character.encode())
+        digests.append(running.digest())
+    return digests

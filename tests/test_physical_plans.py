@@ -5,9 +5,11 @@ import re
 import pytest
 
 from riskframe.catalog import all_queries
-from riskframe.curation.records import curated_table
-from riskframe.sources.csv_files import read_curated, write_csv
+from riskframe.curation.records import check_records, curated_table, route_records
 from riskframe.session import session_settings
+from riskframe.sources.csv_files import write_csv
+from riskframe.sources.record_files import read_curated
+from riskframe.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -75,9 +77,18 @@ def test_rankings_cut_before_they_shuffle(plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan("extreme_risk_records"))
 
 
+def test_replies_are_decoded_before_they_are_shuffled(plan):
+    assert not re.search(r"Exchange.*body", plan("extract_model_replies"))
+
+
+def test_export_scores_take_one_scan(plan):
+    assert plan("check_export_scores").count("FileScan") == 1
+
+
 def test_the_widest_projections_still_get_compiled(spark, sample_dir, explain, tmp_path):
     curated = curated_table(spark, sample_dir)
     write_csv(curated, str(tmp_path))
-    for df in (curated, read_curated(spark, str(tmp_path))):
+    routed = route_records(check_records(read_table(spark, sample_dir, "job_records")))
+    for df in (curated, routed, read_curated(spark, str(tmp_path))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(df, "codegen"))
         assert max(map(int, sizes)) < HUGE_METHOD_BYTES
