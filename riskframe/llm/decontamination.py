@@ -10,7 +10,6 @@ documents each, and the documents are never shuffled.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from riskframe.llm.tasks import Columns, flat_map, row_key, share, spare_name, w
 from riskframe.llm.tiling import Tile, greedy_tiles
 from riskframe.llm.words import Words, ranges, run_starts, window_hashes
 from riskframe.operators.lookup import lookup_join
+from riskframe.operators.rows import union_all
 
 _TOKEN_CHARACTERS = r"\pL\pM\pN"
 _OVERLAPS = (
@@ -82,7 +82,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> Dat
     passes = (
         _search(texts, _Shard(items.where(number == at).toArrow(), rules)) for at in range(n_shards)
     )
-    return reduce(lambda found, more: found.union(more), passes)
+    return union_all(passes)
 
 
 def _search(texts: DataFrame, shard: "_Shard") -> DataFrame:

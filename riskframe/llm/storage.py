@@ -6,10 +6,8 @@ Locations are URIs of any file system that Arrow knows, such as HDFS, S3 or a sh
 import hashlib
 import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources import files
@@ -35,7 +33,7 @@ def publish(folder: str, suffix: str, chunks: Sequence[bytes], salt: bytes = b""
     file again, and never leaves half a file under a name that readers look for.
     """
     digest = hashlib.blake2b(salt, digest_size=16)
-    file_system, root = _locate(folder)
+    file_system, root = files.resolve_in_task(folder)
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
         for chunk in chunks:
@@ -48,10 +46,5 @@ def publish(folder: str, suffix: str, chunks: Sequence[bytes], salt: bytes = b""
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    file_system, location = _locate(path)
+    file_system, location = files.resolve_in_task(path)
     return file_system.open_input_file(location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop prints locations without escaping them, while Arrow expects a proper URI.
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
