@@ -24,6 +24,7 @@ _STATISTICS = (
     "n_lines",
     "n_non_letters",
     "n_capitals",
+    "n_echoes",
 )
 # The shares that describe a text, each with the spread that is harmless in any source after the
 # arcsine transform. Length itself is no sign of poor quality and is not among them.
@@ -33,6 +34,7 @@ _SHARES = {
     ("n_capitals", "word_chars"): 0.05,
     ("n_dup_lines", "n_lines"): 0.15,
     ("n_repeat_words", "n_words"): 0.15,
+    ("n_echoes", "n_words"): 0.1,
 }
 _WORD_LENGTH_NOISE = 0.08
 
@@ -62,7 +64,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_words`` are separated by ASCII white space and have ``word_chars`` code points, of which
     ``n_symbols`` are in ``#*$%&|<>``, ``n_non_letters`` are no letters and ``n_capitals`` are upper
     case. ``n_lines`` hold a word, and ``n_dup_lines`` of them equal an earlier one.
-    ``n_repeat_words`` lie in a run of eight words that the text has more than once.
+    ``n_repeat_words`` lie in a run of eight words that the text has more than once, and
+    ``n_echoes`` equal the word before them.
     """
     return annotate(docs, "text", _count, ", ".join(f"{name} bigint" for name in _STATISTICS))
 
@@ -138,6 +141,7 @@ def _count(texts: pa.Array) -> Columns:
         n_lines,
         word_chars - characters(r"[^\pL\pM]+"),
         characters(r"\P{Lu}+"),
+        words.totals(~run_starts(words.codes, words.owners)),
     )
 
 

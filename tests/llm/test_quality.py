@@ -71,10 +71,11 @@ def test_each_source_is_held_to_its_own_norm(spark, either_size, rng):
     write = invented_language("plain")
     plain, loud = (lambda: write(rng, rng.randint(60, 200))), (lambda: plain().upper())
     planted = [(loud, "books"), (plain, "telegrams"), (lambda: plain().replace(" ", " | "), "new")]
+    planted.append((lambda: " ".join(f"{word} " * 5 for word in plain().split()), "books"))
     usual = [(plain, "new"), *[(plain, "books")] * 300, *[(loud, "telegrams")] * 70]
     rows = [(at, make(), "xx", source) for at, (make, source) in enumerate(planted + usual)]
     result = quality_verdicts(full_documents(spark, rows))
-    assert tuples(result.where("not kept"), "doc_id") == [(0,), (1,), (2,)]
+    assert tuples(result.where("not kept"), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
 def test_query_counts_exactly_and_agrees_with_the_labels(spark, sample_dir, sample_texts):
