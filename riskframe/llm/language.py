@@ -20,7 +20,7 @@ from riskframe.llm.words import Words, combine, mix
 
 UNDETERMINED = "und"
 _ORDERS = 4
-_FULL_EVIDENCE_CHARS = 400
+_FULL_EVIDENCE_CHARS = 100
 _EXHAUSTIVE_LANGUAGES = 6
 _CODE_DRAWS = 30
 _DOCS_PER_STEP = 16
