@@ -73,10 +73,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def new_result_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path for a result that is to outlive the job and its intermediate data.
 
-    It lies in ``spark.riskframe.resultsDir``, or else in the session's warehouse.
+    It lies in ``spark.riskframe.resultsDir``, or else in ``riskframe-results`` in the warehouse. A
+    cluster whose warehouse may be a folder of one machine has that in its shared folder instead.
     """
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    root = spark.conf.get(RESULTS_SETTING, None) or f"{warehouse.rstrip('/')}/riskframe-results"
+    root = spark.conf.get(RESULTS_SETTING, None)
+    if not root:
+        parent = spark.conf.get("spark.sql.warehouse.dir")
+        if parent.startswith("file:") and not is_single_machine(spark):
+            parent = shared_folder(spark)
+        root = f"{parent.rstrip('/')}/riskframe-results"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
