@@ -1,22 +1,10 @@
-"""SentencePiece encoding by a single-pass Viterbi over Aho-Corasick matches, and decoding.
+"""Encoding texts as the ids of a SentencePiece model, and decoding them again."""
 
-The automaton reads a word once. At each character its output links give every piece that ends
-there, and each such piece relaxes the best score of that position.
-
-For a unigram model that is all. A BPE model's scores are merge ranks, not log probabilities, so its
-lattice is constrained: a piece may follow another only if merging their joint text gives those two
-pieces back. Exactly one path satisfies that (Berglund and van der Merwe 2023), and it is the
-segmentation that the model was trained with.
-"""
-
-import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import chain, pairwise
-from math import inf
+from itertools import groupby
 from pathlib import Path
+from typing import Self
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,12 +12,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm.tasks import Columns, annotate, offsets_of, share
-from riskframe.llm.words import ranges
+from riskframe.llm.viterbi import Segmenter
+from riskframe.llm.words import ranges, spelling_hashes
 
 SPACE = "▁"
-_CACHED_WORDS = 200_000
-_CACHED_PAIRS = 300_000
-_LONGEST_CACHED_WORD = 64
+_CACHE_SLOTS = 2**21
+_CACHED_IDS = 8
 # Field numbers and values of the published SentencePiece model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX = 3, 3, 3
@@ -49,52 +37,45 @@ class PieceModel:
         model_type = _setting(fields, _TRAINER, _MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("The model must be of unigram or BPE type, with no user-defined piece")
-        self._merges = model_type == _BPE
         self._has_dummy_prefix = _setting(fields, _NORMALIZER, _DUMMY_PREFIX, 1)
         self.size, self.end_id = len(kinds), library.eos_id()
 
         texts = library.id_to_piece(list(range(self.size)))
         self._ids = {text: at for at, text in enumerate(texts) if kinds[at] == _NORMAL}
-        self._scores = {text: library.get_score(at) for text, at in self._ids.items()}
         self._byte_ids = [at for at, kind in enumerate(kinds) if kind == _BYTE]
         self._surfaces = pa.array(map(_surface, texts, kinds), pa.large_binary())
-        self._automaton = ahocorasick.Automaton()
-        for text, score in self._scores.items():
-            self._automaton.add_word(text, (text, len(text), score))
-        self._automaton.make_automaton()
-
-        alphabet = "".join(text for text in self._ids if len(text) == 1)
-        self._unknown = re.compile(f"([^{re.escape(alphabet)}]+)")
-        spans_words = any(SPACE in text.lstrip(SPACE) for text in self._ids)
-        self._word = re.compile("(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-        self._cached_ids = lru_cache(_CACHED_WORDS)(self._word_ids)
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._merges_back)
+        scores = {text: library.get_score(at) for text, at in self._ids.items()}
+        self._segmenter = Segmenter(scores, merges=model_type == _BPE)
+        self._spans_words = any(SPACE in text.lstrip(SPACE) for text in self._ids)
+        self._cache = _WordCache(self.size)
 
     def __reduce__(self) -> tuple:
         return type(self), (self._proto,)
 
     @classmethod
-    def load(cls, path: str) -> "PieceModel":
+    def load(cls, path: str) -> Self:
         """Read a ``.model`` file. Only the submitting process needs to see it."""
         return cls(Path(path).read_bytes())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The piece ids of each text. Pieces never span words, so each word is searched once."""
-        split = [self._word.findall(self._library.normalize(t or "")) for t in texts.to_pylist()]
-        words = pa.array(split, pa.large_list(pa.large_string()))
-        distinct = words.flatten().dictionary_encode()
-        encoded = [
-            self._word_ids(word) if len(word) > _LONGEST_CACHED_WORD else self._cached_ids(word)
-            for word in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32, sizes.sum())
-        codes = distinct.indices.to_numpy()
-        return pa.LargeListArray.from_arrays(
-            offsets_of(sizes[codes])[words.offsets.to_numpy()],
-            ids[ranges(offsets_of(sizes)[codes], sizes[codes])],
-            mask=texts.is_null(),
-        )
+        """The piece ids of each text. Only words that were not seen lately are searched."""
+        words, first_words = self._words(texts)
+        distinct = words.dictionary_encode()
+        keys = spelling_hashes(distinct.dictionary)
+        ids, starts, sizes = self._cache.look_up(keys)
+        new = np.flatnonzero(sizes == 0)
+        new = new[pc.sort_indices(distinct.dictionary.take(new))]
+        found, ends = [], [len(ids)]
+        for pieces in self._segmenter.segment(distinct.dictionary.take(new).to_numpy(False)):
+            found += self._piece_ids(pieces)
+            ends.append(len(ids) + len(found))
+        ids = np.concatenate([ids, np.array(found, np.int32)], dtype=np.int32)
+        starts[new], sizes[new] = ends[:-1], np.diff(ends)
+        self._cache.store(keys[new], ids, starts[new], sizes[new])
+
+        starts, sizes = starts[distinct.indices], sizes[distinct.indices]
+        offsets, tokens = offsets_of(sizes)[first_words], ids[ranges(starts, sizes)]
+        return pa.LargeListArray.from_arrays(offsets, tokens, mask=texts.is_null())
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and foreign ids read as the unknown piece."""
@@ -107,44 +88,60 @@ class PieceModel:
         texts = [data.decode("utf-8", "replace").removeprefix(prefix) for data in joined]
         return pa.array(texts, pa.string(), mask=token_ids.is_null().to_numpy(False))
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for at, part in enumerate(self._unknown.split(word)):
-            if at % 2 == 0:
-                ids += self._best_path(part)
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The normalised texts cut before each run of spaces, and the first word of each text."""
+        normalised = [self._library.normalize(text or "").encode() for text in texts.to_pylist()]
+        data = np.frombuffer(b"".join(normalised), np.uint8)
+        bounds = offsets_of(np.array([*map(len, normalised)], int))
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[bounds] = True
+        if not self._spans_words:
+            lead, middle, last = SPACE.encode()
+            at = np.flatnonzero((data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last))
+            cuts[at[np.diff(at, prepend=-4) > 3]] = True
+        offsets = np.flatnonzero(cuts)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+        return words, offsets.searchsorted(bounds)
+
+    def _piece_ids(self, pieces: list[str]) -> list[int]:
+        """Unknown characters become their bytes if the model can, else one unknown id per run."""
+        if None not in (ids := list(map(self._ids.get, pieces))):
+            return ids
+        ids = []
+        for known, run in groupby(pieces, self._ids.__contains__):
+            if known:
+                ids += map(self._ids.get, run)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in part.encode()]
+                ids += [self._byte_ids[byte] for byte in "".join(run).encode()]
             else:
                 ids.append(self._library.unk_id())
-        return tuple(ids)
-
-    def _best_path(self, text: str) -> list[int]:
-        best = [0.0] + [-inf] * len(text)
-        last = [""] * len(best)
-        merges, may_follow = self._merges, self._may_follow
-        for at, (piece, length, score) in self._automaton.iter(text):
-            end = at + 1
-            start = end - length
-            if merges and (last[end] or not may_follow(last[start], piece)):
-                continue
-            if best[start] + score > best[end]:
-                best[end], last[end] = best[start] + score, piece
-        path, end = [], len(text)
-        while end:
-            path.append(self._ids[last[end]])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _merges_back(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, restores both."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            if (top := max(scores)) == -inf:
-                break
-            at = scores.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
+        return ids
+
+
+class _WordCache:
+    """The ids of recent words in a table of fixed size, where a word displaces its slot's last."""
+
+    def __init__(self, vocabulary_size: int) -> None:
+        self._keys = np.zeros(_CACHE_SLOTS, np.uint64)
+        self._sizes = np.zeros(_CACHE_SLOTS, np.uint8)
+        self._ids = np.zeros((_CACHE_SLOTS, _CACHED_IDS), np.min_scalar_type(vocabulary_size))
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and each word's start and size in it. Unknown words have the size 0."""
+        slots = keys % _CACHE_SLOTS
+        sizes = self._sizes[slots].astype(int) * (self._keys[slots] == keys)
+        return self._ids[slots].ravel(), np.arange(len(keys)) * _CACHED_IDS, sizes
+
+    def store(
+        self, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        """Remember those of some words that have few enough ids."""
+        short = np.flatnonzero(sizes <= _CACHED_IDS)
+        slots, first = np.unique(keys[short] % _CACHE_SLOTS, return_index=True)
+        kept = short[first]
+        self._keys[slots], self._sizes[slots] = keys[kept], sizes[kept]
+        self._ids[slots] = ids.take(starts[kept, None] + np.arange(_CACHED_IDS), mode="clip")
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -152,7 +149,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null text has null ids and an empty one has none; both count no tokens and survive the round
     trip. It fails where the model's normaliser changes a text, or where the text holds the
-    character U+2581, which the format takes for a space.
+    character U+2581, which the format takes for a space. Every row is encoded on its own.
     """
     shared = share(docs.sparkSession, model)
 

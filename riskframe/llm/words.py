@@ -54,9 +54,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash for each word, the same in every slice and process."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return distinct[self.codes]
+        return spelling_hashes(self.vocabulary)[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The positions at which ``width`` words of one text begin."""
@@ -72,6 +70,12 @@ class Words:
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(sizes), words), " ")
 
 
+def spelling_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + size)`` for each start and size."""
     offsets = offsets_of(sizes)
