@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.curation.records import each_record_once
 from riskframe.operators.ranking import top_rows
-from riskframe.session import materialize, materialize_table
+from riskframe.session import ScratchTables, materialize
 
 STRATUM = ["domain", "risk_level"]
 
@@ -19,13 +19,14 @@ def stratified_extract(curated: DataFrame, per_stratum: int = 100, seed: int = 0
     Only ids take part in the draw. There are at most ``per_stratum`` winners for each of thirty
     strata, and their ids go into the scan as a filter, so no other full row is ever parsed.
     """
-    members = materialize_table(each_record_once(curated, *STRATUM))
-    sizes = members.groupBy(STRATUM).agg(F.count("*").alias("size"))
     lot = F.xxhash64(F.lit(seed), "record_id")
-    drawn = top_rows(members, [lot, "record_id"], per_stratum, by=STRATUM).join(sizes, STRATUM)
-    draw_no = F.row_number().over(Window.partitionBy(STRATUM).orderBy("record_id"))
-    weight = F.col("size") / F.least("size", F.lit(per_stratum))
-    draws = materialize(drawn.select("record_id", draw_no.alias("draw_no"), weight.alias("weight")))
+    draw_no = F.row_number().over(Window.partitionBy(STRATUM).orderBy("record_id")).alias("draw_no")
+    weight = (F.col("size") / F.least("size", F.lit(per_stratum))).alias("weight")
+    with ScratchTables(curated.sparkSession, "strata") as scratch:
+        members = scratch.store(each_record_once(curated, *STRATUM))
+        sizes = members.groupBy(STRATUM).agg(F.count("*").alias("size"))
+        drawn = top_rows(members, [lot, "record_id"], per_stratum, by=STRATUM).join(sizes, STRATUM)
+        draws = materialize(drawn.select("record_id", draw_no, weight))
     ids = ", ".join(str(row.record_id) for row in draws.select("record_id").collect())
     winners = curated.where(f"record_id IN ({ids or 'NULL'})").dropDuplicates(["record_id"])
     return winners.join(draws, "record_id")
