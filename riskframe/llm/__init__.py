@@ -2,5 +2,6 @@
 
 The operators take documents as a DataFrame with a bigint ``doc_id`` and a string ``text``. Those
 that annotate documents keep every row and every other column; a column that has the name of one of
-their outputs is replaced. Nothing else in the library depends on this package.
+their outputs is replaced. Bytes that are no UTF-8 read as U+FFFD. Nothing else in the library
+depends on this package.
 """

@@ -95,7 +95,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
         return pa.table(columns, names=["trainer", "weights", "right"])
 
     label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    drawn = usable.select("text", label.alias("label"), F.xxhash64("doc_id", "text").alias("draw"))
+    text = F.make_valid_utf8("text").alias("text")
+    drawn = usable.select(text, label.alias("label"), F.xxhash64("doc_id", "text").alias("draw"))
     size = F.lit([sizes[language] for language in languages])[F.col("label")]
     sample = drawn.where(F.pmod("draw", size) < training.docs_per_language).distinct()
     fitted = (

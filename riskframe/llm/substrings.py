@@ -74,8 +74,9 @@ def remove_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()
     marked = docs.withColumn(key, row_key()).join(
         spans.toDF(key, found).hint("shuffle_hash"), key, "left"
     )
+    marked_text = F.struct(F.make_valid_utf8("text").alias("text"), F.col(found).alias("spans"))
     return annotate(
-        marked.withColumn(found, F.struct("text", F.col(found).alias("spans"))),
+        marked.withColumn(found, marked_text),
         found,
         _cut_out,
         "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>,"

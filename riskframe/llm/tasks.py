@@ -33,7 +33,7 @@ def annotate(
         parts = [_batch(compute(values[rows]), fields) for rows in bounded_slices(values)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(df, derive(source))
+    return with_fields(df, derive(*_readable(df.select(source))))
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
@@ -63,7 +63,7 @@ def flat_map(
             for rows in bounded_slices(batch[sized_by], slice_bytes):
                 yield _batch(compute(batch[rows]), fields)
 
-    return df.mapInArrow(run, struct)
+    return df.select(*_readable(df)).mapInArrow(run, struct)
 
 
 def map_rows(
@@ -124,6 +124,14 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _readable(df: DataFrame) -> list[Column]:
+    """The columns, with U+FFFD for any bytes in strings that are no UTF-8, which Spark allows."""
+    return [
+        F.make_valid_utf8(name).alias(name) if kind == "string" else F.col(name)
+        for name, kind in df.dtypes
+    ]
+
+
 class _ByValue:
     def __init__(self, pickled: bytes) -> None:
         self._pickled = pickled

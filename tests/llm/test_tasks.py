@@ -5,6 +5,7 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskframe.llm import queries
 from riskframe.llm.tables import SCHEMAS
@@ -60,9 +61,11 @@ def test_slices_cover_all_rows_within_their_bound(texts, limit):
         queries.secret_spans,
     ],
 )
-def test_a_task_may_get_nothing_but_nulls(spark, tmp_path, query):
-    for rows in ([(1, None, None, None)], [(2, "some words here", "xx", None)]):
-        table = full_documents(spark, rows).coalesce(1)
+def test_a_task_may_get_only_nulls_or_bytes_that_are_no_text(spark, tmp_path, query):
+    # Deliberately corrupted text, with a made-up address and password.
+    corrupted = F.concat(F.lit(b"\xff\xc3 ").cast("string"), "text")
+    for rows in ([(1, None, None, None)], [(2, "a@b.example password=not-a-real-one", "xx", None)]):
+        table = full_documents(spark, rows).withColumn("text", corrupted).coalesce(1)
         table.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
     benchmark = literal_rows(spark, [(1, "one two three four")], SCHEMAS["benchmark"])
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
