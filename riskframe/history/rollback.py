@@ -1,10 +1,10 @@
-"""Withdrawing faulty deliveries from the curated records and the current assessments."""
+"""Withdrawing faulty deliveries from the stored records and the current assessments."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import RISK
-from riskframe.curation.records import CURATED
+from riskframe.curation.records import CURATED, QUARANTINE
 from riskframe.history.assessments import CURRENT, merge_assessments
 from riskframe.history.store import stored_curated
 from riskframe.operators.lookup import lookup_join
@@ -16,10 +16,10 @@ _OUTCOMES = "rollbacks"
 
 
 def withdraw_batches(store: TableStore, batches: DataFrame) -> DataFrame:
-    """Delete the curated rows of some deliveries, and report each job that lost its current one.
+    """Delete the stored rows of some deliveries, and report each job that lost its current one.
 
     Such a job falls back on its latest remaining assessment (``'restored'``) or has none any more
-    (``'removed'``). Both tables, the list of withdrawn batches and the report change in one commit,
+    (``'removed'``). All tables, the list of withdrawn batches and the report change in one commit,
     so repeating a rollback, also after a stop, gives the same tables and the same report.
     """
     named = new = materialize(batches.select("batch_id").distinct())
@@ -48,7 +48,8 @@ def _withdraw(commit: Commit, batches: DataFrame) -> None:
             F.col(RISK).alias("withdrawn_risk"),
         )
     )
-    commit.rewrite(CURATED, without_batches)
+    for table in (CURATED, QUARANTINE):
+        commit.rewrite(table, without_batches)
     CURRENT.delete(commit, lost)
     remaining = lookup_join(stored_curated(commit), lost.select("job_id"), ["job_id"], "left_semi")
     restored = merge_assessments(commit, remaining)

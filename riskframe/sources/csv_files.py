@@ -104,13 +104,11 @@ def read_layouts(
 
     torn = _files_with_line_breaks(all_lines, dialect) if multiline and found else set()
     # Of the parts of a write, only the first can be without records.
-    heads = _first_lines(spark, [parts[-1] for parts in writes.values()])
+    probed = {parts[-1]: parts for parts in writes.values()}
     groups = defaultdict(list)
-    for parts in writes.values():
-        if head := heads[parts[-1]]:
-            starts_torn = any(re.match(dialect.unfinished_line, line) for line in head[1:])
-            for file in parts:
-                groups[head[0], starts_torn or file in torn].append(file)
+    for header, starts_torn, samples in _openings(spark, list(probed), dialect):
+        for file in (part for sample in samples for part in probed[sample]):
+            groups[header, starts_torn or file in torn].append(file)
     if not groups:
         raise FileNotFoundError(f"No CSV data file at {path}")
 
@@ -148,13 +146,21 @@ def _files_with_line_breaks(lines: DataFrame, dialect: Dialect) -> set[str]:
     return {_normalized(uri) for (uri,) in torn.distinct().collect()}
 
 
-def _first_lines(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """The first two non-blank lines of each file: by a job each for a few, else by one for all."""
+def _openings(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[tuple]:
+    """Headers, each with whether a record with a line break follows and the files that open so.
+
+    A few files get a job each. More are probed in one, which returns each header only once.
+    """
     if len(paths) <= _FILES_PROBED_SINGLY:
         filled = (spark.read.text(_literal([path])).where(F.trim("value") != "") for path in paths)
-        return {path: [row.value for row in text.take(2)] for path, text in zip(paths, filled)}
+        heads = ([row.value for row in text.take(2)] for text in filled)
+        unfinished = re.compile(dialect.unfinished_line).match
+        return [(h[0], any(map(unfinished, h[1:])), [path]) for path, h in zip(paths, heads) if h]
     listed = literal_rows(spark, ([path] for path in paths), "path string")
-    return dict(listed.mapInArrow(_probe, "path string, lines array<string>").collect())
+    heads = listed.mapInArrow(_probe, "path string, lines array<string>").where("size(lines) > 0")
+    starts_torn = _is_unfinished(F.get("lines", 1), dialect).eqNullSafe(True)
+    grouped = heads.groupBy(F.get("lines", 0), starts_torn).agg(F.collect_list("path"))
+    return sorted(grouped.collect(), key=lambda opening: min(opening[2]))
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
