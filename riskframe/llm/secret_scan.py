@@ -123,9 +123,10 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     def count(batch: pa.RecordBatch) -> Columns:
         cells, sizes = _transitions(batch["token"].to_pylist())
         model = np.repeat(batch["is_random"].to_numpy(zero_copy_only=False), sizes)
-        return np.unique(cells + model * _SYMBOLS**3, return_counts=True)
+        seen = np.bincount(cells + model * _SYMBOLS**3, np.repeat(batch["count"], sizes))
+        return np.flatnonzero(seen), seen[seen > 0].astype(np.int64)
 
-    labelled = samples.select("token", "is_random").dropna()
+    labelled = samples.groupBy("token", "is_random").count().dropna()
     partial = flat_map(labelled, count, "cell int, seen bigint", sized_by="token")
     totals = partial.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.bincount(totals["cell"].to_numpy(), totals["seen"].to_numpy(), 2 * _SYMBOLS**3)

@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.suffix_automaton import SuffixAutomaton
-from riskframe.llm.tasks import Columns, annotate, flat_map, map_rows, row_key, share, spare_name
+from riskframe.llm.tasks import (
+    Columns,
+    annotate,
+    chunks_of,
+    flat_map,
+    map_rows,
+    row_key,
+    share,
+    spare_name,
+)
 from riskframe.llm.words import Words, combine, covered, ranges, run_starts, sliding, window_hashes
 from riskframe.session import ScratchTables
 
@@ -213,21 +222,11 @@ def _shards(
     rows: Iterable[tuple], search: RepeatSearch
 ) -> Iterator[tuple[list[tuple], SuffixAutomaton]]:
     """Pack sorted rows of anchor, text and copies into shards, never parting those of an anchor."""
-
-    def finished(shard: list[tuple]) -> tuple[list[tuple], SuffixAutomaton]:
-        return shard, SuffixAutomaton((row[1:3] for row in shard), min_count=2)
-
-    shard, size = [], 0
-    for _, variants in groupby(rows, itemgetter(0)):
-        for anchor, text, *rest in variants:
-            words = text.split(" ")
-            shard.append((anchor, words, *rest))
-            size += len(words)
-        if size >= search.shard_words:
-            yield finished(shard)
-            shard, size = [], 0
-    if shard:
-        yield finished(shard)
+    split = ((anchor, text.split(" "), *rest) for anchor, text, *rest in rows)
+    anchors = (list(variants) for _, variants in groupby(split, itemgetter(0)))
+    for chunk in chunks_of(anchors, lambda own: sum(len(r[1]) for r in own), search.shard_words):
+        shard = [row for variants in chunk for row in variants]
+        yield shard, SuffixAutomaton((row[1:3] for row in shard), min_count=2)
 
 
 class _Windows:

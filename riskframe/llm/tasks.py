@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays take some twenty times the bytes of the text that they describe.
 SLICE_BYTES = 2 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -29,10 +30,12 @@ def annotate(
     fields = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def derive(values: pa.Array) -> pa.Array:
-        parts = [_batch(compute(values[rows]), fields) for rows in bounded_slices(values)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in _then_release(batches):
+            for rows in bounded_slices(values):
+                yield _batch(compute(values[rows]), fields).to_struct_array()
 
+    _bound_batches(df.sparkSession)
     return with_fields(df, derive(*_readable(df.select(source))))
 
 
@@ -59,10 +62,11 @@ def flat_map(
     fields = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _then_release(batches):
             for rows in bounded_slices(batch[sized_by], slice_bytes):
                 yield _batch(compute(batch[rows]), fields)
 
+    _bound_batches(df.sparkSession)
     return df.select(*_readable(df)).mapInArrow(run, struct)
 
 
@@ -74,7 +78,7 @@ def map_rows(
     fields = to_arrow_schema(struct)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in _then_release(batches):
             step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
             for start in range(0, len(batch), step):
                 yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
@@ -83,7 +87,8 @@ def map_rows(
         for rows in filter(None, compute(rows_of(batches))):
             yield _batch(list(zip(*rows)), fields)
 
-    return df.mapInArrow(run, struct)
+    _bound_batches(df.sparkSession)
+    return df.select(*_readable(df)).mapInArrow(run, struct)
 
 
 def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -100,6 +105,18 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice
     return map(slice, edges, edges[1:])
 
 
+def chunks_of[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Gather consecutive items into lists, each under ``limit`` but for its last item."""
+    chunk, held = [], 0
+    for item in items:
+        chunk.append(item)
+        if (held := held + size(item)) >= limit:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -124,6 +141,22 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few slices at a time and not 64 MiB.
+
+    A batch is held several times over outside the JVM's heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
+def _then_release[T](batches: Iterator[T]) -> Iterator[T]:
+    """Pass a task's input on, then return freed memory, which an idle worker would else keep."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _readable(df: DataFrame) -> list[Column]:
     """The columns, with U+FFFD for any bytes in strings that are no UTF-8, which Spark allows."""
     return [

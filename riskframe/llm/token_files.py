@@ -5,6 +5,7 @@ Such a file is nothing but little-endian token ids, with a separator id after ea
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import storage
 from riskframe.llm.pieces import PieceModel
-from riskframe.llm.tasks import Columns, bounded_slices, flat_map, map_rows, share
+from riskframe.llm.tasks import SLICE_BYTES, chunks_of, map_rows, share
 from riskframe.session import ScratchTables
 from riskframe.sources.tables import store_table
 
 SUFFIX = ".tokens"
-_TEXT_BYTES_PER_FILE = 32 * 1024**2
 _BLOCKS_PER_TASK = 16
 
 
@@ -31,7 +31,7 @@ class TokenFormat:
     width: int = 2
 
     @classmethod
-    def of(cls, model: PieceModel) -> "TokenFormat":
+    def of(cls, model: PieceModel) -> Self:
         """The narrowest format for a model, whose end-of-sequence id no text can produce."""
         if model.end_id < 0:
             raise ValueError("The model has no end-of-sequence piece to separate documents with")
@@ -43,7 +43,9 @@ class TokenFormat:
         return np.dtype(f"<u{self.width}")
 
 
-def write_token_files(docs: DataFrame, model: PieceModel, folder: str) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, model: PieceModel, folder: str, file_bytes: int = 64 * 1024**2
+) -> DataFrame:
     """Encode documents into flat files, and return which ``path`` and ``ordinal`` each one got.
 
     That manifest is stored beside the files as ``manifest``. It holds no offsets or lengths. A null
@@ -52,20 +54,23 @@ def write_token_files(docs: DataFrame, model: PieceModel, folder: str) -> DataFr
     folder = storage.prepare_folder(docs.sparkSession, folder)
     shared, layout = share(docs.sparkSession, model), TokenFormat.of(model)
 
-    def pack(texts: pa.Array) -> bytes:
-        ids = shared.value.encode(texts.fill_null(""))
+    def pack(rows: list[tuple]) -> tuple[tuple, bytes]:
+        doc_ids, texts = zip(*rows)
+        ids = shared.value.encode(pa.array(texts, pa.large_string()))
         ends = np.cumsum(pc.list_value_length(ids).to_numpy())
         tokens = ids.flatten().to_numpy().astype(layout.dtype)
-        return np.insert(tokens, ends, layout.separator).tobytes()
-
-    def write(batch: pa.RecordBatch) -> Columns:
-        chunks = [pack(batch["text"][rows]) for rows in bounded_slices(batch["text"])]
-        path = storage.publish(folder, SUFFIX, chunks, str(batch["doc_id"].to_pylist()).encode())
-        rows = len(batch)
-        return batch["doc_id"], [path] * rows, [sum(map(len, chunks))] * rows, np.arange(rows)
-
-    schema = "doc_id bigint, path string, length bigint, ordinal bigint"
-    manifest = flat_map(docs.select("doc_id", "text"), write, schema, "text", _TEXT_BYTES_PER_FILE)
+        return doc_ids, np.insert(tokens, ends, layout.separator).tobytes()
+
+    def write(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+        packed = map(pack, chunks_of(rows, lambda row: len(row[1]) + 1, SLICE_BYTES))
+        for parts in chunks_of(packed, lambda part: len(part[1]), file_bytes):
+            doc_ids, data = [doc_id for own, _ in parts for doc_id in own], [d for _, d in parts]
+            path = storage.publish(folder, SUFFIX, data, salt=str(doc_ids).encode())
+            length = sum(map(len, data))
+            yield [(doc_id, path, length, ordinal) for ordinal, doc_id in enumerate(doc_ids)]
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    manifest = map_rows(texts, write, "doc_id bigint, path string, length bigint, ordinal bigint")
     return store_table(manifest, f"{folder}/manifest")
 
 
