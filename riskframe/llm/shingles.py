@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from riskframe.llm.tasks import SLICE_BYTES, Columns, flat_map, offsets_of
 from riskframe.llm.words import Words, combine, mix, ranges, run_starts, window_hashes
 
-_TEXT_BYTES_PER_BUCKET = 16 * 1024**2
-_MIN_BUCKETS = 128
+# A bucket stands for the least of these amounts of text until there are enough buckets to keep a
+# cluster busy, and never for more than the greatest.
+_BUCKET_BYTES = (512 * 1024, 16 * 1024**2)
+_ENOUGH_BUCKETS = 128
 _SHINGLES_PER_STEP = 1024
 _PROFILE = "doc_id: bigint, digest: binary, owner: bigint, n_shingles: bigint, n_shared: bigint"
 
@@ -78,14 +80,16 @@ def sharing_profile(docs: DataFrame, width: int) -> DataFrame:
     document costs no more than a rare one. Posted hashes are cut short, which can only overcount.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(_MIN_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    most, fewest = (1 + text_bytes // size for size in _BUCKET_BYTES)
+    buckets = max(min(most, _ENOUGH_BUCKETS), fewest)
     postings = flat_map(
         docs.select("doc_id", "digest", F.xxhash64("digest").alias("owner"), "text"),
         lambda batch: _post(batch, width, buckets),
-        f"bucket bigint, shingles array<int>, owners array<bigint>, docs array<struct<{_PROFILE}>>",
+        f"bucket int, shingles array<int>, owners array<bigint>, docs array<struct<{_PROFILE}>>",
         slice_bytes=2 * SLICE_BYTES,
     )
-    return postings.groupBy("bucket").applyInArrow(_count_shared, f"struct<{_PROFILE}>")
+    one_per_task = postings.repartitionById(buckets, "bucket").groupBy("bucket")
+    return one_per_task.applyInArrow(_count_shared, f"struct<{_PROFILE}>")
 
 
 def _post(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
