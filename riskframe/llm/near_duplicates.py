@@ -88,7 +88,7 @@ def _distinct_texts(
     docs: DataFrame, similarity: Similarity, tables: ScratchTables
 ) -> tuple[DataFrame, DataFrame]:
     """Each document's digest, and each digest's lowest ``id``, ``n_shingles`` and ``n_shared``."""
-    profile = tables.store(sharing_profile(docs, similarity.shingle_words))
+    profile = sharing_profile(docs, similarity.shingle_words, tables)
     figures = F.min(F.struct("digest", "owner", "n_shingles", "n_shared")).alias("figures")
     members = profile.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(figures)
     members = tables.store(members.select("doc_id", "figures.*"))

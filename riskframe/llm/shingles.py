@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.tasks import SLICE_BYTES, Columns, flat_map, offsets_of
 from riskframe.llm.words import Words, combine, mix, ranges, run_starts, window_hashes
+from riskframe.session import ScratchTables
 
 # A bucket stands for the least of these amounts of text until there are enough buckets to keep a
 # cluster busy, and never for more than the greatest.
 _BUCKET_BYTES = (512 * 1024, 16 * 1024**2)
 _ENOUGH_BUCKETS = 128
+_BYTES_PER_ROW = 32
 _SHINGLES_PER_STEP = 1024
 _PROFILE = "doc_id: bigint, digest: binary, owner: bigint, n_shingles: bigint, n_shared: bigint"
 
@@ -69,18 +71,18 @@ class ShingleSets:
         return (mix(minima) >> np.uint64(64 - bits)).astype(np.uint16)
 
 
-def sharing_profile(docs: DataFrame, width: int) -> DataFrame:
+def sharing_profile(docs: DataFrame, width: int, tables: ScratchTables) -> DataFrame:
     """Count the shingles that each text has, and bound how many of them other texts have too.
 
-    ``docs`` needs ``doc_id``, ``text`` and the text's ``digest``. The result has one row per
+    ``docs`` needs ``doc_id``, ``text`` and the text's ``digest``. The stored result has one row per
     document, with ``n_shingles`` and the ``n_shared`` found within its own slice of the input, and
     further rows without a ``doc_id`` for those found elsewhere. ``owner`` ties both to a text.
 
     Each slice posts a shingle once, packed into one row per bucket, so a shingle that is in every
     document costs no more than a rare one. Posted hashes are cut short, which can only overcount.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    most, fewest = (1 + text_bytes // size for size in _BUCKET_BYTES)
+    weight = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
+    most, fewest = (1 + weight // size for size in _BUCKET_BYTES)
     buckets = max(min(most, _ENOUGH_BUCKETS), fewest)
     postings = flat_map(
         docs.select("doc_id", "digest", F.xxhash64("digest").alias("owner"), "text"),
@@ -88,8 +90,10 @@ def sharing_profile(docs: DataFrame, width: int) -> DataFrame:
         f"bucket int, shingles array<int>, owners array<bigint>, docs array<struct<{_PROFILE}>>",
         slice_bytes=2 * SLICE_BYTES,
     )
+    # A task that runs again may cut other slices, and buckets must not see a mix of both attempts.
+    postings = tables.store(postings)
     one_per_task = postings.repartitionById(buckets, "bucket").groupBy("bucket")
-    return one_per_task.applyInArrow(_count_shared, f"struct<{_PROFILE}>")
+    return tables.replace(postings, one_per_task.applyInArrow(_count_shared, f"struct<{_PROFILE}>"))
 
 
 def _post(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
@@ -106,7 +110,7 @@ def _post(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
     bucket = (sets.values[posted] >> np.uint64(32)) % np.uint64(buckets)
     by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     chosen, bucket = np.flatnonzero(posted)[by_bucket], bucket[by_bucket].astype(np.int64)
-    doc_bucket = mix(batch["doc_id"].to_numpy().view(np.uint64)).view(np.int64) % buckets
+    doc_bucket = (batch["owner"].to_numpy() + np.arange(len(batch))) % buckets
     by_doc = np.argsort(doc_bucket)
     profiles = pa.StructArray.from_arrays(
         [*batch.columns[:3], sets.sizes[text_of], n_shared[text_of]],
