@@ -24,7 +24,7 @@ from riskframe.llm.tasks import Columns, flat_map
 from riskframe.llm.words import combine, mix
 from riskframe.session import ScratchTables
 
-BLOCK_ITEMS = 256
+BLOCK_ITEMS = 64
 
 
 @dataclass(frozen=True)
