@@ -4,11 +4,10 @@ Tokens are lower-cased runs of letters and digits, so case, punctuation and spac
 Documents are joined to the items on seeds of ``min_tile`` tokens. Every tile consists of shared
 seeds, so the item tokens that they cover bound its coverage, and only pairs that can still reach
 the threshold are tiled. The benchmark is broadcast in shards of measured size, one pass over the
-documents each, and the documents are never shuffled.
+documents each. With a single shard, nothing is shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.tasks import Columns, flat_map, row_key, share, spare_name, with_fields
+from riskframe.llm.tasks import annotate, row_key, share, spare_name, with_fields
 from riskframe.llm.tiling import Tile, greedy_tiles
 from riskframe.llm.words import Words, ranges, run_starts, window_hashes
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.rows import union_all
 
 _TOKEN_CHARACTERS = r"\pL\pM\pN"
-_OVERLAPS = (
-    "key struct<first: bigint, second: bigint>, item_id bigint, coverage double,"
-    " tiles array<struct<item_start: int, doc_start: int, length: int>>"
+_OVERLAP = (
+    "item_id: bigint, coverage: double,"
+    " tiles: array<struct<item_start: int, doc_start: int, length: int>>"
 )
 
 
@@ -46,9 +45,8 @@ def find_overlaps(
     ``benchmark`` has ``item_id`` and ``text``. Tiles are given in token positions, longest first.
     Null texts, and items shorter than one tile, match nothing. Repeated items count once.
     """
-    return _overlaps(docs, benchmark, rules).select(
-        F.col("key.first").alias("doc_id"), "item_id", "coverage", "tiles"
-    )
+    found = _with_overlaps(docs.select("doc_id", "text"), benchmark, rules, "overlaps")
+    return found.select("doc_id", F.inline("overlaps"))
 
 
 def mark_contaminated(
@@ -59,41 +57,38 @@ def mark_contaminated(
     A clean document has no ids and the coverage 0. Each row is judged by its own text, whether or
     not its ``doc_id`` is null or repeated.
     """
-    key, leak = spare_name(docs, "key"), spare_name(docs, "leak")
-    summary = F.struct(
-        F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("coverage").alias("most")
-    )
-    leaks = _overlaps(docs, benchmark, rules).groupBy("key").agg(summary).toDF(key, leak)
+    name = spare_name(docs, "overlaps")
+    overlaps = F.col(name)
     verdict = F.struct(
-        F.isnotnull(leak).alias("contaminated"),
-        F.coalesce(F.col(leak)["ids"], F.array()).alias("item_ids"),
-        F.zeroifnull(F.col(leak)["most"]).alias("coverage"),
+        (F.size(overlaps) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(F.array_compact(overlaps["item_id"]))).alias("item_ids"),
+        F.zeroifnull(F.array_max(overlaps["coverage"])).alias("coverage"),
     )
-    joined = lookup_join(docs.withColumn(key, row_key()), leaks, [key], "left")
-    return with_fields(joined, verdict).drop(key, leak)
+    return with_fields(_with_overlaps(docs, benchmark, rules, name), verdict).drop(name)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
-    items = benchmark.select("item_id", "text").distinct()
+def _with_overlaps(
+    docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, name: str
+) -> DataFrame:
+    """Add each row's leaks: those of one shard in place, and those of any others by a join."""
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = math.ceil(total_bytes / rules.shard_bytes)
-    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    texts = docs.select(row_key().alias("key"), "text")
-    passes = (
-        _search(texts, _Shard(items.where(number == at).toArrow(), rules)) for at in range(n_shards)
-    )
-    return union_all(passes)
-
-
-def _search(texts: DataFrame, shard: "_Shard") -> DataFrame:
-    shared = share(texts.sparkSession, shard)
 
-    def search(batch: pa.RecordBatch) -> Columns:
-        found = list(shared.value.overlaps(batch["text"]))
-        rows, *columns = zip(*found) if found else [()] * 4
-        return batch["key"].take(np.array(rows, int)), *columns
+    def searched(rows: DataFrame, number: int) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number)
+        shard = share(docs.sparkSession, _Shard(own.toArrow(), rules))
+        schema = f"{name} array<struct<{_OVERLAP}>>"
+        return annotate(rows, "text", lambda texts: [shard.value.overlaps(texts)], schema)
 
-    return flat_map(texts, search, _OVERLAPS)
+    if n_shards == 1:
+        return searched(docs, 0)
+    key, more = spare_name(docs, "key"), spare_name(docs, "more")
+    keyed = docs.withColumn(key, row_key())
+    others = union_all(searched(keyed, number) for number in range(1, n_shards))
+    others = others.select(key, F.explode(name).alias(more)).groupBy(key).agg(F.collect_set(more))
+    found = searched(lookup_join(keyed, others.toDF(key, more), [key], "left"), 0)
+    return found.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(key, more)
 
 
 class _Shard:
@@ -108,10 +103,11 @@ class _Shard:
         order = np.argsort(seeds)
         self._seeds, self._places = seeds[order], places[order].astype(np.int32)
 
-    def overlaps(self, texts: pa.Array) -> Iterator[tuple[int, int, float, list[Tile]]]:
-        """The row, item id, coverage and tiles of every leak in a slice of texts."""
+    def overlaps(self, texts: pa.Array) -> list[list[tuple[int, float, list[Tile]]]]:
+        """For each text of a slice, the item id, coverage and tiles of every leak."""
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
         if not len(self._seeds):
-            return
+            return found
         words = Words.of(texts).folded(_TOKEN_CHARACTERS)
         tokens, places = words.hashes(), words.window_starts(self._rules.min_tile)
         seeds = window_hashes(tokens, self._rules.min_tile)[places]
@@ -125,7 +121,8 @@ class _Shard:
                 tiles = greedy_tiles(pattern, text, self._rules.min_tile)
                 coverage = sum(tile.length for tile in tiles) / len(pattern)
                 if coverage >= self._rules.min_coverage:
-                    yield row, self._ids[item], coverage, tiles
+                    found[row].append((self._ids[item], coverage, tiles))
+        return found
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which a document's seeds cover enough."""
