@@ -81,7 +81,7 @@ def sample_dashboard_extract(
     """A weighted sample of each domain and risk level, written to ``output`` as one CSV file."""
     extract = materialize(stratified_extract(curated_table(spark, sf_dir), seed=seed))
     # Thirty strata of a hundred records: one file is enough at any scale.
-    write_csv(extract.coalesce(1), output or new_result_folder(spark, "extract"))
+    write_csv(extract, output or new_result_folder(spark, "extract"), single_file=True)
     return extract.select(*STRATUM, "draw_no", "record_id", "job_role", RISK, "weight")
 
 

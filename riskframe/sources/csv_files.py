@@ -60,11 +60,14 @@ SPARK_DIALECT = Dialect()
 STANDARD_DIALECT = Dialect(escape='"')
 
 
-def write_csv(df: DataFrame, path: str, dialect: Dialect = SPARK_DIALECT) -> None:
+def write_csv(
+    df: DataFrame, path: str, dialect: Dialect = SPARK_DIALECT, single_file: bool = False
+) -> None:
     """Overwrite a folder with headered CSV that keeps padding and fractions of seconds.
 
     Records with a line break go into files of their own, by a second pass that is made only if
-    there are any. All other files stay splittable, and each file can be read on its own.
+    there are any. All other files stay splittable, and each file can be read on its own. For a
+    table of bounded size, ``single_file`` instead puts those records first in the only file.
     """
 
     def write(rows: DataFrame, mode: str) -> None:
@@ -75,6 +78,10 @@ def write_csv(df: DataFrame, path: str, dialect: Dialect = SPARK_DIALECT) -> Non
     has_break = text.contains("\n") | text.contains("\r")
     times = {name: F.col(name).cast("string") for name, kind in df.dtypes if "timestamp" in kind}
     rows, seen = df.withColumns({**times, "_has_break": has_break}), Observation()
+    if single_file:
+        ordered = rows.coalesce(1).sortWithinPartitions(F.desc("_has_break"))
+        write(ordered.drop("_has_break"), "overwrite")
+        return
     observed = rows.observe(seen, F.bool_or("_has_break").alias("line_breaks"))
     write(observed.where("not _has_break").drop("_has_break"), "overwrite")
     if seen.get.get("line_breaks"):
