@@ -75,7 +75,7 @@ def remove_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()
     spark = docs.sparkSession
     texts = docs.select(row_key().alias("key"), "text")
     with ScratchTables(spark, "repeats") as tables:
-        spans = _repeated_spans(texts, _popular_shards(texts, search), search, tables)
+        spans = _repeated_spans(texts, _popular_shards(texts, search, tables), search, tables)
         spans = tables.result(
             spans.groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
         )
@@ -93,7 +93,7 @@ def remove_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()
     ).drop(key, found)
 
 
-def _popular_shards(texts: DataFrame, search: RepeatSearch) -> list[_Shard]:
+def _popular_shards(texts: DataFrame, search: RepeatSearch, tables: ScratchTables) -> list[_Shard]:
     """Automata of the segments that repeat most often within the slices that tasks read."""
 
     def local_repeats(batch: pa.RecordBatch) -> Columns:
@@ -104,15 +104,18 @@ def _popular_shards(texts: DataFrame, search: RepeatSearch) -> list[_Shard]:
         return anchor[first], words.joined(ranges(start[first], size[first]), size[first]), copies
 
     longest = 2 * search.min_words - search.anchor_words
-    popular = (
+    repeated = tables.store(
         flat_map(texts.select("text"), local_repeats, "anchor bigint, text string, copies bigint")
         .where(F.octet_length("text") <= longest * _MAX_BROADCAST_BYTES_PER_WORD)
         .groupBy("anchor", "text")
         .agg(F.sum("copies").alias("copies"))
-        .orderBy(F.desc("copies"), "anchor", "text")
-        .limit(search.broadcast_shards * search.shard_words // longest)
     )
-    shards = _shards(sorted(popular.collect()), search)
+    room = search.broadcast_shards * search.shard_words // longest
+    # Only counts are ranked. Ranking the rows would send every task's best ones to this process.
+    top = repeated.select("copies").orderBy(F.desc("copies")).limit(room + 1)
+    too_few = top.agg(F.when(F.count("*") > room, F.min("copies")).otherwise(0)).first()[0]
+    shards = _shards(sorted(repeated.where(F.col("copies") > too_few).collect()), search)
+    tables.drop(repeated)
     return [_Shard(np.unique([row[0] for row in rows]), automaton) for rows, automaton in shards]
 
 
