@@ -41,7 +41,11 @@ class Estimator:
     noise: Sequence[float]
     support: float = 0.7
     min_points: int = 50
-    slice_points: int = 4096
+    slice_points: int = 2048
+
+    def __post_init__(self) -> None:
+        if self.slice_points < 100:
+            raise ValueError("A slice needs at least 100 points to start an estimate from")
 
     def start(self, points: np.ndarray) -> np.ndarray:
         """The moments of the best subset of some points, from their median and random starts."""
@@ -140,7 +144,7 @@ def fit_groups(points: DataFrame, estimator: Estimator) -> DataFrame:
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("histogram"))))
     with ScratchTables(points.sparkSession, "mcd") as tables:
         slices = _slices(points, estimator, tables)
-        first = slices.groupBy("group").agg(F.min_by("points", "slice"))
+        first = slices.where("slice = 0").select("group", "points")
         models = tables.store(map_rows(first, start, raw))
         while True:
             current = slices.join(models, "group").select("group", "points", "moments")

@@ -12,9 +12,11 @@ from riskframe.llm import mcd
 from riskframe.llm.tasks import Columns, annotate, spare_name, with_fields
 from riskframe.llm.words import Words, combine, covered, run_starts, window_hashes
 from riskframe.operators.lookup import lookup_join
-from riskframe.session import materialize_table
+from riskframe.operators.rows import union_all
+from riskframe.session import materialize, materialize_table
 
 _REPEAT_WORDS = 8
+_LEVELS = 3
 _STATISTICS = (
     "n_words",
     "word_chars",
@@ -71,14 +73,24 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_norms(statistics: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """What is usual per ``lang`` and ``source``, per language and overall, by MCD estimates.
+    """What is usual per ``lang`` and ``source``, by MCD estimates.
 
-    Every document that passes the fixed rules takes part. Null is a language or source of its own.
+    A whole language, or the whole corpus, is estimated only if some group in it is too small. Every
+    document that passes the fixed rules takes part. Null is a language or source of its own.
     """
-    points = statistics.where(~_base_failed(rules)).select(
-        F.explode(_groups()).alias("group"), _vector().alias("vector")
-    )
-    return mcd.fit_groups(points, rules.estimator)
+    groups = spare_name(statistics, "groups")
+    origins = statistics.withColumn(groups, _groups())
+    without_norm, norms = origins.select(groups).distinct(), []
+    for level in range(_LEVELS):
+        group = F.col(groups)[level].alias("group")
+        points = origins.where(~_base_failed(rules)).select(group, _vector().alias("vector"))
+        if norms:
+            points = lookup_join(points, without_norm.select(group).distinct(), ["group"])
+        norms.append(mcd.fit_groups(points, rules.estimator))
+        unmatched = without_norm.select(groups, group).join(norms[-1], "group", "left_anti")
+        if (without_norm := materialize(unmatched.select(groups))).isEmpty():
+            break
+    return union_all(norms)
 
 
 def judge_quality(
