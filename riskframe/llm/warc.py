@@ -34,7 +34,8 @@ _RECORDS = (
 # The revisit profile that WARC 1.1 defines for a payload equal to an earlier one.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
-_FRAMES_PER_READ = 32
+_FRAMES_PER_READ = 16
+_BYTES_PER_TASK = 32 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,10 @@ def read_records(index: DataFrame) -> DataFrame:
                         records, held = [], 0
         yield records
 
+    # Left to itself, Spark would size tasks by the index rows and not by what they point to.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK
     stretch = F.floor(F.col("frame") / _FRAMES_PER_READ)
-    places = index.select("bundle", "frame", "offset").repartition("bundle", stretch)
+    places = index.select("bundle", "frame", "offset").repartition(tasks, "bundle", stretch)
     return map_rows(places.sortWithinPartitions("bundle", "frame", "offset"), read, _RECORDS)
 
 
