@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.reuse import built_once
 
-_NUMBER = r"\A\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|Infinity)|NaN)\s*+\z"
+_NUMBER = r"\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|Infinity)|NaN)\s*+"
 _TIE_DECIMALS = 6
 
 
@@ -16,11 +16,9 @@ def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``; any other text gives null.
 
     A bare cast would also accept Java literals, reading ``5d`` (five days, say) as 5, and would
-    trim control characters. Matching a pattern costs three times as much as the cast, so text of
-    nothing but digits, signs and dots is spared it.
+    trim control characters. Bare digits and dots, which the cast gets right, are tried first.
     """
-    is_bare = F.ltrim(text, F.lit("0.123456789-+")) == ""
-    return F.when(is_bare | text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A(?:[0-9.]++|{_NUMBER})\z"), text.try_cast("double"))
 
 
 @built_once
