@@ -33,15 +33,18 @@ class Policy:
     """What is protected, and when a term reveals it.
 
     A term is sanitised if it discloses ``max_disclosure`` or more of an entity beside which it
-    stands in ``min_texts`` different texts, within ``context_chars``. It gives way to its entry in
-    ``broader``, or else to its first letters, unless that form is just as revealing.
+    stands, if only once, within ``context_chars``. It gives way to its entry in ``broader``, or
+    else to its first letters, unless that form is just as revealing.
+
+    ``smoothing`` damps chance co-occurrence: each term counts as if it were also in that many
+    documents drawn at random. That spares rare words, and rare names with them.
 
     ``protected`` adds words or phrases to the built-in identifiers. Only documents that mention a
     protected entity are changed, unless ``everywhere`` is set.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    smoothing: float = 0.0
     context_chars: int = 100
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -61,7 +64,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``generalised`` or ``removed`` for the terms that reveal one.
 
     A null text has no spans and stays null. ``doc_id`` may be null or repeated. Copies of a text
-    count as documents, but are not evidence from different texts.
+    count as documents.
     """
     found = identifier_spans(F.col("text"), policy.kinds)
     key, terms = spare_name(docs, "key"), spare_name(docs, "terms")
@@ -111,17 +114,10 @@ def _revealing_forms(
     """The terms, and general forms of terms, that disclose too much of an entity."""
     beside = mentioning.select(
         F.monotonically_increasing_id().alias("row"),
-        F.col("key.second").alias("wording"),
         F.inline(with_slicer(F.col("text"), lambda part: _contexts(part, policy.context_chars))),
     )
     beside = tables.store(beside).withColumn("form", F.explode(_forms(F.col("context"), policy)))
-    together = (
-        beside.groupBy("entity", "form", "wording")
-        .agg(F.count_distinct("row").alias("rows"))
-        .groupBy("entity", "form")
-        .agg(F.sum("rows").alias("both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+    together = beside.groupBy("entity", "form").agg(F.count_distinct("row").alias("both"))
     # Every document counts for the empty form, which so gives the size of the corpus.
     all_forms = F.array_append(F.coalesce(_forms(F.col("text"), policy), F.array()), "")
     with_form = tables.store(_document_counts(corpus, all_forms, "form"))
@@ -129,7 +125,8 @@ def _revealing_forms(
     total = with_form.where(F.col("form") == "").agg(F.sum("with_form")).first()[0]
 
     prior = F.col("with_entity") / F.lit(total)
-    disclosure = F.try_divide(F.log(F.col("both") / F.col("with_form") / prior), -F.log(prior))
+    posterior = (F.col("both") + policy.smoothing * prior) / (F.col("with_form") + policy.smoothing)
+    disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
     together, with_entity = tables.store(together), tables.store(with_entity)
     counted = together.join(with_entity, "entity").join(with_form, "form")
     measured = counted.select("entity", "form", F.round(disclosure, 9).alias("disclosure"))

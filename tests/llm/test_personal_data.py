@@ -72,27 +72,52 @@ def test_long_runs_and_many_matches_take_linear_time(spark):
 
 def test_disclosure_is_the_share_of_the_information_content(spark):
     measured = disclosures(documents(spark, CORPUS), Policy(max_disclosure=-1))
-    actual = {row["form"]: row["disclosure"] for row in dicts(measured)}
+    of_email = measured.where("entity = 'email:zq@mail.example'")
+    actual = {row["form"]: row["disclosure"] for row in dicts(of_email)}
     prior = 3 / 44
 
     def expected(both, with_form):
         return math.log(both / with_form / prior) / -math.log(prior)
 
     certain = dict.fromkeys(["zorbek", "zor…", "quince", "xylitol", "xyl…"], 1)
+    once = "write wri… to at about abo… harvest har… sells sel… and comes com… from fro…"
+    certain |= dict.fromkeys(once.split(), 1)
     assert actual == pytest.approx({**certain, "qui…": expected(2, 42), "the": expected(3, 43)})
+    beside_host = sorted(["an", "unrelated", "unr…", "host", "hos…", "is"])
+    assert tuples(measured.exceptAll(of_email)) == [("ip:10.0.0.1", f, 1) for f in beside_host]
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_unique_name_beside_a_one_off_identifier_is_sanitised(spark, copies):
+    clean = [f"write to us at desk {number}" for number in range(20)] + ["Velmora is at home"]
+    result = sanitise(documents(spark, clean + ["write to Zorbek at zq@mail.example"] * copies))
+    texts = [text for _, text in tuples(result, "doc_id", "sanitised_text")]
+    assert texts == clean + ["write to  at <EMAIL>"] * copies
+
+
+def test_smoothing_damps_thin_evidence_most(spark):
+    measured = disclosures(documents(spark, CORPUS), Policy(max_disclosure=-1, smoothing=1))
+    actual = {row["form"]: row["disclosure"] for row in dicts(measured)}
+    prior = 3 / 44
+    for form, seen in (("harvest", 1), ("zorbek", 2)):
+        expected = math.log((seen + prior) / (seen + 1) / prior) / -math.log(prior)
+        assert actual[form] == pytest.approx(expected)
+    assert actual["harvest"] < actual["zorbek"] < 1
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, either_size):
     result = sanitise(documents(spark, CORPUS), Policy(broader={"xylitol": "number"}))
     assert [text for _, text in tuples(result, "doc_id", "sanitised_text")] == [
-        "Write to  at <EMAIL> about the qui… harvest",
-        "😀  (<EMAIL>) sells the qui… and number",
-        "the number comes from <EMAIL>",
-        "an unrelated host is <IP>",
+        "    <EMAIL>  the qui… ",
+        "😀  (<EMAIL>)  the qui…  number",
+        "the number   <EMAIL>",
+        "    <IP>",
         *CORPUS[4:],
     ]
     spans = result.where("doc_id = 1").select(listing(F.col("pii_spans"))).first()[0]
-    assert spans == "removed:2:8,email:10:25,generalised:37:43,generalised:48:55"
+    assert spans == (
+        "removed:2:8,email:10:25,removed:27:32,generalised:37:43,removed:44:47,generalised:48:55"
+    )
 
 
 def test_named_entities_can_be_protected_everywhere(spark):
@@ -107,7 +132,7 @@ def test_odd_rows_copies_and_clashing_columns(spark):
     docs = documents(spark, [*ODD_TEXTS, (50, copied), (50, copied), (None, copied)])
     result = sanitise(with_clashing_columns(docs, "pii_spans", "mentions"))
     for row in dicts(result):
-        expected = "Zorbek has <PHONE> and no more" if row["text"] == copied else row["text"]
+        expected = "  <PHONE> and no " if row["text"] == copied else row["text"]
         assert row["sanitised_text"] == expected
     assert_other_columns_kept(result)
     assert sanitise(documents(spark, [])).count() == 0
