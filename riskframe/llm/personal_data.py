@@ -6,9 +6,12 @@ content a term ``t`` gives away::
 
     disclosure(e, t) = PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
-It is 0 for an unrelated term, and 1 for a term that occurs only beside the entity. Probabilities
-are shares of documents, over the whole corpus. A term co-occurs with an entity if it stands near a
-mention, so a page that lists thousands of people yields pairs in proportion to its length.
+It is 0 for an unrelated term, and 1 for a term that occurs only in the entity's documents.
+Probabilities are shares of documents, over the whole corpus, and a term co-occurs with an entity
+wherever in a document the two stand.
+
+Entities that occur in exactly the same texts form a *cohort*. Every term discloses them alike, so
+the thousands of people that only one page lists are paired with its terms once, and not one by one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.identifiers import BASE_KINDS, TERM_CHARACTER, Kind, identifier_spans, named_kind
-from riskframe.llm.spans import Slicer, find_all, let, rewrite, with_slicer
+from riskframe.llm.spans import find_all, let, rewrite
 from riskframe.llm.tasks import row_key, spare_name, with_fields
 from riskframe.operators.lookup import lookup_join
 from riskframe.session import ScratchTables
@@ -26,15 +29,16 @@ from riskframe.session import ScratchTables
 GENERALISED, REMOVED = "generalised", "removed"
 _TERM = f"{TERM_CHARACTER}++"
 _STEM_LETTERS = 3
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and when a term reveals it.
 
-    A term is sanitised if it discloses ``max_disclosure`` or more of an entity beside which it
-    stands, if only once, within ``context_chars``. It gives way to its entry in ``broader``, or
-    else to its first letters, unless that form is just as revealing.
+    A term is sanitised if it discloses ``max_disclosure`` or more of an entity with which it
+    shares a document, if only one. It gives way to its entry in ``broader``, or else to its first
+    letters, unless that form is just as revealing.
 
     ``smoothing`` damps chance co-occurrence: each term counts as if it were also in that many
     documents drawn at random. That spares rare words, and rare names with them.
@@ -45,7 +49,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     smoothing: float = 0.0
-    context_chars: int = 100
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
@@ -71,9 +74,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with ScratchTables(docs.sparkSession, "disclosure") as tables:
         corpus = _masked(docs, found)
         mentioning = tables.store(corpus.where(F.size("mentions") > 0))
-        revealing = _revealing_forms(corpus, mentioning, policy, tables).select("form").distinct()
+        _, forms = _cohorts_and_forms(corpus, mentioning, policy, tables)
+        revealing = tables.store(forms.select("form").distinct())
         exposed = corpus if policy.everywhere else mentioning
-        term_spans = _term_spans(exposed, tables.store(revealing), policy).toDF(key, terms)
+        term_spans = _term_spans(exposed, revealing, policy).toDF(key, terms)
         joined = lookup_join(docs.withColumn(key, row_key()), term_spans, [key], "left")
 
     def with_tag(span: Column) -> Column:
@@ -97,7 +101,8 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with ScratchTables(docs.sparkSession, "disclosure") as tables:
         corpus = _masked(docs, identifier_spans(F.col("text"), policy.kinds))
         mentioning = tables.store(corpus.where(F.size("mentions") > 0))
-        return tables.result(_revealing_forms(corpus, mentioning, policy, tables))
+        cohorts, forms = _cohorts_and_forms(corpus, mentioning, policy, tables)
+        return tables.result(cohorts.join(forms, "cohort").select("entity", "form", "disclosure"))
 
 
 def _masked(docs: DataFrame, found: Column) -> DataFrame:
@@ -108,43 +113,51 @@ def _masked(docs: DataFrame, found: Column) -> DataFrame:
     return rows.withColumn("text", blanked)
 
 
-def _revealing_forms(
+def _cohorts_and_forms(
     corpus: DataFrame, mentioning: DataFrame, policy: Policy, tables: ScratchTables
-) -> DataFrame:
-    """The terms, and general forms of terms, that disclose too much of an entity."""
-    beside = mentioning.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.inline(with_slicer(F.col("text"), lambda part: _contexts(part, policy.context_chars))),
-    )
-    beside = tables.store(beside).withColumn("form", F.explode(_forms(F.col("context"), policy)))
-    together = beside.groupBy("entity", "form").agg(F.count_distinct("row").alias("both"))
+) -> tuple[DataFrame, DataFrame]:
+    """Each entity's cohort, and the terms and general forms that disclose too much of a cohort."""
     # Every document counts for the empty form, which so gives the size of the corpus.
     all_forms = F.array_append(F.coalesce(_forms(F.col("text"), policy), F.array()), "")
     with_form = tables.store(_document_counts(corpus, all_forms, "form"))
-    with_entity = _document_counts(mentioning, F.array_distinct("mentions.entity"), "entity")
-    total = with_form.where(F.col("form") == "").agg(F.sum("with_form")).first()[0]
+    total = F.lit(with_form.where(F.col("form") == "").agg(F.sum("with_form")).first()[0])
+
+    entities = F.array_distinct("mentions.entity").alias("entities")
+    texts = mentioning.groupBy("text", entities).agg(F.count("*").alias("copies"))
+    texts = tables.store(texts.withColumn("wording", F.monotonically_increasing_id()))
+    named = texts.select("wording", "copies", F.explode("entities").alias("entity"))
+    cohorts = tables.store(_cohorts(named))
+    present = named.join(cohorts, "entity").groupBy("wording")
+    present = present.agg(
+        F.collect_set("cohort").alias("cohorts"), F.max("cohort.with_entity").alias("commonest")
+    )
 
-    prior = F.col("with_entity") / F.lit(total)
+    def within_reach(with_entity: Column) -> Column:
+        # A commoner form misses the threshold even if all of the entity's documents hold it.
+        lowest = policy.max_disclosure - 10**-_DECIMALS
+        return F.col("with_form") <= F.ceil(total * F.pow(with_entity / total, lowest))
+
+    used = texts.select("wording", "copies", F.explode(_forms(F.col("text"), policy)).alias("form"))
+    together = (
+        lookup_join(used.join(with_form, "form"), present, ["wording"])
+        .where(within_reach(F.col("commonest")))
+        .select("form", "with_form", "copies", F.explode("cohorts").alias("cohort"))
+        .where(within_reach(F.col("cohort.with_entity")))
+        .groupBy("cohort", "form", "with_form")
+        .agg(F.sum("copies").alias("both"))
+    )
+    prior = F.col("cohort.with_entity") / total
     posterior = (F.col("both") + policy.smoothing * prior) / (F.col("with_form") + policy.smoothing)
-    disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
-    together, with_entity = tables.store(together), tables.store(with_entity)
-    counted = together.join(with_entity, "entity").join(with_form, "form")
-    measured = counted.select("entity", "form", F.round(disclosure, 9).alias("disclosure"))
-    return measured.where(F.col("disclosure") >= policy.max_disclosure)
-
-
-def _contexts(part: Slicer, reach: int) -> Column:
-    """The ``entity`` of each mention, with the whole terms within reach of it as ``context``."""
+    disclosure = F.round(F.try_divide(F.log(posterior / prior), -F.log(prior)), _DECIMALS)
+    measured = together.select("cohort", "form", disclosure.alias("disclosure"))
+    return cohorts, measured.where(F.col("disclosure") >= policy.max_disclosure)
 
-    def around(mention: Column) -> Column:
-        # One more character on each side shows whether the outermost term goes on beyond reach.
-        before = part(F.greatest(mention["start"] - reach - 1, F.lit(0)), mention["start"])
-        after = part(mention["end"], mention["end"] + reach + 1)
-        both = F.concat_ws(" ", F.lpad(before, reach + 1, " "), F.rpad(after, reach + 1, " "))
-        whole = F.regexp_replace(both, rf"\A{_TERM}|(?<!{TERM_CHARACTER}){_TERM}\z", "")
-        return F.struct(mention["entity"].alias("entity"), whole.alias("context"))
 
-    return F.transform("mentions", around)
+def _cohorts(named: DataFrame) -> DataFrame:
+    """The ``cohort`` of each ``entity``: its number of documents, and a 128-bit digest of them."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "wording")).alias(half) for half in ("hi", "lo"))
+    cohort = F.struct(F.sum("copies").alias("with_entity"), *digests)
+    return named.groupBy("entity").agg(cohort.alias("cohort"))
 
 
 def _document_counts(docs: DataFrame, values: Column, name: str) -> DataFrame:

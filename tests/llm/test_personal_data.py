@@ -3,6 +3,8 @@
 import hashlib
 import math
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +97,40 @@ def test_a_unique_name_beside_a_one_off_identifier_is_sanitised(spark, copies):
     assert texts == clean + ["write to  at <EMAIL>"] * copies
 
 
+def test_a_name_is_sanitised_however_far_from_the_identifier(spark):
+    body = "the quiet zoo " * 50
+    result = sanitise(documents(spark, [f"Zorbek\n{body}zq@mail.example", *CORPUS[4:]]))
+    texts = [text for _, text in tuples(result, "doc_id", "sanitised_text")]
+    assert texts == [f"\n{body}<EMAIL>", *CORPUS[4:]]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 1])
+def test_disclosures_equal_a_count_of_all_pairs(spark, rng, threshold):
+    rows = []
+    for _ in range(80):
+        emails = {f"p{rng.randrange(40)}@mail.example" for _ in range(rng.randrange(4))}
+        terms = {f"w{rng.randrange(rng.randint(1, 100))}" for _ in range(8)}
+        rows += [(sorted(emails), sorted(terms))] * rng.randint(1, 3)
+    rows += [(["a@mail.example", "b@mail.example"], ["w0", "zq"])]
+    alone = Counter(value for emails, terms in rows for value in emails + terms)
+    expected = {}
+    for (email, term), both in Counter(pair for row in rows for pair in product(*row)).items():
+        share = 1 - math.log(both / alone[term]) / math.log(alone[email] / len(rows))
+        if round(share, 9) >= threshold:
+            expected[f"email:{email}", term] = share
+
+    docs = documents(spark, [" ".join([*terms, "-" * 200, *emails]) for emails, terms in rows])
+    actual = tuples(disclosures(docs, Policy(max_disclosure=threshold)))
+    assert len(actual) == len(expected) > 0
+    assert {(entity, form): share for entity, form, share in actual} == pytest.approx(expected)
+
+
+def test_a_page_that_lists_thousands_of_people_loses_every_name(spark):
+    page = "".join(f"the n{number} p{number}@mail.example\n" for number in range(10_000))
+    result = sanitise(documents(spark, [page, *CORPUS[4:]])).where("doc_id = 0")
+    assert tuples(result, "sanitised_text") == [("the  <EMAIL>\n" * 10_000,)]
+
+
 def test_smoothing_damps_thin_evidence_most(spark):
     measured = disclosures(documents(spark, CORPUS), Policy(max_disclosure=-1, smoothing=1))
     actual = {row["form"]: row["disclosure"] for row in dicts(measured)}
