@@ -43,15 +43,16 @@ class Policy:
     ``smoothing`` damps chance co-occurrence: each term counts as if it were also in that many
     documents drawn at random. That spares rare words, and rare names with them.
 
-    ``protected`` adds words or phrases to the built-in identifiers. Only documents that mention a
-    protected entity are changed, unless ``everywhere`` is set.
+    ``protected`` adds words or phrases to the built-in identifiers. A revealing term gives its
+    entity away wherever it stands, so it is sanitised in every document. Turning ``everywhere``
+    off leaves it in those that mention no protected entity.
     """
 
     max_disclosure: float = 0.9
     smoothing: float = 0.0
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    everywhere: bool = False
+    everywhere: bool = True
 
     @property
     def kinds(self) -> tuple[Kind, ...]:
@@ -77,7 +78,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         _, forms = _cohorts_and_forms(corpus, mentioning, policy, tables)
         revealing = tables.store(forms.select("form").distinct())
         exposed = corpus if policy.everywhere else mentioning
-        term_spans = _term_spans(exposed, revealing, policy).toDF(key, terms)
+        term_spans = _term_spans(exposed, revealing, policy, tables).toDF(key, terms)
         joined = lookup_join(docs.withColumn(key, row_key()), term_spans, [key], "left")
 
     def with_tag(span: Column) -> Column:
@@ -189,7 +190,9 @@ def _general(term: Column, policy: Policy) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*entries), term), general)
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+def _term_spans(
+    exposed: DataFrame, revealing: DataFrame, policy: Policy, tables: ScratchTables
+) -> DataFrame:
     """The spans of the revealing terms, for each ``key`` that has any."""
     choices = revealing.select("form", _general(F.col("form"), policy).alias("general"))
     too_telling = revealing.select(F.col("form").alias("general"), F.lit("").alias("nothing"))
@@ -198,7 +201,8 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
     )
     used = exposed.select("key", F.explode(_terms(F.col("text"))).alias("form"))
     affected = lookup_join(used, revealing, ["form"], "left_semi").select("key").distinct()
-    terms = lookup_join(exposed, affected, ["key"], "left_semi").select(
+    # Storing frees the shuffle of all documents' terms before the next one starts.
+    terms = lookup_join(exposed, tables.store(affected), ["key"], "left_semi").select(
         "key", F.inline(find_all(F.col("text"), _TERM))
     )
     span = F.struct(
@@ -209,4 +213,4 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
         F.col("substitute").alias("replacement"),
     )
     replaced = lookup_join(terms.withColumn("form", F.lower("value")), substitutes, ["form"])
-    return replaced.groupBy("key").agg(F.collect_set(span))
+    return tables.store(replaced.groupBy("key").agg(F.collect_set(span).alias("spans")))

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from riskframe.llm import queries
@@ -52,6 +53,17 @@ def base_listing(text):
     return ",".join(entry for *_, entry in sorted(found))
 
 
+def term_listing(text, revealing):
+    def kind(term):
+        return "removed" if len(term) <= 3 or f"{term[:3]}…" in revealing else "generalised"
+
+    return ",".join(
+        f"{kind(match[0].lower())}:{match.start()}:{match.end()}"
+        for match in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text or "")
+        if match[0].lower() in revealing
+    )
+
+
 def listings(spark, texts):
     spans = listing(identifier_spans(F.col("text"))).alias("spans")
     return [found for _, found in tuples(documents(spark, texts).select("doc_id", spans))]
@@ -104,6 +116,19 @@ def test_a_name_is_sanitised_however_far_from_the_identifier(spark):
     assert texts == [f"\n{body}<EMAIL>", *CORPUS[4:]]
 
 
+def test_a_revealing_name_is_sanitised_in_a_text_without_identifiers(spark, either_size):
+    texts = ["the Zorbek zoo", *["Zorbek zq@mail.example"] * 9, *CORPUS[4:]]
+    result = sanitise(documents(spark, texts))
+    sanitised = [text for _, text in tuples(result, "doc_id", "sanitised_text")]
+    assert sanitised == ["the  zoo", *[" <EMAIL>"] * 9, *CORPUS[4:]]
+
+
+def test_texts_without_identifiers_can_be_spared_on_request(spark):
+    texts = ["the Zorbek zoo", *["Zorbek zq@mail.example"] * 9, *CORPUS[4:]]
+    result = sanitise(documents(spark, texts), Policy(everywhere=False)).where("doc_id < 2")
+    assert tuples(result, "doc_id", "sanitised_text") == [(0, "the Zorbek zoo"), (1, " <EMAIL>")]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 1])
 def test_disclosures_equal_a_count_of_all_pairs(spark, rng, threshold):
     rows = []
@@ -177,8 +202,13 @@ def test_odd_rows_copies_and_clashing_columns(spark):
 def test_query_keeps_the_base_spans_and_runs_no_python(spark, sample_dir, sample_texts):
     result = queries.personal_data_spans(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
+    evidence = disclosures(documents(spark, list(sample_texts.items())))
+    revealing = {row["form"] for row in dicts(evidence)}
     for row in dicts(result):
         expected = base_listing(sample_texts[row["doc_id"]])
         assert row["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in KINDS] == [expected.count(kind) for kind in KINDS]
-        assert set(expected.split(",")) <= set(row["spans"].split(","))
+        if expected:
+            assert set(expected.split(",")) <= set(row["spans"].split(","))
+        else:
+            assert row["spans"] == term_listing(sample_texts[row["doc_id"]], revealing)
