@@ -1,5 +1,6 @@
 """Families of jobs with similar work, found by k-means on the five factors."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import FACTOR_SCORES
 from riskframe.functions.vectors import index_of_least, squared_distance
+from riskframe.operators.lookup import rows_per_task
 from riskframe.operators.rows import literal_rows
 
 Centers = list[list[float]]
@@ -17,6 +19,8 @@ Centers = list[list[float]]
 _MAX_UNSETTLED = 0.02
 # A squared distance this small is the rounding error of a mean.
 _SAME_POINT = 1e-18
+# MLlib caches a partition as one block of objects, many times the size of its Parquet split.
+_MAX_POINTS_PER_TASK = 400_000
 
 
 class Families(NamedTuple):
@@ -54,10 +58,24 @@ def _fit_centers(records: DataFrame, k: int, seed: int) -> Centers:
     if records.isEmpty():
         return [[0.0] * len(FACTOR_SCORES)]
     assembler = VectorAssembler(inputCols=list(FACTOR_SCORES), outputCol="features")
-    model = KMeans(k=k, seed=seed, tol=5e-3).fit(assembler.transform(records).select("features"))
+    points = _bounded_partitions(records.select(*FACTOR_SCORES))
+    model = KMeans(k=k, seed=seed, tol=5e-3).fit(assembler.transform(points).select("features"))
     return [center.tolist() for center in model.clusterCenters()]
 
 
+def _bounded_partitions(points: DataFrame) -> DataFrame:
+    """All the points, dealt out evenly anew if any partition holds too many for one task."""
+    limit = min(rows_per_task(points.sparkSession), _MAX_POINTS_PER_TASK)
+    sizes = points.groupBy(F.spark_partition_id()).count()
+    total, largest, partitions = sizes.agg(F.sum("count"), F.max("count"), F.count("*")).first()
+    if largest <= limit:
+        return points
+    tasks = max(partitions, math.ceil(total / limit))
+    # MLlib zips two reads of a partition, and a shuffle alone may order them differently.
+    dealt = points.repartition(tasks, F.monotonically_increasing_id())
+    return dealt.sortWithinPartitions(*points.columns)
+
+
 def _nearest(centers: Centers) -> Column:
     return index_of_least([squared_distance(FACTOR_SCORES, center) for center in centers])
 

@@ -3,12 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from riskframe.columns import FACTOR_SCORES, RISK_SCORE
 from riskframe.curation.records import curate
 from riskframe.learning import queries
 from riskframe.learning.families import find_families
 from riskframe.learning.risk import factor_weights
+from riskframe.operators.lookup import ROWS_PER_TASK_SETTING
+from riskframe.session import session_settings
 from riskframe.sources.tables import read_table
 from tests.support import by_definition, dicts, frame, record, tuples, write_tables
 
@@ -143,3 +147,20 @@ def test_all_families_are_used_even_if_one_point_dominates(spark, spots):
     rows = [record(n, physical_labor_level=str(v)) for n, v in enumerate(levels + levels[:1] * 300)]
     members = find_families(curate(frame(spark, "job_records", rows))).members
     assert tuples(members.select("cluster_id").distinct()) == [(n,) for n in range(min(spots, 9))]
+
+
+def test_families_are_fitted_on_all_points_in_bounded_tasks(spark, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def measured_fit(self, points):
+        sizes.extend(size for _, size in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, points)
+
+    monkeypatch.setattr(KMeans, "fit", measured_fit)
+    level = F.least(F.col("id"), F.lit(8)) / 8
+    crowded = spark.range(2000, numPartitions=1).select(*(level.alias(axis) for axis in AXES))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "250"}):
+        families = find_families(crowded)
+    assert sum(sizes) == 2000
+    assert max(sizes) < 300
+    assert tuples(families.profiles, "records") == [(1,)] * 8 + [(1992,)]
