refresh_raw_to_advice: stop parsing the curated CSV twice

Symptom: The prompt and the dashboard each parsed the whole curated CSV, although curation had just written the same rows as typed Parquet.
Evidence: On 2,015,750 records those two scans read 425 MB of text each and took 33% of all task CPU.
Fix: The run keeps its Parquet table and both stages read their columns from it; a run without it reads the CSV. So that the denser files don't enlarge the ranking's sort, it takes one file per task and skips rows that six known rows already outrank.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1572 -> 1169 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 5.38 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 168 -> 35 MB; at 6 GB of input CPU 7554 -> 5202 s, shuffle 0.15 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 84.96 -> 32.73 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 168 -> 35 MB; with hot keys, at 1 GB of input CPU 1631 -> 1246 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 5.39 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 168 -> 35 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import FACTOR_PERCENTS, RISK
@@ -10,6 +10,7 @@ from riskframe.operators.ranking import top_rows
 from riskframe.operators.rows import with_overall
 
 EXTREMES_PER_SIDE = 6
+_RIVALS = 1000
 
 
 def on_both_sides(records: DataFrame) -> DataFrame:
@@ -34,11 +35,24 @@ def rank_sides(
 def extreme_rows(
     records: DataFrame, by: Sequence[str] = (), k: int = EXTREMES_PER_SIDE
 ) -> DataFrame:
-    """The ``k`` highest-risk and ``k`` lowest-risk rows of each group, from a single scan."""
-    return rank_sides(on_both_sides(records), by, k)
+    """The ``k`` highest-risk and ``k`` lowest-risk rows of each group, from a single scan.
+
+    Without groups, a look at a few rows first spares the tasks from sorting most of the others.
+    """
+    candidates = on_both_sides(records)
+    return rank_sides(candidates if by else candidates.where(~_outranked(records, k)), by, k)
 
 
 def extremes_per_scope(curated: DataFrame, k: int = EXTREMES_PER_SIDE) -> DataFrame:
     """The extreme rows of each domain and of ``scope`` ``'all'``, which is drawn from those."""
     per_domain = extreme_rows(curated, ["domain"], k)
     return rank_sides(with_overall(per_domain, "domain"), ["scope"], k)
+
+
+def _outranked(records: DataFrame, k: int) -> Column:
+    """Whether ``k`` of the first records are more extreme than a candidate, which rules it out."""
+    risks = sorted(risk for (risk,) in records.select(RISK).dropna().take(_RIVALS))
+    if len(risks) <= k:
+        return F.lit(False)
+    risk, is_high = F.col(RISK), F.col("side") == "high"
+    return F.when(is_high, risk < risks[-k]).otherwise(risk > risks[k - 1]).eqNullSafe(True)

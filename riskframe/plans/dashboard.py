@@ -23,13 +23,16 @@ def run_dashboard(
     multiline: bool = False,
     input_format: FileFormat = "csv",
     output_format: FileFormat = "parquet",
+    curated: DataFrame | None = None,
 ) -> DataFrame:
     """Read a curated folder once, store what the dashboard needs, and return the stored views.
 
     ``views`` is one table with a ``view_name`` column. It is replaced as a whole, so a view that
     some file of the new input cannot support does not linger. ``roles`` serves other drill-downs.
+    A caller that has the folder's rows at hand passes them as ``curated``.
     """
-    curated = read_curated(spark, curated_path, input_format, multiline)
+    if curated is None:
+        curated = read_curated(spark, curated_path, input_format, multiline)
     means = dashboard_means(curated.drop(*set(ENRICHED) - complete_columns(curated)))
     views = stack_views(all_views(means, role))
     write_files(views, f"{output_path}/views", output_format)

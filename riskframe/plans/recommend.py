@@ -22,13 +22,16 @@ def run_recommendation(
     *,
     multiline: bool = False,
     input_format: FileFormat = "csv",
+    curated: DataFrame | None = None,
 ) -> DataFrame:
     """Ask for advice on all curated files and overwrite ``answer_path``, a JSON file, with it.
 
     Returns the prompt and its answer. The single call is made outside any task, where a retry
-    cannot repeat it.
+    cannot repeat it. A caller that has the files' rows at hand passes them as ``curated``.
     """
-    prompts = materialize(build_prompts(read_curated(spark, curated_path, input_format, multiline)))
+    if curated is None:
+        curated = read_curated(spark, curated_path, input_format, multiline)
+    prompts = materialize(build_prompts(curated))
     text = Caller(service.model, service.policy).ask(service.model_id, prompts.first()["prompt"])
     write_answer(spark, answer_path, text)
     return prompts.withColumn(TEXT_FIELD, F.lit(text))

@@ -2,15 +2,17 @@
 
 import hashlib
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.curation.spec import DEFAULT_SPEC, CurationSpec
 from riskframe.generation.service import ModelService
-from riskframe.plans.curate import finished_run, run_curation
+from riskframe.plans.curate import finished_run, read_typed_curated, run_curation
 from riskframe.plans.dashboard import read_role_means, run_dashboard
 from riskframe.plans.recommend import run_advice_table, run_recommendation
+from riskframe.session import session_settings
 from riskframe.sources import files
 from riskframe.sources.record_files import FileFormat
 from riskframe.sources.responses import read_answer
@@ -33,18 +35,31 @@ def run_refresh(
     A run's folder is named after its input files, rules and model. A restart therefore finds its
     own stages, the paid answer among them, while changed input never meets stale output. The
     file ``_LATEST`` names the folder of the last complete run.
+
+    Curation also leaves its records as Parquet in ``checked``, where the answer and the views take
+    the curated rows from. A run that lacks them there reads its curated CSV.
     """
     reading = {"multiline": multiline, "input_format": input_format}
     name = "run-" + fingerprint(spark, raw_path, spec, reading, service.model_id)
     run = f"{output_path}/{name}"
-    curated, quarantine = f"{run}/curated", f"{run}/quarantine"
+    curated, quarantine, checked = f"{run}/curated", f"{run}/quarantine", f"{run}/checked"
     answer, dashboard, advice = f"{run}/recommendations.json", f"{run}/dashboard", f"{run}/advice"
 
     if finished_run(spark, curated, quarantine) is None:
-        run_curation(spark, raw_path, curated, quarantine, spec=spec, **reading)
+        run_curation(
+            spark, raw_path, curated, quarantine, spec=spec, checked_path=checked, **reading
+        )
+    typed_rows = cache(lambda: read_typed_curated(spark, checked, spec))
     if read_answer(spark, answer) is None:
-        run_recommendation(spark, curated, answer, service)
-    once(spark, f"{run}/_DASHBOARD_DONE", lambda: run_dashboard(spark, curated, dashboard))
+        # The ranking sorts. A checked file is small but holds a whole input split, so one per task.
+        split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with session_settings(spark, {"spark.sql.files.openCostInBytes": split}):
+            run_recommendation(spark, curated, answer, service, curated=typed_rows())
+    once(
+        spark,
+        f"{run}/_DASHBOARD_DONE",
+        lambda: run_dashboard(spark, curated, dashboard, curated=typed_rows()),
+    )
     once(spark, f"{run}/_ADVICE_DONE", lambda: run_advice_table(spark, answer, advice))
     files.write_text(spark, f"{output_path}/{LATEST_MARKER}", name)
 

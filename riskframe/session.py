@@ -129,13 +129,18 @@ class ScratchTables:
     def __exit__(self, *error: object) -> None:
         self.drop(*self._folders)
 
-    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Compute ``df`` now, and return the stored table."""
+    def store(
+        self, df: DataFrame, partition_by: Sequence[str] = (), keep_at: str | None = None
+    ) -> DataFrame:
+        """Compute ``df`` now, and return the stored table.
+
+        With ``keep_at``, it overwrites that folder, which is the caller's and stays.
+        """
+        if keep_at:
+            return _write_table(df, keep_at, partition_by)
         folder = new_work_folder(self._spark, self._purpose)
         self._folders[df] = folder
-        with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true", **SPLIT_WRITES}):
-            df.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
-        table = df.sparkSession.read.schema(df.schema).parquet(folder)
+        table = _write_table(df, folder, partition_by)
         self._folders[table] = self._folders.pop(df)
         return table
 
@@ -168,6 +173,13 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return store_table(df, new_work_folder(df.sparkSession, "table"))
 
 
+def _write_table(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true", **SPLIT_WRITES}):
+        writer.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _remove_work_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = files.resolve(spark, folder)
     file_system.delete(location, True)

@@ -4,7 +4,7 @@
 RFC 4180 and spreadsheets do. ``parquet`` keeps the column types.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,13 +74,19 @@ def read_parts(
 
 
 def read_curated(
-    spark: SparkSession, path: str, file_format: FileFormat = "csv", multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    file_format: FileFormat = "csv",
+    multiline: bool = False,
+    score: Callable[[DataFrame], DataFrame] = lambda scored: scored,
 ) -> DataFrame:
     """Read curated records back with their types. A column is null for the files that lack it.
 
-    A blank or malformed percentage fails any query that reads its row.
+    A blank or malformed percentage fails any query that reads its row. For records that were
+    stored before they were scored, ``score`` adds the derived columns.
     """
-    layouts = [ensure_domain(part) for part in read_parts(spark, path, file_format, multiline)]
+    parts = read_parts(spark, path, file_format, multiline)
+    layouts = [ensure_domain(score(part)) for part in parts]
     stored = union_all(require_columns(part, ("job_role", *PERCENTS), path) for part in layouts)
     texts = {name for name, kind in stored.dtypes if kind == "string"}
     percents = {name: value for name, value in parsed_columns(PERCENTS).items() if name in texts}

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +123,16 @@ def assert_same_rows(actual, expected):
         assert same, f"{left} != {right}"
 
 
+def counting(df, accumulator):
+    """The rows of ``df``, each of which adds one to ``accumulator`` whenever it is read."""
+
+    def count():
+        accumulator.add(1)
+        return True
+
+    return df.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 
 import pytest
 
@@ -12,12 +13,13 @@ from riskframe.generation.service import ModelService
 from riskframe.generation.stand_in import STAND_IN, stand_in_model
 from riskframe.plans.curate import finished_run, run_curation
 from riskframe.plans.dashboard import run_dashboard
-from riskframe.plans.recommend import run_advice_table
+from riskframe.plans.recommend import run_advice_table, run_recommendation
 from riskframe.plans.refresh import run_refresh
 from riskframe.session import RESULTS_SETTING, session_settings, shared_folder
-from riskframe.sources import files
+from riskframe.sources import files, record_files
+from riskframe.sources.csv_files import write_csv
 from riskframe.sources.record_files import read_curated
-from tests.support import VALID_CELLS, csv_text, stopping_before, tuples
+from tests.support import VALID_CELLS, counting, csv_text, frame, record, stopping_before, tuples
 
 UPLOAD = [
     VALID_CELLS | {"job_role": "Éducateur", "automation_risk_score": "0.1"},
@@ -165,3 +167,48 @@ def test_a_refresh_resumes_after_any_stop_and_keeps_its_answer(spark, tmp_path,
     (tmp_path / "raw.csv").write_text(csv_text(UPLOAD[:1]))
     assert tuples(run_refresh(spark, raw, str(output), service), "job_role") == [("Éducateur",)] * 2
     assert len(asked) == 2
+
+
+def test_a_refresh_parses_each_record_from_csv_once(spark, tmp_path, raw, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), record_files.read_layouts
+    monkeypatch.setattr(
+        record_files, "read_layouts", lambda *args: [counting(rows, parsed) for rows in read(*args)]
+    )
+    assert run_refresh(spark, raw, str(tmp_path / "out"), STAND_IN).count() == 4
+    assert parsed.value == len(UPLOAD)
+
+
+def test_a_refresh_resumes_without_its_checked_records(spark, tmp_path, raw, monkeypatch):
+    output = tmp_path / "out"
+    with stopping_before(monkeypatch, "recommendations.json"):
+        run_refresh(spark, raw, str(output), STAND_IN)
+    [checked] = output.glob("run-*/checked")
+    shutil.rmtree(checked)
+    advice = run_refresh(spark, raw, str(output), STAND_IN)
+    expected = [("Lawyer", 50.0)] * 2 + [("Éducateur", 10.0)] * 2
+    assert tuples(advice, "job_role", "role_mean_risk") == expected
+
+
+@pytest.mark.parametrize("count", [0, 2, 8])
+def test_a_refresh_stores_what_the_single_jobs_do_for_odd_rows(spark, tmp_path, count):
+    # Made-up records with deliberately missing, repeated and garbled cells.
+    rows = [
+        record(1, job_role=None),
+        record(2, industry=""),
+        record(3),
+        record(3),
+        record(None, job_role="Lawyer"),
+        record(10, job_role="Doctor", job_demand_index="NaN", training_hours_needed="1e12"),
+        record(5, job_role='Clerk, "senior"', notes="two\nlines", avg_salary_usd="60000.9"),
+        record(6, automation_risk_score="1", ai_dependency_future="n/a"),
+    ]
+    write_csv(frame(spark, "job_records", rows[:count]), str(tmp_path / "raw"))
+    run_refresh(spark, str(tmp_path / "raw"), str(tmp_path / "out"), STAND_IN)
+    [run], alone = tmp_path.glob("out/run-*"), tmp_path / "alone"
+    run_recommendation(spark, str(run / "curated"), str(alone / "answer.json"), STAND_IN)
+    run_dashboard(spark, str(run / "curated"), str(alone / "dashboard"))
+
+    assert (run / "recommendations.json").read_bytes() == (alone / "answer.json").read_bytes()
+    for table in ("dashboard/views", "dashboard/roles"):
+        stored, expected = (spark.read.parquet(str(folder / table)) for folder in (run, alone))
+        assert (stored.dtypes, tuples(stored)) == (expected.dtypes, tuples(expected))
