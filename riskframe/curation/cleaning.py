@@ -23,8 +23,9 @@ def impute_blank(df: DataFrame, column: str = TOOL, value: str = UNKNOWN_TOOL) -
 
 
 def cast_numeric(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """Read text columns as doubles; malformed text gives null."""
-    return df.withColumns(parsed_columns(columns))
+    """Read text columns as doubles; malformed text gives null. Doubles are not parsed again."""
+    doubles = {name for name, kind in df.dtypes if kind == "double"}
+    return df.withColumns(parsed_columns(tuple(name for name in columns if name not in doubles)))
 
 
 def type_records(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import RISK
-from riskframe.curation.records import CURATED, DESTINATION, curated_table
+from riskframe.curation.records import CURATED, DESTINATION, QUARANTINE, curated_table
 from riskframe.history import store as records
 from riskframe.history.assessments import CURRENT, merge_assessments, risk_periods
 from riskframe.history.fixes import replay_quarantine
@@ -74,11 +74,15 @@ def roll_back_bad_batches(
     """Load all records, withdraw the critical and drifted deliveries, and list the jobs hit."""
     raw = read_table(spark, sf_dir, "job_records")
     store = TableStore(spark, output or new_result_folder(spark, "records"))
-    if CURRENT.name not in store.tables():
+    if CURRENT.name not in (before := store.tables()):
         records.load_new_batches(store, raw)
         with store.commit() as commit:
             merge_assessments(commit, records.stored_curated(commit))
-    return withdraw_batches(store, faulty_batches(raw))
+    if CURATED in before:
+        # Deliveries are judged on the whole input, from which a store in use may differ.
+        return withdraw_batches(store, faulty_batches(raw))
+    loaded = store.tables()
+    return withdraw_batches(store, faulty_batches(loaded.read(CURATED), loaded.read(QUARANTINE)))
 
 
 def job_risk_level_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from riskframe.columns import RISK
 from riskframe.curation.records import CURATED, QUARANTINE
 from riskframe.history.assessments import CURRENT, merge_assessments
 from riskframe.history.store import stored_curated
-from riskframe.operators.lookup import lookup_join
+from riskframe.operators.lookup import fits_broadcast, lookup_join
 from riskframe.session import materialize
 from riskframe.sources.store import Commit, TableStore
 
@@ -32,8 +32,13 @@ def withdraw_batches(store: TableStore, batches: DataFrame) -> DataFrame:
 
 
 def _withdraw(commit: Commit, batches: DataFrame) -> None:
+    few = fits_broadcast(batches)
+
     def without_batches(part: DataFrame) -> DataFrame | None:
-        if part.select("batch_id").distinct().join(batches, "batch_id").isEmpty():
+        held = part.select("batch_id")
+        # Without a shuffle, the scan ends at the first withdrawn row.
+        held, wanted = (held, F.broadcast(batches)) if few else (held.distinct(), batches)
+        if held.join(wanted, "batch_id").isEmpty():
             return None
         return lookup_join(part, batches, ["batch_id"], "left_anti")
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from riskframe.analytics.breakdowns import risk_totals
 from riskframe.analytics.distributions import cumulative_risk
 from riskframe.columns import RISK
+from riskframe.curation.metrics import quality_status
 from riskframe.curation.records import curate
 from riskframe.functions.aggregates import pooled_mean
 from riskframe.functions.numbers import comparable, hundredths
 from riskframe.operators.lookup import lookup_join
+from riskframe.operators.rows import union_all
 from riskframe.quality.rules import delivery_quality
-from riskframe.session import materialize_table
+from riskframe.session import materialize, materialize_table
 
 
 def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0) -> DataFrame:
@@ -35,11 +37,23 @@ def batch_drift(curated: DataFrame, min_rows: int = 30, tolerance: float = 5.0)
     return batches.withColumn("drifted", (F.col("row_count") >= min_rows) & (gap > tolerance))
 
 
-def faulty_batches(raw: DataFrame) -> DataFrame:
-    """The ``batch_id`` of each delivery whose alarm is critical or whose risk has drifted."""
-    critical = delivery_quality(raw, by="batch_id").where(F.col("status") == "critical")
-    drifted = batch_drift(curate(raw)).where("drifted")
-    return critical.select("batch_id").union(drifted.select("batch_id")).distinct()
+def faulty_batches(records: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """The ``batch_id`` of each delivery whose alarm is critical or whose risk has drifted.
+
+    Pass the raw ``records``, or the curated ones with their ``quarantine``. The second way reads
+    each row once and parses nothing.
+    """
+    quality = delivery_quality(records if quarantine is None else quarantine, by="batch_id")
+    rejected = quality.selectExpr("batch_id", "rows_quarantine as row_count", "rows_quarantine")
+    valid = batch_drift(curate(records)).select("batch_id", "row_count", "drifted")
+    # Stored first, so that no task holds three aggregates of the deliveries.
+    sides = materialize(union_all([rejected, valid]))
+    batches = sides.groupBy("batch_id").agg(
+        F.sum("row_count").alias("rows_input"),
+        F.sum("rows_quarantine").alias("rows_quarantine"),
+        F.bool_or("drifted").alias("drifted"),
+    )
+    return quality_status(batches).where("status = 'critical' or drifted").select("batch_id")
 
 
 def risk_outliers(curated: DataFrame, reach: float = 1.5) -> DataFrame:

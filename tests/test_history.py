@@ -2,10 +2,14 @@
 
 from datetime import timedelta
 
+import pytest
+
+from riskframe.curation.cleaning import type_records
 from riskframe.curation.records import curate
 from riskframe.generation.replies import NEWEST_TEXTS, merge_documents, merge_replies
+from riskframe.history import queries
 from riskframe.history.assessments import CURRENT, merge_assessments, risk_periods
-from riskframe.history.queries import replay_fixed_quarantine
+from riskframe.history.queries import replay_fixed_quarantine, roll_back_bad_batches
 from riskframe.history.rollback import WITHDRAWN, withdraw_batches
 from riskframe.history.store import (
     load_new_batches,
@@ -14,13 +18,16 @@ from riskframe.history.store import (
     stored_quarantine,
     stored_records,
 )
-from riskframe.sources.store import TableStore
+from riskframe.quality.anomalies import faulty_batches
+from riskframe.session import session_settings
+from riskframe.sources.store import Commit, TableStore
 from riskframe.sources.tables import read_table
 from tests.support import (
     NOON,
     VALID_CELLS,
     assert_same_rows,
     by_definition,
+    counting,
     dicts,
     document,
     frame,
@@ -146,6 +153,64 @@ def test_a_rollback_restores_or_removes_jobs_however_often_it_is_run(spark, tmp_
         assert set(untouched) <= set(stored_curated(tables).inputFiles())
 
 
+@pytest.fixture
+def deliveries(tmp_path):
+    """Made-up, deliberately damaged deliveries: 2 and 3 are critical, 4 has drifted."""
+    rows = [record(n) for n in range(100, 400)]
+    rows += [record(1, batch_id=2, job_id=100, assessed_at=NOON + DAY)] * 2
+    rows += [record(2, batch_id=2, job_id=None), record(3, batch_id=2, avg_salary_usd="180000.5")]
+    rows += [record(4, batch_id=3, job_role=None), record(5, batch_id=3, avg_salary_usd="n/a")]
+    rows += [record(6, batch_id=4, automation_risk_score="0.9", assessed_at=None)] * 30
+    # A fifth rejected is only a warning.
+    rows += [record(7, batch_id=5, avg_salary_usd="30000.5")] * 4
+    rows += [record(8, batch_id=5, industry=" "), record(9, batch_id=None, industry=None)]
+    return write_tables(tmp_path / "data", parts=3, job_records=rows)
+
+
+def test_loaded_deliveries_are_judged_like_raw_ones(spark, either_size, deliveries, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    report = tuples(roll_back_bad_batches(spark, deliveries, output=store.path))
+    assert report == [
+        (6, "removed", 6, 90.0, None, None, None, None),
+        (100, "restored", 1, 50.0, 100, NOON, 50.0, "Medium"),
+    ]
+    from_raw = tuples(faulty_batches(read_table(spark, deliveries, "job_records")))
+    assert tuples(store.tables().read(WITHDRAWN)) == from_raw == [(None,), (2,), (3,), (4,)]
+    assert tuples(roll_back_bad_batches(spark, deliveries, output=store.path)) == report
+
+
+def test_a_first_rollback_reads_its_input_once(spark, deliveries, monkeypatch):
+    raw, read = read_table(spark, deliveries, "job_records"), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(queries, "read_table", lambda *_: counting(raw, read))
+    assert roll_back_bad_batches(spark, deliveries).count() == 2
+    assert read.value == raw.count()
+
+
+def test_typed_records_are_not_parsed_again(spark, deliveries, tmp_path):
+    raw = read_table(spark, deliveries, "job_records")
+    type_records(raw).write.parquet(str(tmp_path / "typed"))
+    curated = curate(spark.read.parquet(str(tmp_path / "typed")))
+    assert "RLIKE" not in curated._jdf.queryExecution().sparkPlan().toString()
+    assert tuples(curated) == tuples(curate(raw))
+
+
+def test_the_search_for_withdrawn_rows_ends_at_the_first(spark, tmp_path, monkeypatch):
+    rows = [record(n, batch_id=n % 3) for n in range(120)]
+    store = TableStore(spark, str(tmp_path))
+    load_new_batches(store, frame(spark, "job_records", rows).repartition(4))
+    with store.commit() as commit:
+        merge_assessments(commit, stored_curated(commit))
+    read, rewrite = spark.sparkContext.accumulator(0), Commit.rewrite
+
+    def counted_rewrite(commit, name, change):
+        rewrite(commit, name, lambda part: change(counting(part, read)))
+
+    monkeypatch.setattr(Commit, "rewrite", counted_rewrite)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        assert withdraw_batches(store, spark.range(1).toDF("batch_id")).count() == 40
+    assert len(rows) <= read.value < 2 * len(rows)
+
+
 def test_periods_of_a_job_that_spans_all_slices(spark, as_if_huge):
     scores = ["0.1"] * 70 + ["0.9"] + ["0.1"] * 29
     rows = [
